@@ -1,0 +1,84 @@
+"""A stored table that takes upserts at the cost of the change, not of the table."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.dedup import deduplicate
+from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.store import TableStore
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A snapshot ``name`` and the upserts made since, in ``<name>_changes``.
+
+    An upsert replaces all rows of the keys that it holds. Upserts are folded into a new snapshot
+    once ``compact_after`` of them are pending, which bounds what a reader has to reconcile.
+    """
+
+    store: TableStore
+    name: str
+    keys: Sequence[str]
+    compact_after: int = 20
+
+    def exists(self) -> bool:
+        return self.name in self.store
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        snapshot = self.store.read(self.name)
+        if self._changes not in self.store:
+            return snapshot
+        changes = self.store.read(self._changes)
+        untouched = self._matching(snapshot, changes, "left_anti")
+        return untouched.unionByName(self._newest(changes))
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the keys that occur in ``keys``."""
+        revisions = self.store.read(self.name).withColumn("_revision", F.lit(0))
+        if self._changes in self.store:
+            revisions = revisions.unionByName(self.store.read(self._changes))
+        return self._newest(self._matching(revisions, keys, "left_semi"))
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Make ``rows`` the current rows of their keys. Repeating an upsert changes nothing."""
+        if not self.exists():
+            self.store.commit(replace={self.name: rows})
+            return
+        pending = len(self.store.folders(self._changes)) if self._changes in self.store else 0
+        self.store.commit(append={self._changes: rows.withColumn("_revision", F.lit(pending + 1))})
+        if pending + 1 >= self.compact_after:
+            self.compact()
+
+    def keep_first(self, rows: DataFrame, order_by: Sequence[str]) -> None:
+        """Merge ``rows`` so that each key holds its first row ever seen by ``order_by``.
+
+        Only rows that are new or beat the stored one are written. The outcome does not depend on
+        how rows are divided into calls, or on whether a call is repeated.
+        """
+        contenders = rows.withColumn("_is_new", F.lit(True))
+        if self.exists():
+            stored = self.rows_of(rows).withColumn("_is_new", F.lit(False))
+            contenders = contenders.unionByName(stored)
+        winners = deduplicate(contenders, self.keys, [*order_by, "_is_new"])
+        self.upsert(winners.where("_is_new").drop("_is_new"))
+
+    def compact(self) -> None:
+        """Fold the pending upserts into the snapshot."""
+        current = self.read()
+        no_changes = current.limit(0).withColumn("_revision", F.lit(0))
+        self.store.commit(replace={self.name: current, self._changes: no_changes})
+
+    @property
+    def _changes(self) -> str:
+        return f"{self.name}_changes"
+
+    def _matching(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return lookup(rows, keys.select(*self.keys).distinct(), self.keys, how, nulls_match=True)
+
+    def _newest(self, revisions: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_revision")))
+        return revisions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "_revision")
