@@ -12,26 +12,21 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 def statement(name: str) -> str:
     """The self-contained query for the file ``<name>.sql``."""
-    return complete(_read(name))
+    return complete(source(name))
 
 
-def complete(query: str) -> str:
-    """Make a query self-contained by putting everything that it uses in front of it."""
-    parts: dict[str, str] = {}
-    _gather(query, parts)
-    if not parts:
-        return query
-    definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in parts.items())
-    return f"WITH {definitions}\nSELECT * FROM (\n{query})"
+def source(name: str) -> str:
+    """The file ``<name>.sql`` as it is written."""
+    return (files(__package__) / f"{name}.sql").read_text()
 
 
-def _gather(query: str, parts: dict[str, str]) -> None:
-    for line in _USES.findall(query):
-        for name in line.split(", "):
-            if name not in parts:
-                _gather(_read(name), parts)
-                parts[name] = _read(name)
+def complete(query: str) -> str:
+    """Make a query self-contained by putting everything that it uses in front of it."""
+    definitions = ",\n".join(f"{name} AS (\n{source(name)})" for name in used_by(query))
+    return f"WITH {definitions}\nSELECT * FROM (\n{query})" if definitions else query
 
 
-def _read(name: str) -> str:
-    return (files(__package__) / f"{name}.sql").read_text()
+def used_by(query: str) -> list[str]:
+    """All files that a query needs, each after those that it needs itself."""
+    direct = [name for line in _USES.findall(query) for name in line.split(", ")]
+    return list(dict.fromkeys(used for name in direct for used in (*used_by(source(name)), name)))
