@@ -1,7 +1,7 @@
 """Building blocks for column expressions."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -29,6 +29,11 @@ def is_true(condition: Column) -> Column:
     return condition.eqNullSafe(True)
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with a costly ``value`` evaluated once however often it is referred to."""
+    return F.transform(F.array(value), use)[0]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 

@@ -16,13 +16,13 @@ JSON_TABLE = "client_c_transactions_json"
 def xml_transaction_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten client A's XML documents into typed line items."""
     documents, feed = _documents(spark, data_dir, XML_TABLE)
-    return DocumentReader(feed).lines(documents)
+    return DocumentReader.of(feed).lines(documents)
 
 
 def json_transaction_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten client C's JSON documents into typed line items."""
     documents, feed = _documents(spark, data_dir, JSON_TABLE)
-    return DocumentReader(feed).lines(documents)
+    return DocumentReader.of(feed).lines(documents)
 
 
 def stg_customer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,7 @@ def rejected_orders(records: DataFrame) -> DataFrame:
 def document_contents(feeds: Sequence[DocumentFeed], read_raw: ReadRaw) -> DataFrame:
     """The line items and the unreadable documents of all clients."""
     return stack(
-        DocumentReader(feed).contents(read_raw(feed)).select(_client_id(feed), "*")
+        DocumentReader.of(feed).contents(read_raw(feed)).select(_client_id(feed), "*")
         for feed in feeds
     )
 

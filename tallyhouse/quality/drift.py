@@ -11,7 +11,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.documents import DocumentReader
 from tallyhouse.sources.feeds import HEADER_COLUMNS, ITEM_COLUMNS, DocumentFeed
 
 
@@ -34,12 +33,11 @@ def xml_element_paths(documents: DataFrame, feed: DocumentFeed) -> DataFrame:
 
 def declared_paths(feed: DocumentFeed) -> set[str]:
     """The paths that staging reads, from the top of the document, and all that lead to them."""
-    reader = DocumentReader(feed)
     paths = [
         feed.client_label,
         feed.batch_time,
-        *(f"{feed.transactions}/{path}" for path in reader.paths(HEADER_COLUMNS)),
-        *(f"{feed.transactions}/{feed.items}/{path}" for path in reader.paths(ITEM_COLUMNS)),
+        *(f"{feed.transactions}/{path}" for path in feed.paths(HEADER_COLUMNS)),
+        *(f"{feed.transactions}/{feed.items}/{path}" for path in feed.paths(ITEM_COLUMNS)),
     ]
     top = [feed.root] if feed.root else []
     return {

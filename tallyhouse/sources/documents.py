@@ -1,13 +1,14 @@
 """Flattening nested XML and JSON transaction documents by the paths that their feed declares."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import lru_cache
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.functions.columns import any_of
+from tallyhouse.functions.columns import quoted
 from tallyhouse.functions.parsing import AMOUNT, PRICE, read_as, read_utc_time
 from tallyhouse.sources import json_format, xml_format
 from tallyhouse.sources.feeds import HEADER_COLUMNS, ITEM_COLUMNS, DocumentFeed
@@ -26,35 +27,29 @@ class DocumentReader:
     def __init__(self, feed: DocumentFeed):
         self.feed = feed
         self._format = _FORMATS[feed.format]
+        self._document = self._format.parse(F.col(feed.text_column), nested_schema(feed))
+        self._header = self._values("_transaction", HEADER_COLUMNS)
+        self._item = self._values("_item", ITEM_COLUMNS)
+        self._numbers = {name: read_as(name, kind) for name, kind in LINE_TYPES.items()}
 
-    def schema(self) -> T.StructType:
-        """The nested schema that holds exactly the declared paths; all else is skipped."""
-        feed = self.feed
-        item = _nest(self._leaves(self.paths(ITEM_COLUMNS)))
-        items = {_steps(feed.items): T.ArrayType(item)}
-        transaction = _nest(self._leaves(self.paths(HEADER_COLUMNS)) | items)
-        transactions = {_steps(feed.transactions): T.ArrayType(transaction)}
-        return _nest(self._leaves([feed.client_label, feed.batch_time]) | transactions)
-
-    def paths(self, columns: Sequence[str]) -> list[str]:
-        """The paths that the given warehouse columns are read from."""
-        return [path for name in columns for path in self.feed.mapping[name].source]
+    @classmethod
+    @lru_cache
+    def of(cls, feed: DocumentFeed) -> Self:
+        """A shared reader, so that a stream does not build its expressions anew for each batch."""
+        return cls(feed)
 
     def describe(self, documents: DataFrame) -> DataFrame:
         """Add each file's ``status`` and, if it can be loaded, what its envelope says."""
-        feed, document = self.feed, F.col("_document")
-        status = (
-            F.when(~feed.takes_file(), "SKIPPED")
-            .when(document.isNull(), "REJECTED")
-            .otherwise("LOADED")
-        )
-        count = F.coalesce(F.array_size(_descend(document, _steps(feed.transactions))), F.lit(0))
-        return documents.withColumn("_document", F.when(feed.takes_file(), self._parse())).select(
+        feed, is_read = self.feed, F.col("_document").isNotNull()
+        envelope = self._format.parse(F.col(feed.text_column), _envelope_schema(feed))
+        status = F.when(is_read, "LOADED").when(feed.takes_file(), "REJECTED").otherwise("SKIPPED")
+        count = F.coalesce(F.array_size(_descend("_document", feed.transactions)), F.lit(0))
+        return documents.withColumn("_document", F.when(feed.takes_file(), envelope)).select(
             *documents.columns,
             status.alias("status"),
-            self._text(document, feed.client_label).alias("client_label"),
-            read_utc_time(self._text(document, feed.batch_time)).alias("batch_time"),
-            F.when(document.isNotNull(), count).cast("bigint").alias("transaction_count"),
+            self._text("_document", feed.client_label).alias("client_label"),
+            read_utc_time(self._text("_document", feed.batch_time)).alias("batch_time"),
+            F.when(is_read, count).cast("bigint").alias("transaction_count"),
         )
 
     def contents(self, documents: DataFrame) -> DataFrame:
@@ -63,71 +58,77 @@ class DocumentReader:
         Both come from a single parse, so that staging can quarantine as it reads. Each level is
         reduced to plain values before the next is exploded; no array is copied into its own rows.
         """
-        feed, document = self.feed, F.col("_document")
-        file = ("source_file", "loaded_at")
-        parsed = documents.where(feed.takes_file()).select(*file, self._parse().alias("_document"))
+        feed, file = self.feed, ("source_file", "loaded_at")
+        parsed = documents.where(feed.takes_file()).select(*file, self._document.alias("_document"))
         transactions = parsed.select(
             *file,
-            document.isNull().alias("_is_unreadable"),
-            _descend(document, _steps(feed.transactions)).alias("_transactions"),
+            F.isnull("_document").alias("_is_unreadable"),
+            _descend("_document", feed.transactions).alias("_transactions"),
         ).select("*", F.posexplode_outer("_transactions").alias("_txn_index", "_transaction"))
         headers = transactions.select(
             *file,
             "_is_unreadable",
             (F.col("_txn_index") + 1).alias("txn_pos"),
-            *self._values(F.col("_transaction"), HEADER_COLUMNS),
-            _descend(F.col("_transaction"), _steps(feed.items)).alias("_items"),
+            *self._header,
+            _descend("_transaction", feed.items).alias("_items"),
         )
         items = headers.select("*", F.posexplode_outer("_items").alias("_item_index", "_item"))
-        items = items.select(
-            "*",
-            (F.col("_item_index") + 1).alias("item_pos"),
-            *self._values(F.col("_item"), ITEM_COLUMNS),
-        )
+        items = items.select("*", (F.col("_item_index") + 1).alias("item_pos"), *self._item)
         telling = ["item_pos"] if feed.keep_empty_items else ITEM_COLUMNS
-        is_line = any_of(F.col(name).isNotNull() for name in telling)
-        return (
-            items.where(F.col("_is_unreadable") | is_line)
-            .withColumns({name: read_as(name, kind) for name, kind in LINE_TYPES.items()})
-            .select(*LINE_COLUMNS)
-        )
+        kept = items.where(F.col("_is_unreadable") | F.coalesce(*telling).isNotNull())
+        return kept.withColumns(self._numbers).select(*LINE_COLUMNS)
 
     def lines(self, documents: DataFrame) -> DataFrame:
         """One typed row per line item of the readable documents; signs and repeats are kept."""
         return self.contents(documents).where(is_line_item())
 
-    def _parse(self) -> Column:
-        return self._format.parse(F.col(self.feed.text_column), self.schema())
+    def _text(self, node: str, path: str) -> Column:
+        return self._format.leaf_text(_descend(node, path), path)
 
-    def _leaves(self, paths: Iterable[str]) -> dict[Steps, T.DataType]:
-        return dict(map(self._format.leaf, paths))
-
-    def _text(self, node: Column, path: str) -> Column:
-        steps, _ = self._format.leaf(path)
-        return self._format.leaf_text(_descend(node, steps), path)
-
-    def _values(self, node: Column, columns: Sequence[str]) -> list[Column]:
+    def _values(self, node: str, columns: Sequence[str]) -> list[Column]:
         return [
             self.feed.mapping[name].apply(lambda path: self._text(node, path)).alias(name)
             for name in columns
         ]
 
 
+def nested_schema(feed: DocumentFeed) -> T.StructType:
+    """The schema that holds exactly the declared paths, as text; all else is skipped."""
+    items = {_steps(feed.items): T.ArrayType(_nest(_leaves(feed.paths(ITEM_COLUMNS))))}
+    return _document_schema(feed, _leaves(feed.paths(HEADER_COLUMNS)) | items)
+
+
 def is_line_item() -> Column:
     """Tells the lines in :meth:`DocumentReader.contents` from the unreadable documents."""
     return F.col("item_pos").isNotNull()
 
 
+def _envelope_schema(feed: DocumentFeed) -> T.StructType:
+    """Enough to count the transactions. What a parser skips is still checked, but far faster."""
+    return _document_schema(feed, _leaves(feed.paths(["transaction_id"])))
+
+
+def _document_schema(feed: DocumentFeed, transaction: Mapping[Steps, T.DataType]) -> T.StructType:
+    transactions = {_steps(feed.transactions): T.ArrayType(_nest(transaction))}
+    return _nest(_leaves([feed.client_label, feed.batch_time]) | transactions)
+
+
 def _steps(path: str) -> Steps:
     return tuple(path.split("/"))
 
 
-def _descend(node: Column, steps: Steps) -> Column:
-    return reduce(lambda parent, step: parent[step], steps, node)
+def _leaves(paths: Iterable[str]) -> dict[Steps, T.DataType]:
+    return dict.fromkeys(map(_steps, paths), T.StringType())
+
+
+def _descend(node: str, path: str) -> Column:
+    return F.col(".".join(map(quoted, (node, *_steps(path)))))
 
 
 def _nest(leaves: Mapping[Steps, T.DataType]) -> T.DataType:
     if () in leaves:
+        if len(leaves) > 1:
+            raise ValueError(f"A path also leads to others; end it in /{xml_format.OWN_TEXT}.")
         return leaves[()]
     children: dict[str, dict[Steps, T.DataType]] = {}
     for steps, data_type in leaves.items():

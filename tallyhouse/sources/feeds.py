@@ -7,6 +7,7 @@ code from staging onwards is the same for all of them and a new client needs no
 import tomllib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 from importlib.resources import files
 from typing import Self
 
@@ -101,7 +102,7 @@ class Rule:
         return value
 
 
-@dataclass(frozen=True, kw_only=True)
+@dataclass(frozen=True, kw_only=True, eq=False)
 class Feed:
     """One client's files of one kind, the raw table they land in, and a rule for each column."""
 
@@ -116,7 +117,7 @@ class Feed:
         return text.matches_glob("source_file", self.files)
 
 
-@dataclass(frozen=True, kw_only=True)
+@dataclass(frozen=True, kw_only=True, eq=False)
 class CsvFeed(Feed):
     """Files with one record per line. The raw table keeps every field as text."""
 
@@ -137,7 +138,7 @@ class CsvFeed(Feed):
         return f"{fields}, source_file string, loaded_at timestamp_ntz, row_seq bigint"
 
 
-@dataclass(frozen=True, kw_only=True)
+@dataclass(frozen=True, kw_only=True, eq=False)
 class DocumentFeed(Feed):
     """Nested files of transactions with items. The raw table keeps each file's whole text.
 
@@ -166,6 +167,10 @@ class DocumentFeed(Feed):
     def schema(self) -> str:
         return f"source_file string, {self.text_column} string, loaded_at timestamp_ntz"
 
+    def paths(self, columns: Sequence[str]) -> list[str]:
+        """The paths that the given warehouse columns are read from."""
+        return [path for name in columns for path in self.mapping[name].source]
+
 
 @dataclass(frozen=True)
 class Client:
@@ -196,6 +201,7 @@ class Clients:
         return cls([_client(*entry) for entry in tomllib.loads(declaration).items()])
 
     @classmethod
+    @cache
     def default(cls) -> Self:
         """The clients declared in the packaged ``clients.toml``."""
         return cls.from_toml((files(__package__) / "clients.toml").read_text())

@@ -4,23 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_MALFORMED = "#malformed"
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _MALFORMED,
-}
-_WHITE_SPACE = " \t\r\n"
+from tallyhouse.functions.columns import computed_once
 
-
-def leaf(path: str) -> tuple[tuple[str, ...], T.DataType]:
-    """The struct fields that lead to the value at ``path``; every scalar is read as text."""
-    return tuple(path.split("/")), T.StringType()
-
-
-def leaf_text(value: Column, path: str) -> Column:
-    """The text of a parsed leaf. JSON strings are exact, so nothing is trimmed."""
-    return value
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = T.StructField("#end", T.BooleanType())
 
 
 def parse(text: Column, schema: T.StructType) -> Column:
@@ -28,17 +15,21 @@ def parse(text: Column, schema: T.StructType) -> Column:
 
     The text goes through a variant, which keeps decimals exact and casts each value on its own.
     ``from_json`` takes the valid documents that a variant cannot hold: those that repeat a key or
-    exceed its size limit.
+    exceed its size limit. Both ignore whatever follows the first value, so the text is parsed
+    inside an array, in which an end marker must come second.
     """
-    exact = F.try_variant_get(F.try_parse_json(text), "$", f"struct<{schema.toDDL()}>")
-    lenient = F.when(_starts_with_object(text), F.from_json(text, schema, _STRICT))
-    # Both stop after the first object. If more follows, the last character is not needed for it.
-    body = F.rtrim(text, F.lit(_WHITE_SPACE))
-    continues = _starts_with_object(F.left(body, F.length(body) - 1))
-    return F.when(~continues, F.coalesce(exact, lenient))
-
-
-def _starts_with_object(text: Column) -> Column:
-    marker = T.StructType([T.StructField(_MALFORMED, T.StringType())])
-    unmarked = F.struct(F.lit(None).cast("string").alias(_MALFORMED))
-    return F.from_json(text, marker, _STRICT).eqNullSafe(unmarked)
+    enclosed = F.concat(F.lit("["), text, F.lit(f',{{"{_END.name}":true}}]'))
+    marked = T.StructType([*schema.fields, _END])
+    exact = F.try_variant_get(F.try_parse_json(enclosed), "$", f"array<struct<{marked.toDDL()}>>")
+    skimmed = F.from_json(enclosed, T.ArrayType(T.StructType([_END])), _STRICT)
+    lenient = F.when(_only_object(skimmed).isNotNull(), F.from_json(text, marked, _STRICT))
+    return F.coalesce(_only_object(exact), lenient)
+
+
+def leaf_text(value: Column, path: str) -> Column:
+    """The text of a parsed leaf. JSON strings are exact, so nothing is trimmed."""
+    return value
+
+
+def _only_object(values: Column) -> Column:
+    return computed_once(values, lambda parts: F.when(F.get(parts, 1)[_END.name], F.get(parts, 0)))

@@ -65,7 +65,7 @@ def land_documents(delivery: Delivery, feed: DocumentFeed, store: TableStore) ->
         F.col("text").alias(feed.text_column),
         F.col("delivered_at").alias("loaded_at"),
     )
-    described = materialize(DocumentReader(feed).describe(documents))
+    described = materialize(DocumentReader.of(feed).describe(documents))
 
     def with_status(status: str) -> DataFrame:
         return described.where(F.col("status") == status).select(*documents.columns)

@@ -1,93 +1,130 @@
 """Strict parsing of XML text with Spark's own parser.
 
-``from_xml`` is more lenient than a warehouse can afford: it matches tags in any case and stops
-reading at the end of the root element. Both gaps are closed here. Entities that a document
-defines itself are never expanded, and make it unreadable.
+``from_xml`` is more lenient than a warehouse can afford: it matches tags in any case, stops reading
+at the end of the root element, and copies elements nested in a value into its text. Closing these
+gaps nearly doubles the cost, so one scan first finds the plain documents that cannot fall into
+them. Entities that a document defines itself are never expanded, and make it unreadable.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyhouse.functions.columns import computed_once, quoted
 from tallyhouse.functions.text import empty_to_null, strip_white_space
 
-_TEXT = "#text"
+# The field for an element's own text, where its attributes or children are read too.
+OWN_TEXT = "#text"
+
 _MALFORMED = "#malformed"
 _OPTIONS = {
     "attributePrefix": "@",
-    "valueTag": _TEXT,
+    "valueTag": OWN_TEXT,
     "ignoreSurroundingSpaces": "false",
     "columnNameOfCorruptRecord": _MALFORMED,
 }
 
-_OPEN_ROOT = r"\A(?:<\?xml[^>]*+>)?\s*+<(\w++)[^>]*+(?<!/)>"
+_CDATA = r"<!\[CDATA\[.*?\]\]>"
+_ATTRIBUTES = r'(?:\s++[\w:]++="[^"]*+")*+\s*+'
 # What may follow the root element: white space, comments and processing instructions.
 _EPILOGUE = r"(?s)(?<=>)(?:\s++|<!--(?:(?!--).)*+-->|<\?(?!xml\s)(?:(?!\?>).)*+\?>)++\z"
 
 
-def leaf(path: str) -> tuple[tuple[str, ...], T.DataType]:
-    """The struct fields that lead to the text at ``path``, and the type found there.
-
-    An element's text is read as pieces, because comments and child elements interrupt it.
-    """
-    steps = tuple(path.split("/"))
-    if _is_attribute(path):
-        return steps, T.StringType()
-    return (*steps, _TEXT), T.ArrayType(T.StringType())
+def parse(text: Column, schema: T.StructType) -> Column:
+    """The root element as a struct of ``schema``, or null unless the text is well-formed."""
+    plain = _read_root(text, schema, lambda root: root.dropFields(quoted(_MALFORMED)))
+    careful = _read_root(
+        _hide_miscased(text, schema), _in_pieces(schema), lambda root: _join_pieces(root, schema)
+    )
+    is_plain = text.rlike(_plain_document(schema))
+    return F.when(is_plain, plain).when(~_continues_after_root(text), careful)
 
 
 def leaf_text(value: Column, path: str) -> Column:
     """The text of a parsed leaf. Elements lose surrounding white space, and empty is null."""
-    if _is_attribute(path):
-        return empty_to_null(value)
-    return empty_to_null(strip_white_space(F.array_join(value, "")))
+    return empty_to_null(value if _is_attribute(path) else strip_white_space(value))
 
 
-def parse(text: Column, schema: T.StructType) -> Column:
-    """The root element as a struct of ``schema``, or null unless the text is well-formed."""
-    return F.when(~_continues_after_root(text), _parse_root(_hide_miscased(text, schema), schema))
+def _read_root(text: Column, schema: T.StructType, read: Callable[[Column], Column]) -> Column:
+    """What ``read`` makes of the parsed root element; null if that is malformed."""
+    marked = T.StructType([*schema.fields, T.StructField(_MALFORMED, T.StringType())])
+    parsed = F.from_xml(text, marked, _OPTIONS)
+    return computed_once(parsed, lambda root: F.when(root[_MALFORMED].isNull(), read(root)))
 
 
-def _parse_root(text: Column, schema: T.StructType) -> Column:
-    marked = T.StructType([*schema.fields, T.StructField(_MALFORMED, T.StringType())])
-    # Filtering an array of one tests the result without parsing the text twice.
-    parsed = F.array(F.from_xml(text, marked, _OPTIONS))
-    return F.get(F.filter(parsed, lambda root: root[_MALFORMED].isNull()), 0)
+def _plain_document(schema: T.StructType) -> str:
+    """A pattern for documents that end with their root, and use declared tags only as declared."""
+    values, groups = _element_names(schema)
+    after_bracket = (
+        r"/(?!\1[\s>])",
+        rf"(?:{values}){_ATTRIBUTES}(?:>[^<]*+(?:{_CDATA}[^<]*+)*+(?=</)|/>)",
+        rf"(?:{groups})[\s/>]",
+        rf"(?!/|(?i:{values}|{groups})[\s/>])",
+    )
+    root = rf"(?s)\A(?:<\?xml[^>]*+>)?(?:\s++|<!--.*?-->)*+<(\w++){_ATTRIBUTES}>"
+    return rf"{root}(?:[^<]*+<(?:{'|'.join(after_bracket)}))*+[^<]*+</\1>[ \t\r\n]*+\z"
 
 
 def _continues_after_root(text: Column) -> Column:
     """Whether stray content follows the root, as when two files were glued together.
 
-    If so, the root is still complete without the text's last character. That second parse is
-    skipped for the usual document, which ends with the first closing tag of its root's name.
+    If so, the root is still complete without the text's last character.
     """
-    body = strip_white_space(text)
-    closing_tag = F.concat(F.lit("</"), F.regexp_extract(text, _OPEN_ROOT, 1), F.lit(">"))
-    before_tag = F.call_function("substring_index", body, closing_tag, F.lit(1))
-    ends_with_root = F.concat(before_tag, closing_tag) == body
     shortened = F.regexp_replace(F.regexp_replace(text, _EPILOGUE, ""), r"(?s).\z", "")
-    return ~ends_with_root & _parse_root(shortened, T.StructType()).isNotNull()
+    return _read_root(shortened, T.StructType(), lambda root: root).isNotNull()
 
 
 def _hide_miscased(text: Column, schema: T.StructType) -> Column:
     """Double the name of each tag that differs from a declared one only in case."""
-    names = "|".join(map(re.escape, sorted(set(_element_names(schema)))))
-    cdata = r"!\[CDATA\[.*?\]\]>"
-    miscased = rf"/?+(?!(?:{names})[\s/>])((?i:{names}))(?=[\s/>])"
-    return F.regexp_replace(text, rf"(?s)<(?:{cdata}|{miscased})", "$0$1")
+    names = "|".join(_element_names(schema))
+    miscased = rf"</?+(?!(?:{names})[\s/>])((?i:{names}))(?=[\s/>])"
+    return F.regexp_replace(text, rf"(?s){_CDATA}|{miscased}", "$0$1")
 
 
-def _element_names(data_type: T.DataType) -> Iterator[str]:
+def _in_pieces(data_type: T.DataType, name: str = "") -> T.DataType:
+    """The same schema with each element's text as the pieces between its child elements."""
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_in_pieces(data_type.elementType))
+    if isinstance(data_type, T.StructType):
+        fields = [T.StructField(f.name, _in_pieces(f.dataType, f.name)) for f in data_type]
+        return T.StructType(fields)
+    if _is_attribute(name):
+        return data_type
+    pieces = T.ArrayType(data_type)
+    return pieces if name == OWN_TEXT else T.StructType().add(OWN_TEXT, pieces)
+
+
+def _join_pieces(node: Column, data_type: T.DataType, name: str = "") -> Column:
+    """Turn a value parsed with :func:`_in_pieces` into one of the original ``data_type``."""
     if isinstance(data_type, T.ArrayType):
-        yield from _element_names(data_type.elementType)
-    elif isinstance(data_type, T.StructType):
-        for field in data_type:
-            if field.name != _TEXT and not _is_attribute(field.name):
-                yield field.name
-                yield from _element_names(field.dataType)
+        return F.transform(node, lambda element: _join_pieces(element, data_type.elementType))
+    if isinstance(data_type, T.StructType):
+        fields = [_join_pieces(node[f.name], f.dataType, f.name).alias(f.name) for f in data_type]
+        return F.when(node.isNotNull(), F.struct(*fields))
+    if _is_attribute(name):
+        return node
+    return F.array_join(node if name == OWN_TEXT else node[OWN_TEXT], "")
+
+
+def _element_names(schema: T.StructType) -> tuple[str, str]:
+    """The declared elements whose text is read, and the others, as alternatives for a pattern."""
+    elements = set(_elements(schema))
+    values = {name for name, is_read in elements if is_read}
+    groups = {name for name, _ in elements} - values
+    return tuple("|".join(map(re.escape, sorted(names))) for names in (values, groups))
+
+
+def _elements(parent: T.StructType) -> Iterator[tuple[str, bool]]:
+    for field in parent:
+        data_type = getattr(field.dataType, "elementType", field.dataType)
+        if isinstance(data_type, T.StructType):
+            yield field.name, OWN_TEXT in data_type.names
+            yield from _elements(data_type)
+        elif field.name != OWN_TEXT and not _is_attribute(field.name):
+            yield field.name, True
 
 
 def _is_attribute(path: str) -> bool:
