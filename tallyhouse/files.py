@@ -1,5 +1,7 @@
 """Small file operations on any file system that Spark can reach (HDFS, object stores, local)."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -8,7 +10,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self) -> str:
@@ -21,12 +23,9 @@ class SharedPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create a folder that must not exist yet, and remove it when the application ends."""
-        if self.exists():
-            raise FileExistsError(self._path.toString())
-        self.make_folder()
-        self._fs.deleteOnExit(self._path)
+    def children(self) -> list[str]:
+        """The names of the files and folders in this folder."""
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
     def last_match(self) -> str | None:
         """Treat the path as a glob and give the file name that sorts last, if any matches."""
@@ -53,3 +52,20 @@ class SharedPath:
         destination = SharedPath(self._spark, target)
         if destination.exists() or not self._fs.rename(self._path, destination._path):
             raise FileExistsError(target)
+
+
+class ScratchFolder(SharedPath):
+    """A new, randomly named folder in ``parent``, gone at the latest when the application ends.
+
+    It is the only kind of path that this package ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -11,6 +11,8 @@ SECONDS_PER_UNIT = {"second": 1, "minute": 60, "hour": 3_600, "day": 86_400, "we
 MONTHS_PER_UNIT = {"month": 1, "quarter": 3, "year": 12}
 UNITS = (*SECONDS_PER_UNIT, *MONTHS_PER_UNIT)
 
+_EPOCH = date(1970, 1, 1)
+
 
 def require_unit(unit: str) -> None:
     if unit not in UNITS:
@@ -22,6 +24,11 @@ def clock_time(moment: date) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def utc_clock(instant: ColumnOrName) -> Column:
+    """A ``timestamp`` as the UTC clock shows it, as ``timestamp_ntz``."""
+    return F.timestamp_add("microsecond", F.unix_micros(instant), clock_time(_EPOCH))
+
+
 def add_units(moment: ColumnOrName, count: Column | int, unit: str) -> Column:
     """The time ``count`` units later, as ``timestamp_ntz``."""
     require_unit(unit)
@@ -30,7 +37,7 @@ def add_units(moment: ColumnOrName, count: Column | int, unit: str) -> Column:
 
 def epoch_micros(moment: ColumnOrName) -> Column:
     """Microseconds from 1970 on the clock of a ``timestamp_ntz``."""
-    elapsed = as_column(moment).cast("timestamp_ntz") - clock_time(date(1970, 1, 1))
+    elapsed = as_column(moment).cast("timestamp_ntz") - clock_time(_EPOCH)
     return (elapsed.cast("decimal(20,6)") * 1_000_000).cast("bigint")
 
 
@@ -46,6 +53,11 @@ def date_of_key(key: ColumnOrName) -> Column:
     return F.when(key > 0, F.make_date(year, month, day))
 
 
+def time_key(moment: ColumnOrName) -> Column:
+    """A time of day as the seconds since midnight."""
+    return F.hour(moment) * 3_600 + F.minute(moment) * 60 + F.second(moment)
+
+
 def month_name(day: ColumnOrName) -> Column:
     return F.date_format(day, "MMMM")
 

@@ -108,8 +108,9 @@ def check_recency(
 def check_relationships_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settled payments whose order is unknown or cancelled."""
     orders, payments = _orders_and_payments(spark, data_dir)
+    conditions = "status = 'SETTLED'", "order_status != 'CANCELLED'"
     orphans = table_checks.relationships_where(
-        payments, "order_id", orders, "order_id", "status = 'SETTLED'", "order_status != 'CANCELLED'"
+        payments, "order_id", orders, "order_id", *conditions
     )
     return orphans.rows.select("source_file", "row_seq", "payment_id", "order_id")
 
@@ -150,10 +151,11 @@ def check_exclusive_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billing periods that are invalid or clash with the next one, under each rule on gaps."""
     periods = read_table(spark, data_dir, "subscription_periods")
     ranges = sequence_checks.ordered_ranges(periods, "valid_from", "valid_to", ["subscription_id"])
-    failures = {
-        gaps: sequence_checks.faulty_ranges(ranges, gaps, zero_length_allowed=gaps == "allowed").rows
+    findings = {
+        gaps: sequence_checks.faulty_ranges(ranges, gaps, zero_length_allowed=gaps == "allowed")
         for gaps in sequence_checks.GAP_RULES
     }
+    failures = {gaps: finding.rows for gaps, finding in findings.items()}
     return union_relations(failures, source_column="gap_mode").withColumnsRenamed(
         {
             "lower_bound": "valid_from",

@@ -73,7 +73,7 @@ def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.open(spark, data_dir)
     headers = warehouse.publish("fact_transactions")
     warehouse.publish("split_transactions")
-    return headers
+    return headers.drop("customer_id")
 
 
 def fact_lines_flagged(spark: SparkSession, data_dir: str) -> DataFrame:

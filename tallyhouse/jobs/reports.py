@@ -22,6 +22,21 @@ def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.open(spark, data_dir).table("revenue_by_month")
 
 
+def weekly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's line revenue per week, against that of the week before."""
+    return Warehouse.open(spark, data_dir).table("weekly_revenue_growth")
+
+
+def master_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per master product, added up over the clients that sell it under their own SKUs."""
+    return Warehouse.open(spark, data_dir).table("master_product_revenue")
+
+
+def revenue_by_tier_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by the loyalty tier that each buyer held when ordering, not the one held now."""
+    return Warehouse.open(spark, data_dir).table("revenue_by_tier_as_of")
+
+
 def top_customers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers who spent most, over all clients."""
     return Warehouse.open(spark, data_dir).table("top_customers_by_spend")
@@ -54,6 +69,13 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table("active_customers")
 
 
+def intraday_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the time-of-day dimension, and show in which hours each client's batches are made."""
+    warehouse = Warehouse.open(spark, data_dir)
+    warehouse.publish("dim_time")
+    return warehouse.table("intraday_volume")
+
+
 def anomaly_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flagged line and every flagged order, in one list."""
     return Warehouse.open(spark, data_dir).table("anomaly_audit")
@@ -69,6 +91,11 @@ def unmatched_key_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.open(spark, data_dir).table("unmatched_key_monitor")
 
 
+def unmatched_key_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer ids, SKUs and order ids that fact lines name but the warehouse cannot match."""
+    return Warehouse.open(spark, data_dir).table("unmatched_key_worklist")
+
+
 def product_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of fact lines that resolve to a real product."""
     return Warehouse.open(spark, data_dir).table("product_coverage")
@@ -92,6 +119,18 @@ def payment_reconciliation(spark: SparkSession, data_dir: str, client_id: str =
     return warehouse.table("payment_reconciliation").drop("client_id")
 
 
+def refund_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settled, refunded and net amounts per client, month and payment method."""
+    return Warehouse.open(spark, data_dir).table("refund_summary")
+
+
+def payment_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the payment status dimension, and show how much money stands in each status."""
+    warehouse = Warehouse.open(spark, data_dir)
+    warehouse.publish("dim_payment_status")
+    return warehouse.table("payment_status_summary")
+
+
 def amount_histogram(
     spark: SparkSession,
     data_dir: str,

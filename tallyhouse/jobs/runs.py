@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import maintenance, order_gate
-from tallyhouse.plans.catalog import select_models
-from tallyhouse.plans.warehouse import Warehouse, mart_tests
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources import landing
 from tallyhouse.sources.deliveries import CSV_DELIVERIES, CSV_DELIVERIES_SCHEMA, TableDelivery
 from tallyhouse.sources.feeds import Clients
@@ -28,9 +27,8 @@ def warehouse_build(
     """
     warehouse = Warehouse.open(spark, data_dir, store_dir)
     stored = warehouse.build(select, run_id=run_id)
-    built = {model.name for model in select_models(select)}
-    if tested := built & {test.table for test in mart_tests()}:
-        warehouse.test(sorted(tested))
+    if tested := warehouse.tested_models(select):
+        warehouse.test(tested)
     return stored.drop("unmatched_rows")
 
 
@@ -62,7 +60,8 @@ def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the waiting customer files into the stored dimension, and list what became of it."""
     warehouse = Warehouse.open(spark, data_dir)
     warehouse.publish("dim_customer")
-    changes = maintenance.upsert_customers(warehouse, _waiting_records(warehouse, "customers"))
+    records = maintenance.delivered_records(warehouse, _waiting_files(spark, data_dir), "customers")
+    changes = maintenance.upsert_customers(warehouse, records)
     return (
         warehouse.table("dim_customer")
         .select("customer_key", "client_key", "customer_id", *maintenance.WATCHED_ATTRIBUTES)
@@ -76,8 +75,7 @@ def fact_late_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.open(spark, data_dir)
     warehouse.publish("dim_customer")
     warehouse.publish("fact_orders")
-    maintenance.upsert_customers(warehouse, _waiting_records(warehouse, "customers"))
-    return maintenance.repair_line_keys(warehouse, _waiting_records(warehouse, "orders"))
+    return maintenance.apply_corrections(warehouse, _waiting_files(spark, data_dir))
 
 
 def orphan_transaction_gate(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -90,8 +88,3 @@ def orphan_transaction_gate(spark: SparkSession, data_dir: str, strict: bool = F
 
 def _waiting_files(spark: SparkSession, data_dir: str) -> TableDelivery:
     return TableDelivery.of_csv(read_table(spark, data_dir, CSV_DELIVERIES, CSV_DELIVERIES_SCHEMA))
-
-
-def _waiting_records(warehouse: Warehouse, kind: str) -> DataFrame:
-    delivery = _waiting_files(warehouse.spark, warehouse.raw_folder)
-    return maintenance.delivered_records(warehouse, delivery, kind)

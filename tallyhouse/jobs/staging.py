@@ -64,6 +64,11 @@ def source_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.open(spark, data_dir).table("source_anomalies")
 
 
+def conflicting_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys of each raw CSV table that came again with other values, and which ones differ."""
+    return Warehouse.open(spark, data_dir).table("conflicting_records")
+
+
 def approx_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every business column of the raw CSV tables, with estimated distinct counts."""
     return Warehouse.open(spark, data_dir).table("source_profile")
@@ -71,7 +76,12 @@ def approx_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xml_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every element path in client A's documents, and whether staging knows it."""
-    return drift.xml_element_paths(*_documents(spark, data_dir, XML_TABLE))
+    return drift.element_paths(*_documents(spark, data_dir, XML_TABLE))
+
+
+def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every path of keys in client C's documents, and whether staging knows it."""
+    return drift.element_paths(*_documents(spark, data_dir, JSON_TABLE))
 
 
 def _documents(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, DocumentFeed]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import dates
 from tallyhouse.functions.columns import ColumnOrName, as_column
-from tallyhouse.functions.text import is_blank, map_values
+from tallyhouse.functions.text import ascii_upper, is_blank, map_values
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import with_position
 from tallyhouse.operators.spines import Spine
@@ -27,6 +27,19 @@ UNKNOWN_LABEL = "Unknown"
 LOYALTY_TIERS = ("PLATINUM", "GOLD", "SILVER", "BRONZE")
 PAYMENT_TYPE_KEYS = {"BankTransfer": 1, "CreditCard": 2, "PayPal": 3, UNKNOWN_LABEL: 4}
 
+# Whether an order or payment with this status can no longer change.
+STATUS_IS_TERMINAL = {
+    "PENDING": False,
+    "COMPLETED": True,
+    "SETTLED": True,
+    "FAILED": True,
+    "REFUNDED": True,
+    "CANCELLED": True,
+}
+
+# The quarters of a day, from midnight.
+DAY_PARTS = ("Night", "Morning", "Afternoon", "Evening")
+
 # The unknown members. Each also lists its dimension's columns, in order.
 UNKNOWN_CUSTOMER = {
     "customer_key": UNKNOWN_KEY,
@@ -59,6 +72,11 @@ UNKNOWN_ORDER = {
     "order_status_key": UNKNOWN_KEY,
     "channel_key": UNKNOWN_KEY,
 }
+UNKNOWN_PAYMENT_STATUS = {
+    "payment_status_key": UNKNOWN_KEY,
+    "payment_status": UNKNOWN_LABEL,
+    "is_terminal": None,
+}
 
 
 @dataclass(frozen=True)
@@ -102,6 +120,21 @@ def client_dimension(spark: SparkSession, clients: Clients) -> DataFrame:
     )
 
 
+def time_dimension(spark: SparkSession) -> DataFrame:
+    """One row for each second of the day, keyed by the seconds since midnight."""
+    key = F.col("id").cast("int")
+    hour = (key / 3_600).cast("int")
+    members = spark.range(dates.SECONDS_PER_UNIT["day"], numPartitions=1).select(
+        key.alias("time_key"),
+        hour.alias("hour"),
+        ((key / 60).cast("int") % 60).alias("minute"),
+        (key % 60).alias("second"),
+        F.lit(list(DAY_PARTS))[(hour * len(DAY_PARTS) / 24).cast("int")].alias("day_part"),
+    )
+    labels = {"time_key": UNKNOWN_KEY, "day_part": UNKNOWN_LABEL}
+    return with_unknown_member(members, dict.fromkeys(members.columns) | labels)
+
+
 def payment_type_dimension(spark: SparkSession) -> DataFrame:
     rows = [(key, method) for method, key in PAYMENT_TYPE_KEYS.items()]
     return constant_table(spark, rows, "payment_type_key bigint, payment_method string")
@@ -143,6 +176,22 @@ def value_dimension(df: DataFrame, column: str) -> DataFrame:
     return with_position(values, [column], f"{column}_key").select(f"{column}_key", column)
 
 
+def status_dimension(df: DataFrame, column: str) -> DataFrame:
+    """A :func:`value_dimension` of statuses; ``is_terminal`` is null for an unfamiliar one."""
+    is_terminal = map_values(column, STATUS_IS_TERMINAL, ignore_case=True)
+    return value_dimension(df, column).withColumn("is_terminal", is_terminal)
+
+
+def with_payment_status(payments: DataFrame) -> DataFrame:
+    """Add ``payment_status``: the status in upper case, however the client wrote it."""
+    return payments.withColumn("payment_status", ascii_upper("status"))
+
+
+def payment_status_dimension(staged_payments: DataFrame) -> DataFrame:
+    members = status_dimension(with_payment_status(staged_payments), "payment_status")
+    return with_unknown_member(members, UNKNOWN_PAYMENT_STATUS)
+
+
 def order_dimension(
     staged_orders: DataFrame, statuses: DataFrame, channels: DataFrame, clients: Clients
 ) -> DataFrame:

@@ -115,6 +115,7 @@ def transaction_fact(
         *_unmatched_flags("customer", "date"),
         "source_file",
         "loaded_at",
+        "customer_id",
     )
 
 
@@ -127,7 +128,7 @@ def split_transactions(headers: DataFrame) -> DataFrame:
 def payment_fact(
     payments: DataFrame, orders: DataFrame, customers: DataFrame, clients: Clients
 ) -> DataFrame:
-    """One row per staged payment, with the customer and date of its order. Refunds keep their sign."""
+    """One row per staged payment, signed, with the customer and date of its order."""
     context = orders.select(*ORDER_KEY, "date_key", "customer_id", F.lit(True).alias("has_order"))
     in_context = lookup(payments.select("*", clients.key()), context, ORDER_KEY)
     return with_customer_key(in_context, customers).select(

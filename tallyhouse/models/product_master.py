@@ -14,7 +14,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.fuzzy import similar_texts
 from tallyhouse.operators.joins import lookup, tiled_join
 from tallyhouse.operators.union import stack
-from tallyhouse.runtime import materialize
+from tallyhouse.runtime import constant_table, materialize
 
 MAX_EDITS = 2
 # Shorter names are too easily within two edits of an unrelated one.
@@ -41,15 +41,9 @@ def name_matches(staged_products: DataFrame, left_client: str, right_client: str
 def master_map(staged_products: DataFrame, client_ids: list[str]) -> DataFrame:
     """Map each product to its master: the smallest of all products that matches link it to."""
     products = _with_match_names(staged_products)
-    links = stack(
-        _similar_names(products, left, right).select(
-            _node(F.lit(left), "left_text").alias("one"),
-            _node(F.lit(right), "right_text").alias("other"),
-        )
-        for left, right in combinations(client_ids, 2)
-    )
+    components = connected_components(_links(products, client_ids))
     nodes = products.withColumn("node", _node(F.col("client_id"), "match_name"))
-    grouped = materialize(lookup(nodes, connected_components(links), ["node"]))
+    grouped = materialize(lookup(nodes, components, ["node"]))
 
     itself = F.struct("client_id", "sku", "product_name")
     groups = (
@@ -87,8 +81,20 @@ def _matchable(products: DataFrame, client_id: str) -> DataFrame:
 
 
 def _similar_names(products: DataFrame, left_client: str, right_client: str) -> DataFrame:
-    left, right = (_matchable(products, c).select("match_name") for c in (left_client, right_client))
-    return similar_texts(left, right, MAX_EDITS)
+    left, right = _matchable(products, left_client), _matchable(products, right_client)
+    return similar_texts(left.select("match_name"), right.select("match_name"), MAX_EDITS)
+
+
+def _links(products: DataFrame, client_ids: list[str]) -> DataFrame:
+    """The matching names of any two clients. A client on its own has none."""
+    links = [
+        _similar_names(products, left, right).select(
+            _node(F.lit(left), "left_text").alias("one"),
+            _node(F.lit(right), "right_text").alias("other"),
+        )
+        for left, right in combinations(client_ids, 2)
+    ]
+    return stack(links or [constant_table(products.sparkSession, [], "one string, other string")])
 
 
 def _node(client_id: Column, match_name: str) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import safe_abs
@@ -11,8 +11,17 @@ from tallyhouse.functions.parsing import AMOUNT, PRICE, read_date, read_decimal,
 from tallyhouse.functions.text import ascii_upper, is_blank, is_email
 from tallyhouse.operators.dedup import deduplicate, flag_repeats
 from tallyhouse.operators.union import stack
+from tallyhouse.runtime import constant_table
 from tallyhouse.sources.documents import DocumentReader, is_line_item
-from tallyhouse.sources.feeds import LINE_ARRIVAL, RECORD_ARRIVAL, CsvFeed, DocumentFeed, Feed
+from tallyhouse.sources.feeds import (
+    LINE_ARRIVAL,
+    RECORD_ARRIVAL,
+    RECORD_COLUMNS,
+    CsvFeed,
+    DocumentFeed,
+    Feed,
+    raw_record_schema,
+)
 
 # Opens the raw table of a feed, as a batch or as a stream.
 ReadRaw = Callable[[Feed], DataFrame]
@@ -45,8 +54,13 @@ def mapped_records(feeds: Sequence[CsvFeed], read_raw: ReadRaw) -> DataFrame:
 
 def cleaned_records(feeds: Sequence[CsvFeed], read_raw: ReadRaw) -> DataFrame:
     """The :func:`mapped_records`, typed and checked. Repeats are kept."""
-    typed = mapped_records(feeds, read_raw).withColumns(_TYPED_COLUMNS[feeds[0].kind]())
-    return typed.select(*(c for c in typed.columns if c not in RECORD_ARRIVAL), *RECORD_ARRIVAL)
+    return _typed(mapped_records(feeds, read_raw), feeds[0].kind)
+
+
+def no_records(spark: SparkSession, kind: str) -> DataFrame:
+    """The columns of :func:`cleaned_records` without rows, for a kind that no client delivers."""
+    texts = constant_table(spark, [], raw_record_schema(["client_id", *RECORD_COLUMNS[kind]]))
+    return _typed(texts, kind)
 
 
 def first_records(records: DataFrame, key: str) -> DataFrame:
@@ -87,6 +101,14 @@ def document_contents(feeds: Sequence[DocumentFeed], read_raw: ReadRaw) -> DataF
     )
 
 
+def document_batches(feeds: Sequence[DocumentFeed], read_raw: ReadRaw) -> DataFrame:
+    """One row per readable document of all clients, with what its envelope says."""
+    return stack(
+        DocumentReader.of(feed).envelopes(read_raw(feed)).select(_client_id(feed), "*")
+        for feed in feeds
+    )
+
+
 def identified_lines(contents: DataFrame) -> DataFrame:
     """The line items that belong to a named transaction."""
     return contents.where(~is_blank("transaction_id")).select(*STAGED_LINE_COLUMNS)
@@ -128,6 +150,11 @@ def _mapped(raw: DataFrame, feed: CsvFeed) -> DataFrame:
     return raw.select(_client_id(feed), *texts, *RECORD_ARRIVAL)
 
 
+def _typed(texts: DataFrame, kind: str) -> DataFrame:
+    typed = texts.withColumns(_TYPED_COLUMNS[kind]())
+    return typed.select(*(c for c in typed.columns if c not in RECORD_ARRIVAL), *RECORD_ARRIVAL)
+
+
 def _customer_columns() -> dict[str, Column]:
     return {"is_active": read_flag("is_active"), "is_email_valid": is_email("email")}
 

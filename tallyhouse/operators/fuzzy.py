@@ -42,6 +42,7 @@ def similar_texts(
 def _entries(texts: DataFrame, is_left: bool, reach: int) -> DataFrame:
     """Each distinct text, once for each ``size`` that a left text matching it can have."""
     length = F.length("text")
+    sizes = F.sequence(F.greatest(length - reach, F.lit(0)), length + reach)
     return (
         texts.toDF("text")
         .dropna()
@@ -51,7 +52,7 @@ def _entries(texts: DataFrame, is_left: bool, reach: int) -> DataFrame:
             F.lit(is_left).alias("is_left"),
             F.lit(0).cast("bigint").alias("block"),
             F.col("text").alias("rest"),
-            F.explode(F.sequence(F.greatest(length - reach, F.lit(0)), length + reach)).alias("size"),
+            F.explode(sizes).alias("size"),
         )
     )
 

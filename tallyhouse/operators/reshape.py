@@ -47,6 +47,8 @@ def pivot_discovered(df: DataFrame, group_by: Sequence[str], label: Column) -> D
     """
     labelled = df.select(*group_by, label.alias("_label"))
     labels = sorted(column_values(labelled, "_label", where=F.col("_label").isNotNull()))
+    if len({name.lower() for name in labels}) < len(labels):
+        raise ValueError("Labels that differ only in case cannot both name a column.")
     if not labels:
         return labelled.select(*group_by).distinct()
     wide = labelled.groupBy(*group_by).pivot("_label", labels).count()

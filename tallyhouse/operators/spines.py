@@ -124,7 +124,7 @@ def active_per_day(
         .groupBy("_first", "_to")
         .count()
     )
-    days = pieces.select(F.explode(F.sequence("_first", F.date_sub("_to", 1))).alias("_day"), "count")
+    days = pieces.withColumn("_day", F.explode(F.sequence("_first", F.date_sub("_to", 1))))
     return fill_spine(days, "_day", Spine("day", start, end), {name: F.sum("count")})
 
 

@@ -47,3 +47,10 @@ class Versioning:
             F.col(self.time).alias("valid_from"),
             F.lead(self.time).over(in_time).alias("valid_to"),
         ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def end_of_day_versions(versions: DataFrame, day: str) -> DataFrame:
+    """The versions that are in force when a day ends, with the first such day in ``day``."""
+    first_day = F.col("valid_from").cast("date")
+    outlasts_day = F.col("is_current") | (F.col("valid_to").cast("date") > first_day)
+    return versions.where(outlasts_day).withColumn(day, first_day)

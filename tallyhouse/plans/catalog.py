@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.models import dimensions, facts, flagged_facts, history, product_master, staging
 from tallyhouse.quality import profiling
-from tallyhouse.reports import activity, monitors, reconciliation, sales
+from tallyhouse.reports import activity, billing, monitors, reconciliation, sales
 
 if TYPE_CHECKING:
     from tallyhouse.plans.warehouse import Warehouse
 
 LAYERS = ("staging", "dimension", "fact", "summary", "report")
+LAYER_GROUPS = {"marts": ("dimension", "fact")}
 
 
 @dataclass(frozen=True)
@@ -66,9 +67,9 @@ def select_models(selectors: Sequence[str] = (), extended: bool = False) -> list
     ``extended`` takes all models of those layers.
     """
     published = {name: entry for name, entry in MODELS.items() if entry.layer}
-    if unknown := set(selectors) - published.keys() - set(LAYERS):
+    wanted = {name for chosen in selectors or LAYERS for name in LAYER_GROUPS.get(chosen, [chosen])}
+    if unknown := wanted - published.keys() - set(LAYERS):
         raise ValueError(f"No such model or layer: {', '.join(sorted(unknown))}.")
-    wanted = set(selectors or LAYERS)
     return [
         entry
         for name, entry in published.items()
@@ -85,6 +86,11 @@ def document_contents(w: Warehouse) -> DataFrame:
     return staging.document_contents(w.clients.feeds("transactions"), w.raw)
 
 
+@model()
+def document_batches(w: Warehouse) -> DataFrame:
+    return staging.document_batches(w.clients.feeds("transactions"), w.raw)
+
+
 @model()
 def dated_orders(w: Warehouse) -> DataFrame:
     return facts.order_context(w.table("stg_orders"), w.calendar)
@@ -129,7 +135,7 @@ def transaction_measures(w: Warehouse) -> DataFrame:
 
 @model()
 def order_statuses(w: Warehouse) -> DataFrame:
-    return dimensions.value_dimension(w.table("stg_orders"), "order_status")
+    return dimensions.status_dimension(w.table("stg_orders"), "order_status")
 
 
 @model()
@@ -210,6 +216,16 @@ def dim_payment_type(w: Warehouse) -> DataFrame:
     return dimensions.payment_type_dimension(w.spark)
 
 
+@model("dimension")
+def dim_payment_status(w: Warehouse) -> DataFrame:
+    return dimensions.payment_status_dimension(w.table("stg_payments"))
+
+
+@model("dimension")
+def dim_time(w: Warehouse) -> DataFrame:
+    return dimensions.time_dimension(w.spark)
+
+
 @model("dimension", side_tables=_order_lookups, reuses=["order_statuses", "order_channels"])
 def dim_order(w: Warehouse) -> DataFrame:
     inputs = w.tables("stg_orders", "order_statuses", "order_channels")
@@ -309,6 +325,21 @@ def revenue_by_month(w: Warehouse) -> DataFrame:
     return sales.revenue_by_month(w.table("unique_lines"))
 
 
+@model("report")
+def weekly_revenue_growth(w: Warehouse) -> DataFrame:
+    return sales.weekly_growth(w.table("unique_lines"), w.clients)
+
+
+@model("report")
+def master_product_revenue(w: Warehouse) -> DataFrame:
+    return sales.revenue_by_master(*w.tables("unique_lines", "product_master_map"))
+
+
+@model("report")
+def revenue_by_tier_as_of(w: Warehouse) -> DataFrame:
+    return sales.revenue_by_tier(*w.tables("unique_lines", "dim_customer_history"), w.clients)
+
+
 @model("report")
 def top_customers_by_spend(w: Warehouse) -> DataFrame:
     return sales.top_customers(*w.tables("unique_lines", "stg_customer", "stg_products"), w.clients)
@@ -340,6 +371,21 @@ def active_customers(w: Warehouse) -> DataFrame:
     return activity.active_customers(w.table("daily_customer_sketches"))
 
 
+@model("report")
+def intraday_volume(w: Warehouse) -> DataFrame:
+    return activity.intraday_volume(*w.tables("document_batches", "dim_time"))
+
+
+@model("report")
+def refund_summary(w: Warehouse) -> DataFrame:
+    return billing.refunds(*w.tables("fact_payments", "dim_payment_type"))
+
+
+@model("report")
+def payment_status_summary(w: Warehouse) -> DataFrame:
+    return billing.payments_by_status(*w.tables("stg_payments", "dim_payment_status"))
+
+
 @model("report")
 def anomaly_audit(w: Warehouse) -> DataFrame:
     w = w.reusing("dim_customer").reusing("fact_lines_flagged")
@@ -356,6 +402,11 @@ def unmatched_key_monitor(w: Warehouse) -> DataFrame:
     return monitors.unmatched_keys(w.table("fact_orders"))
 
 
+@model("report")
+def unmatched_key_worklist(w: Warehouse) -> DataFrame:
+    return monitors.unmatched_worklist(w.table("fact_orders"))
+
+
 @model("report")
 def product_coverage(w: Warehouse) -> DataFrame:
     return monitors.product_coverage(w.table("line_products"))
@@ -381,7 +432,12 @@ def payment_reconciliation(w: Warehouse) -> DataFrame:
 
 @model("report")
 def source_anomalies(w: Warehouse) -> DataFrame:
-    return profiling.source_anomalies(w.clients, w.raw)
+    return profiling.source_anomalies(w.clients, w.records)
+
+
+@model("report")
+def conflicting_records(w: Warehouse) -> DataFrame:
+    return profiling.conflicting_records(w.clients, w.records)
 
 
 @model("report")

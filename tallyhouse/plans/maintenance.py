@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import any_of
 from tallyhouse.functions.text import is_blank
 from tallyhouse.models import staging
 from tallyhouse.models.dimensions import (
@@ -21,6 +22,7 @@ from tallyhouse.runtime import materialize
 from tallyhouse.sources.deliveries import Delivery
 from tallyhouse.sources.feeds import RECORD_ARRIVAL
 from tallyhouse.sources.landing import accepted_records
+from tallyhouse.sources.store import Upsert
 
 CUSTOMER_CHANGES = "dim_customer_changes"
 KEY_REPAIRS = "fact_orders_repairs"
@@ -28,6 +30,14 @@ KEY_REPAIRS = "fact_orders_repairs"
 # A member counts as updated if one of these differs.
 WATCHED_ATTRIBUTES = ("full_name", "email", "loyalty_tier", "is_active")
 
+# The facts that are repaired if they are stored, and the columns by which their rows are replaced.
+REPAIRED_FACTS = {
+    "fact_orders": ("client_key", "source_file", "txn_pos", "item_pos"),
+    "fact_transactions": ("client_key", "transaction_id", "order_id", "customer_id"),
+}
+
+_OLD_KEYS = {"customer_key": "old_customer_key", "date_key": "old_date_key"}
+
 
 def delivered_records(warehouse: Warehouse, delivery: Delivery, kind: str) -> DataFrame:
     """The cleaned records of one kind that a delivery holds."""
@@ -35,6 +45,12 @@ def delivered_records(warehouse: Warehouse, delivery: Delivery, kind: str) -> Da
     return staging.cleaned_records(feeds, lambda feed: accepted_records(delivery, feed))
 
 
+def apply_corrections(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
+    """Merge a delivery's customers, then repair the facts with them and with its orders."""
+    upsert_customers(warehouse, delivered_records(warehouse, delivery, "customers"))
+    return repair_keys(warehouse, delivered_records(warehouse, delivery, "orders"))
+
+
 def upsert_customers(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Merge cleaned customer records into the stored dimension; each customer's last one wins.
 
@@ -58,53 +74,54 @@ def upsert_customers(warehouse: Warehouse, records: DataFrame) -> DataFrame:
         matched.where(is_new), ["client_id", "customer_id"], "customer_key", start=highest_key + 1
     )
     changed = matched.where(~is_new).unionByName(inserted)
-    change_type = (
-        F.when(is_new, "inserted").when(watched != F.col("before"), "updated").otherwise("unchanged")
-    )
-    untouched = stored.join(changed.select("customer_key"), "customer_key", "left_anti")
-    warehouse.store.commit(
-        replace={
-            "dim_customer": untouched.union(warehouse.stamped(changed.select(*UNKNOWN_CUSTOMER))),
-            CUSTOMER_CHANGES: changed.select("customer_key", change_type.alias("change_type")),
-        }
-    )
+    differs = watched != F.col("before")
+    change_type = F.when(is_new, "inserted").when(differs, "updated").otherwise("unchanged")
+    log = changed.select("customer_key", change_type.alias("change_type"))
+    merged = Upsert(warehouse.stamped(changed.select(*UNKNOWN_CUSTOMER)), ["customer_key"])
+    warehouse.store.commit(replace={CUSTOMER_CHANGES: log}, upsert={"dim_customer": merged})
     return warehouse.store.read(CUSTOMER_CHANGES)
 
 
-def repair_line_keys(warehouse: Warehouse, order_records: DataFrame) -> DataFrame:
-    """Resolve the stored line fact's unknown customers and dates where that has become possible.
+def repair_keys(warehouse: Warehouse, order_records: DataFrame) -> DataFrame:
+    """Resolve the stored facts' unknown customers and dates where that has become possible.
 
     Customers come from the stored dimension, and dates from the first usable one of the cleaned
-    ``order_records``. Resolved keys never change, and only lines with an unknown key are
-    shuffled. Returns the repaired lines with their keys before and after.
+    ``order_records``. Resolved keys never change, and only repaired rows are written. Returns the
+    repaired lines with their keys before and after.
     """
-    fact = warehouse.store.read("fact_orders")
-    is_open = F.col("unmatched_customer") | F.col("unmatched_date")
-    old_names = {"customer_key": "old_customer_key", "date_key": "old_date_key"}
-    open_lines = fact.where(is_open).withColumnsRenamed(old_names)
+    store = warehouse.store
+    customers, dates = store.read("dim_customer"), _order_dates(warehouse, order_records)
 
-    found = with_customer_key(open_lines, warehouse.store.read("dim_customer"))
-    found = lookup(found, _order_dates(warehouse, order_records), ["client_key", "order_id"])
-    for dimension in ("customer", "date"):
-        key, flag = f"{dimension}_key", f"unmatched_{dimension}"
-        best = F.when(F.col(flag), or_unknown(key)).otherwise(F.col(old_names[key]))
-        found = found.withColumns({key: best, flag: best == UNKNOWN_KEY})
-    retried = materialize(found)
+    def repair(fact: str) -> tuple[str, DataFrame]:
+        return fact, materialize(_repaired(store.read(fact), customers, dates))
 
-    repairs = retried.where("customer_key != old_customer_key OR date_key != old_date_key").select(
-        "client_key",
-        "source_file",
-        "txn_pos",
-        "item_pos",
+    repaired = dict(in_parallel(repair, [fact for fact in REPAIRED_FACTS if fact in store]))
+    log = repaired["fact_orders"].select(
+        *REPAIRED_FACTS["fact_orders"],
         "transaction_id",
         "old_customer_key",
         F.col("customer_key").alias("new_customer_key"),
         "old_date_key",
         F.col("date_key").alias("new_date_key"),
     )
-    repaired = fact.where(~is_open).union(retried.select(*fact.columns))
-    warehouse.store.commit(replace={"fact_orders": repaired, KEY_REPAIRS: repairs})
-    return warehouse.store.read(KEY_REPAIRS)
+    upserts = {
+        fact: Upsert(rows.drop(*_OLD_KEYS.values()), REPAIRED_FACTS[fact])
+        for fact, rows in repaired.items()
+    }
+    store.commit(replace={KEY_REPAIRS: log}, upsert=upserts)
+    return store.read(KEY_REPAIRS)
+
+
+def _repaired(fact: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
+    """The rows of a fact whose keys change, with the old keys in further columns."""
+    open_rows = fact.where("unmatched_customer OR unmatched_date").withColumnsRenamed(_OLD_KEYS)
+    found = lookup(with_customer_key(open_rows, customers), dates, ["client_key", "order_id"])
+    for dimension in ("customer", "date"):
+        key, flag = f"{dimension}_key", f"unmatched_{dimension}"
+        best = F.when(F.col(flag), or_unknown(key)).otherwise(F.col(_OLD_KEYS[key]))
+        found = found.withColumns({key: best, flag: best == UNKNOWN_KEY})
+    changed = found.where(any_of(F.col(key) != F.col(old) for key, old in _OLD_KEYS.items()))
+    return changed.select(*fact.columns, *_OLD_KEYS.values())
 
 
 def _order_dates(warehouse: Warehouse, records: DataFrame) -> DataFrame:

@@ -53,6 +53,7 @@ class Warehouse:
     raw_folder: str | None = None
     clients: Clients = field(default_factory=Clients.default)
     calendar: Calendar = Calendar()
+    tests: Sequence[DataTest] = field(default_factory=mart_tests)
     run_time: datetime = field(default_factory=lambda: datetime.now(UTC).replace(tzinfo=None))
     _computed: Mapping[str, DataFrame] = field(default_factory=dict, repr=False)
 
@@ -83,7 +84,9 @@ class Warehouse:
 
     def records(self, kind: str) -> DataFrame:
         """All clients' cleaned customers, orders, products or payments, repeats included."""
-        return staging.cleaned_records(self.clients.feeds(kind), self.raw)
+        if feeds := self.clients.feeds(kind):
+            return staging.cleaned_records(feeds, self.raw)
+        return staging.no_records(self.spark, kind)
 
     def table(self, name: str) -> DataFrame:
         """A table as last published; a model that never was is derived from what it reads."""
@@ -107,6 +110,9 @@ class Warehouse:
         model = MODELS[name]
         inputs = self.reusing(*model.reuses)
         rows = model.derive(inputs)
+        if model.partition_by and "date_key" in rows.columns:
+            # A partitioned write sorts anyway; sorting by day too lets readers skip other days.
+            rows = rows.sortWithinPartitions(*model.partition_by, "date_key")
         tables = {name: rows, **(model.side_tables(inputs, rows) if model.side_tables else {})}
         if model.layer == "dimension":
             tables = {table: self.stamped(df) for table, df in tables.items()}
@@ -130,9 +136,14 @@ class Warehouse:
             in_parallel(lambda name: self.publish(name, run_id), pending)
         return stack(map(self._summary, models))
 
+    def tested_models(self, select: Sequence[str] = (), extended: bool = False) -> list[str]:
+        """Those models of a :meth:`build` for which tests are declared."""
+        tested = {test.table for test in self.tests}
+        return [model.name for model in select_models(select, extended) if model.name in tested]
+
     def test(self, models: Sequence[str] = (), store_failures: bool = False) -> DataFrame:
         """Run the declared tests of some models or of all, and record and return the results."""
-        tests = [test for test in mart_tests() if not models or test.table in models]
+        tests = [test for test in self.tests if not models or test.table in models]
         if untested := set(models) - {test.table for test in tests}:
             raise ValueError(f"No tests are declared for {', '.join(sorted(untested))}.")
         results = run_tests(self.spark, tests, self.table, self.store if store_failures else None)

@@ -1,9 +1,13 @@
 """Finding what documents contain beyond the paths that their feed declares.
 
-Staging reads declared paths and skips the rest, so a new or mistyped tag would go unnoticed.
+Staging reads declared paths and skips the rest, so a new or mistyped tag or key would go
+unnoticed. Spark's parsers need a schema, so each document's paths are counted by a parser in
+Python. The counters are nested functions, which travel to executors that lack this package.
 """
 
+import json
 from collections import Counter
+from collections.abc import Callable
 from itertools import accumulate
 from xml.parsers import expat
 
@@ -13,11 +17,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.feeds import HEADER_COLUMNS, ITEM_COLUMNS, DocumentFeed
 
+PathCounter = Callable[[str], Counter]
 
-def xml_element_paths(documents: DataFrame, feed: DocumentFeed) -> DataFrame:
-    """Every element path in the feed's readable files: how often, since when, and if declared."""
+
+def element_paths(documents: DataFrame, feed: DocumentFeed) -> DataFrame:
+    """Every path in the feed's readable files: how often, since when, and if it is declared.
+
+    A path joins XML element names, or JSON keys, from the top down. Arrays add no step.
+    """
     per_file = documents.where(feed.takes_file()).select(
-        "loaded_at", F.explode_outer(_count_paths(feed.text_column)).alias("element_path", "count")
+        "loaded_at", F.explode_outer(_count_paths(feed)).alias("element_path", "count")
     )
     return (
         per_file.groupBy("element_path")
@@ -45,14 +54,25 @@ def declared_paths(feed: DocumentFeed) -> set[str]:
     }
 
 
-def _count_paths(text_column: str) -> Column:
-    """Map each element path of a document to its count; null if the text is not well-formed.
+def _count_paths(feed: DocumentFeed) -> Column:
+    """Map each path of a document to its count; null if the text cannot be parsed."""
+    count = _xml_counter() if feed.format == "xml" else _json_counter()
 
-    Spark's XML parser needs a schema, so unknown tags take a streaming parser in Python. The
-    functions are nested so that they travel to executors that lack this package.
-    """
+    def count_if_readable(text: str) -> dict[str, int] | None:
+        try:
+            return dict(count(text))
+        except (expat.ExpatError, ValueError, RecursionError):
+            return None
+
+    @F.pandas_udf("map<string, bigint>")
+    def count_each(texts: pd.Series) -> pd.Series:
+        return texts.fillna("").map(count_if_readable)
 
-    def count(text: str) -> dict[str, int] | None:
+    return count_each(feed.text_column)
+
+
+def _xml_counter() -> PathCounter:
+    def count(text: str) -> Counter:
         counts, open_paths = Counter(), []
 
         def enter(name: str, _attributes: dict) -> None:
@@ -62,14 +82,27 @@ def _count_paths(text_column: str) -> Column:
         parser = expat.ParserCreate()
         parser.StartElementHandler = enter
         parser.EndElementHandler = lambda _name: open_paths.pop()
-        try:
-            parser.Parse(text, True)
-        except expat.ExpatError:
-            return None
-        return dict(counts)
-
-    @F.pandas_udf("map<string, bigint>")
-    def count_each(texts: pd.Series) -> pd.Series:
-        return texts.fillna("").map(count)
-
-    return count_each(text_column)
+        parser.Parse(text, True)
+        return counts
+
+    return count
+
+
+def _json_counter() -> PathCounter:
+    def paths(value: object, prefix: str):
+        if isinstance(value, list):
+            for element in value:
+                yield from paths(element, prefix)
+        elif isinstance(value, dict):
+            for key, child in value.items():
+                yield prefix + key
+                yield from paths(child, f"{prefix}{key}/")
+
+    def count(text: str) -> Counter:
+        # Reading NaN or Infinity as an integer fails, as it should: neither is JSON.
+        document = json.loads(text, parse_constant=int)
+        found = paths(document, "") if isinstance(document, dict) else ()
+        # JSON can spell half a character, which UTF-8 cannot.
+        return Counter(path.encode(errors="replace").decode() for path in found)
+
+    return count

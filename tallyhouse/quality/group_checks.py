@@ -6,9 +6,10 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from tallyhouse.functions.columns import named
-from tallyhouse.functions.dates import add_units, clock_time
+from tallyhouse.functions.dates import add_units, clock_time, utc_clock
 from tallyhouse.quality.finding import Finding
 
 
@@ -75,13 +76,16 @@ def recency(
     """Groups whose newest value is more than ``interval`` units before ``as_of``, by default now.
 
     ``fails_by_date`` marks those that are too old even by calendar days; with ``ignore_time``
-    only these fail.
+    only these fail. Times without a zone are taken to be on the UTC clock.
     """
     as_of = as_of or datetime.now(UTC).replace(tzinfo=None)
+    df = df.withColumn("most_recent", F.col(column))
+    if isinstance(df.schema["most_recent"].dataType, TimestampType):
+        df = df.withColumn("most_recent", utc_clock("most_recent"))
     newest, threshold = F.col("most_recent"), F.col("threshold")
     groups = (
         df.groupBy(*group_by)
-        .agg(F.max(column).alias("most_recent"))
+        .agg(F.max(newest).alias("most_recent"))
         .withColumn("threshold", add_units(clock_time(as_of), -interval, unit))
         .withColumn("fails_by_date", newest.cast("date") < threshold.cast("date"))
     )

@@ -1,19 +1,22 @@
 """What the raw CSV tables look like before staging cleans them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import or_zero
-from tallyhouse.functions.columns import named
-from tallyhouse.functions.text import is_blank, map_values
-from tallyhouse.models.staging import ReadRaw, cleaned_records
+from tallyhouse.functions.columns import named, names_of_true
+from tallyhouse.functions.text import is_blank
+from tallyhouse.models.staging import ReadRaw
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.union import stack
 from tallyhouse.runtime import constant_table
 from tallyhouse.sources.feeds import RECORD_COLUMNS, Clients
 
+# Gives all clients' cleaned records of one kind.
+ReadRecords = Callable[[str], DataFrame]
+
 # A HyperLogLog sketch of 2**14 registers takes at most 16 KiB and errs by about 0.8%.
 SKETCH_BITS = 14
 
@@ -57,10 +60,11 @@ def source_profile(clients: Clients, read_raw: ReadRaw) -> DataFrame:
     )
 
 
-def source_anomalies(clients: Clients, read_raw: ReadRaw) -> DataFrame:
+def source_anomalies(clients: Clients, read_records: ReadRecords) -> DataFrame:
     """Count the records of each raw CSV table with each anomaly that can occur in it."""
-    kinds = [kind for kind in RECORD_COLUMNS if clients.feeds(kind)]
-    flagged = stack((_flagged_records(clients, kind, read_raw) for kind in kinds), fill_missing=True)
+    kinds = _delivered_kinds(clients)
+    per_kind = [_flagged_records(clients, kind, read_records) for kind in kinds]
+    flagged = stack(per_kind, fill_missing=True)
     flags = [name for kind in kinds for name in VALUE_ANOMALIES[kind]]
 
     per_key = flagged.groupBy("source_table", "key").agg(
@@ -90,18 +94,47 @@ def source_anomalies(clients: Clients, read_raw: ReadRaw) -> DataFrame:
     )
 
 
-def _flagged_records(clients: Clients, kind: str, read_raw: ReadRaw) -> DataFrame:
-    feeds = clients.feeds(kind)
-    records = cleaned_records(feeds, read_raw)
+def conflicting_records(clients: Clients, read_records: ReadRecords) -> DataFrame:
+    """The keys that were sent again with other values, and the columns that differ.
+
+    Staging keeps a key's first record without a word, so this is where a correction that it
+    passed over shows. A column differs if its extremes do, or if it is null only sometimes.
+    """
+
+    def differs(name: str) -> Column:
+        is_partly_null = F.count(name).between(1, F.count("*") - 1)
+        return (is_partly_null | (F.min(name) != F.max(name))).alias(name)
+
+    def conflicts(kind: str) -> DataFrame:
+        key, *attributes = RECORD_COLUMNS[kind]
+        identified = read_records(kind).where(~is_blank(key))
+        per_key = identified.groupBy("client_id", F.col(key).alias("natural_key")).agg(
+            F.count("*").alias("record_count"), *map(differs, attributes)
+        )
+        return per_key.select(
+            clients.table(kind),
+            "natural_key",
+            "record_count",
+            names_of_true(attributes).alias("differing_columns"),
+        )
+
+    return stack(map(conflicts, _delivered_kinds(clients))).dropna(subset=["differing_columns"])
+
+
+def _delivered_kinds(clients: Clients) -> list[str]:
+    return [kind for kind in RECORD_COLUMNS if clients.feeds(kind)]
+
+
+def _flagged_records(clients: Clients, kind: str, read_records: ReadRecords) -> DataFrame:
+    records = read_records(kind)
     if parent_kind := _PARENT_KIND.get(kind):
         link = RECORD_COLUMNS[parent_kind][0]
-        parents = cleaned_records(clients.feeds(parent_kind), read_raw).select("client_id", link)
+        parents = read_records(parent_kind).select("client_id", link)
         known = parents.distinct().withColumn("has_parent", F.lit(True))
         is_orphan = ~is_blank(link) & F.col("has_parent").isNull()
         records = lookup(records, known, parents.columns).withColumn("is_orphan", is_orphan)
-    tables = {feed.client_id: feed.table for feed in feeds}
     return records.select(
-        map_values("client_id", tables).alias("source_table"),
+        clients.table(kind),
         F.col(RECORD_COLUMNS[kind][0]).alias("key"),
         *(F.expr(condition).alias(name) for name, condition in VALUE_ANOMALIES[kind].items()),
     )

@@ -144,6 +144,8 @@ def run_tests(
     A test that cannot run is an error with a ``message``, and stops no other. With a
     ``failure_store``, each test's rows are kept in its ``failures_table``.
     """
+    if failure_store is not None and len({test.failures_table for test in tests}) < len(tests):
+        raise ValueError("Tests of the same column and check each need a name to store failures.")
     open_once = cache(open_table)
 
     def run(test: DataTest) -> tuple:

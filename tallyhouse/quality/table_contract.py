@@ -74,13 +74,18 @@ class TableContract:
         return _add_violation(judged, F.col("_is_repeat"), "unique").drop("_is_repeat")
 
     def load(self, records: DataFrame, arrival: Sequence[str], store: TableStore) -> DataFrame:
-        """Replace the table by the accepted records, quarantine the rest, and return them all."""
+        """Replace the table by the accepted records, quarantine the rest, and return them all.
+
+        A quarantined record keeps its original texts in ``as_sent``.
+        """
         parents = {f.parent[0]: store.read(f.parent[0]) for f in self.fields if f.parent}
-        judged = materialize(self.judge(records, arrival, parents))
+        as_sent = F.struct(*(field.name for field in self.fields))
+        judged = self.judge(records.withColumn("as_sent", as_sent), arrival, parents)
         is_accepted = F.col("violation").isNull()
+        judged = materialize(judged.withColumn("as_sent", F.when(~is_accepted, F.col("as_sent"))))
         store.commit(
             replace={
-                self.table: judged.where(is_accepted).drop("violation"),
+                self.table: judged.where(is_accepted).drop("violation", "as_sent"),
                 self.quarantine_table: judged.where(~is_accepted),
             }
         )

@@ -1,19 +1,22 @@
-"""Distinct ordering customers per day, week and month, from small daily sketches.
+"""How many customers are active, and at what times of day the clients are."""
 
-Distinct counts cannot be added up, but sketches can be merged. Storing one per client and day
-answers any longer period without reading the orders again.
-"""
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.arithmetic import safe_divide
 from tallyhouse.functions.columns import any_of
+from tallyhouse.functions.dates import time_key
+from tallyhouse.models.dimensions import or_unknown
 from tallyhouse.models.staging import order_faults
 from tallyhouse.quality.profiling import SKETCH_BITS
 
 
 def daily_sketches(order_records: DataFrame) -> DataFrame:
-    """Per client and order date: the number of records and a sketch of their customers."""
+    """Per client and order date: the number of records and a sketch of their customers.
+
+    Distinct counts cannot be added up, but sketches can be merged. Storing one per client and day
+    answers any longer period without reading the orders again.
+    """
     usable = order_records.where(~any_of(order_faults().values()))
     return usable.groupBy("client_id", "order_date").agg(
         F.count("*").alias("record_count"),
@@ -37,3 +40,21 @@ def active_customers(sketches: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
         )
     )
+
+
+def intraday_volume(batches: DataFrame, times: DataFrame) -> DataFrame:
+    """Per client and hour of the day: the documents made then, and their share of transactions.
+
+    Documents that do not say when they were made count under the unknown member's null hour.
+    """
+    made_at = or_unknown(time_key("batch_time")).alias("time_key")
+    per_second = batches.groupBy("client_id", made_at).agg(
+        F.count("*").alias("batch_count"), F.sum("transaction_count").alias("transaction_count")
+    )
+    per_hour = (
+        per_second.join(times, "time_key")
+        .groupBy("client_id", "hour", "day_part")
+        .agg(*(F.sum(name).alias(name) for name in ("batch_count", "transaction_count")))
+    )
+    all_day = F.sum("transaction_count").over(Window.partitionBy("client_id"))
+    return per_hour.withColumn("transaction_share", safe_divide("transaction_count", all_day))

@@ -1,4 +1,4 @@
-"""Reports on subscriptions and payment amounts."""
+"""Reports on subscriptions and payments."""
 
 from decimal import Decimal
 
@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import or_zero, safe_add, safe_divide, safe_subtract
+from tallyhouse.functions.dates import date_of_key
 from tallyhouse.functions.parsing import AMOUNT, TOTAL
+from tallyhouse.models.dimensions import or_unknown, with_payment_status
+from tallyhouse.models.staging import has_status
 from tallyhouse.operators.spines import histogram
 
 
@@ -29,3 +32,46 @@ def amount_histogram(payments: DataFrame, low: Decimal, high: Decimal, buckets:
     counted = histogram(payments, "amount", low, high, buckets, measures)
     edges = ("lower_bound", "upper_bound")
     return counted.withColumns({name: F.col(name).cast(AMOUNT) for name in edges})
+
+
+def refunds(payment_fact: DataFrame, payment_types: DataFrame) -> DataFrame:
+    """What was settled and paid back, per client, month of the order and payment method.
+
+    A refund counts by its size, whichever sign it was sent with. Undated payments have no month.
+    """
+    amount = F.col("amount").cast(TOTAL)
+    settled = or_zero(F.sum(F.when(has_status("SETTLED"), amount)))
+    refunded = or_zero(F.sum(F.when(F.col("is_refund"), F.abs(amount))))
+    month = F.trunc(date_of_key("date_key"), "month").alias("month_start")
+    measures = {
+        "refund_count": F.count_if("is_refund"),
+        "settled_amount": settled,
+        "refunded_amount": refunded,
+        "net_amount": settled - refunded,
+        "refund_rate": safe_divide(refunded, settled),
+    }
+    return (
+        payment_fact.groupBy("client_key", month, "payment_type_key")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .join(payment_types, "payment_type_key")
+        .select("client_key", "month_start", "payment_method", *measures)
+    )
+
+
+def payments_by_status(staged_payments: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Each member of the status dimension with the number and total of its payments."""
+    per_text = with_payment_status(staged_payments).groupBy("payment_status").agg(
+        F.count("*").alias("payments"), F.sum("amount").alias("amount")
+    )
+    per_member = (
+        per_text.join(statuses, "payment_status", "left")
+        .groupBy(or_unknown("payment_status_key").alias("payment_status_key"))
+        .agg(F.sum("payments").alias("payments"), F.sum("amount").alias("amount"))
+    )
+    return statuses.join(per_member, "payment_status_key", "left").select(
+        "payment_status_key",
+        "payment_status",
+        "is_terminal",
+        or_zero("payments").alias("payment_count"),
+        or_zero("amount").cast(TOTAL).alias("amount_total"),
+    )

@@ -17,7 +17,9 @@ from tallyhouse.operators.joins import count_both
 from tallyhouse.sources.feeds import Clients
 
 
-def anomaly_audit(flagged_lines: DataFrame, flagged_orders: DataFrame, clients: Clients) -> DataFrame:
+def anomaly_audit(
+    flagged_lines: DataFrame, flagged_orders: DataFrame, clients: Clients
+) -> DataFrame:
     """Every row of the two flagged facts that has a fault. Flags that orders lack are null."""
 
     def faulty(fact: DataFrame, label: str, *columns: str) -> DataFrame:
@@ -50,6 +52,32 @@ def unmatched_keys(line_fact: DataFrame) -> DataFrame:
     )
 
 
+def unmatched_worklist(line_fact: DataFrame) -> DataFrame:
+    """The ids to ask the clients about, with the lines and the amount that wait for each.
+
+    A missing ``date`` is listed under the id of the order that should have supplied it.
+    """
+    natural_keys = {"customer": "customer_id", "product": "sku", "date": "order_id"}
+    gaps = [
+        F.struct(
+            F.col(f"unmatched_{dimension}").alias("is_missing"),
+            F.lit(dimension).alias("missing"),
+            F.col(natural_key).alias("natural_key"),
+        )
+        for dimension, natural_key in natural_keys.items()
+    ]
+    return (
+        line_fact.select("client_key", "line_total", "loaded_at", F.inline(F.array(*gaps)))
+        .where("is_missing")
+        .groupBy("client_key", "missing", "natural_key")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.sum("line_total").alias("line_amount"),
+            F.min("loaded_at").alias("first_loaded_at"),
+        )
+    )
+
+
 def product_coverage(line_fact: DataFrame) -> DataFrame:
     """How many lines have a real product. A key of the unknown member is no match."""
     total, matched = F.count("*"), F.count_if(F.col("product_key") != UNKNOWN_KEY)

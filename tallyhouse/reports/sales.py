@@ -15,6 +15,8 @@ from tallyhouse.models.facts import ORDER_KEY
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import top_rows
 from tallyhouse.operators.temporal import lookup_as_of
+from tallyhouse.operators.versions import end_of_day_versions
+from tallyhouse.runtime import materialize
 from tallyhouse.sources.feeds import Clients
 
 
@@ -31,6 +33,55 @@ def revenue_by_month(lines: DataFrame) -> DataFrame:
     return months.select(*_month_columns(), "revenue")
 
 
+def weekly_growth(lines: DataFrame, clients: Clients) -> DataFrame:
+    """Each client's revenue per week from Monday, and its growth over the calendar week before."""
+    weeks = (
+        lines.where("NOT has_negative_amt AND date_key IS NOT NULL")
+        .groupBy(clients.name(), _week_start("date_key"))
+        .agg(F.sum("line_total").alias("revenue"))
+    )
+    in_time = Window.partitionBy("client_name").orderBy(F.unix_date("week_start"))
+    week_before = in_time.rangeBetween(-7, -7)
+    compared = weeks.withColumn("previous_revenue", F.max("revenue").over(week_before))
+    change = F.col("revenue") - F.col("previous_revenue")
+    return compared.withColumn("growth", safe_divide(change, F.abs("previous_revenue")))
+
+
+def revenue_by_master(lines: DataFrame, product_map: DataFrame) -> DataFrame:
+    """Revenue per master product, so that what several clients sell is ranked once."""
+    per_product = (
+        lines.where("NOT has_negative_amt")
+        .groupBy("client_id", "sku")
+        .agg(F.count("*").alias("lines"), F.sum("line_total").alias("revenue"))
+    )
+    return (
+        per_product.join(product_map, ["client_id", "sku"])
+        .groupBy("master_client_id", "master_sku", "master_name")
+        .agg(
+            F.count_distinct("client_id").alias("selling_clients"),
+            F.sum("lines").alias("line_count"),
+            F.sum("revenue").alias("revenue"),
+        )
+    )
+
+
+def revenue_by_tier(lines: DataFrame, customer_history: DataFrame, clients: Clients) -> DataFrame:
+    """Revenue by the loyalty tier that the buyer held on the order date; null if none is known."""
+    per_day = (
+        lines.where("NOT has_negative_amt")
+        .groupBy("client_id", "customer_id", date_of_key("date_key").alias("order_date"))
+        .agg(F.count("*").alias("lines"), F.sum("line_total").alias("revenue"))
+    )
+    tiers = end_of_day_versions(customer_history, "order_date").select(
+        "client_id", "customer_id", "order_date", "loyalty_tier"
+    )
+    return (
+        lookup_as_of(materialize(per_day), tiers, ["client_id", "customer_id"], "order_date")
+        .groupBy(clients.name(), "loyalty_tier")
+        .agg(F.sum("lines").alias("line_count"), F.sum("revenue").alias("revenue"))
+    )
+
+
 def top_customers(
     lines: DataFrame,
     staged_customers: DataFrame,
@@ -112,11 +163,11 @@ def cohort_value(line_fact: DataFrame) -> DataFrame:
     """
     weekly = (
         line_fact.where("NOT unmatched_customer AND NOT unmatched_date")
-        .groupBy("client_key", "customer_key", F.trunc(date_of_key("date_key"), "week").alias("week"))
+        .groupBy("client_key", "customer_key", _week_start("date_key"))
         .agg(F.sum("line_total").alias("spend"))
-        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("customer_key")))
+        .withColumn("cohort_week", F.min("week_start").over(Window.partitionBy("customer_key")))
     )
-    week_offset = (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset")
+    week_offset = (F.datediff("week_start", "cohort_week") / 7).cast("int").alias("week_offset")
     cohorts = weekly.groupBy("client_key", "cohort_week", week_offset).agg(
         F.count("*").alias("active_customers"), F.sum("spend").alias("spend")
     )
@@ -135,14 +186,8 @@ def cohort_value(line_fact: DataFrame) -> DataFrame:
 
 def price_gaps(staged_lines: DataFrame, product_history: DataFrame) -> DataFrame:
     """Compare each line's price with the list price in force at the end of its order date."""
-    first_day = F.col("valid_from").cast("date")
-    outlasts_day = F.col("is_current") | (F.col("valid_to").cast("date") > first_day)
-    versions = product_history.where(outlasts_day).select(
-        "client_id",
-        "sku",
-        first_day.alias("order_date"),
-        "version_number",
-        F.col("unit_price").alias("list_price"),
+    versions = end_of_day_versions(product_history, "order_date").select(
+        "client_id", "sku", "order_date", "version_number", F.col("unit_price").alias("list_price")
     )
     lines = staged_lines.select(
         "client_id",
@@ -162,6 +207,10 @@ def _soundly_priced(lines: DataFrame, staged_products: DataFrame) -> DataFrame:
     return lookup(lines.where("NOT has_negative_amt"), valid, valid.columns, "left_semi")
 
 
+def _week_start(date_key: str) -> Column:
+    return F.trunc(date_of_key(date_key), "week").alias("week_start")
+
+
 def _month_start(date_key: str) -> Column:
     return F.trunc(date_of_key(date_key), "month").alias("month_start")
 

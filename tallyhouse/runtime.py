@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.files import SharedPath
+from tallyhouse.files import ScratchFolder
 from tallyhouse.functions.columns import named
 
 Item = TypeVar("Item")
@@ -20,6 +22,8 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
@@ -41,15 +45,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tallyhouse/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder that lasts until its :func:`scratch_scope`, or else the application, ends."""
+    folder = ScratchFolder(spark, f"{shared_folder(spark)}/tallyhouse")
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block, so that an endless job piles none up."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``df`` once into the shared folder and continue from the written copy.
+    """Compute ``df`` once into a :func:`scratch_folder` and continue from the written copy.
 
     The copy survives lost executors, is read column by column, and gives Spark its true size
-    for choosing joins. It is removed when the application ends.
+    for choosing joins.
     """
     spark = df.sparkSession
-    folder = new_folder(spark, "scratch")
-    SharedPath(spark, folder).make_temporary_folder()
+    folder = scratch_folder(spark)
     df.write.mode("append").partitionBy(*partition_by).parquet(folder)
     written = spark.read.schema(df.schema).parquet(folder)
     return written.select(*map(named, df.columns)) if partition_by else written
@@ -63,7 +82,7 @@ def in_parallel(action: Callable[[Item], Result], items: Iterable[Item]) -> list
     inherit = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         # Wrapping per item gives each thread its own copy of the caller's job properties.
-        futures = [pool.submit(inherit(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inherit(action), item) for item in items]
         return [future.result() for future in futures]
 
 
@@ -72,12 +91,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a scan over all cores if it has too few splits for costly work on each row.
+    """Spread a small scan over all cores before costly work on each row; leave a large one alone.
 
-    Compressed documents are small on disk but slow to parse. A large scan is left alone.
+    Compressed documents are small on disk but slow to parse. Spark cuts a small input into about
+    one split per core, but all its rows can still lie in one row group, and so in one task.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    return scan if scan.rdd.getNumPartitions() > 2 * cores else scan.repartition(cores, key)
 
 
 def constant_table(

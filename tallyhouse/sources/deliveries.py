@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.files import SharedPath
 from tallyhouse.functions.dates import clock_time
+from tallyhouse.operators.dedup import deduplicate
 from tallyhouse.operators.joins import lookup
 from tallyhouse.runtime import materialize
 from tallyhouse.sources.feeds import Feed
@@ -24,6 +26,7 @@ CSV_DELIVERIES_SCHEMA = (
     "source_file string, target_table string, raw_csv string, delivered_at timestamp_ntz"
 )
 SPLIT_FILES_ABOVE = 32 * 1024 * 1024
+MAX_FILES_IN_FILTER = 100_000
 
 _FILE_COLUMNS = ("source_file", "target_table", "delivered_at")
 
@@ -54,10 +57,12 @@ class TableDelivery(Delivery):
 
     @classmethod
     def of_csv(cls, deliveries: DataFrame) -> Self:
-        """Take the rows of a table with :data:`CSV_DELIVERIES_SCHEMA`."""
+        """Take the rows of a table with :data:`CSV_DELIVERIES_SCHEMA`, each file's first copy."""
         text = F.col("raw_csv")
         has_text = text.isNotNull().alias("has_text")
-        return cls(deliveries.select(*_FILE_COLUMNS, has_text, text.alias("text")))
+        copies = deliveries.select(*_FILE_COLUMNS, has_text, text.alias("text"))
+        first = [F.desc("has_text"), "delivered_at"]
+        return cls(deduplicate(copies, ["source_file", "target_table"], first))
 
     def texts(self) -> DataFrame:
         return self.files.select(*_FILE_COLUMNS, "text")
@@ -103,12 +108,26 @@ class FolderDelivery(Delivery):
         large = lookup(large, self.files, ["stored_as"], "inner")
         return small.unionByName(large.select(*small.columns))
 
+    @cached_property
+    def _worth_opening(self) -> str:
+        """A filter on the path, which keeps Spark from opening the files landed long ago.
+
+        A list too long for a filter leaves the choice to the join with the files' contents.
+        """
+        hashes = self.files.select(F.xxhash64("stored_as")).take(MAX_FILES_IN_FILTER + 1)
+        if len(hashes) > MAX_FILES_IN_FILTER:
+            return "true"
+        listed = ", ".join(f"{value}L" for (value,) in hashes)
+        return f"xxhash64(stored_as) IN ({listed})" if hashes else "false"
+
     def _open(self, file_format: str) -> DataFrame:
-        return _open(self.files.sparkSession, self.folder, file_format)
+        return _open(self.files.sparkSession, self.folder, file_format).where(self._worth_opening)
 
     def _texts_of(self, contents: DataFrame, how: str = "left") -> DataFrame:
         text = F.when(F.col("has_text"), F.coalesce(F.col("content").cast("string"), F.lit("")))
-        listed = self.files.join(contents.select("stored_as", "content"), "stored_as", how)
+        # The shuffle packs many small files into tasks of a good size, and sorts no contents.
+        files = self.files.hint("shuffle_hash")
+        listed = files.join(contents.select("stored_as", "content"), "stored_as", how)
         return listed.select(*_FILE_COLUMNS, text.alias("text"))
 
 

@@ -42,9 +42,11 @@ class DocumentReader:
         """Add each file's ``status`` and, if it can be loaded, what its envelope says."""
         feed, is_read = self.feed, F.col("_document").isNotNull()
         envelope = self._format.parse(F.col(feed.text_column), _envelope_schema(feed))
+        # A later filter is not pushed through a generator, where it would parse a second time.
+        parsed = F.explode_outer(F.array(F.when(feed.takes_file(), envelope)))
         status = F.when(is_read, "LOADED").when(feed.takes_file(), "REJECTED").otherwise("SKIPPED")
         count = F.coalesce(F.array_size(_descend("_document", feed.transactions)), F.lit(0))
-        return documents.withColumn("_document", F.when(feed.takes_file(), envelope)).select(
+        return documents.withColumn("_document", parsed).select(
             *documents.columns,
             status.alias("status"),
             self._text("_document", feed.client_label).alias("client_label"),
@@ -52,6 +54,11 @@ class DocumentReader:
             F.when(is_read, count).cast("bigint").alias("transaction_count"),
         )
 
+    def envelopes(self, documents: DataFrame) -> DataFrame:
+        """What :meth:`describe` says of each readable document, without its text."""
+        readable = self.describe(documents).where(F.col("status") == "LOADED")
+        return readable.drop(self.feed.text_column, "status")
+
     def contents(self, documents: DataFrame) -> DataFrame:
         """One typed row per line item, and one row without positions per unreadable document.
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import text
+from tallyhouse.functions.columns import quoted
 
 # The warehouse's columns for each kind of CSV feed; the first is the natural key.
 RECORD_COLUMNS = {
@@ -126,16 +127,15 @@ class CsvFeed(Feed):
     leading_lines: int = 2
 
     def __post_init__(self):
-        unknown = {name for rule in self.mapping.values() for name in rule.source} - {*self.columns}
-        if unknown:
-            raise ValueError(f"The mapping of {self.table} reads unknown columns {sorted(unknown)}.")
+        sources = {name for rule in self.mapping.values() for name in rule.source}
+        if unknown := sorted(sources - set(self.columns)):
+            raise ValueError(f"The mapping of {self.table} reads unknown columns {unknown}.")
         if len(self.separator) != 1 or self.separator in ' "':
             raise ValueError(f"{self.separator!r} cannot separate the fields of {self.table}.")
 
     @property
     def schema(self) -> str:
-        fields = ", ".join(f"`{name}` string" for name in self.columns)
-        return f"{fields}, source_file string, loaded_at timestamp_ntz, row_seq bigint"
+        return raw_record_schema(self.columns)
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
@@ -231,6 +231,11 @@ class Clients:
         """Whether the row's client has a feed of this kind."""
         return F.col("client_id").isin([feed.client_id for feed in self.feeds(kind)])
 
+    def table(self, kind: str) -> Column:
+        """The ``source_table`` that holds the row's client's feed of this kind."""
+        tables = {feed.client_id: feed.table for feed in self.feeds(kind)}
+        return text.map_values("client_id", tables).alias("source_table")
+
     def key(self) -> Column:
         """The ``client_key`` of the row's ``client_id``."""
         keys = {client.id: client.key for client in self}
@@ -242,6 +247,12 @@ class Clients:
         return text.map_values("client_id", names).alias("client_name")
 
 
+def raw_record_schema(columns: Sequence[str]) -> str:
+    """The schema of a raw CSV table: these columns as text, then where and when each row came."""
+    fields = ", ".join(f"{quoted(name)} string" for name in columns)
+    return f"{fields}, source_file string, loaded_at timestamp_ntz, row_seq bigint"
+
+
 def _client(client_id: str, entry: dict) -> Client:
     settings = {name: value for name, value in entry.items() if not isinstance(value, dict)}
     feeds = [_feed(client_id, kind, entry[kind]) for kind in entry if kind not in settings]

@@ -22,8 +22,8 @@ def parse(text: Column, schema: T.StructType) -> Column:
     marked = T.StructType([*schema.fields, _END])
     exact = F.try_variant_get(F.try_parse_json(enclosed), "$", f"array<struct<{marked.toDDL()}>>")
     skimmed = F.from_json(enclosed, T.ArrayType(T.StructType([_END])), _STRICT)
-    lenient = F.when(_only_object(skimmed).isNotNull(), F.from_json(text, marked, _STRICT))
-    return F.coalesce(_only_object(exact), lenient)
+    fallback = F.when(_only_object(skimmed).isNotNull(), _level_by_level(text, marked))
+    return F.coalesce(_only_object(exact), fallback)
 
 
 def leaf_text(value: Column, path: str) -> Column:
@@ -33,3 +33,19 @@ def leaf_text(value: Column, path: str) -> Column:
 
 def _only_object(values: Column) -> Column:
     return computed_once(values, lambda parts: F.when(F.get(parts, 1)[_END.name], F.get(parts, 0)))
+
+
+def _level_by_level(text: Column, data_type: T.DataType) -> Column:
+    """Parse each level into texts first; given a nested schema, one misfit would void an array."""
+    if isinstance(data_type, T.ArrayType):
+        elements = F.from_json(text, T.ArrayType(T.StringType()))
+        return F.transform(elements, lambda item: _level_by_level(item, data_type.elementType))
+    if isinstance(data_type, T.StructType):
+        texts = T.StructType([T.StructField(name, T.StringType()) for name in data_type.names])
+        return computed_once(
+            F.from_json(text, texts),
+            lambda node: F.struct(
+                *(_level_by_level(node[f.name], f.dataType).alias(f.name) for f in data_type)
+            ),
+        )
+    return text.try_cast(data_type)

@@ -118,6 +118,16 @@ def landing_totals(store: TableStore, feeds: Sequence[CsvFeed]) -> DataFrame:
     )
 
 
+def file_outcomes(store: TableStore, document_feeds: Sequence[DocumentFeed]) -> DataFrame:
+    """How many files were offered to each raw table so far, by their ``status``."""
+    targets = {history_table(feed): F.lit(feed.table) for feed in document_feeds}
+    files = stack(
+        store.read(history).select(target.alias("target_table"), "status")
+        for history, target in {CSV_HISTORY: F.col("target_table"), **targets}.items()
+    )
+    return files.groupBy(files.columns).agg(F.count("*").alias("files")).orderBy(files.columns)
+
+
 def _is_loadable(feeds: Sequence[CsvFeed]) -> Column:
     return is_true(F.col("has_text") & F.col("target_table").isin([feed.table for feed in feeds]))
 

@@ -11,19 +11,32 @@ Publishing is the creation of the next manifest, so one commit can cover several
 is deleted: readers keep the version they opened. One application writes to a store at a time.
 """
 
-import json
-import threading
+import operator
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from tallyhouse.files import SharedPath
 from tallyhouse.functions.columns import named
+from tallyhouse.operators import merging
 from tallyhouse.runtime import in_parallel, new_folder
+from tallyhouse.sources.manifests import Entry, Manifests
 
-_COMMIT_LOCK = threading.Lock()
+# Upserts are kept beside a table until there are this many, and then folded together. The table
+# itself is rewritten only once they amount to this share of its rows.
+FOLD_AFTER_UPSERTS = 20
+REWRITE_AT_SHARE = 0.1
+
+
+class Upsert(NamedTuple):
+    """Rows that take the place of all stored rows with their keys. Repeating it is harmless."""
+
+    rows: DataFrame
+    keys: Sequence[str]
 
 
 class TableStore:
@@ -32,27 +45,48 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else new_folder(spark, "tables")
+        self._manifests = Manifests(spark, f"{self.root}/_manifests")
 
     def __contains__(self, name: str) -> bool:
-        return name in self._tables()
+        return name in self._entries()
 
     def names(self) -> list[str]:
-        return sorted(self._tables())
+        return sorted(self._entries())
 
     def read(self, name: str) -> DataFrame:
-        table = self._table(name)
-        schema = StructType.fromJson(table["schema"])
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-        paths = [f"{self.root}/{folder}" for folder in table["folders"]]
-        return reader.parquet(*paths).select(*map(named, schema.names))
+        return self._current_rows(self._entry(name))
+
+    def read_keys(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """A table's rows for just the keys in ``rows``; none if the table is not stored yet."""
+        if name not in self:
+            return rows.limit(0)
+        entry = self._entry(name)
+        if not entry.upserts:
+            return merging.with_keys_of(self._base_rows(entry), rows, keys)
+        revisions = merging.as_revision(self._base_rows(entry), 0).union(self._revisions(entry))
+        return merging.newest(merging.with_keys_of(revisions, rows, keys), keys)
 
     def folders(self, name: str) -> list[str]:
-        """The folders that make up a table now. Its other folders are no longer in use."""
-        return [f"{self.root}/{folder}" for folder in self._table(name)["folders"]]
+        """The folders that make up a table now."""
+        entry = self._entry(name)
+        return self._paths(name, [*entry.folders, *entry.upserts])
+
+    def unused_folders(self) -> list[str]:
+        """Replaced versions and unfinished writes. They can be removed while no job is running."""
+        unused = set()
+        for name in self.names():
+            written = SharedPath(self.spark, f"{self.root}/{name}").children()
+            unused |= set(self._paths(name, written)) - set(self.folders(name))
+        return sorted(unused)
 
     def written_by(self, run_id: str) -> set[str]:
         """The tables whose latest commit carried this run id."""
-        return {name for name, table in self._tables().items() if table["run_id"] == run_id}
+        return {name for name, entry in self._entries().items() if entry.run_id == run_id}
+
+    def register_views(self) -> None:
+        """Offer every table to ``spark.sql`` as a temporary view of the same name."""
+        for name in self.names():
+            self.read(name).createOrReplaceTempView(name)
 
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
         """Replace one table and return it as stored."""
@@ -63,69 +97,87 @@ class TableStore:
         self,
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
+        upsert: Mapping[str, Upsert] | None = None,
         *,
         partition_by: Mapping[str, Sequence[str]] | None = None,
         run_id: str | None = None,
     ) -> None:
         """Write the tables side by side, then make all of them visible in one step.
 
-        A table keeps its partition columns unless it is replaced and ``partition_by`` names it.
+        ``partition_by`` lays out replaced tables; appends and upserts keep a table's layout.
         """
-        append, partition_by = append or {}, partition_by or {}
-        frames = {**(replace or {}), **append}
-        layouts = {name: list(partition_by.get(name, ())) for name in frames}
-        for name, table in self._tables().items():
-            if name in append:
-                _require_same_columns(name, StructType.fromJson(table["schema"]), frames[name])
-            if name in append or name not in partition_by:
-                layouts[name] = table["partition_by"]
-
-        def write(name: str) -> str:
-            folder = f"{name}/write={uuid.uuid4()}"
-            frames[name].write.partitionBy(*layouts[name]).parquet(f"{self.root}/{folder}")
-            return folder
-
-        folders = dict(zip(frames, in_parallel(write, frames)))
-        with _COMMIT_LOCK:
-            version, tables = self._latest_manifest()
-            for name, folder in folders.items():
-                kept = tables[name]["folders"] if name in append and name in tables else []
-                tables[name] = {
-                    "folders": [*kept, folder],
-                    "schema": frames[name].schema.jsonValue(),
-                    "partition_by": layouts[name],
-                    "run_id": run_id,
-                }
-            self._write_manifest(version + 1, tables)
-
-    def register_views(self) -> None:
-        """Offer every table to ``spark.sql`` as a temporary view of the same name."""
-        for name in self.names():
-            self.read(name).createOrReplaceTempView(name)
-
-    def _table(self, name: str) -> dict:
-        tables = self._tables()
-        if name not in tables:
+        started_at, layouts = self._manifests.latest().version, partition_by or {}
+        writes = [
+            partial(self._new, name, rows, layouts.get(name, ()))
+            for name, rows in (replace or {}).items()
+        ]
+        writes += [partial(self._appended, *change) for change in (append or {}).items()]
+        writes += [partial(self._upserted, *change) for change in (upsert or {}).items()]
+        written = in_parallel(operator.call, writes)
+        self._manifests.publish([entry._replace(run_id=run_id) for entry in written], started_at)
+
+    def _new(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Entry:
+        entry = Entry(name, rows.schema.jsonValue(), partition_by)
+        return entry._replace(folders=[self._write(entry, rows)])
+
+    def _appended(self, name: str, rows: DataFrame) -> Entry:
+        if name not in self:
+            return self._new(name, rows)
+        entry = self._entry_that_fits(name, rows, keys=())
+        return entry._replace(folders=[*entry.folders, self._write(entry, rows)])
+
+    def _upserted(self, name: str, upsert: Upsert) -> Entry:
+        if name not in self:
+            return self._new(name, upsert.rows)
+        entry = self._entry_that_fits(name, *upsert)
+        folder = self._write(entry, merging.as_revision(upsert.rows, len(entry.upserts) + 1))
+        entry = entry._replace(upserts=[*entry.upserts, folder], keys=upsert.keys)
+        return entry if len(entry.upserts) < FOLD_AFTER_UPSERTS else self._folded(entry)
+
+    def _folded(self, entry: Entry) -> Entry:
+        revisions = self._revisions(entry)
+        if revisions.count() >= REWRITE_AT_SHARE * self._base_rows(entry).count():
+            return self._new(entry.name, self._current_rows(entry), entry.partition_by)
+        as_one = merging.as_revision(merging.newest(revisions, entry.keys), 1)
+        return entry._replace(upserts=[self._write(entry, as_one)])
+
+    def _write(self, entry: Entry, rows: DataFrame) -> str:
+        folder = f"write={uuid.uuid4()}"
+        rows.write.partitionBy(*entry.partition_by).parquet(f"{self.root}/{entry.name}/{folder}")
+        return folder
+
+    def _current_rows(self, entry: Entry) -> DataFrame:
+        rows = self._base_rows(entry)
+        return merging.overlay(rows, self._revisions(entry), entry.keys) if entry.upserts else rows
+
+    def _base_rows(self, entry: Entry) -> DataFrame:
+        return self._scan(entry.name, entry.folders, StructType.fromJson(entry.schema))
+
+    def _revisions(self, entry: Entry) -> DataFrame:
+        schema = StructType.fromJson(entry.schema).add(merging.REVISION, IntegerType())
+        return self._scan(entry.name, entry.upserts, schema)
+
+    def _scan(self, name: str, folders: Sequence[str], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+        return reader.parquet(*self._paths(name, folders)).select(*map(named, schema.names))
+
+    def _paths(self, name: str, folders: Sequence[str]) -> list[str]:
+        return [f"{self.root}/{name}/{folder}" for folder in folders]
+
+    def _entry_that_fits(self, name: str, rows: DataFrame, keys: Sequence[str]) -> Entry:
+        entry = self._entry(name)
+        stored, given = StructType.fromJson(entry.schema).simpleString(), rows.schema.simpleString()
+        if stored != given:
+            raise ValueError(f"Cannot add {given} to table {name!r}, which is {stored}.")
+        if entry.upserts and list(keys) != list(entry.keys):
+            raise ValueError(f"Table {name!r} takes only upserts by {list(entry.keys)}.")
+        return entry
+
+    def _entry(self, name: str) -> Entry:
+        entries = self._entries()
+        if name not in entries:
             raise KeyError(f"No table {name!r} is stored under {self.root}.")
-        return tables[name]
-
-    def _tables(self) -> dict[str, dict]:
-        return self._latest_manifest()[1]
-
-    def _latest_manifest(self) -> tuple[int, dict[str, dict]]:
-        file = SharedPath(self.spark, f"{self.root}/_manifests/*.json").last_match()
-        if file is None:
-            return 0, {}
-        text = SharedPath(self.spark, f"{self.root}/_manifests/{file}").read_text()
-        return int(file.removesuffix(".json")), json.loads(text)
-
-    def _write_manifest(self, version: int, tables: dict[str, dict]) -> None:
-        draft = SharedPath(self.spark, f"{self.root}/_manifests/{uuid.uuid4()}.draft")
-        draft.write_text(json.dumps(tables))
-        draft.rename(f"{self.root}/_manifests/{version:010d}.json")
-
+        return entries[name]
 
-def _require_same_columns(name: str, stored: StructType, df: DataFrame) -> None:
-    expected, given = stored.simpleString(), df.schema.simpleString()
-    if expected != given:
-        raise ValueError(f"Cannot append {given} to table {name!r}, which is {expected}.")
+    def _entries(self) -> dict[str, Entry]:
+        return self._manifests.latest().entries

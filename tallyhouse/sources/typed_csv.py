@@ -33,8 +33,8 @@ def read_typed_csv(
     A header that differs from the schema, or a value that does not fit its type, fails the read.
     Values may hold line breaks unless ``multi_line`` is off, which lets Spark split large files.
     """
-    reader = spark.read.schema(schema).options(**_DIALECT)
-    return nullify_empty(reader.csv(path, mode="FAILFAST", enforceSchema=False, multiLine=multi_line))
+    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=multi_line)
+    return nullify_empty(reader.csv(path, mode="FAILFAST", enforceSchema=False))
 
 
 def load_typed_csv(store: TableStore, name: str, path: str, schema: StructType | str) -> DataFrame:

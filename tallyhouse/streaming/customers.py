@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.models.history import CUSTOMER_VERSIONING, identified_customers
 from tallyhouse.runtime import materialize
-from tallyhouse.sources.keyed_table import KeyedTable
+from tallyhouse.sources.store import Upsert
 from tallyhouse.streaming.base import StreamJob
 
 
@@ -16,20 +16,19 @@ class CustomerHistory(StreamJob):
     """
 
     name = "dim_customer_history_live"
+    observations = "customer_observations"
 
     def stream(self) -> DataFrame:
         return identified_customers(self.records("customers"))
 
     def merge(self, batch: DataFrame) -> None:
-        observed = self._keyed("customer_observations")
-        if observed.exists():
-            batch = batch.unionByName(observed.rows_of(batch), allowMissingColumns=True)
-        observations = materialize(CUSTOMER_VERSIONING.observations(batch))
-        observed.upsert(observations)
-        self._keyed(self.name).upsert(CUSTOMER_VERSIONING.versions(observations))
-
-    def result(self) -> DataFrame:
-        return self._keyed(self.name).read()
-
-    def _keyed(self, name: str) -> KeyedTable:
-        return KeyedTable(self.warehouse.store, name, CUSTOMER_VERSIONING.keys)
+        store, keys = self.warehouse.store, CUSTOMER_VERSIONING.keys
+        earlier = store.read_keys(self.observations, batch, keys)
+        records = batch.unionByName(earlier, allowMissingColumns=True)
+        observed = materialize(CUSTOMER_VERSIONING.observations(records))
+        store.commit(
+            upsert={
+                self.observations: Upsert(observed, keys),
+                self.name: Upsert(CUSTOMER_VERSIONING.versions(observed), keys),
+            }
+        )

@@ -7,7 +7,7 @@ from tallyhouse.models import facts, staging
 from tallyhouse.operators.union import stack
 from tallyhouse.runtime import materialize, spread
 from tallyhouse.sources.feeds import LINE_ARRIVAL, Feed
-from tallyhouse.sources.keyed_table import KeyedTable
+from tallyhouse.sources.store import Upsert
 from tallyhouse.streaming.base import StreamJob
 
 # The models that must be published before the stream starts.
@@ -49,15 +49,12 @@ class LineFact(StreamJob):
 
         orders, customers, products = map(store.read, PREREQUISITES)
         orders = facts.order_context(orders, self.warehouse.calendar)
-        lines = facts.line_fact(staging.staged_lines(contents), orders, customers, products, clients)
-        self._table.keep_first(lines, LINE_ARRIVAL)
-
-        rejected = KeyedTable(store, self.quarantine, ["client_id", *LINE_ARRIVAL])
-        rejected.upsert(staging.rejected_contents(contents))
-
-    def result(self) -> DataFrame:
-        return self._table.read()
-
-    @property
-    def _table(self) -> KeyedTable:
-        return KeyedTable(self.warehouse.store, self.name, LINE_IDENTITY)
+        lines = staging.staged_lines(contents)
+        keyed = facts.line_fact(lines, orders, customers, products, clients)
+        rejected = staging.rejected_contents(contents).distinct()
+        store.commit(
+            upsert={
+                self.name: self.keeping_first(keyed, LINE_IDENTITY, LINE_ARRIVAL),
+                self.quarantine: Upsert(rejected, ["client_id", *LINE_ARRIVAL]),
+            }
+        )

@@ -7,7 +7,6 @@ from tallyhouse.functions.columns import any_of
 from tallyhouse.models import staging
 from tallyhouse.models.facts import ORDER_KEY
 from tallyhouse.sources.feeds import RECORD_ARRIVAL
-from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.streaming.base import StreamJob
 
 ALERT_ABOVE_PERCENT = 7
@@ -25,14 +24,11 @@ class StagedOrders(StreamJob):
         return self.records("orders")
 
     def merge(self, batch: DataFrame) -> None:
-        self._table.keep_first(batch, RECORD_ARRIVAL)
+        firsts = self.keeping_first(batch, ORDER_KEY, RECORD_ARRIVAL)
+        self.warehouse.store.commit(upsert={self.name: firsts})
 
     def result(self) -> DataFrame:
-        return staging.usable_orders(self._table.read())
-
-    @property
-    def _table(self) -> KeyedTable:
-        return KeyedTable(self.warehouse.store, self.name, ORDER_KEY)
+        return staging.usable_orders(super().result())
 
 
 class OrderFeedHealth(StreamJob):

@@ -1,22 +1,34 @@
-"""Comparing Spark's results with expected rows and with DuckDB's."""
+"""Building small tables, and comparing Spark's results with expected rows and with DuckDB's."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from tallyhouse.jobs import sql
+from tallyhouse.runtime import constant_table
 
-def rows(df: DataFrame, *columns: str) -> list[tuple]:
+
+def table(schema: str, *records: Iterable) -> DataFrame:
+    return constant_table(SparkSession.active(), records, schema)
+
+
+def column(schema: str, *cells: object) -> DataFrame:
+    """A table of one column."""
+    return table(schema, *([cell] for cell in cells))
+
+
+def rows(df: DataFrame, *columns: Column | str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples."""
     return in_order((df.select(*columns) if columns else df).collect())
 
 
-def values(df: DataFrame, column: str) -> list:
+def values(df: DataFrame, name: Column | str) -> list:
     """One column's values, sorted."""
-    return [value for (value,) in rows(df, column)]
+    return [value for (value,) in rows(df, name)]
 
 
 def in_order(unsorted: Iterable[Sequence]) -> list[tuple]:
@@ -37,19 +49,36 @@ def assert_rows(df: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def database(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view of each table in the folder."""
-    connection = duckdb.connect()
-    for path in Path(folder).glob("*.parquet"):
-        source = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{source}')")
-    return connection
+def assert_maps(function: Callable[..., Column], cases: Mapping, types: str = "string") -> None:
+    """The column function turns each key, a value or a tuple of arguments, into its value."""
+    names = [f"argument_{index}" for index, _ in enumerate(types.split())]
+    schema = ", ".join(f"{name} {kind}" for name, kind in zip(names, types.split()))
+    arguments = table(schema, *(case if isinstance(case, tuple) else [case] for case in cases))
+    results = [result for (result,) in arguments.select(function(*names)).collect()]
+    assert dict(zip(cases, results)) == cases
+
+
+class Database:
+    """An in-process DuckDB over a folder of tables, which computes each shared SQL file once."""
+
+    def __init__(self, folder: str):
+        self.connection = duckdb.connect()
+        for path in Path(folder).glob("*.parquet"):
+            source = path / "*.parquet" if path.is_dir() else path
+            self.connection.execute(f"CREATE TABLE {path.stem} AS FROM read_parquet('{source}')")
+
+    def execute(self, query: str) -> duckdb.DuckDBPyConnection:
+        for name in sql.used_by(query):
+            self.connection.execute(f"CREATE TABLE IF NOT EXISTS {name} AS\n{sql.source(name)}")
+        return self.connection.execute(query)
 
+    def assert_gives(self, query: str, df: DataFrame) -> None:
+        expected = self.execute(query)
+        assert df.columns == [described[0] for described in expected.description]
+        assert_rows(df, expected.fetchall())
 
-def assert_matches_sql(df: DataFrame, folder: str, sql: str) -> None:
-    expected = database(folder).execute(sql)
-    assert df.columns == [column[0] for column in expected.description]
-    assert_rows(df, expected.fetchall())
+    def close(self) -> None:
+        self.connection.close()
 
 
 def final_plan(df: DataFrame) -> str:
