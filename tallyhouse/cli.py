@@ -94,6 +94,11 @@ def query(warehouse: Warehouse, args: argparse.Namespace) -> None:
     _print(warehouse.spark.sql(args.sql), args)
 
 
+def compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Rewrite a table that has grown by many small loads into files of a good size."""
+    warehouse.store.compact(args.table)
+
+
 def tables(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """List the stored tables, or the folders that they no longer use."""
     for line in warehouse.store.unused_folders() if args.unused else warehouse.store.names():
@@ -161,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options_of(show)("table")
     options_of(query)("sql")
+    options_of(compact)("table")
     options_of(tables)("--unused", action="store_true")
     return parser
 

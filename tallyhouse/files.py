@@ -24,8 +24,9 @@ class SharedPath:
         self._fs.mkdirs(self._path)
 
     def children(self) -> list[str]:
-        """The names of the files and folders in this folder."""
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        """The names of the files and folders in this folder, if it exists."""
+        entries = self._fs.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def last_match(self) -> str | None:
         """Treat the path as a glob and give the file name that sorts last, if any matches."""

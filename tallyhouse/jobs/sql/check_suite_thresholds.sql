@@ -22,5 +22,6 @@ WITH names AS (
 )
 SELECT test_name, measure::DECIMAL(38, 2) AS fail_value,
        CASE WHEN measure = 0 THEN 'pass'
-            WHEN measure > 100 AND test_name <> 'visit_unique' THEN 'error' ELSE 'warn' END AS status
+            WHEN measure > 100 AND test_name <> 'visit_unique' THEN 'error'
+            ELSE 'warn' END AS status
 FROM measures

@@ -6,7 +6,8 @@ SELECT visit_id, previous.visit_id AS previous_visit_id,
        distance_mi * 1.60934 AS distance_km
 FROM (
     SELECT *, lag(struct_pack(visit_id, north, east))
-                  OVER (PARTITION BY client_id, customer_id ORDER BY visited_at, visit_id) AS previous
+                  OVER (PARTITION BY client_id, customer_id ORDER BY visited_at, visit_id)
+                  AS previous
     FROM located_visits
     WHERE trim(client_id, ' ') <> '' AND trim(customer_id, ' ') <> '' AND visited_at IS NOT NULL
 )

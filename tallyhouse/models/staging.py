@@ -86,11 +86,11 @@ def usable_orders(first_orders: DataFrame) -> DataFrame:
     return first_orders.where(~any_of(order_faults().values())).drop("source_file", "row_seq")
 
 
-def rejected_orders(records: DataFrame) -> DataFrame:
-    """All order records that staging does not keep, flagged with the reasons."""
+def judged_orders(records: DataFrame) -> DataFrame:
+    """Every order record, with a flag for each reason why it ``is_rejected`` from staging."""
     faults = order_faults()
     flagged = flag_repeats(records, ["client_id", "order_id"], RECORD_ARRIVAL).withColumns(faults)
-    return flagged.where(any_of(map(F.col, ["is_duplicate", *faults])))
+    return flagged.withColumn("is_rejected", any_of(map(F.col, ["is_duplicate", *faults])))
 
 
 def document_contents(feeds: Sequence[DocumentFeed], read_raw: ReadRaw) -> DataFrame:
@@ -114,10 +114,10 @@ def identified_lines(contents: DataFrame) -> DataFrame:
     return contents.where(~is_blank("transaction_id")).select(*STAGED_LINE_COLUMNS)
 
 
-def rejected_contents(contents: DataFrame) -> DataFrame:
-    """The unreadable documents and the lines without a transaction id, with their ``reason``."""
+def with_rejection_reason(contents: DataFrame) -> DataFrame:
+    """Add a ``reason`` to the unreadable documents and to the lines without a transaction id."""
     reason = F.when(is_line_item(), "no_transaction_id").otherwise("unreadable_document")
-    return contents.where(is_blank("transaction_id")).withColumn("reason", reason)
+    return contents.withColumn("reason", F.when(is_blank("transaction_id"), reason))
 
 
 def line_identity() -> list[Column]:
@@ -136,6 +136,16 @@ def staged_lines(contents: DataFrame) -> DataFrame:
     return first_lines(contents).withColumn("quantity", safe_abs("quantity"))
 
 
+def judged_contents(contents: DataFrame) -> DataFrame:
+    """The :func:`staged_lines`, and from the same pass every rejected row with its ``reason``."""
+    is_rejected = F.isnotnull("reason")
+    own_group = F.when(is_rejected, F.struct(*LINE_ARRIVAL))
+    judged = with_rejection_reason(contents.select(*STAGED_LINE_COLUMNS))
+    kept = deduplicate(judged, [*line_identity(), own_group], LINE_ARRIVAL)
+    quantity = F.when(is_rejected, F.col("quantity")).otherwise(safe_abs("quantity"))
+    return kept.withColumn("quantity", quantity)
+
+
 def has_status(*statuses: str) -> Column:
     """Whether a payment's status is one of these upper-case words, ignoring its case."""
     return ascii_upper("status").isin(*statuses)

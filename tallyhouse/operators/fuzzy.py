@@ -31,10 +31,9 @@ def similar_texts(
     settled = []
     while True:
         blocks = _by_segment(entries, max_edits)
-        crowded = _crowded_blocks(blocks, max_edits, crowded_above)
+        crowded = materialize(_crowded_blocks(blocks, max_edits, crowded_above))
         if crowded.isEmpty():
             return _compare(stack([*settled, blocks]), max_edits)
-        crowded = materialize(crowded)
         settled.append(lookup(blocks, crowded, ["block"], "left_anti"))
         entries = materialize(lookup(blocks, crowded, ["block"], "left_semi").distinct())
 

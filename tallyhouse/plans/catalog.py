@@ -11,10 +11,13 @@ from dataclasses import dataclass
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.models import dimensions, facts, flagged_facts, history, product_master, staging
 from tallyhouse.quality import profiling
 from tallyhouse.reports import activity, billing, monitors, reconciliation, sales
+from tallyhouse.sources.feeds import RECORD_COLUMNS
+from tallyhouse.sources.store import Route, Rows
 
 if TYPE_CHECKING:
     from tallyhouse.plans.warehouse import Warehouse
@@ -30,8 +33,7 @@ class Model:
     Attributes:
         layer: One of :data:`LAYERS`, or None for an intermediate result that is never published.
         core: Whether an ordinary build includes it.
-        side_tables: Given the model's rows, more tables to publish in the same commit.
-        reuses: Upstream results that publishing reads more than once, and so computes only once.
+        published_as: Makes the model's table together with others that share its commit.
         partition_by: The columns by which its files are laid out.
         amount: The column that a build's summary totals.
         unmatched: The flags by which a build's summary counts rows with an unknown member.
@@ -41,12 +43,21 @@ class Model:
     derive: Callable[[Warehouse], DataFrame]
     layer: str | None = None
     core: bool = False
-    side_tables: Callable[[Warehouse, DataFrame], Mapping[str, DataFrame]] | None = None
-    reuses: Sequence[str] = ()
+    published_as: Callable[[Warehouse], Mapping[str, Rows]] | None = None
     partition_by: Sequence[str] = ()
     amount: str | None = None
     unmatched: Sequence[str] = ()
 
+    def tables(self, warehouse: Warehouse) -> Mapping[str, Rows]:
+        """What publishing the model stores."""
+        if self.published_as:
+            return self.published_as(warehouse)
+        rows = self.derive(warehouse)
+        if self.partition_by and "date_key" in rows.columns:
+            # A partitioned write sorts anyway; sorting by day too lets readers skip other days.
+            rows = rows.sortWithinPartitions(*self.partition_by, "date_key")
+        return {self.name: rows}
+
 
 MODELS: dict[str, Model] = {}
 
@@ -146,12 +157,22 @@ def order_channels(w: Warehouse) -> DataFrame:
 # Staging
 
 
-def _order_quarantine(w: Warehouse, _orders: DataFrame) -> dict[str, DataFrame]:
-    return {"stg_orders_quarantine": staging.rejected_orders(w.records("orders"))}
+def _orders_and_quarantine(w: Warehouse) -> Mapping[str, Rows]:
+    judged, is_rejected = staging.judged_orders(w.records("orders")), F.col("is_rejected")
+    routes = {
+        "stg_orders": Route(~is_rejected, ["client_id", *RECORD_COLUMNS["orders"], "loaded_at"]),
+        "stg_orders_quarantine": Route(is_rejected, judged.drop("is_rejected").columns),
+    }
+    return w.store.split(judged, routes).parts
 
 
-def _line_quarantine(w: Warehouse, _lines: DataFrame) -> dict[str, DataFrame]:
-    return {"stg_transactions_quarantine": staging.rejected_contents(w.table("document_contents"))}
+def _lines_and_quarantine(w: Warehouse) -> Mapping[str, Rows]:
+    judged = staging.judged_contents(w.table("document_contents"))
+    routes = {
+        "stg_transactions": Route(F.isnull("reason"), staging.STAGED_LINE_COLUMNS),
+        "stg_transactions_quarantine": Route(F.isnotnull("reason"), judged.columns),
+    }
+    return w.store.split(judged, routes).parts
 
 
 @model("staging", core=True)
@@ -159,7 +180,7 @@ def stg_customer(w: Warehouse) -> DataFrame:
     return staging.staged(w.records("customers"), "customer_id")
 
 
-@model("staging", core=True, side_tables=_order_quarantine)
+@model("staging", core=True, published_as=_orders_and_quarantine)
 def stg_orders(w: Warehouse) -> DataFrame:
     return staging.usable_orders(staging.first_records(w.records("orders"), "order_id"))
 
@@ -174,7 +195,7 @@ def stg_payments(w: Warehouse) -> DataFrame:
     return staging.staged(w.records("payments"), "payment_id")
 
 
-@model("staging", core=True, side_tables=_line_quarantine, reuses=["document_contents"])
+@model("staging", core=True, published_as=_lines_and_quarantine)
 def stg_transactions(w: Warehouse) -> DataFrame:
     return staging.staged_lines(w.table("document_contents"))
 
@@ -182,13 +203,16 @@ def stg_transactions(w: Warehouse) -> DataFrame:
 # Dimensions
 
 
-def _order_lookups(w: Warehouse, _orders: DataFrame) -> dict[str, DataFrame]:
+def _orders_and_lookups(w: Warehouse) -> Mapping[str, Rows]:
+    w = w.reusing("stg_orders").reusing("order_statuses", "order_channels")
     statuses, channels = w.tables("order_statuses", "order_channels")
-    return {"dim_order_status": statuses, "dim_order_channel": channels}
+    return {"dim_order": dim_order(w), "dim_order_status": statuses, "dim_order_channel": channels}
 
 
-def _masters(_w: Warehouse, product_map: DataFrame) -> dict[str, DataFrame]:
-    return {"dim_product_master": product_master.master_dimension(product_map)}
+def _map_and_masters(w: Warehouse) -> Mapping[str, Rows]:
+    product_map = product_master_map(w)
+    masters = product_master.master_dimension(product_map)
+    return {"product_master_map": product_map, "dim_product_master": masters}
 
 
 @model("dimension", core=True)
@@ -226,7 +250,7 @@ def dim_time(w: Warehouse) -> DataFrame:
     return dimensions.time_dimension(w.spark)
 
 
-@model("dimension", side_tables=_order_lookups, reuses=["order_statuses", "order_channels"])
+@model("dimension", published_as=_orders_and_lookups)
 def dim_order(w: Warehouse) -> DataFrame:
     inputs = w.tables("stg_orders", "order_statuses", "order_channels")
     return dimensions.order_dimension(*inputs, w.clients)
@@ -242,7 +266,7 @@ def dim_product_history(w: Warehouse) -> DataFrame:
     return history.product_history(w.records("products"))
 
 
-@model("dimension", side_tables=_masters)
+@model("dimension", published_as=_map_and_masters)
 def product_master_map(w: Warehouse) -> DataFrame:
     client_ids = [feed.client_id for feed in w.clients.feeds("products")]
     return product_master.master_map(w.table("stg_products"), client_ids)

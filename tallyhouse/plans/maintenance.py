@@ -18,7 +18,7 @@ from tallyhouse.operators.dedup import last_per_key
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import with_position
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.runtime import materialize
+from tallyhouse.runtime import in_parallel, materialize
 from tallyhouse.sources.deliveries import Delivery
 from tallyhouse.sources.feeds import RECORD_ARRIVAL
 from tallyhouse.sources.landing import accepted_records

@@ -9,7 +9,7 @@ from tallyhouse.models import staging
 from tallyhouse.models.facts import ORDER_KEY
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.runtime import materialize
+from tallyhouse.sources.store import Route
 
 PASSED_LINES = "lines_with_order"
 ORPHAN_LINES = "lines_without_order"
@@ -38,12 +38,15 @@ def gate_lines(warehouse: Warehouse, strict: bool = False) -> DataFrame:
 
     If ``strict``, an orphan raises :class:`OrphanLinesError` and nothing is published.
     """
-    judged = materialize(
-        with_orphan_reason(warehouse.table("stg_transactions"), warehouse.records("orders"))
-    )
-    orphans = judged.where("reason IS NOT NULL")
-    if strict and not orphans.isEmpty():
-        raise OrphanLinesError(f"{orphans.count()} lines have no order; nothing was published.")
-    passed = judged.where("reason IS NULL").drop("reason")
-    warehouse.store.commit(replace={PASSED_LINES: passed, ORPHAN_LINES: orphans})
-    return warehouse.store.read(ORPHAN_LINES)
+    lines, store = warehouse.table("stg_transactions"), warehouse.store
+    judged = with_orphan_reason(lines, warehouse.records("orders"))
+    is_orphan = F.isnotnull("reason")
+    routes = {
+        PASSED_LINES: Route(~is_orphan, lines.columns),
+        ORPHAN_LINES: Route(is_orphan, judged.columns),
+    }
+    written = store.split(judged, routes)
+    if strict and (orphans := written.rows.where(is_orphan).count()):
+        raise OrphanLinesError(f"{orphans} lines have no order; nothing was published.")
+    store.commit(replace=written.parts)
+    return store.read(ORPHAN_LINES)

@@ -18,6 +18,7 @@ from tallyhouse.functions.parsing import TOTAL
 from tallyhouse.models import staging
 from tallyhouse.models.dimensions import Calendar
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.merging import with_keys_of
 from tallyhouse.operators.union import stack
 from tallyhouse.plans.catalog import LAYERS, MODELS, Model, select_models
 from tallyhouse.quality.suite import DataTest, declared_tests, run_tests
@@ -108,12 +109,7 @@ class Warehouse:
     def publish(self, name: str, run_id: str | None = None) -> DataFrame:
         """Derive one model afresh, replace its stored table and side tables, and return it."""
         model = MODELS[name]
-        inputs = self.reusing(*model.reuses)
-        rows = model.derive(inputs)
-        if model.partition_by and "date_key" in rows.columns:
-            # A partitioned write sorts anyway; sorting by day too lets readers skip other days.
-            rows = rows.sortWithinPartitions(*model.partition_by, "date_key")
-        tables = {name: rows, **(model.side_tables(inputs, rows) if model.side_tables else {})}
+        tables = model.tables(self)
         if model.layer == "dimension":
             tables = {table: self.stamped(df) for table, df in tables.items()}
         self.store.commit(replace=tables, partition_by={name: model.partition_by}, run_id=run_id)
@@ -181,7 +177,9 @@ class Warehouse:
         ]
         if not held:
             return listed
-        return materialize(lookup(listed, stack(held).distinct(), held[0].columns, "left_anti"))
+        names = held[0].columns
+        offered_again = materialize(with_keys_of(stack(held).distinct(), listed, names))
+        return lookup(listed, offered_again, names, "left_anti")
 
     def _summary(self, model: Model) -> DataFrame:
         total = or_zero(F.sum(model.amount)) if model.amount else F.lit(None)

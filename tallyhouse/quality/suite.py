@@ -7,9 +7,7 @@ from dataclasses import dataclass, field
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import or_zero
 from tallyhouse.functions.parsing import TOTAL
 from tallyhouse.functions.text import slug_name
 from tallyhouse.quality import group_checks, row_checks, sequence_checks, table_checks
@@ -107,11 +105,11 @@ class DataTest:
 
     def grade(self, finding: Finding) -> DataFrame:
         """One row with the finding's ``fail_value`` and ``status``."""
-        is_error = F.expr(f"fail_value {self.error_if}") & F.lit(self.severity == "error")
-        status = F.when(is_error, "error").when(F.expr(f"fail_value {self.warn_if}"), "warn")
-        measured = finding.rows.agg(or_zero(F.expr(finding.fail_calc)).alias("fail_value"))
-        return measured.select(
-            F.col("fail_value").cast(TOTAL), status.otherwise("pass").alias("status")
+        measured = finding.rows.selectExpr(f"coalesce({finding.fail_calc}, 0) AS measure")
+        return measured.selectExpr(
+            f"CAST(measure AS {TOTAL.simpleString()}) AS fail_value",
+            f"CASE WHEN {self.severity == 'error'} AND measure {self.error_if} THEN 'error'"
+            f" WHEN measure {self.warn_if} THEN 'warn' ELSE 'pass' END AS status",
         )
 
 

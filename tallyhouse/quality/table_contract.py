@@ -12,8 +12,7 @@ from tallyhouse.functions.parsing import PRICE, read_as
 from tallyhouse.functions.text import empty_to_null
 from tallyhouse.operators.dedup import flag_repeats
 from tallyhouse.operators.joins import lookup
-from tallyhouse.runtime import materialize
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import Route, TableStore
 
 
 @dataclass(frozen=True)
@@ -82,14 +81,14 @@ class TableContract:
         as_sent = F.struct(*(field.name for field in self.fields))
         judged = self.judge(records.withColumn("as_sent", as_sent), arrival, parents)
         is_accepted = F.col("violation").isNull()
-        judged = materialize(judged.withColumn("as_sent", F.when(~is_accepted, F.col("as_sent"))))
-        store.commit(
-            replace={
-                self.table: judged.where(is_accepted).drop("violation", "as_sent"),
-                self.quarantine_table: judged.where(~is_accepted),
-            }
-        )
-        return judged
+        judged = judged.withColumn("as_sent", F.when(~is_accepted, F.col("as_sent")))
+        routes = {
+            self.table: Route(is_accepted, records.columns),
+            self.quarantine_table: Route(~is_accepted, judged.columns),
+        }
+        written = store.split(judged, routes)
+        store.commit(replace=written.parts)
+        return written.rows
 
     def _value_violation(self) -> Column:
         fields = self.fields

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
@@ -15,7 +15,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.files import ScratchFolder
-from tallyhouse.functions.columns import named
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -61,7 +60,7 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a :func:`scratch_folder` and continue from the written copy.
 
     The copy survives lost executors, is read column by column, and gives Spark its true size
@@ -69,9 +68,8 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = df.sparkSession
     folder = scratch_folder(spark)
-    df.write.mode("append").partitionBy(*partition_by).parquet(folder)
-    written = spark.read.schema(df.schema).parquet(folder)
-    return written.select(*map(named, df.columns)) if partition_by else written
+    df.write.mode("append").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def in_parallel(action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import is_blank, map_values
-from tallyhouse.sources.feeds import CsvFeed
+from tallyhouse.sources.feeds import LANDING_COLUMNS, CsvFeed
 
 # Field values that stand for a missing value, quoted or not.
 NULL_WORDS = ("NULL", "null", "")
@@ -20,7 +20,7 @@ NULL_WORDS = ("NULL", "null", "")
 def parse_records(lines: DataFrame, feeds: Sequence[CsvFeed]) -> DataFrame:
     """Turn the numbered lines of the feeds' files into records.
 
-    A sound record has its values in the array ``fields``. Any other keeps its ``line`` and has
+    A sound record has its values in its feed's columns. Any other keeps its ``line`` and has
     the ``reason`` ``bad_quotes`` or ``field_count``. Leading and blank lines are no records.
     """
     leading = map_values("target_table", {feed.table: feed.leading_lines for feed in feeds})
@@ -29,7 +29,7 @@ def parse_records(lines: DataFrame, feeds: Sequence[CsvFeed]) -> DataFrame:
 
     fields = F.col("fields")
     reason = F.when(fields.isNull(), "bad_quotes").when(F.size(fields) != width, "field_count")
-    return records.withColumn("fields", _per_separator(feeds, _split)).select(
+    judged = records.withColumn("fields", _per_separator(feeds, _split)).select(
         "target_table",
         "source_file",
         "row_seq",
@@ -38,6 +38,17 @@ def parse_records(lines: DataFrame, feeds: Sequence[CsvFeed]) -> DataFrame:
         F.when(reason.isNotNull(), F.col("line")).alias("line"),
         reason.alias("reason"),
     )
+    return judged.select(*LANDING_COLUMNS, *_by_position(feeds))
+
+
+def _by_position(feeds: Sequence[CsvFeed]) -> list[Column]:
+    """Each column that any feed has, taken from the place that it has in the row's own feed."""
+    places: dict[str, list[Column]] = {}
+    for feed in feeds:
+        own_fields = F.when(F.col("target_table") == feed.table, F.col("fields"))
+        for index, name in enumerate(feed.columns):
+            places.setdefault(name, []).append(own_fields[index])
+    return [F.coalesce(*values).alias(name) for name, values in places.items()]
 
 
 def _per_separator(feeds: Sequence[CsvFeed], split: Callable[[str], Column]) -> Column:

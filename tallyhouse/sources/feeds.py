@@ -47,6 +47,9 @@ HEADER_COLUMNS = (
 )
 ITEM_COLUMNS = ("sku", "description", "quantity", "unit_price")
 
+# What landing notes about each CSV line. A feed cannot give these names to its own columns.
+LANDING_COLUMNS = ("target_table", "source_file", "row_seq", "loaded_at", "line", "reason")
+
 # The order in which CSV records and transaction lines arrived. It identifies a client's row.
 RECORD_ARRIVAL = ("loaded_at", "source_file", "row_seq")
 LINE_ARRIVAL = ("loaded_at", "source_file", "txn_pos", "item_pos")
@@ -130,6 +133,8 @@ class CsvFeed(Feed):
         sources = {name for rule in self.mapping.values() for name in rule.source}
         if unknown := sorted(sources - set(self.columns)):
             raise ValueError(f"The mapping of {self.table} reads unknown columns {unknown}.")
+        if unusable := [n for n in self.columns if n in LANDING_COLUMNS or n != text.slug_name(n)]:
+            raise ValueError(f"Give the columns {unusable} of {self.table} other, plain names.")
         if len(self.separator) != 1 or self.separator in ' "':
             raise ValueError(f"{self.separator!r} cannot separate the fields of {self.table}.")
 

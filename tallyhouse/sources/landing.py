@@ -17,8 +17,8 @@ from tallyhouse.runtime import materialize
 from tallyhouse.sources.csv_records import parse_records
 from tallyhouse.sources.deliveries import Delivery
 from tallyhouse.sources.documents import DocumentReader
-from tallyhouse.sources.feeds import CsvFeed, DocumentFeed
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.feeds import LANDING_COLUMNS, CsvFeed, DocumentFeed
+from tallyhouse.sources.store import Route, TableStore
 
 CSV_HISTORY = "csv_load_history"
 CSV_QUARANTINE = "csv_quarantine"
@@ -38,21 +38,19 @@ def land_csv(delivery: Delivery, feeds: Sequence[CsvFeed], store: TableStore) ->
     delivery = _not_yet_seen(delivery, store, CSV_HISTORY, is_loadable)
     if delivery is None:
         return
-    lines = delivery.where(is_loadable).lines()
-    records = materialize(parse_records(lines, feeds), partition_by=["target_table"])
-    store.commit(
-        append={
-            **{feed.table: _raw_rows(records, feed) for feed in feeds},
-            CSV_QUARANTINE: records.where(F.col("reason").isNotNull()).drop("fields"),
-            CSV_HISTORY: _csv_history(delivery.files, records, is_loadable),
-        }
-    )
+    records = parse_records(delivery.where(is_loadable).lines(), feeds)
+    routes = {feed.table: _raw_route(feed) for feed in feeds}
+    routes[CSV_QUARANTINE] = Route(F.isnotnull("reason"), LANDING_COLUMNS)
+    landed = store.split(records, routes)
+    history = _csv_history(delivery.files, landed.rows, is_loadable)
+    store.commit(append={**landed.parts, CSV_HISTORY: history})
 
 
 def accepted_records(delivery: Delivery, feed: CsvFeed) -> DataFrame:
     """The rows that a delivery would add to one feed's raw table."""
-    lines = delivery.where(_is_loadable([feed])).lines()
-    return _raw_rows(parse_records(lines, [feed]), feed)
+    records = parse_records(delivery.where(_is_loadable([feed])).lines(), [feed])
+    is_sound, columns = _raw_route(feed)
+    return records.where(is_sound).select(*columns)
 
 
 def land_documents(delivery: Delivery, feed: DocumentFeed, store: TableStore) -> None:
@@ -65,25 +63,15 @@ def land_documents(delivery: Delivery, feed: DocumentFeed, store: TableStore) ->
         F.col("text").alias(feed.text_column),
         F.col("delivered_at").alias("loaded_at"),
     )
-    described = materialize(DocumentReader.of(feed).describe(documents))
-
-    def with_status(status: str) -> DataFrame:
-        return described.where(F.col("status") == status).select(*documents.columns)
-
-    store.commit(
-        append={
-            feed.table: with_status("LOADED"),
-            quarantine_table(feed): with_status("REJECTED"),
-            history_table(feed): described.select(
-                "source_file",
-                "status",
-                "client_label",
-                "batch_time",
-                "transaction_count",
-                "loaded_at",
-            ),
-        }
+    routes = {
+        feed.table: Route(F.col("status") == "LOADED", documents.columns),
+        quarantine_table(feed): Route(F.col("status") == "REJECTED", documents.columns),
+    }
+    landed = store.split(DocumentReader.of(feed).describe(documents), routes)
+    history = landed.rows.select(
+        "source_file", "status", "client_label", "batch_time", "transaction_count", "loaded_at"
     )
+    store.commit(append={**landed.parts, history_table(feed): history})
 
 
 def landed_records(store: TableStore, feeds: Sequence[CsvFeed]) -> DataFrame:
@@ -152,10 +140,9 @@ def _not_yet_seen(
     return None if delivery.files.isEmpty() else delivery
 
 
-def _raw_rows(records: DataFrame, feed: CsvFeed) -> DataFrame:
-    sound = records.where((F.col("target_table") == feed.table) & F.col("reason").isNull())
-    values = [F.col("fields")[index].alias(name) for index, name in enumerate(feed.columns)]
-    return sound.select(*values, "source_file", "loaded_at", "row_seq")
+def _raw_route(feed: CsvFeed) -> Route:
+    is_sound = (F.col("target_table") == feed.table) & F.col("reason").isNull()
+    return Route(is_sound, [*feed.columns, "source_file", "loaded_at", "row_seq"])
 
 
 def _csv_history(files: DataFrame, records: DataFrame, is_loadable: Column) -> DataFrame:

@@ -12,16 +12,18 @@ is deleted: readers keep the version they opened. One application writes to a st
 """
 
 import operator
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from tallyhouse.files import SharedPath
-from tallyhouse.functions.columns import named
+from tallyhouse.functions.columns import quoted
 from tallyhouse.operators import merging
 from tallyhouse.runtime import in_parallel, new_folder
 from tallyhouse.sources.manifests import Entry, Manifests
@@ -39,6 +41,30 @@ class Upsert(NamedTuple):
     keys: Sequence[str]
 
 
+class Route(NamedTuple):
+    """Which rows and columns of a result belong in one table."""
+
+    where: Column
+    columns: Sequence[str]
+
+
+class Written(NamedTuple):
+    """Rows that lie in the store already, but are in no table until they are committed."""
+
+    folder: str
+    schema: StructType
+
+
+class Split(NamedTuple):
+    """A result that was written for several tables: all its ``rows``, and each table's part."""
+
+    rows: DataFrame
+    parts: dict[str, Written]
+
+
+Rows = DataFrame | Written
+
+
 class TableStore:
     """The tables under ``root``, by default a new folder within the cluster's shared one."""
 
@@ -69,15 +95,16 @@ class TableStore:
     def folders(self, name: str) -> list[str]:
         """The folders that make up a table now."""
         entry = self._entry(name)
-        return self._paths(name, [*entry.folders, *entry.upserts])
+        return self._paths([*entry.folders, *entry.upserts])
 
     def unused_folders(self) -> list[str]:
         """Replaced versions and unfinished writes. They can be removed while no job is running."""
-        unused = set()
+        written, used = set(), set()
         for name in self.names():
-            written = SharedPath(self.spark, f"{self.root}/{name}").children()
-            unused |= set(self._paths(name, written)) - set(self.folders(name))
-        return sorted(unused)
+            children = SharedPath(self.spark, f"{self.root}/{name}").children()
+            written.update(f"{self.root}/{name}/{child}" for child in children)
+            used.update(re.sub(r"/_part=\d+$", "", folder) for folder in self.folders(name))
+        return sorted(written - used)
 
     def written_by(self, run_id: str) -> set[str]:
         """The tables whose latest commit carried this run id."""
@@ -93,10 +120,31 @@ class TableStore:
         self.commit(replace={name: df})
         return self.read(name)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that has grown by many small commits into files of a good size."""
+        layout = self._entry(name).partition_by
+        rows = self.read(name).hint("rebalance", *layout)
+        self.commit(replace={name: rows}, partition_by={name: layout})
+
+    def split(self, rows: DataFrame, routes: Mapping[str, Route]) -> Split:
+        """Write a result once for several tables, such as one and its quarantine.
+
+        A row takes the first route that it fits. Nothing is visible until the parts are committed.
+        """
+        folder = _new_write(next(iter(routes)))
+        part = F.coalesce(*(F.when(route.where, n) for n, route in enumerate(routes.values())))
+        rows.withColumn("_part", part).write.partitionBy("_part").parquet(f"{self.root}/{folder}")
+        parts = {}
+        for n, (name, route) in enumerate(routes.items()):
+            schema = StructType([rows.schema[column] for column in route.columns])
+            parts[name] = Written(f"{folder}/_part={n}", schema)
+            SharedPath(self.spark, f"{self.root}/{parts[name].folder}").make_folder()
+        return Split(self._scan([folder], rows.schema), parts)
+
     def commit(
         self,
-        replace: Mapping[str, DataFrame] | None = None,
-        append: Mapping[str, DataFrame] | None = None,
+        replace: Mapping[str, Rows] | None = None,
+        append: Mapping[str, Rows] | None = None,
         upsert: Mapping[str, Upsert] | None = None,
         *,
         partition_by: Mapping[str, Sequence[str]] | None = None,
@@ -116,11 +164,11 @@ class TableStore:
         written = in_parallel(operator.call, writes)
         self._manifests.publish([entry._replace(run_id=run_id) for entry in written], started_at)
 
-    def _new(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Entry:
+    def _new(self, name: str, rows: Rows, partition_by: Sequence[str] = ()) -> Entry:
         entry = Entry(name, rows.schema.jsonValue(), partition_by)
         return entry._replace(folders=[self._write(entry, rows)])
 
-    def _appended(self, name: str, rows: DataFrame) -> Entry:
+    def _appended(self, name: str, rows: Rows) -> Entry:
         if name not in self:
             return self._new(name, rows)
         entry = self._entry_that_fits(name, rows, keys=())
@@ -141,9 +189,11 @@ class TableStore:
         as_one = merging.as_revision(merging.newest(revisions, entry.keys), 1)
         return entry._replace(upserts=[self._write(entry, as_one)])
 
-    def _write(self, entry: Entry, rows: DataFrame) -> str:
-        folder = f"write={uuid.uuid4()}"
-        rows.write.partitionBy(*entry.partition_by).parquet(f"{self.root}/{entry.name}/{folder}")
+    def _write(self, entry: Entry, rows: Rows) -> str:
+        if isinstance(rows, Written):
+            return rows.folder
+        folder = _new_write(entry.name)
+        rows.write.partitionBy(*entry.partition_by).parquet(f"{self.root}/{folder}")
         return folder
 
     def _current_rows(self, entry: Entry) -> DataFrame:
@@ -151,20 +201,24 @@ class TableStore:
         return merging.overlay(rows, self._revisions(entry), entry.keys) if entry.upserts else rows
 
     def _base_rows(self, entry: Entry) -> DataFrame:
-        return self._scan(entry.name, entry.folders, StructType.fromJson(entry.schema))
+        return self._scan(entry.folders, StructType.fromJson(entry.schema), entry)
 
     def _revisions(self, entry: Entry) -> DataFrame:
         schema = StructType.fromJson(entry.schema).add(merging.REVISION, IntegerType())
-        return self._scan(entry.name, entry.upserts, schema)
+        return self._scan(entry.upserts, schema, entry)
 
-    def _scan(self, name: str, folders: Sequence[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-        return reader.parquet(*self._paths(name, folders)).select(*map(named, schema.names))
+    def _scan(
+        self, folders: Sequence[str], schema: StructType, entry: Entry | None = None
+    ) -> DataFrame:
+        reader = self.spark.read.schema(schema)
+        if entry and entry.partition_by:
+            reader = reader.option("basePath", f"{self.root}/{entry.name}")
+        return reader.parquet(*self._paths(folders)).selectExpr(*map(quoted, schema.names))
 
-    def _paths(self, name: str, folders: Sequence[str]) -> list[str]:
-        return [f"{self.root}/{name}/{folder}" for folder in folders]
+    def _paths(self, folders: Sequence[str]) -> list[str]:
+        return [f"{self.root}/{folder}" for folder in folders]
 
-    def _entry_that_fits(self, name: str, rows: DataFrame, keys: Sequence[str]) -> Entry:
+    def _entry_that_fits(self, name: str, rows: Rows, keys: Sequence[str]) -> Entry:
         entry = self._entry(name)
         stored, given = StructType.fromJson(entry.schema).simpleString(), rows.schema.simpleString()
         if stored != given:
@@ -181,3 +235,7 @@ class TableStore:
 
     def _entries(self) -> dict[str, Entry]:
         return self._manifests.latest().entries
+
+
+def _new_write(table: str) -> str:
+    return f"{table}/write={uuid.uuid4()}"

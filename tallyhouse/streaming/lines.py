@@ -51,7 +51,7 @@ class LineFact(StreamJob):
         orders = facts.order_context(orders, self.warehouse.calendar)
         lines = staging.staged_lines(contents)
         keyed = facts.line_fact(lines, orders, customers, products, clients)
-        rejected = staging.rejected_contents(contents).distinct()
+        rejected = staging.with_rejection_reason(contents).dropna(subset=["reason"]).distinct()
         store.commit(
             upsert={
                 self.name: self.keeping_first(keyed, LINE_IDENTITY, LINE_ARRIVAL),

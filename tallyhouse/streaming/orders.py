@@ -1,6 +1,8 @@
 """Streams of order records: the staged orders, and the health of their feeds."""
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import any_of
@@ -10,6 +12,7 @@ from tallyhouse.sources.feeds import RECORD_ARRIVAL
 from tallyhouse.streaming.base import StreamJob
 
 ALERT_ABOVE_PERCENT = 7
+HEALTH_STATE_PARTITIONS = 2
 
 
 class StagedOrders(StreamJob):
@@ -41,6 +44,13 @@ class OrderFeedHealth(StreamJob):
     name = "order_feed_health"
     output_mode = "complete"
 
+    @cached_property
+    def session(self) -> SparkSession:
+        """Each shuffle partition costs a state file per batch, and this state is tiny."""
+        session = self.warehouse.spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", HEALTH_STATE_PARTITIONS)
+        return session
+
     def stream(self) -> DataFrame:
         faults = staging.order_faults()
         load_date = F.col("loaded_at").cast("date").alias("load_date")
@@ -59,6 +69,3 @@ class OrderFeedHealth(StreamJob):
 
     def merge(self, batch: DataFrame) -> None:
         self.warehouse.store.commit(replace={self.name: batch})
-
-    def result(self) -> DataFrame:
-        return self.warehouse.store.read(self.name)

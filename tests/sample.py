@@ -28,7 +28,7 @@ def csv_file(*records: str) -> str:
 
 
 def xml_file(*transactions: tuple) -> str:
-    """Each transaction is id, order, customer, method and amount, then items of SKU, count, price."""
+    """A transaction is id, order, customer, method, amount, then items of SKU, count, price."""
 
     def item(sku: str, quantity: object, price: object) -> str:
         return (
@@ -53,7 +53,7 @@ def json_file(*transactions: tuple) -> str:
         {
             "id": txn,
             "order": {"id": order, "date": "2025-12-24", "customer": {"id": customer}},
-            "items": [{"sku": sku, "qty": n, "price": {"amount": price}} for sku, n, price in items],
+            "items": [{"sku": sku, "qty": n, "price": {"amount": each}} for sku, n, each in items],
             "payment": {"method": method, "total": amount},
         }
         for txn, order, customer, method, amount, *items in transactions

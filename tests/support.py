@@ -2,8 +2,10 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,8 +44,12 @@ def in_order(unsorted: Iterable[Sequence]) -> list[tuple]:
 
 
 def assert_rows(df: DataFrame, expected: Iterable[Sequence]) -> None:
+    assert_same_rows(df.collect(), expected)
+
+
+def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows equally often, in any order; floats may differ by rounding error."""
-    actual, expected = rows(df), in_order(expected)
+    actual, expected = in_order(actual), in_order(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
@@ -58,6 +64,26 @@ def assert_maps(function: Callable[..., Column], cases: Mapping, types: str = "s
     assert dict(zip(cases, results)) == cases
 
 
+class Output(NamedTuple):
+    columns: list[str]
+    rows: list[tuple]
+
+
+@contextmanager
+def started(jobs: Mapping[str, Callable], folder: str) -> Iterator[dict[str, Future[Output]]]:
+    """Run jobs side by side, because on small tables each leaves most cores idle."""
+
+    def run(job: Callable) -> Output:
+        df = job(spark, folder)
+        return Output(df.columns, rows(df))
+
+    spark, pool = SparkSession.active(), ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(run, job) for name, job in jobs.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 class Database:
     """An in-process DuckDB over a folder of tables, which computes each shared SQL file once."""
 
@@ -72,10 +98,10 @@ class Database:
             self.connection.execute(f"CREATE TABLE IF NOT EXISTS {name} AS\n{sql.source(name)}")
         return self.connection.execute(query)
 
-    def assert_gives(self, query: str, df: DataFrame) -> None:
+    def assert_gives(self, query: str, output: Output) -> None:
         expected = self.execute(query)
-        assert df.columns == [described[0] for described in expected.description]
-        assert_rows(df, expected.fetchall())
+        assert output.columns == [described[0] for described in expected.description]
+        assert_same_rows(output.rows, expected.fetchall())
 
     def close(self) -> None:
         self.connection.close()

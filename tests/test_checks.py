@@ -209,7 +209,11 @@ def test_a_declared_suite_grades_every_test_and_stores_its_failures(spark, store
             { check = "relationships", to = "known", field = "id", where = "total > 0" },
         ]
         total = [{ check = "accepted_range", min_value = 0, warn_if = "> 1", error_if = "> 2" }]
-        "*" = [{ check = "expression_is_true", expression = "total >= 0", fail_calc = "sum(total)" }]
+
+        [[orders."*"]]
+        check = "expression_is_true"
+        expression = "total >= 0"
+        fail_calc = "sum(total)"
         """
     )
     results = run_tests(spark, tests, tables.__getitem__, store)

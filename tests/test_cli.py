@@ -3,6 +3,7 @@
 import pytest
 
 from tallyhouse import cli
+from tallyhouse.jobs.__main__ import main as run_job
 from tests.sample import CORRECTIONS, write_files
 
 
@@ -35,7 +36,8 @@ def test_a_model_is_shown_without_being_stored(run):
 
 
 def test_faults_in_the_data_set_the_exit_status(run, tmp_path):
-    write_files(tmp_path, {"rates.csv": "code\nEUR\nEUR\n", "tests.toml": 'rates.code = ["unique"]'})
+    files = {"rates.csv": "code\nEUR\nEUR\n", "tests.toml": 'rates.code = ["unique"]'}
+    write_files(tmp_path, files)
     run("seed", "rates", tmp_path / "rates.csv", "code string")
     assert "|unique|1.00|error|" in run("--tests", tmp_path / "tests.toml", "test", status=1)
     run("gate", "--strict", status=1)
@@ -45,3 +47,10 @@ def test_a_stream_stops_once_it_has_caught_up(run, warehouse, tmp_path):
     warehouse.table("client_c_orders").write.parquet(str(tmp_path / "client_c_orders"))
     run("stream", "order-health", tmp_path)
     assert "|C|2026-01-05|2|0|0|0|false|" in run("show", "order_feed_health")
+
+
+def test_ready_made_jobs_are_listed_and_run_by_name(spark, data_dir, tmp_path, capsys):
+    run_job([])
+    assert "top_column_values" in capsys.readouterr().out
+    run_job(["top_column_values", data_dir, "--output", str(tmp_path / "top")])
+    assert spark.read.parquet(str(tmp_path / "top")).count() == 20

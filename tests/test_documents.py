@@ -20,7 +20,8 @@ from tests.support import assert_rows, rows, table
 
 XML, JSON = Clients.default().feeds("transactions")
 LOADED_AT = datetime(2025, 12, 1, 2)
-COMPARED = ("source_file", "txn_pos", "item_pos", "transaction_id", "last_name", "sku", "unit_price")
+PLACE = ("source_file", "txn_pos", "item_pos")
+COMPARED = (*PLACE, "transaction_id", "last_name", "sku", "unit_price")
 
 XML_ITEM = "<Items><Item><SKU>s</SKU></Item></Items>"
 SOUND_XML = f"<SalesData><Transaction>{XML_ITEM}</Transaction></SalesData>"
@@ -59,8 +60,9 @@ def xml_lines(text: str) -> Iterator[tuple]:
     except ElementTree.ParseError:
         return
     for txn_pos, txn in enumerate(root.findall("Transaction"), start=1):
-        names = [own_text(txn, f"Order/Customer/Name/{tag}") for tag in ("LastName", "LastLastName")]
-        header = own_text(txn, "TransactionID"), names[0] or names[1]
+        name = "Order/Customer/Name"
+        last_name = own_text(txn, f"{name}/LastName") or own_text(txn, f"{name}/LastLastName")
+        header = own_text(txn, "TransactionID"), last_name
         for item_pos, item in enumerate(txn.findall("Items/Item"), start=1):
             sku, price = own_text(item, "SKU"), own_text(item, "UnitPrice")
             if sku or price:
@@ -134,7 +136,7 @@ def random_json(random: Random) -> str:
 
 def assert_flattens_like_python(feed: DocumentFeed, texts: list[str]) -> None:
     flatten = xml_lines if feed is XML else json_lines
-    expected = [(file_name(feed, n), *line) for n, text in enumerate(texts) for line in flatten(text)]
+    expected = [(file_name(feed, n), *row) for n, text in enumerate(texts) for row in flatten(text)]
     assert expected
     assert_rows(DocumentReader(feed).lines(raw(feed, *texts)).select(*COMPARED), expected)
 

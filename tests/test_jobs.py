@@ -1,21 +1,17 @@
 """Every ready-made job on the shared tables, against its SQL or against what it promises."""
 
 from collections.abc import Iterator
+from concurrent.futures import Future
 from contextlib import closing
-from inspect import getmembers, isfunction
+from pathlib import Path
 
 import pytest
 
-from tallyhouse.jobs import checks, marts, reports, reshaping, runs, sql, staging
+from tallyhouse.jobs import marts, reports, runs, sql, staging
+from tallyhouse.jobs.listing import JOBS, purpose
 from tallyhouse.sources.feeds import Clients
-from tests.support import Database, in_order, rows
+from tests.support import Database, Output, in_order, rows, started
 
-JOBS = {
-    name: job
-    for module in (staging, marts, reports, checks, reshaping, runs)
-    for name, job in getmembers(module, isfunction)
-    if job.__module__ == module.__name__ and not name.startswith("_")
-}
 TESTED_SEPARATELY = {
     "approx_source_profile",
     "approx_active_customers",
@@ -30,14 +26,22 @@ def database(data_dir) -> Iterator[Database]:
         yield opened
 
 
+@pytest.fixture(scope="module")
+def outputs(request, data_dir) -> Iterator[dict[str, Future[Output]]]:
+    cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    selected = [case["job_name"] for case in cases if "job_name" in case]
+    with started({name: JOBS[name] for name in selected}, data_dir) as running:
+        yield running
+
+
 def assert_close_in_last_column(estimated: list[tuple], exact: list[tuple]) -> None:
     expected = [(*row[:-1], pytest.approx(row[-1], rel=0.05, abs=2)) for row in in_order(exact)]
     assert estimated == expected
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in TESTED_SEPARATELY])
-def test_job_gives_the_rows_of_its_sql(spark, data_dir, database, name):
-    database.assert_gives(sql.source(name), JOBS[name](spark, data_dir))
+@pytest.mark.parametrize("job_name", [name for name in JOBS if name not in TESTED_SEPARATELY])
+def test_job_gives_the_rows_of_its_sql(outputs, database, job_name):
+    database.assert_gives(sql.source(job_name), outputs[job_name].result())
 
 
 def test_profiles_are_exact_but_for_close_distinct_counts(spark, data_dir, database):
@@ -76,5 +80,10 @@ def test_a_refresh_equals_a_build_from_the_enlarged_raw_tables(spark, data_dir):
                 f" FROM csv_records ANTI JOIN {feed.table} USING (source_file)"
                 f" WHERE is_sound AND target_table = '{feed.table}'"
             )
-        refreshed = runs.warehouse_refresh_from_files(spark, data_dir)
-        enlarged.assert_gives(sql.source("model_totals"), refreshed)
+        summary = runs.warehouse_refresh_from_files(spark, data_dir)
+        enlarged.assert_gives(sql.source("model_totals"), Output(summary.columns, rows(summary)))
+
+
+def test_the_documentation_lists_every_job():
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in JOBS if f"| `{name}` | {purpose(name)} |" not in listed] == []

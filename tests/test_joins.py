@@ -48,7 +48,8 @@ def test_lookups_match_keys_of_different_types_by_value():
 
 def test_counts_of_both_tables_include_one_sided_and_null_keys():
     left, right = column("key int", 1, 1, None), column("key int", 2, None)
-    assert rows(count_both(left, right, ["key"], ("a", "b"))) == [(1, 2, 0), (2, 0, 1), (None, 1, 1)]
+    counts = count_both(left, right, ["key"], ("a", "b"))
+    assert rows(counts) == [(1, 2, 0), (2, 0, 1), (None, 1, 1)]
 
 
 def test_tiling_neither_loses_nor_repeats_a_pair():

@@ -133,8 +133,11 @@ def test_documents_are_landed_unchanged_or_quarantined(store, tmp_path):
 
 
 def test_typed_csv_round_trip(store, tmp_path):
-    schema = "`Plan Name` string, id bigint, fee decimal(12,2), day date, at timestamp_ntz, on boolean"
-    typed = (2**62 + 1, Decimal("-0.05"), date(2025, 2, 28), datetime(2025, 3, 9, 2, 30, 0, 1), True)
+    schema = (
+        "`Plan Name` string, id bigint, fee decimal(12,2), day date, at timestamp_ntz, paid boolean"
+    )
+    moment = datetime(2025, 3, 9, 2, 30, 0, 1)
+    typed = (2**62 + 1, Decimal("-0.05"), date(2025, 2, 28), moment, True)
     texts = [" padded ", 'a,"b"', "two\nlines", "two\r\nlines", "back\\", "#é", "null", '"', "\r"]
     records = [(text, *typed) for text in texts] + [(None,) * 6] * 2
     typed_csv.export_csv(table(schema, *records, ("", *typed)), str(tmp_path / "export"))

@@ -1,4 +1,4 @@
-"""What keeps the jobs fast on a cluster: hot keys are split, scans pruned, documents parsed once."""
+"""What keeps jobs fast on a cluster: split hot keys, pruned scans, documents parsed once."""
 
 import re
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.merging import new_firsts
 from tallyhouse.runtime import in_parallel, materialize, scratch_folder, scratch_scope
 from tallyhouse.sources.manifests import Entry, Manifests
-from tallyhouse.sources.store import TableStore, Upsert
+from tallyhouse.sources.store import Route, TableStore, Upsert
 from tests.support import column, rows, table, values
 
 
@@ -53,6 +53,31 @@ def test_partitioned_tables_keep_column_order_types_and_layout(store):
     assert Path(store.folders("sales")[-1], "shop=8").is_dir()
 
 
+def test_one_write_can_fill_several_tables(store):
+    routes = {
+        "small": Route(F.col("n") < 2, ["n"]),
+        "other": Route(F.col("n") < 9, ["note", "n"]),
+        "large": Route(F.col("n") > 9, ["n"]),
+    }
+    written = store.split(table("n int, note string", (1, "a"), (2, "b"), (None, "c")), routes)
+    assert store.names() == [] and written.rows.count() == 3
+    store.commit(append=written.parts)
+    assert [rows(store.read(name)) for name in routes] == [[(1,)], [("b", 2)], []]
+
+    store.overwrite("small", column("n int", 0))
+    assert store.unused_folders() == []
+
+
+def test_compacting_keeps_the_rows_and_the_layout(store):
+    sales = table("shop string, n int", ("a", 1), ("b", 2))
+    store.commit(replace={"sales": sales}, partition_by={"sales": ["shop"]})
+    store.commit(append={"sales": sales})
+    store.compact("sales")
+    (folder,) = store.folders("sales")
+    assert rows(store.read("sales")) == rows(sales.union(sales))
+    assert len(list(Path(folder).glob("shop=*/*.parquet"))) == 2
+
+
 def test_a_commit_fails_if_its_table_changed_while_it_was_writing(spark, tmp_path):
     manifests, entry = Manifests(spark, str(tmp_path)), Entry("numbers", {}, [])
     manifests.publish([entry], started_at=0)
@@ -62,7 +87,8 @@ def test_a_commit_fails_if_its_table_changed_while_it_was_writing(spark, tmp_pat
 
 
 def test_an_upsert_replaces_all_rows_of_its_keys(store):
-    first, second = [(1, "a"), (1, "b"), (2, "c"), (None, "d")], [(1, "e"), (None, "f"), (None, "g")]
+    first = [(1, "a"), (1, "b"), (2, "c"), (None, "d")]
+    second = [(1, "e"), (None, "f"), (None, "g")]
     for records in (first, second, second):
         store.commit(upsert={"tags": Upsert(table("id int, tag string", *records), ["id"])})
     assert rows(store.read("tags")) == [(1, "e"), (2, "c"), (None, "f"), (None, "g")]

@@ -247,6 +247,7 @@ def test_a_single_client_without_payments_is_a_whole_warehouse(spark, tmp_path):
     [
         ('mapping.customer_id = "number"', 'mapping.customer_id = "numbr"'),
         ("mapping.last_name", "mapping.surname"),
+        ('"name"', '"reason"'),
         ("[B.orders]", "[B.returns]"),
         ('format = "xml"', 'format = "yaml"'),
         ('separator = "|"', 'separator = "||"'),
