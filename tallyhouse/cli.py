@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from tallyhouse.models.dimensions import Calendar
-from tallyhouse.plans import maintenance, order_gate
+from tallyhouse.plans import increment, maintenance, order_gate
 from tallyhouse.plans.warehouse import Warehouse, mart_tests
 from tallyhouse.quality.suite import declared_tests
 from tallyhouse.session import build_session
@@ -25,6 +25,7 @@ from tallyhouse.streaming.payments import PaymentMatches
 logger = logging.getLogger("tallyhouse")
 
 DATA_FAULT = 1
+USAGE_FAULT = 2
 
 STREAMS = {
     "csv-landing": CsvLanding,
@@ -50,12 +51,18 @@ def seed(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def build(warehouse: Warehouse, args: argparse.Namespace) -> int | None:
-    """Publish models layer by layer, then run their tests."""
+    """Build models layer by layer, publish them together and run their tests."""
     _print(warehouse.build(args.select, args.extended, args.run_id), args)
     tested = [] if args.skip_tests else warehouse.tested_models(args.select, args.extended)
     return _report(warehouse.test(tested), args) if tested else None
 
 
+def update(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Land the new files of a folder and add their rows to the built marts, without a rebuild."""
+    increment.update(warehouse, _delivery(warehouse, args.folder))
+    _print(warehouse.summary(), args)
+
+
 def test(warehouse: Warehouse, args: argparse.Namespace) -> int | None:
     """Run the declared data tests and record their results."""
     return _report(warehouse.test(args.models, args.store_failures), args)
@@ -106,11 +113,19 @@ def tables(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a data test or the strict gate fails."""
+    """Run one command. The exit status is 1 for faulty data and 2 for a faulty request."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
-    warehouse = Warehouse.open(
+    try:
+        return args.command(_open(args), args) or 0
+    except (FileNotFoundError, ValueError) as error:
+        logger.error("%s", error)
+        return USAGE_FAULT
+
+
+def _open(args: argparse.Namespace) -> Warehouse:
+    return Warehouse.open(
         build_session(args.master),
         args.raw,
         args.store,
@@ -118,7 +133,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
         calendar=Calendar(*args.calendar),
         tests=declared_tests(args.tests.read_text()) if args.tests else mart_tests(),
     )
-    return args.command(warehouse, args) or 0
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -140,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser.add_argument
 
     options_of(land)("folder")
+    options_of(update)("folder")
 
     option = options_of(seed)
     option("table")

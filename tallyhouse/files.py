@@ -62,8 +62,8 @@ class ScratchFolder(SharedPath):
     """
 
     def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
-        super().__init__(spark, self.path)
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self.path = self._fs.makeQualified(self._path).toString()
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 

@@ -1,5 +1,7 @@
 """Jobs that build one dimension or fact from the raw tables, store it and return its rows."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,7 +90,9 @@ def fact_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments and signed refunds, keyed to the dimensions through their orders."""
-    return _publish(spark, data_dir, "fact_payments")
+    warehouse = Warehouse.open(spark, data_dir)
+    paying = replace(warehouse, clients=warehouse.clients.delivering("payments"))
+    return warehouse.using({"stg_orders": paying.table("stg_orders")}).publish("fact_payments")
 
 
 def daily_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans import maintenance, order_gate
+from tallyhouse.plans import increment, maintenance, order_gate
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources import landing
 from tallyhouse.sources.deliveries import CSV_DELIVERIES, CSV_DELIVERIES_SCHEMA, TableDelivery
@@ -41,6 +41,14 @@ def warehouse_refresh_from_files(
     return warehouse.build()
 
 
+def warehouse_update_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse, add the waiting CSV files without a rebuild, and report each model."""
+    warehouse = Warehouse.open(spark, data_dir)
+    warehouse.build()
+    increment.update(warehouse, _waiting_files(spark, data_dir))
+    return warehouse.summary()
+
+
 def warehouse_tests(spark: SparkSession, data_dir: str, models: Sequence[str] = ()) -> DataFrame:
     """Build the marts and give the outcome of each declared test, of all models or of some."""
     warehouse = Warehouse.open(spark, data_dir).reusing("stg_transactions", "dated_orders")
@@ -60,7 +68,8 @@ def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the waiting customer files into the stored dimension, and list what became of it."""
     warehouse = Warehouse.open(spark, data_dir)
     warehouse.publish("dim_customer")
-    records = maintenance.delivered_records(warehouse, _waiting_files(spark, data_dir), "customers")
+    waiting = _waiting_files(spark, data_dir)
+    (records,) = maintenance.delivered_records(warehouse, waiting, "customers")
     changes = maintenance.upsert_customers(warehouse, records)
     return (
         warehouse.table("dim_customer")

@@ -22,13 +22,15 @@ WITH RECURSIVE tokens AS (
     QUALIFY step >= 0
         AND min(position) FILTER (still_open = 0) OVER (PARTITION BY source_file)
             = max(position) OVER (PARTITION BY source_file)
+), with_parents AS (
+    -- Each element is listed on its own level and on its parent's, where it follows that parent.
+    SELECT *, max(position) FILTER (level = depth)
+                  OVER (PARTITION BY source_file, level ORDER BY position) AS parent
+    FROM (SELECT *, unnest([depth, depth - 1]) AS level FROM openings)
+    QUALIFY level < depth
 ), linked AS MATERIALIZED (
-    SELECT e.*, p.position AS parent,
-           row_number() OVER (PARTITION BY e.source_file, p.position, e.name ORDER BY e.position)
-               AS place
-    FROM openings e
-    ASOF LEFT JOIN openings p
-      ON e.source_file = p.source_file AND e.depth - 1 = p.depth AND e.position > p.position
+    SELECT *, row_number() OVER (PARTITION BY source_file, parent, name ORDER BY position) AS place
+    FROM with_parents
 ), tree AS (
     SELECT *, name AS path, [place] AS places FROM linked WHERE depth = 1
     UNION ALL

@@ -20,10 +20,17 @@ from tallyhouse.models.dimensions import (
 )
 from tallyhouse.models.staging import has_status
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.merging import with_keys_of
 from tallyhouse.sources.feeds import Clients
 
 ORDER_KEY = ("client_id", "order_id")
 
+# The columns by which rows of the two main facts are replaced in place.
+ROW_KEYS = {
+    "fact_orders": ("client_key", "source_file", "txn_pos", "item_pos"),
+    "fact_transactions": ("client_key", "transaction_id", "order_id", "customer_id"),
+}
+
 
 def line_amount() -> Column:
     """Quantity times unit price, signed; null if either is missing."""
@@ -35,6 +42,21 @@ def order_context(staged_orders: DataFrame, calendar: Calendar) -> DataFrame:
     return staged_orders.withColumn("date_key", calendar.key("order_date"))
 
 
+def named_by(
+    lines: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame, clients: Clients
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Just the orders and members that a few lines name.
+
+    An outer join cannot broadcast the lines, and would shuffle the whole tables to meet them.
+    """
+    keyed = lines.select("*", clients.key())
+    return (
+        with_keys_of(orders, keyed, ORDER_KEY),
+        with_keys_of(customers, keyed, ["client_key", "customer_id"]),
+        with_keys_of(products, keyed, ["client_key", "sku"]),
+    )
+
+
 def line_measures(lines: DataFrame, clients: Clients) -> DataFrame:
     """Staged lines with absolute amounts. The ``signed_`` columns keep what the client sent."""
     return lines.withColumns(
@@ -49,16 +71,24 @@ def line_measures(lines: DataFrame, clients: Clients) -> DataFrame:
     )
 
 
+def with_customer_and_date(lines: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add those two keys and their flags to :func:`line_measures`."""
+    dated = lookup(lines, orders.select(*ORDER_KEY, "date_key"), ORDER_KEY)
+    return _defaulted(with_customer_key(dated, customers), "customer", "date")
+
+
 def line_fact(
     lines: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame, clients: Clients
 ) -> DataFrame:
     """One row per staged line item. ``orders`` comes from :func:`order_context`."""
-    dated = lookup(line_measures(lines, clients), orders.select(*ORDER_KEY, "date_key"), ORDER_KEY)
-    return with_product_key(with_customer_key(dated, customers), products).select(
+    keyed = with_customer_and_date(line_measures(lines, clients), orders, customers)
+    return _defaulted(with_product_key(keyed, products), "product").select(
         "transaction_id",
         "order_id",
         "client_key",
-        *_keys_or_unknown("customer", "product", "date"),
+        "customer_key",
+        "product_key",
+        "date_key",
         payment_type_key(),
         "quantity",
         "unit_price",
@@ -70,7 +100,9 @@ def line_fact(
         "first_name",
         "last_name",
         "email",
-        *_unmatched_flags("customer", "product", "date"),
+        "unmatched_customer",
+        "unmatched_product",
+        "unmatched_date",
         "source_file",
         "txn_pos",
         "item_pos",
@@ -99,11 +131,12 @@ def transaction_fact(
     """One row per transaction header. Lines are rolled up first, so lookups see fewer rows."""
     context = orders.select(*ORDER_KEY, "date_key", "order_status", "channel")
     in_context = lookup(transaction_measures(lines, clients), context, ORDER_KEY)
-    return with_customer_key(in_context, customers).select(
+    return _defaulted(with_customer_key(in_context, customers), "customer", "date").select(
         "transaction_id",
         "order_id",
         "client_key",
-        *_keys_or_unknown("customer", "date"),
+        "customer_key",
+        "date_key",
         payment_type_key(),
         _label_or_unknown("order_status").alias("order_status"),
         _label_or_unknown("channel").alias("order_channel"),
@@ -112,7 +145,8 @@ def transaction_fact(
         "total_quantity",
         "total_line_amount",
         "payment_amount",
-        *_unmatched_flags("customer", "date"),
+        "unmatched_customer",
+        "unmatched_date",
         "source_file",
         "loaded_at",
         "customer_id",
@@ -131,11 +165,12 @@ def payment_fact(
     """One row per staged payment, signed, with the customer and date of its order."""
     context = orders.select(*ORDER_KEY, "date_key", "customer_id", F.lit(True).alias("has_order"))
     in_context = lookup(payments.select("*", clients.key()), context, ORDER_KEY)
-    return with_customer_key(in_context, customers).select(
+    return _defaulted(with_customer_key(in_context, customers), "customer", "date").select(
         "payment_id",
         "order_id",
         "client_key",
-        *_keys_or_unknown("customer", "date"),
+        "customer_key",
+        "date_key",
         payment_type_key(),
         "amount",
         "currency",
@@ -161,12 +196,11 @@ def require_keys(fact: DataFrame) -> DataFrame:
     return fact.where(F.assert_true(all_of(keys), "A fact row has a null dimension key.").isNull())
 
 
-def _keys_or_unknown(*dimensions: str) -> list[Column]:
-    return [or_unknown(f"{name}_key").alias(f"{name}_key") for name in dimensions]
-
-
-def _unmatched_flags(*dimensions: str) -> list[Column]:
-    return [F.col(f"{name}_key").isNull().alias(f"unmatched_{name}") for name in dimensions]
+def _defaulted(rows: DataFrame, *dimensions: str) -> DataFrame:
+    """Point the keys that were not found to the unknown member, and flag them."""
+    keys = {f"{name}_key": or_unknown(f"{name}_key") for name in dimensions}
+    flags = {f"unmatched_{name}": F.isnull(f"{name}_key") for name in dimensions}
+    return rows.withColumns(keys | flags)
 
 
 def _label_or_unknown(column: str) -> Column:

@@ -1,6 +1,7 @@
 """Staging: every client's rows in one shape, typed, with the first arrival of each key."""
 
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from tallyhouse.sources.feeds import (
 # Opens the raw table of a feed, as a batch or as a stream.
 ReadRaw = Callable[[Feed], DataFrame]
 
-STAGED_LINE_COLUMNS = (
+LINE_IDENTITY = (
     "client_id",
     "transaction_id",
     "customer_id",
@@ -34,6 +35,9 @@ STAGED_LINE_COLUMNS = (
     "sku",
     "quantity",
     "unit_price",
+)
+STAGED_LINE_COLUMNS = (
+    *LINE_IDENTITY,
     "order_date",
     "first_name",
     "last_name",
@@ -49,18 +53,18 @@ STAGED_LINE_COLUMNS = (
 
 def mapped_records(feeds: Sequence[CsvFeed], read_raw: ReadRaw) -> DataFrame:
     """Every record of some feeds of one kind, as trimmed text in the warehouse's columns."""
-    return stack(_mapped(read_raw(feed), feed) for feed in feeds)
+    return stack(read_raw(feed).select(*_mapped_columns(feed)) for feed in feeds)
 
 
 def cleaned_records(feeds: Sequence[CsvFeed], read_raw: ReadRaw) -> DataFrame:
     """The :func:`mapped_records`, typed and checked. Repeats are kept."""
-    return _typed(mapped_records(feeds, read_raw), feeds[0].kind)
+    return mapped_records(feeds, read_raw).select(*_cleaned_columns(feeds[0].kind))
 
 
 def no_records(spark: SparkSession, kind: str) -> DataFrame:
     """The columns of :func:`cleaned_records` without rows, for a kind that no client delivers."""
     texts = constant_table(spark, [], raw_record_schema(["client_id", *RECORD_COLUMNS[kind]]))
-    return _typed(texts, kind)
+    return texts.select(*_cleaned_columns(kind))
 
 
 def first_records(records: DataFrame, key: str) -> DataFrame:
@@ -122,8 +126,7 @@ def with_rejection_reason(contents: DataFrame) -> DataFrame:
 
 def line_identity() -> list[Column]:
     """Lines that agree in these are repeats, even if a re-send flips the quantity's sign."""
-    same = ("client_id", "transaction_id", "customer_id", "order_id", "sku", "unit_price")
-    return [*map(F.col, same), safe_abs("quantity")]
+    return [safe_abs(name) if name == "quantity" else F.col(name) for name in LINE_IDENTITY]
 
 
 def first_lines(contents: DataFrame) -> DataFrame:
@@ -155,14 +158,17 @@ def _client_id(feed: Feed) -> Column:
     return F.lit(feed.client_id).alias("client_id")
 
 
-def _mapped(raw: DataFrame, feed: CsvFeed) -> DataFrame:
+@lru_cache
+def _mapped_columns(feed: CsvFeed) -> tuple[Column, ...]:
     texts = [rule.apply(F.trim).alias(name) for name, rule in feed.mapping.items()]
-    return raw.select(_client_id(feed), *texts, *RECORD_ARRIVAL)
+    return _client_id(feed), *texts, *map(F.col, RECORD_ARRIVAL)
 
 
-def _typed(texts: DataFrame, kind: str) -> DataFrame:
-    typed = texts.withColumns(_TYPED_COLUMNS[kind]())
-    return typed.select(*(c for c in typed.columns if c not in RECORD_ARRIVAL), *RECORD_ARRIVAL)
+@lru_cache
+def _cleaned_columns(kind: str) -> tuple[Column, ...]:
+    texts = {name: F.col(name) for name in ("client_id", *RECORD_COLUMNS[kind])}
+    typed = {name: value.alias(name) for name, value in _TYPED_COLUMNS[kind]().items()}
+    return *(texts | typed).values(), *map(F.col, RECORD_ARRIVAL)
 
 
 def _customer_columns() -> dict[str, Column]:

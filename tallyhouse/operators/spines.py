@@ -109,7 +109,7 @@ def active_per_day(
 
     A range excludes its last day and is still open if that is null. Ranges are clipped and
     reduced to the longest per key and first day, so a key has at most one per day when overlaps
-    are cut away. Only the distinct pieces left over, not the input rows, are spread over days.
+    are cut away. The pieces are summed to one net change per day, and only that is carried on.
     """
     clipped = (
         ranges.dropna(subset=[key, valid_from])
@@ -118,14 +118,16 @@ def active_per_day(
         .where(F.col("_from") < F.col("_to"))
     )
     earlier = Window.partitionBy(key).orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = (
+    up_and_down = F.stack(F.lit(2), "_first", F.lit(1), "_to", F.lit(-1))
+    changes = (
         clipped.select(F.greatest("_from", F.max("_to").over(earlier)).alias("_first"), "_to")
         .where(F.col("_first") < F.col("_to"))
-        .groupBy("_first", "_to")
-        .count()
+        .select(up_and_down.alias("_since", "_change"))
+        .groupBy("_since")
+        .agg(F.sum("_change").alias("_change"))
     )
-    days = pieces.withColumn("_day", F.explode(F.sequence("_first", F.date_sub("_to", 1))))
-    return fill_spine(days, "_day", Spine("day", start, end), {name: F.sum("count")})
+    days = changes.withColumn("_day", F.explode(F.sequence("_since", F.lit(end))))
+    return fill_spine(days, "_day", Spine("day", start, end), {name: F.sum("_change")})
 
 
 def _fill(

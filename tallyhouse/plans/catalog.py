@@ -25,6 +25,12 @@ if TYPE_CHECKING:
 LAYERS = ("staging", "dimension", "fact", "summary", "report")
 LAYER_GROUPS = {"marts": ("dimension", "fact")}
 
+# The staging model and the surrogate key of each dimension that facts point to and that grows.
+NUMBERED_DIMENSIONS = {
+    "dim_customer": ("stg_customer", "customer_key"),
+    "dim_product": ("stg_products", "product_key"),
+}
+
 
 @dataclass(frozen=True)
 class Model:
@@ -92,6 +98,16 @@ def select_models(selectors: Sequence[str] = (), extended: bool = False) -> list
 # otherwise just the columns that reports need, without numbering and joining every dimension.
 
 
+def _unnumbered(w: Warehouse, *names: str) -> Warehouse:
+    """For reports that ask only whether a row matches: spares unbuilt dimensions their sort."""
+    stand_ins = {}
+    for name in names:
+        source, key = NUMBERED_DIMENSIONS[name]
+        if name not in w:
+            stand_ins[name] = w.table(source).select("*", w.clients.key(), F.lit(0).alias(key))
+    return w.using(stand_ins)
+
+
 @model()
 def document_contents(w: Warehouse) -> DataFrame:
     return staging.document_contents(w.clients.feeds("transactions"), w.raw)
@@ -137,6 +153,13 @@ def line_products(w: Warehouse) -> DataFrame:
     return dimensions.with_product_key(*w.tables("line_measures", "dim_product"))
 
 
+@model()
+def line_customers(w: Warehouse) -> DataFrame:
+    if "fact_orders" in w:
+        return w.table("fact_orders")
+    return facts.with_customer_and_date(*w.tables("line_measures", "dated_orders", "dim_customer"))
+
+
 @model()
 def transaction_measures(w: Warehouse) -> DataFrame:
     if "fact_transactions" in w:
@@ -323,7 +346,7 @@ def fact_order_summary(w: Warehouse) -> DataFrame:
 
 @model("summary", partition_by=["client_key"], amount="total_spend")
 def fact_daily_customer(w: Warehouse) -> DataFrame:
-    return facts.daily_customer_fact(w.table("fact_orders"))
+    return facts.daily_customer_fact(w.table("line_customers"))
 
 
 @model("summary")
@@ -381,7 +404,7 @@ def monthly_volume(w: Warehouse) -> DataFrame:
 
 @model("report")
 def customer_cohort_value(w: Warehouse) -> DataFrame:
-    return sales.cohort_value(w.table("fact_orders"))
+    return sales.cohort_value(_unnumbered(w, "dim_customer").table("line_customers"))
 
 
 @model("report")
@@ -402,7 +425,8 @@ def intraday_volume(w: Warehouse) -> DataFrame:
 
 @model("report")
 def refund_summary(w: Warehouse) -> DataFrame:
-    return billing.refunds(*w.tables("fact_payments", "dim_payment_type"))
+    inputs = _unnumbered(w, "dim_customer").tables("fact_payments", "dim_payment_type")
+    return billing.refunds(*inputs)
 
 
 @model("report")
@@ -412,7 +436,7 @@ def payment_status_summary(w: Warehouse) -> DataFrame:
 
 @model("report")
 def anomaly_audit(w: Warehouse) -> DataFrame:
-    w = w.reusing("dim_customer").reusing("fact_lines_flagged")
+    w = _unnumbered(w, *NUMBERED_DIMENSIONS).reusing("fact_lines_flagged")
     return monitors.anomaly_audit(*w.tables("fact_lines_flagged", "fact_order_summary"), w.clients)
 
 
@@ -423,17 +447,17 @@ def orders_without_transactions(w: Warehouse) -> DataFrame:
 
 @model("report")
 def unmatched_key_monitor(w: Warehouse) -> DataFrame:
-    return monitors.unmatched_keys(w.table("fact_orders"))
+    return monitors.unmatched_keys(_unnumbered(w, *NUMBERED_DIMENSIONS).table("fact_orders"))
 
 
 @model("report")
 def unmatched_key_worklist(w: Warehouse) -> DataFrame:
-    return monitors.unmatched_worklist(w.table("fact_orders"))
+    return monitors.unmatched_worklist(_unnumbered(w, *NUMBERED_DIMENSIONS).table("fact_orders"))
 
 
 @model("report")
 def product_coverage(w: Warehouse) -> DataFrame:
-    return monitors.product_coverage(w.table("line_products"))
+    return monitors.product_coverage(_unnumbered(w, "dim_product").table("line_products"))
 
 
 @model("report")

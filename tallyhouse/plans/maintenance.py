@@ -13,12 +13,13 @@ from tallyhouse.models.dimensions import (
     or_unknown,
     with_customer_key,
 )
-from tallyhouse.models.facts import order_context
+from tallyhouse.models.facts import ROW_KEYS, order_context
 from tallyhouse.operators.dedup import last_per_key
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.merging import with_keys_of
 from tallyhouse.operators.ordering import with_position
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.runtime import in_parallel, materialize
+from tallyhouse.runtime import in_parallel, materialize, scratch_scope
 from tallyhouse.sources.deliveries import Delivery
 from tallyhouse.sources.feeds import RECORD_ARRIVAL
 from tallyhouse.sources.landing import accepted_records
@@ -30,25 +31,21 @@ KEY_REPAIRS = "fact_orders_repairs"
 # A member counts as updated if one of these differs.
 WATCHED_ATTRIBUTES = ("full_name", "email", "loyalty_tier", "is_active")
 
-# The facts that are repaired if they are stored, and the columns by which their rows are replaced.
-REPAIRED_FACTS = {
-    "fact_orders": ("client_key", "source_file", "txn_pos", "item_pos"),
-    "fact_transactions": ("client_key", "transaction_id", "order_id", "customer_id"),
-}
-
 _OLD_KEYS = {"customer_key": "old_customer_key", "date_key": "old_date_key"}
 
 
-def delivered_records(warehouse: Warehouse, delivery: Delivery, kind: str) -> DataFrame:
-    """The cleaned records of one kind that a delivery holds."""
-    feeds = warehouse.clients.feeds(kind)
-    return staging.cleaned_records(feeds, lambda feed: accepted_records(delivery, feed))
+def delivered_records(warehouse: Warehouse, delivery: Delivery, *kinds: str) -> list[DataFrame]:
+    """The cleaned records of each kind that a delivery holds."""
+    arrivals = warehouse.using(accepted_records(delivery, warehouse.clients.feeds(*kinds)))
+    return [arrivals.records(kind) for kind in kinds]
 
 
+@scratch_scope()
 def apply_corrections(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Merge a delivery's customers, then repair the facts with them and with its orders."""
-    upsert_customers(warehouse, delivered_records(warehouse, delivery, "customers"))
-    return repair_keys(warehouse, delivered_records(warehouse, delivery, "orders"))
+    customers, orders = delivered_records(warehouse, delivery, "customers", "orders")
+    upsert_customers(warehouse, customers)
+    return repair_keys(warehouse, orders)
 
 
 def upsert_customers(warehouse: Warehouse, records: DataFrame) -> DataFrame:
@@ -62,11 +59,10 @@ def upsert_customers(warehouse: Warehouse, records: DataFrame) -> DataFrame:
         records.where(~is_blank("customer_id")), ["client_id", "customer_id"], RECORD_ARRIVAL
     )
     watched = F.struct(*WATCHED_ATTRIBUTES)
-    members = stored.where(F.col("customer_key") != UNKNOWN_KEY).select(
-        "client_key", "customer_id", "customer_key", watched.alias("before")
-    )
-    incoming = customer_attributes(latest, warehouse.clients)
-    matched = materialize(lookup(incoming, members, ["client_key", "customer_id"]))
+    members = stored.where(F.col("customer_key") != UNKNOWN_KEY)
+    incoming, ids = customer_attributes(latest, warehouse.clients), ["client_key", "customer_id"]
+    known = with_keys_of(members, incoming, ids).withColumn("before", watched)
+    matched = materialize(lookup(incoming, known.select(*ids, "customer_key", "before"), ids))
 
     is_new = F.col("before").isNull()
     highest_key = members.agg(F.max("customer_key")).first()[0] or 0
@@ -95,9 +91,9 @@ def repair_keys(warehouse: Warehouse, order_records: DataFrame) -> DataFrame:
     def repair(fact: str) -> tuple[str, DataFrame]:
         return fact, materialize(_repaired(store.read(fact), customers, dates))
 
-    repaired = dict(in_parallel(repair, [fact for fact in REPAIRED_FACTS if fact in store]))
+    repaired = dict(in_parallel(repair, [fact for fact in ROW_KEYS if fact in store]))
     log = repaired["fact_orders"].select(
-        *REPAIRED_FACTS["fact_orders"],
+        *ROW_KEYS["fact_orders"],
         "transaction_id",
         "old_customer_key",
         F.col("customer_key").alias("new_customer_key"),
@@ -105,7 +101,7 @@ def repair_keys(warehouse: Warehouse, order_records: DataFrame) -> DataFrame:
         F.col("date_key").alias("new_date_key"),
     )
     upserts = {
-        fact: Upsert(rows.drop(*_OLD_KEYS.values()), REPAIRED_FACTS[fact])
+        fact: Upsert(rows.drop(*_OLD_KEYS.values()), ROW_KEYS[fact])
         for fact, rows in repaired.items()
     }
     store.commit(replace={KEY_REPAIRS: log}, upsert=upserts)

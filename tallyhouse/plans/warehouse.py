@@ -1,9 +1,11 @@
 """The warehouse as one object: land files, build models, test them and read the results."""
 
 import logging
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
+from functools import partial
 from importlib.resources import files
 from typing import Self
 
@@ -20,13 +22,13 @@ from tallyhouse.models.dimensions import Calendar
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merging import with_keys_of
 from tallyhouse.operators.union import stack
-from tallyhouse.plans.catalog import LAYERS, MODELS, Model, select_models
+from tallyhouse.plans.catalog import LAYERS, MODELS, NUMBERED_DIMENSIONS, Model, select_models
 from tallyhouse.quality.suite import DataTest, declared_tests, run_tests
-from tallyhouse.runtime import in_parallel, materialize, spread
+from tallyhouse.runtime import in_parallel, materialize, scratch_scope, spread
 from tallyhouse.sources import landing
 from tallyhouse.sources.deliveries import Delivery
 from tallyhouse.sources.feeds import Clients, DocumentFeed, Feed
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import Rows, TableStore
 from tallyhouse.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
@@ -75,12 +77,7 @@ class Warehouse:
 
     def raw(self, feed: Feed) -> DataFrame:
         """A feed's raw table: the rows in ``raw_folder`` and those landed here since."""
-        parts = [self._given(feed)] if self._is_given(feed) else []
-        if feed.table in self.store:
-            parts.append(self.store.read(feed.table))
-        if not parts:
-            raise FileNotFoundError(f"{feed.table} is neither in {self.raw_folder} nor landed.")
-        rows = stack(parts)
+        rows = self._computed[feed.table] if feed.table in self._computed else self._landed(feed)
         return spread(rows, "source_file") if isinstance(feed, DocumentFeed) else rows
 
     def records(self, kind: str) -> DataFrame:
@@ -100,37 +97,47 @@ class Warehouse:
     def tables(self, *names: str) -> list[DataFrame]:
         return in_parallel(self.table, names)
 
+    def using(self, tables: Mapping[str, DataFrame]) -> Self:
+        """This warehouse with other rows standing in for some raw tables or models."""
+        return replace(self, _computed={**self._computed, **tables})
+
     def reusing(self, *names: str) -> Self:
         """This warehouse with the named results computed now, so that reading them is a scan."""
         missing = [name for name in names if name not in self]
         computed = in_parallel(lambda name: materialize(self.table(name)), missing)
-        return replace(self, _computed={**self._computed, **dict(zip(missing, computed))})
+        return self.using(dict(zip(missing, computed)))
 
-    def publish(self, name: str, run_id: str | None = None) -> DataFrame:
-        """Derive one model afresh, replace its stored table and side tables, and return it."""
+    @scratch_scope()
+    def publish(self, name: str) -> DataFrame:
+        """Derive one model afresh, replace the tables that it is stored in, and return it."""
         model = MODELS[name]
         tables = model.tables(self)
         if model.layer == "dimension":
             tables = {table: self.stamped(df) for table, df in tables.items()}
-        self.store.commit(replace=tables, partition_by={name: model.partition_by}, run_id=run_id)
-        logger.info("Published %s under %s.", ", ".join(tables), self.store.root)
+        self.store.commit(replace=tables, partition_by={name: model.partition_by})
+        logger.info("Wrote %s under %s.", ", ".join(tables), self.store.root)
         return self.store.read(name)
 
     def build(
         self, select: Sequence[str] = (), extended: bool = False, run_id: str | None = None
     ) -> DataFrame:
-        """Publish models layer by layer, and report the rows and totals that were stored.
+        """Write models layer by layer, publish them together, and report what was stored.
 
         ``select`` names layers or models, by default all layers; of a layer only the core models
-        are built unless ``extended``. Repeating a stopped build with the same ``run_id`` resumes
-        it: the models it has already published are kept.
+        are built unless ``extended``. Readers never see new member keys beside old facts of the
+        same build. Repeating a stopped build with its ``run_id`` keeps the models already written.
         """
         models = select_models(select, extended)
-        done = self.store.written_by(run_id) if run_id else set()
-        for layer in LAYERS:
-            pending = [m.name for m in models if m.layer == layer and m.name not in done]
-            in_parallel(lambda name: self.publish(name, run_id), pending)
-        return stack(map(self._summary, models))
+        with self.store.draft(run_id) as (draft, done):
+            for layer in LAYERS:
+                pending = [m.name for m in models if m.layer == layer and m.name not in done]
+                in_parallel(replace(self, store=draft).publish, pending)
+        self._warn_of_old_keys({model.name for model in models})
+        return self.summary(select, extended)
+
+    def summary(self, select: Sequence[str] = (), extended: bool = False) -> DataFrame:
+        """The stored rows, total amount and unmatched rows of each model of a :meth:`build`."""
+        return stack(map(self._summary, select_models(select, extended)))
 
     def tested_models(self, select: Sequence[str] = (), extended: bool = False) -> list[str]:
         """Those models of a :meth:`build` for which tests are declared."""
@@ -149,19 +156,39 @@ class Warehouse:
 
     def land(self, delivery: Delivery, feeds: Sequence[Feed] = ()) -> None:
         """Land a delivery's files for some feeds or for all, except those already held."""
-        feeds = feeds or self.clients.feeds()
+        self.store.commit(append=self.load(delivery, feeds))
+
+    def load(self, delivery: Delivery, feeds: Sequence[Feed] = ()) -> dict[str, Rows]:
+        """What :meth:`land` appends to each table, not yet committed."""
+        feeds, target = feeds or self.clients.feeds(), F.col("target_table")
         delivery = delivery.narrowed(lambda listed: self._not_given(listed, feeds))
-        target = F.col("target_table")
         document_feeds = [feed for feed in feeds if isinstance(feed, DocumentFeed)]
-        for feed in document_feeds:
-            landing.land_documents(delivery.where(target == feed.table), feed, self.store)
+        loads = [
+            partial(landing.document_load, delivery.where(target == feed.table), feed)
+            for feed in document_feeds
+        ]
         if csv_feeds := [feed for feed in feeds if feed not in document_feeds]:
             is_other = target.isNull() | ~target.isin([feed.table for feed in document_feeds])
-            landing.land_csv(delivery.where(is_other), csv_feeds, self.store)
+            loads.append(partial(landing.csv_load, delivery.where(is_other), csv_feeds))
+        return dict(ChainMap(*in_parallel(lambda load: load(self.store), loads)))
 
     def stamped(self, dimension: DataFrame) -> DataFrame:
         return dimension.withColumn(RUN_TIME_COLUMN, clock_time(self.run_time))
 
+    def _warn_of_old_keys(self, built: set[str]) -> None:
+        renumbered = {key for name, (_, key) in NUMBERED_DIMENSIONS.items() if name in built}
+        others = [name for name in self.store.names() if renumbered and name not in built]
+        if stale := [name for name in others if renumbered & set(self.store.schema(name).names)]:
+            logger.warning("Members were renumbered, but %s still hold old keys.", stale)
+
+    def _landed(self, feed: Feed) -> DataFrame:
+        parts = [self._given(feed)] if self._is_given(feed) else []
+        if feed.table in self.store:
+            parts.append(self.store.read(feed.table))
+        if not parts:
+            raise FileNotFoundError(f"The raw table {feed.table} is neither given nor landed.")
+        return stack(parts)
+
     def _is_given(self, feed: Feed) -> bool:
         if self.raw_folder is None:
             return False

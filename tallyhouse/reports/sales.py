@@ -161,11 +161,12 @@ def cohort_value(line_fact: DataFrame) -> DataFrame:
 
     Lines are summed per customer and week first, so no window is longer than the calendar.
     """
+    customer = ("client_key", "customer_id")
     weekly = (
         line_fact.where("NOT unmatched_customer AND NOT unmatched_date")
-        .groupBy("client_key", "customer_key", _week_start("date_key"))
+        .groupBy(*customer, _week_start("date_key"))
         .agg(F.sum("line_total").alias("spend"))
-        .withColumn("cohort_week", F.min("week_start").over(Window.partitionBy("customer_key")))
+        .withColumn("cohort_week", F.min("week_start").over(Window.partitionBy(*customer)))
     )
     week_offset = (F.datediff("week_start", "cohort_week") / 7).cast("int").alias("week_offset")
     cohorts = weekly.groupBy("client_key", "cohort_week", week_offset).agg(

@@ -17,12 +17,23 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+LOCAL_SETTINGS = {
+    # With a large heap every small task would otherwise clear memory pages of 64 MB.
+    "spark.buffer.pageSize": "2m",
+    # Lets all sessions and streams share the code that Spark has generated.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("tallyhouse")
+    """Start a session, or leave a running one as it is. ``master`` defaults to spark-submit's."""
+    if running := SparkSession.getActiveSession():
+        return running
+    builder = SparkSession.builder.appName("tallyhouse").config(map=DEFAULT_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    if master and master.startswith("local"):
+        builder = builder.config(map=LOCAL_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -30,7 +30,9 @@ class DocumentReader:
         self._document = self._format.parse(F.col(feed.text_column), nested_schema(feed))
         self._header = self._values("_transaction", HEADER_COLUMNS)
         self._item = self._values("_item", ITEM_COLUMNS)
-        self._numbers = {name: read_as(name, kind) for name, kind in LINE_TYPES.items()}
+        self._typed = [
+            read_as(name, LINE_TYPES.get(name, T.StringType())).alias(name) for name in LINE_COLUMNS
+        ]
 
     @classmethod
     @lru_cache
@@ -83,7 +85,7 @@ class DocumentReader:
         items = items.select("*", (F.col("_item_index") + 1).alias("item_pos"), *self._item)
         telling = ["item_pos"] if feed.keep_empty_items else ITEM_COLUMNS
         kept = items.where(F.col("_is_unreadable") | F.coalesce(*telling).isNotNull())
-        return kept.withColumns(self._numbers).select(*LINE_COLUMNS)
+        return kept.select(*self._typed)
 
     def lines(self, documents: DataFrame) -> DataFrame:
         """One typed row per line item of the readable documents; signs and repeats are kept."""

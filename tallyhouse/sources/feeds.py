@@ -232,9 +232,13 @@ class Clients:
         """The feed that lands in a raw table."""
         return {feed.table: feed for feed in self.feeds()}[table]
 
+    def delivering(self, kind: str) -> Self:
+        """The clients that have a feed of this kind."""
+        return self.only(*(feed.client_id for feed in self.feeds(kind)))
+
     def delivers(self, kind: str) -> Column:
         """Whether the row's client has a feed of this kind."""
-        return F.col("client_id").isin([feed.client_id for feed in self.feeds(kind)])
+        return F.col("client_id").isin([client.id for client in self.delivering(kind)])
 
     def table(self, kind: str) -> Column:
         """The ``source_table`` that holds the row's client's feed of this kind."""

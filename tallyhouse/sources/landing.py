@@ -18,7 +18,7 @@ from tallyhouse.sources.csv_records import parse_records
 from tallyhouse.sources.deliveries import Delivery
 from tallyhouse.sources.documents import DocumentReader
 from tallyhouse.sources.feeds import LANDING_COLUMNS, CsvFeed, DocumentFeed
-from tallyhouse.sources.store import Route, TableStore
+from tallyhouse.sources.store import Route, Rows, TableStore
 
 CSV_HISTORY = "csv_load_history"
 CSV_QUARANTINE = "csv_quarantine"
@@ -34,30 +34,40 @@ def quarantine_table(feed: DocumentFeed) -> str:
 
 def land_csv(delivery: Delivery, feeds: Sequence[CsvFeed], store: TableStore) -> None:
     """Append the sound records of new files to their raw tables and quarantine the others."""
+    store.commit(append=csv_load(delivery, feeds, store))
+
+
+def csv_load(delivery: Delivery, feeds: Sequence[CsvFeed], store: TableStore) -> dict[str, Rows]:
+    """What :func:`land_csv` appends to each table, not yet committed."""
     is_loadable = _is_loadable(feeds)
     delivery = _not_yet_seen(delivery, store, CSV_HISTORY, is_loadable)
     if delivery is None:
-        return
+        return {}
     records = parse_records(delivery.where(is_loadable).lines(), feeds)
-    routes = {feed.table: _raw_route(feed) for feed in feeds}
-    routes[CSV_QUARANTINE] = Route(F.isnotnull("reason"), LANDING_COLUMNS)
+    routes = _raw_routes(feeds) | {CSV_QUARANTINE: Route(F.isnotnull("reason"), LANDING_COLUMNS)}
     landed = store.split(records, routes)
-    history = _csv_history(delivery.files, landed.rows, is_loadable)
-    store.commit(append={**landed.parts, CSV_HISTORY: history})
+    return {**landed.parts, CSV_HISTORY: _csv_history(delivery.files, landed.rows, is_loadable)}
 
 
-def accepted_records(delivery: Delivery, feed: CsvFeed) -> DataFrame:
-    """The rows that a delivery would add to one feed's raw table."""
-    records = parse_records(delivery.where(_is_loadable([feed])).lines(), [feed])
-    is_sound, columns = _raw_route(feed)
-    return records.where(is_sound).select(*columns)
+def accepted_records(delivery: Delivery, feeds: Sequence[CsvFeed]) -> dict[str, DataFrame]:
+    """The sound records that a delivery holds for each feed's raw table, landed yet or not."""
+    records = materialize(parse_records(delivery.where(_is_loadable(feeds)).lines(), feeds))
+    return {
+        table: records.where(route.where).select(*route.columns)
+        for table, route in _raw_routes(feeds).items()
+    }
 
 
 def land_documents(delivery: Delivery, feed: DocumentFeed, store: TableStore) -> None:
     """Append the feed's new, readable documents unchanged, and quarantine the unreadable ones."""
+    store.commit(append=document_load(delivery, feed, store))
+
+
+def document_load(delivery: Delivery, feed: DocumentFeed, store: TableStore) -> dict[str, Rows]:
+    """What :func:`land_documents` appends to each table, not yet committed."""
     delivery = _not_yet_seen(delivery, store, history_table(feed), feed.takes_file())
     if delivery is None:
-        return
+        return {}
     documents = delivery.texts().select(
         "source_file",
         F.col("text").alias(feed.text_column),
@@ -71,7 +81,7 @@ def land_documents(delivery: Delivery, feed: DocumentFeed, store: TableStore) ->
     history = landed.rows.select(
         "source_file", "status", "client_label", "batch_time", "transaction_count", "loaded_at"
     )
-    store.commit(append={**landed.parts, history_table(feed): history})
+    return {**landed.parts, history_table(feed): history}
 
 
 def landed_records(store: TableStore, feeds: Sequence[CsvFeed]) -> DataFrame:
@@ -140,9 +150,10 @@ def _not_yet_seen(
     return None if delivery.files.isEmpty() else delivery
 
 
-def _raw_route(feed: CsvFeed) -> Route:
-    is_sound = (F.col("target_table") == feed.table) & F.col("reason").isNull()
-    return Route(is_sound, [*feed.columns, "source_file", "loaded_at", "row_seq"])
+def _raw_routes(feeds: Sequence[CsvFeed]) -> dict[str, Route]:
+    target = F.when(F.isnull("reason"), F.col("target_table"))
+    provenance = ("source_file", "loaded_at", "row_seq")
+    return {feed.table: Route(target == feed.table, [*feed.columns, *provenance]) for feed in feeds}
 
 
 def _csv_history(files: DataFrame, records: DataFrame, is_loadable: Column) -> DataFrame:

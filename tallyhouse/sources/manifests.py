@@ -4,7 +4,7 @@ import json
 import threading
 import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import SparkSession
 
@@ -22,7 +22,6 @@ class Entry(NamedTuple):
     folders: Sequence[str] = ()
     upserts: Sequence[str] = ()
     keys: Sequence[str] = ()
-    run_id: str | None = None
     version: int = 0
 
 
@@ -32,10 +31,10 @@ class Manifest(NamedTuple):
 
 
 class Manifests:
-    """The manifests in one folder. The one with the highest number is in force."""
+    """The manifests in one folder. The highest number is in force, and ``base`` before any."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder = spark, folder
+    def __init__(self, spark: SparkSession, folder: str, base: Manifest = Manifest(0, {})):
+        self._spark, self._folder, self.base = spark, folder, base
         self._last_seen = self._read_latest()
 
     def latest(self) -> Manifest:
@@ -45,6 +44,17 @@ class Manifests:
             self._last_seen = manifest = self._read_latest()
         return manifest
 
+    def changes(self) -> list[Entry]:
+        """The entries that are newer than ``base``."""
+        entries = self.latest().entries.values()
+        return [entry for entry in entries if entry.version > self.base.version]
+
+    def draft(self, run_id: str) -> Self:
+        """A run's own manifests, which continue from the one in force now."""
+        base = self.latest()
+        folder = f"{self._folder}/drafts/{base.version}-{run_id.encode().hex()}"
+        return type(self)(self._spark, folder, base)
+
     def publish(self, written: Sequence[Entry], started_at: int) -> None:
         """Put the entries in force, unless their tables changed after version ``started_at``."""
         with _PUBLISHING:
@@ -53,15 +63,15 @@ class Manifests:
             if any(entries[name].version > started_at for name in changed.keys() & entries):
                 raise RuntimeError(f"Another job changed one of {sorted(changed)} meanwhile.")
             manifest = Manifest(version + 1, entries | changed)
-            draft = SharedPath(self._spark, f"{self._folder}/{uuid.uuid4()}.draft")
-            draft.write_text(json.dumps([entry._asdict() for entry in manifest.entries.values()]))
-            draft.rename(self._path(manifest.version))
+            file = SharedPath(self._spark, f"{self._folder}/{uuid.uuid4()}.pending")
+            file.write_text(json.dumps([entry._asdict() for entry in manifest.entries.values()]))
+            file.rename(self._path(manifest.version))
             self._last_seen = manifest
 
     def _read_latest(self) -> Manifest:
         file = SharedPath(self._spark, f"{self._folder}/*.json").last_match()
         if file is None:
-            return Manifest(0, {})
+            return self.base
         version = int(file.removesuffix(".json"))
         listed = json.loads(SharedPath(self._spark, self._path(version)).read_text())
         return Manifest(version, {entry["name"]: Entry(**entry) for entry in listed})

@@ -14,9 +14,11 @@ is deleted: readers keep the version they opened. One application writes to a st
 import operator
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from copy import copy
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,9 +81,16 @@ class TableStore:
     def names(self) -> list[str]:
         return sorted(self._entries())
 
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._entry(name).schema)
+
     def read(self, name: str) -> DataFrame:
         return self._current_rows(self._entry(name))
 
+    def read_written(self, part: Written) -> DataFrame:
+        """The rows of a part of a :meth:`split`, committed or not."""
+        return self._scan([part.folder], part.schema)
+
     def read_keys(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """A table's rows for just the keys in ``rows``; none if the table is not stored yet."""
         if name not in self:
@@ -106,10 +115,6 @@ class TableStore:
             used.update(re.sub(r"/_part=\d+$", "", folder) for folder in self.folders(name))
         return sorted(written - used)
 
-    def written_by(self, run_id: str) -> set[str]:
-        """The tables whose latest commit carried this run id."""
-        return {name for name, entry in self._entries().items() if entry.run_id == run_id}
-
     def register_views(self) -> None:
         """Offer every table to ``spark.sql`` as a temporary view of the same name."""
         for name in self.names():
@@ -148,7 +153,6 @@ class TableStore:
         upsert: Mapping[str, Upsert] | None = None,
         *,
         partition_by: Mapping[str, Sequence[str]] | None = None,
-        run_id: str | None = None,
     ) -> None:
         """Write the tables side by side, then make all of them visible in one step.
 
@@ -161,8 +165,24 @@ class TableStore:
         ]
         writes += [partial(self._appended, *change) for change in (append or {}).items()]
         writes += [partial(self._upserted, *change) for change in (upsert or {}).items()]
-        written = in_parallel(operator.call, writes)
-        self._manifests.publish([entry._replace(run_id=run_id) for entry in written], started_at)
+        if written := in_parallel(operator.call, writes):
+            self._manifests.publish(written, started_at)
+
+    @contextmanager
+    def draft(self, run_id: str | None = None) -> Iterator[tuple[Self, set[str]]]:
+        """A copy of the store, whose commits become visible together if the block succeeds.
+
+        Also gives the tables that the copy holds already: repeating a ``run_id`` continues its
+        draft, unless the store has changed since.
+        """
+        draft = copy(self)
+        draft._manifests = manifests = self._manifests.draft(run_id or uuid.uuid4().hex)
+        yield draft, {entry.name for entry in manifests.changes()}
+        for entry in manifests.changes():
+            for folder in draft.folders(entry.name):
+                if not SharedPath(self.spark, folder).exists():
+                    raise FileNotFoundError(f"{folder} is gone; start again with another run id.")
+        self._manifests.publish(manifests.changes(), started_at=manifests.base.version)
 
     def _new(self, name: str, rows: Rows, partition_by: Sequence[str] = ()) -> Entry:
         entry = Entry(name, rows.schema.jsonValue(), partition_by)
@@ -220,7 +240,7 @@ class TableStore:
 
     def _entry_that_fits(self, name: str, rows: Rows, keys: Sequence[str]) -> Entry:
         entry = self._entry(name)
-        stored, given = StructType.fromJson(entry.schema).simpleString(), rows.schema.simpleString()
+        stored, given = self.schema(name).simpleString(), rows.schema.simpleString()
         if stored != given:
             raise ValueError(f"Cannot add {given} to table {name!r}, which is {stored}.")
         if entry.upserts and list(keys) != list(entry.keys):
@@ -230,7 +250,7 @@ class TableStore:
     def _entry(self, name: str) -> Entry:
         entries = self._entries()
         if name not in entries:
-            raise KeyError(f"No table {name!r} is stored under {self.root}.")
+            raise FileNotFoundError(f"No table {name!r} is stored under {self.root}.")
         return entries[name]
 
     def _entries(self) -> dict[str, Entry]:

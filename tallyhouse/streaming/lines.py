@@ -47,7 +47,8 @@ class LineFact(StreamJob):
         store, clients = self.warehouse.store, self.warehouse.clients
         contents = materialize(staging.document_contents(clients.feeds("transactions"), documents))
 
-        orders, customers, products = map(store.read, PREREQUISITES)
+        stored = map(store.read, PREREQUISITES)
+        orders, customers, products = facts.named_by(contents, *stored, clients)
         orders = facts.order_context(orders, self.warehouse.calendar)
         lines = staging.staged_lines(contents)
         keyed = facts.line_fact(lines, orders, customers, products, clients)

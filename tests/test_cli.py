@@ -16,10 +16,11 @@ def run(warehouse, capsys):
     return run_command
 
 
-def test_land_build_and_query(run, tmp_path):
+def test_land_build_and_query(run, tmp_path, caplog):
     assert "|client_a_orders|PARTIALLY_LOADED|1|" in run("land", write_files(tmp_path, CORRECTIONS))
     built = run("build", "stg_customer", "dim_customer")
     assert "|dim_customer|dimension|7|" in built and "|loyalty_tier|accepted_values|0.00|" in built
+    assert "['fact_orders', 'fact_transactions'] still hold old keys" in caplog.text
     assert "|EveLate|" in run("query", "SELECT full_name FROM dim_customer WHERE customer_key = 3")
     assert "dim_customer" in run("tables").split()
     assert len(run("tables", "--unused").split()) == 2
@@ -43,6 +44,12 @@ def test_faults_in_the_data_set_the_exit_status(run, tmp_path):
     run("gate", "--strict", status=1)
 
 
+def test_a_faulty_request_has_its_own_exit_status(run, caplog):
+    run("show", "fact_ordres", status=2)
+    run("build", "fact_ordres", status=2)
+    assert caplog.text.count("fact_ordres") == 2
+
+
 def test_a_stream_stops_once_it_has_caught_up(run, warehouse, tmp_path):
     warehouse.table("client_c_orders").write.parquet(str(tmp_path / "client_c_orders"))
     run("stream", "order-health", tmp_path)

@@ -17,6 +17,7 @@ TESTED_SEPARATELY = {
     "approx_active_customers",
     "product_category_suggestions",
     "warehouse_refresh_from_files",
+    "warehouse_update_from_files",
 }
 
 
@@ -70,8 +71,9 @@ def test_suggestions_agree_with_the_categories_held_back(spark, data_dir, databa
     assert sum(hits) / len(hits) >= 0.8
 
 
-def test_a_refresh_equals_a_build_from_the_enlarged_raw_tables(spark, data_dir):
-    with closing(Database(data_dir)) as enlarged:
+def test_a_refresh_and_an_update_equal_a_build_from_the_enlarged_raw_tables(data_dir):
+    jobs = {"all": runs.warehouse_refresh_from_files, "new": runs.warehouse_update_from_files}
+    with started(jobs, data_dir) as summaries, closing(Database(data_dir)) as enlarged:
         for feed in Clients.default().csv_feeds():
             fields = ", ".join(f"fields[{n}] AS {name}" for n, name in enumerate(feed.columns, 1))
             enlarged.execute(
@@ -80,8 +82,8 @@ def test_a_refresh_equals_a_build_from_the_enlarged_raw_tables(spark, data_dir):
                 f" FROM csv_records ANTI JOIN {feed.table} USING (source_file)"
                 f" WHERE is_sound AND target_table = '{feed.table}'"
             )
-        summary = runs.warehouse_refresh_from_files(spark, data_dir)
-        enlarged.assert_gives(sql.source("model_totals"), Output(summary.columns, rows(summary)))
+        for summary in summaries.values():
+            enlarged.assert_gives(sql.source("model_totals"), summary.result())
 
 
 def test_the_documentation_lists_every_job():

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrame
 
 from tallyhouse.models import facts
 from tallyhouse.models.dimensions import Calendar
@@ -159,21 +160,27 @@ def test_an_extended_build_stores_reports_made_from_the_stored_facts(warehouse):
     ]
 
 
-def test_a_stopped_build_resumes_without_redoing_published_models(warehouse, monkeypatch):
+def test_a_stopped_build_publishes_nothing_and_resumes_where_it_was(warehouse, monkeypatch):
     def stop(_warehouse: Warehouse) -> None:
         raise InterruptedError
 
-    selected, folders = ["dim_client", "fact_transactions"], warehouse.store.folders
-    old_fact = folders("fact_transactions")
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stopping = replace(catalog.MODELS["fact_transactions"], derive=stop)
-        patch.setitem(catalog.MODELS, "fact_transactions", stopping)
-        warehouse.build(selected, run_id="night")
-    new_dimension = folders("dim_client")
-    assert folders("fact_transactions") == old_fact
-
-    summary = warehouse.build(selected, run_id="night")
-    assert folders("dim_client") == new_dimension and folders("fact_transactions") != old_fact
+    def build_unable_to_derive(model: str) -> DataFrame:
+        with monkeypatch.context() as patch:
+            patch.setitem(catalog.MODELS, model, replace(catalog.MODELS[model], derive=stop))
+            reopened = Warehouse.open(warehouse.spark, None, warehouse.store.root)
+            return reopened.build(selected, run_id="night")
+
+    def folders() -> set[str]:
+        return {folder for model in selected for folder in warehouse.store.folders(model)}
+
+    selected = ["dim_client", "fact_transactions"]
+    before = folders()
+    with pytest.raises(InterruptedError):
+        build_unable_to_derive("fact_transactions")
+    assert folders() == before
+
+    summary = build_unable_to_derive("dim_client")
+    assert folders().isdisjoint(before)
     assert rows(summary) == [
         ("dim_client", "dimension", 3, None, None),
         ("fact_transactions", "fact", 5, Decimal("68.50"), 3),
@@ -188,7 +195,7 @@ def test_models_are_selected_by_name_or_layer():
         catalog.select_models(["fact_ordres"])
 
 
-def test_corrections_keep_keys_and_are_harmless_to_repeat(warehouse, tmp_path):
+def test_corrections_reach_both_facts_and_are_harmless_to_repeat(warehouse, tmp_path):
     late = delivered(tmp_path, CORRECTIONS, warehouse)
     repairs = maintenance.apply_corrections(warehouse, late)
     assert rows(repairs, "transaction_id", "new_customer_key", "old_date_key", "new_date_key") == [
@@ -198,19 +205,16 @@ def test_corrections_keep_keys_and_are_harmless_to_repeat(warehouse, tmp_path):
     changes = rows(warehouse.table(maintenance.CUSTOMER_CHANGES))
     assert changes == [(1, "unchanged"), (2, "updated"), (6, "inserted")]
 
+    keys = ("transaction_id", "customer_key", "date_key", "unmatched_customer", "unmatched_date")
+    lines, headers = warehouse.tables("fact_orders", "fact_transactions")
+    assert set(rows(headers, *keys)) == set(rows(lines, *keys))
+
     marts = [rows(mart) for mart in warehouse.tables("dim_customer", "fact_orders")]
     assert [len(mart) for mart in marts] == [7, 6]
     assert rows(maintenance.apply_corrections(warehouse, late)) == []
     assert [rows(mart) for mart in warehouse.tables("dim_customer", "fact_orders")] == marts
 
 
-def test_corrections_leave_both_facts_with_the_same_keys(warehouse, tmp_path):
-    maintenance.apply_corrections(warehouse, delivered(tmp_path, CORRECTIONS, warehouse))
-    keys = ("transaction_id", "customer_key", "date_key", "unmatched_customer", "unmatched_date")
-    lines, headers = warehouse.tables("fact_orders", "fact_transactions")
-    assert set(rows(headers, *keys)) == set(rows(lines, *keys))
-
-
 def test_the_gate_quarantines_orphans_or_halts(warehouse):
     with pytest.raises(order_gate.OrphanLinesError, match="2 lines"):
         order_gate.gate_lines(warehouse, strict=True)
