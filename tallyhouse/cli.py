@@ -130,7 +130,7 @@ def _open(args: argparse.Namespace) -> Warehouse:
         args.raw,
         args.store,
         clients=Clients.from_toml(args.clients.read_text()) if args.clients else Clients.default(),
-        calendar=Calendar(*args.calendar),
+        calendar=Calendar(*args.calendar) if args.calendar else None,
         tests=declared_tests(args.tests.read_text()) if args.tests else mart_tests(),
     )
 
@@ -142,7 +142,13 @@ def _parser() -> argparse.ArgumentParser:
     option("--raw", help="a folder of raw Parquet tables that were landed elsewhere")
     option("--clients", type=Path, help="a TOML file of clients, instead of the packaged one")
     option("--tests", type=Path, help="a TOML file of data tests, instead of the packaged one")
-    option("--calendar", type=date.fromisoformat, nargs=2, default=(), metavar=("FIRST", "LAST"))
+    option(
+        "--calendar",
+        type=date.fromisoformat,
+        nargs=2,
+        metavar=("FIRST", "LAST"),
+        help="the days to report on; by default those of the last build",
+    )
     option("--master", help="the Spark master, unless spark-submit gives it")
     option("--rows", type=int, default=50, help="how many rows of a result to print")
     commands = parser.add_subparsers(required=True, metavar="command")

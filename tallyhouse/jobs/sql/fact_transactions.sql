@@ -6,7 +6,7 @@ SELECT transaction_id, order_id, client_key, ifnull(min(l.customer_key), -1) AS
        ifnull(min(o.order_status), 'Unknown') AS order_status,
        ifnull(min(channel), 'Unknown') AS order_channel,
        (order_id IS NOT NULL)::BIGINT AS order_count, count(*) AS item_count,
-       sum(abs(quantity))::BIGINT AS total_quantity,
+       try_cast(sum(abs(quantity)) AS BIGINT) AS total_quantity,
        abs(ifnull(sum(signed_total * sign(quantity)), 0)) AS total_line_amount,
        abs(max(l.payment_amount)) AS payment_amount,
        count(l.customer_key) = 0 AS unmatched_customer, count(o.date_key) = 0 AS unmatched_date,

@@ -7,6 +7,7 @@ the same keys. An unknown member with key -1 takes the fact rows that match noth
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +87,11 @@ class Calendar:
     first_day: date = date(2025, 11, 1)
     last_day: date = date(2025, 12, 31)
 
+    @classmethod
+    def of(cls, days: DataFrame) -> Self:
+        """The calendar that a date dimension covers."""
+        return cls(*days.agg(F.min("full_date"), F.max("full_date")).first())
+
     def key(self, day: ColumnOrName) -> Column:
         """The ``date_key`` of a day, null outside the calendar. No join is needed to find it."""
         return F.when(as_column(day).between(self.first_day, self.last_day), dates.date_key(day))

@@ -71,7 +71,7 @@ def _new_orders(arrivals: Warehouse) -> Tables:
     """A record is also a repeat if an earlier one of its order is staged or in quarantine."""
     kept, rejected = map(arrivals.store.read, ("stg_orders", "stg_orders_quarantine"))
     records = arrivals.records("orders")
-    held = kept.select(*ORDER_KEY).union(rejected.select(*ORDER_KEY))
+    held = kept.select(*ORDER_KEY).union(rejected.select(*ORDER_KEY).distinct())
     seen = with_keys_of(held, records, ORDER_KEY).distinct().withColumn("_seen", F.lit(True))
     flags = {name: F.col(name) | F.isnotnull("_seen") for name in ("is_duplicate", "is_rejected")}
     judged = lookup(staging.judged_orders(records), seen, ORDER_KEY, nulls_match=True)

@@ -62,10 +62,21 @@ class Warehouse:
 
     @classmethod
     def open(
-        cls, spark: SparkSession, raw_folder: str | None, store_folder: str | None = None, **options
+        cls,
+        spark: SparkSession,
+        raw_folder: str | None,
+        store_folder: str | None = None,
+        calendar: Calendar | None = None,
+        **options,
     ) -> Self:
-        """A warehouse in ``store_folder``, by default a new folder in the cluster's shared one."""
-        return cls(TableStore(spark, store_folder), raw_folder, **options)
+        """A warehouse in ``store_folder``, by default a new folder in the cluster's shared one.
+
+        One that has been built before keeps its calendar, unless another is given.
+        """
+        store = TableStore(spark, store_folder)
+        if calendar is None:
+            calendar = Calendar.of(store.read("dim_date")) if "dim_date" in store else Calendar()
+        return cls(store, raw_folder, calendar=calendar, **options)
 
     @property
     def spark(self) -> SparkSession:

@@ -26,9 +26,10 @@ def test_land_build_and_query(run, tmp_path, caplog):
     assert len(run("tables", "--unused").split()) == 2
 
 
-def test_the_calendar_is_an_option(run):
+def test_the_calendar_is_an_option_that_later_runs_remember(run):
     built = run("--calendar", "2024-01-01", "2024-12-31", "build", "dim_date", "--skip-tests")
     assert "|dim_date|dimension|367|" in built
+    assert "|dim_date|dimension|367|" in run("build", "dim_date", "--skip-tests")
 
 
 def test_a_model_is_shown_without_being_stored(run):

@@ -86,6 +86,12 @@ def test_a_refresh_and_an_update_equal_a_build_from_the_enlarged_raw_tables(data
             enlarged.assert_gives(sql.source("model_totals"), summary.result())
 
 
+def test_a_statement_carries_all_the_sql_that_it_uses(data_dir, database):
+    with closing(Database(data_dir)) as fresh:
+        on_its_own = fresh.connection.execute(sql.statement("dim_order")).fetchall()
+    assert in_order(on_its_own) == in_order(database.execute(sql.source("dim_order")).fetchall())
+
+
 def test_the_documentation_lists_every_job():
     listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
     assert [name for name in JOBS if f"| `{name}` | {purpose(name)} |" not in listed] == []

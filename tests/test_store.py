@@ -1,11 +1,13 @@
 """Stored tables, upserts and scratch space."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from tallyhouse.files import SharedPath
 from tallyhouse.operators.merging import new_firsts
 from tallyhouse.runtime import in_parallel, materialize, scratch_folder, scratch_scope
 from tallyhouse.sources.manifests import Entry, Manifests
@@ -130,9 +132,16 @@ def test_intermediate_results_lie_in_the_clusters_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
     outside = scratch_folder(spark)
     with scratch_scope():
         inside = in_parallel(scratch_folder, [spark, spark])
-        assert all(Path(folder).exists() for folder in inside)
-    assert Path(outside).exists() and not any(Path(folder).exists() for folder in inside)
+        assert all(SharedPath(spark, folder).exists() for folder in inside)
+    assert SharedPath(spark, outside).exists()
+    assert not any(SharedPath(spark, folder).exists() for folder in inside)

@@ -14,7 +14,7 @@ from tallyhouse.plans import catalog, maintenance, order_gate
 from tallyhouse.plans.onboarding import client_footprint, onboard
 from tallyhouse.plans.warehouse import TEST_RESULTS, Warehouse
 from tallyhouse.sources.feeds import Clients
-from tests.sample import CORRECTIONS, FIRST_DELIVERY, delivered
+from tests.sample import CORRECTIONS, FIRST_DELIVERY, csv_file, delivered
 from tests.support import column, rows, values
 
 NEWCOMER = """
@@ -239,6 +239,15 @@ def test_a_client_is_added_by_declaration_alone(warehouse, tmp_path):
     ]
 
 
+def test_files_that_a_given_raw_table_holds_are_not_landed_again(sample, tmp_path):
+    sample.table("client_c_orders").write.parquet(str(tmp_path / "raw/client_c_orders.parquet"))
+    on_top = Warehouse.open(sample.spark, str(tmp_path / "raw"))
+    feed = on_top.clients.feed("client_c_orders")
+    files = dict.fromkeys(["other/Order.csv", "new/Order.csv"], csv_file("N9,K1,2025-12-01,NEW"))
+    on_top.land(delivered(tmp_path / "inbound", files, on_top), [feed])
+    assert values(on_top.raw(feed), "order_id") == ["N1", "N7", "N9"]
+
+
 def test_a_single_client_without_payments_is_a_whole_warehouse(spark, tmp_path):
     alone = Warehouse.open(spark, None, clients=Clients.default().only("A"))
     alone.land(delivered(tmp_path, FIRST_DELIVERY, alone))
