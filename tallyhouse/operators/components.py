@@ -1,8 +1,9 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-Each pass merges every node into the neighbour with the lowest hash. That shrinks the graph by a
-constant factor whatever its shape, so even a long chain needs only logarithmically many passes,
-each cheaper than the last. A hub's edges are reduced by partial aggregation and never gathered.
+Each pass merges every node into its lowest neighbour, in turn by value and by a fresh hash. By
+value, a clique or a star around its smallest node collapses at once. By hash, the graph shrinks
+by a constant factor whatever its shape, so even a long chain needs only logarithmically many
+passes. A hub's edges are reduced by partial aggregation and never gathered.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -31,11 +32,10 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
     def rank(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
 
-    ends = edges.select(
-        F.explode(F.array("one", "other")).alias("node"),
-        F.least(rank("one"), rank("other")).alias("lowest"),
-    )
-    return ends.groupBy("node").agg(F.min("lowest")["node"].alias("component"))
+    by_value = F.min(F.least("one", "other"))
+    by_hash = F.min(F.least(rank("one"), rank("other")))["node"]
+    ends = edges.withColumn("node", F.explode(F.array("one", "other")))
+    return ends.groupBy("node").agg((by_hash if seed % 2 else by_value).alias("component"))
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
