@@ -3,7 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import exact_dedup, mixing, near_dedup, packing, quality, token_counts
+from tallyhouse.llm import (
+    embedding_dedup,
+    exact_dedup,
+    mixing,
+    near_dedup,
+    packing,
+    quality,
+    substring_dedup,
+    token_counts,
+)
 from tallyhouse.llm.byte_bpe import Encoder
 from tallyhouse.sources.tables import read_table
 
@@ -16,6 +25,38 @@ MIX_TARGETS = {
     "topic": mixing.tempered(0.7),
 }
 
+# What two of the jobs return, as plain DuckDB SQL. The tests compare each job with it.
+EXACT_DUPLICATES_SQL = """
+WITH folded AS (
+    SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                             'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+)
+SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
+       doc_id = max(doc_id) OVER equal AS kept, sha256(text) AS text_sha256
+FROM folded
+WINDOW equal AS (PARTITION BY text)
+"""
+
+DUPLICATE_EMBEDDINGS_SQL = """
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0
+), links AS (
+    SELECT a.vec_id, b.vec_id AS other FROM usable a JOIN usable b ON len(a.vector) = len(b.vector)
+    WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.95
+), reached AS (
+    SELECT vec_id, vec_id AS origin FROM embeddings
+    UNION
+    SELECT other, origin FROM reached JOIN links USING (vec_id)
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+       min(origin) AS component_id, vec_id = min(origin) AS kept
+FROM reached
+GROUP BY vec_id
+"""
+
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count each document's bytes and tokens, and flag those over 512 tokens."""
@@ -34,6 +75,16 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.near_duplicate_classes(read_table(spark, folder, "documents"))
 
 
+def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the embeddings linked by a cosine of 0.95; the smallest id stays."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """List the passages of 50 words or more that repeat an earlier document, edits allowed."""
+    return substring_dedup.repeated_passages(read_table(spark, folder, "documents"))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Pack related documents into sequences of 1,024 tokens, and list the pieces."""
     return piece_list(read_table(spark, folder, "documents"))
