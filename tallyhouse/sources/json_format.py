@@ -1,5 +1,7 @@
 """Strict parsing of JSON text in which a value of the wrong type spoils only itself."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -7,22 +9,28 @@ from pyspark.sql import types as T
 from tallyhouse.functions.columns import computed_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = T.StructField("#end", T.BooleanType())
+_END = T.StructField("#end", T.StringType())
+# Drawn afresh in each process, so that no document can bring an end marker of its own.
+_END_VALUE = uuid.uuid4().hex
+
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?\d[\d.eE+-]*+"
 
 
 def parse(text: Column, schema: T.StructType) -> Column:
     """The object as a struct of ``schema``, or null unless the text is exactly one JSON object.
 
     The text goes through a variant, which keeps decimals exact and casts each value on its own.
-    ``from_json`` takes the valid documents that a variant cannot hold: those that repeat a key or
-    exceed its size limit. Both ignore whatever follows the first value, so the text is parsed
-    inside an array, in which an end marker must come second.
+    A valid document that a variant cannot hold, as it repeats a key or is too large, is taken
+    apart by ``from_json`` into the same values; of a repeated key the last one counts. Both
+    parsers ignore whatever follows the first value, so the text is parsed inside an array, in
+    which an end marker must come second.
     """
-    enclosed = F.concat(F.lit("["), text, F.lit(f',{{"{_END.name}":true}}]'))
+    enclosed = F.concat(F.lit("["), text, F.lit(f',{{"{_END.name}":"{_END_VALUE}"}}]'))
     marked = T.StructType([*schema.fields, _END])
     exact = F.try_variant_get(F.try_parse_json(enclosed), "$", f"array<struct<{marked.toDDL()}>>")
     skimmed = F.from_json(enclosed, T.ArrayType(T.StructType([_END])), _STRICT)
-    fallback = F.when(_only_object(skimmed).isNotNull(), _level_by_level(text, marked))
+    fallback = F.when(_only_object(skimmed).isNotNull(), _level_by_level(_tagged(text), marked))
     return F.coalesce(_only_object(exact), fallback)
 
 
@@ -32,7 +40,17 @@ def leaf_text(value: Column, path: str) -> Column:
 
 
 def _only_object(values: Column) -> Column:
-    return computed_once(values, lambda parts: F.when(F.get(parts, 1)[_END.name], F.get(parts, 0)))
+    return computed_once(
+        values, lambda parts: F.when(F.get(parts, 1)[_END.name] == _END_VALUE, F.get(parts, 0))
+    )
+
+
+def _tagged(text: Column) -> Column:
+    """Write keys and strings as ``"|abc"``, and numbers as ``"1.50|"``.
+
+    Read as text, a string can then not pass for an array or object, and no number is rounded.
+    """
+    return F.regexp_replace(text, f'"({_STRING_BODY})"|({_NUMBER})', '"$2|$1"')
 
 
 def _level_by_level(text: Column, data_type: T.DataType) -> Column:
@@ -41,11 +59,13 @@ def _level_by_level(text: Column, data_type: T.DataType) -> Column:
         elements = F.from_json(text, T.ArrayType(T.StringType()))
         return F.transform(elements, lambda item: _level_by_level(item, data_type.elementType))
     if isinstance(data_type, T.StructType):
-        texts = T.StructType([T.StructField(name, T.StringType()) for name in data_type.names])
+        texts = T.StructType([T.StructField(f"|{name}", T.StringType()) for name in data_type.names])
         return computed_once(
             F.from_json(text, texts),
             lambda node: F.struct(
-                *(_level_by_level(node[f.name], f.dataType).alias(f.name) for f in data_type)
+                *(_level_by_level(node[f"|{f.name}"], f.dataType).alias(f.name) for f in data_type)
             ),
         )
-    return text.try_cast(data_type)
+    untagged = F.regexp_replace(text, rf'(")\|({_STRING_BODY}")|"({_NUMBER})\|"|\|\z', "$1$2$3")
+    other = F.try_parse_json(untagged).try_cast("string")
+    return F.when(text.startswith("|"), F.substr(text, F.lit(2))).otherwise(other)

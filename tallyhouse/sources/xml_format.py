@@ -1,9 +1,10 @@
 """Strict parsing of XML text with Spark's own parser.
 
-``from_xml`` is more lenient than a warehouse can afford: it matches tags in any case, stops reading
-at the end of the root element, and copies elements nested in a value into its text. Closing these
-gaps nearly doubles the cost, so one scan first finds the plain documents that cannot fall into
-them. Entities that a document defines itself are never expanded, and make it unreadable.
+``from_xml`` is more lenient than a warehouse can afford: it matches names in any case, stops
+reading at the end of the root element, and copies elements nested in a value into its text. It
+also knows no entities that a document defines itself. Closing these gaps nearly doubles the cost,
+so one scan first finds the plain documents that cannot fall into them. External entities are
+never read, and make a document unreadable.
 """
 
 import re
@@ -28,7 +29,15 @@ _OPTIONS = {
 }
 
 _CDATA = r"<!\[CDATA\[.*?\]\]>"
-_ATTRIBUTES = r'(?:\s++[\w:]++="[^"]*+")*+\s*+'
+_COMMENT = r"<!--(?:(?!--).)*+-->"
+_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
+_DOCTYPE = (
+    rf"(?s)\A((?:\s++|{_COMMENT}|<\?.*?\?>)*+)<!DOCTYPE(?:{_QUOTED}|[^\[>])*+"
+    rf"\[((?:{_COMMENT}|{_QUOTED}|[^\]])*+)\]\s*+>"
+)
+_ENTITY = rf"(?s){_COMMENT}|<!ENTITY\s++([^\s%]++)\s++({_QUOTED})\s*+>"
+# Entities may nest this deep and make a text this many times longer; beyond is an attack.
+_ENTITY_DEPTH, _ENTITY_GROWTH = 8, 100
 # What may follow the root element: white space, comments and processing instructions.
 _EPILOGUE = r"(?s)(?<=>)(?:\s++|<!--(?:(?!--).)*+-->|<\?(?!xml\s)(?:(?!\?>).)*+\?>)++\z"
 
@@ -36,11 +45,8 @@ _EPILOGUE = r"(?s)(?<=>)(?:\s++|<!--(?:(?!--).)*+-->|<\?(?!xml\s)(?:(?!\?>).)*+\
 def parse(text: Column, schema: T.StructType) -> Column:
     """The root element as a struct of ``schema``, or null unless the text is well-formed."""
     plain = _read_root(text, schema, lambda root: root.dropFields(quoted(_MALFORMED)))
-    careful = _read_root(
-        _hide_miscased(text, schema), _in_pieces(schema), lambda root: _join_pieces(root, schema)
-    )
-    is_plain = text.rlike(_plain_document(schema))
-    return F.when(is_plain, plain).when(~_continues_after_root(text), careful)
+    careful = computed_once(_with_entities_expanded(text), lambda whole: _careful(whole, schema))
+    return F.when(text.rlike(_plain_document(schema)), plain).otherwise(careful)
 
 
 def leaf_text(value: Column, path: str) -> Column:
@@ -55,16 +61,48 @@ def _read_root(text: Column, schema: T.StructType, read: Callable[[Column], Colu
     return computed_once(parsed, lambda root: F.when(root[_MALFORMED].isNull(), read(root)))
 
 
+def _careful(text: Column, schema: T.StructType) -> Column:
+    # Spark drops white space that stands alone beside a comment, so such comments go first.
+    inside_text = rf"(?s)({_CDATA}|<[^!?](?:{_QUOTED}|[^>])*+>)|{_COMMENT}(?!<\?xml\s)"
+    visible = _hide_miscased(F.regexp_replace(text, inside_text, "$1"), schema)
+    root = _read_root(visible, _in_pieces(schema), lambda root: _join_pieces(root, schema))
+    return F.when(~_continues_after_root(text), root)
+
+
+def _with_entities_expanded(text: Column) -> Column:
+    """The text with the entities of its own DOCTYPE written out; null if it grows too long."""
+    subset = F.regexp_extract(text, _DOCTYPE, 2)
+    names, values = (F.regexp_extract_all(subset, F.lit(_ENTITY), group) for group in (1, 2))
+    entities = F.filter(F.zip_with(names, values, lambda n, v: F.array(n, v)), lambda e: e[0] != "")
+
+    def expand(body: Column, entity: Column) -> Column:
+        use = F.concat(F.lit("&"), entity[0], F.lit(";"))
+        value = F.substr(entity[1], F.lit(2), F.length(entity[1]) - 2)
+        uses = (F.octet_length(body) - F.octet_length(F.replace(body, use))) / F.octet_length(use)
+        size = F.octet_length(body) + uses * F.octet_length(value)
+        parts = F.transform(
+            F.split(body, r"(?=<!\[CDATA\[)|(?<=\]\]>)"),
+            lambda part: F.when(part.startswith("<![CDATA["), part).otherwise(
+                F.replace(part, use, value)
+            ),
+        )
+        return F.when(size / _ENTITY_GROWTH <= F.octet_length(text), F.array_join(parts, ""))
+
+    rounds = F.flatten(F.array_repeat(entities, _ENTITY_DEPTH))
+    return F.aggregate(rounds, F.regexp_replace(text, _DOCTYPE, "$1"), expand)
+
+
 def _plain_document(schema: T.StructType) -> str:
     """A pattern for documents that end with their root, and use declared tags only as declared."""
     values, groups = _element_names(schema)
+    attributes = rf'(?:\s++(?!{_miscased_attribute(schema)})[\w:]++="[^"]*+")*+\s*+'
     after_bracket = (
         r"/(?!\1[\s>])",
-        rf"(?:{values}){_ATTRIBUTES}(?:>[^<]*+(?:{_CDATA}[^<]*+)*+(?=</)|/>)",
+        rf"(?:{values}){attributes}(?:>[^<]*+(?:{_CDATA}[^<]*+)*+(?=</)|/>)",
         rf"(?:{groups})[\s/>]",
         rf"(?!/|(?i:{values}|{groups})[\s/>])",
     )
-    root = rf"(?s)\A(?:<\?xml[^>]*+>)?(?:\s++|<!--.*?-->)*+<(\w++){_ATTRIBUTES}>"
+    root = rf"(?s)\A(?:<\?xml[^>]*+>)?(?:\s++|<!--.*?-->)*+<(\w++){attributes}>"
     return rf"{root}(?:[^<]*+<(?:{'|'.join(after_bracket)}))*+[^<]*+</\1>[ \t\r\n]*+\z"
 
 
@@ -78,10 +116,18 @@ def _continues_after_root(text: Column) -> Column:
 
 
 def _hide_miscased(text: Column, schema: T.StructType) -> Column:
-    """Double the name of each tag that differs from a declared one only in case."""
+    """Double the name of each tag or attribute that differs from a declared one only in case."""
     names = "|".join(_element_names(schema))
     miscased = rf"</?+(?!(?:{names})[\s/>])((?i:{names}))(?=[\s/>])"
-    return F.regexp_replace(text, rf"(?s){_CDATA}|{miscased}", "$0$1")
+    rest_of_tag = rf"(?:\s*+[^\s=<>]*+\s*+=\s*+{_QUOTED})++\s*+/?>"
+    attribute = rf"\s({_miscased_attribute(schema)})(?={rest_of_tag})"
+    return F.regexp_replace(text, rf"(?s){_CDATA}|{miscased}|{attribute}", "$0$1$2")
+
+
+def _miscased_attribute(schema: T.StructType) -> str:
+    declared = set(re.findall(r'"name":"@([^"]+)"', schema.json()))
+    names = "|".join(map(re.escape, sorted(declared)))
+    return rf"(?!(?:{names})\s*+=)(?i:{names})(?=\s*+=)"
 
 
 def _in_pieces(data_type: T.DataType, name: str = "") -> T.DataType:

@@ -93,7 +93,7 @@ def random_xml(random: Random) -> str:
     texts = ["7", " -1.005\n", "", " ", "a &amp; &#233;", "<![CDATA[<SKU>&]]>", "1<!-- x -->2"]
     fillers = ["", "", "\n  ", "<!-- <Item> -->", "<Extra><SKU>no</SKU></Extra>", "<?note x?>"]
     if random.random() < 0.5:
-        texts += ["1<b>0</b>2", "a <![CDATA[b]]> c", "<b>3</b>"]
+        texts += ["1<b>0</b>2", "a <![CDATA[b]]> c", "<b>3</b>", "A<!--c--> <!--d-->B"]
         fillers += ["<sku>no</sku>", "<ITEM><SKU>no</SKU></ITEM>", "<transaction/>", "stray"]
 
     def element(name: str, *children: str) -> str:
@@ -157,6 +157,31 @@ def test_json_documents_that_repeat_a_key():
     assert_flattens_like_python(JSON, texts)
 
 
+def test_a_repeated_key_or_a_great_size_changes_no_json_value():
+    items = '[{"sku": {"b": [1.50, "|"]}, "price": {"amount": 1.00499999999999999999}}]'
+    transactions = [
+        f'{{"id": 12345678.90, "order": "{{\\"id\\": \\"X\\"}}", "items": {items}}}',
+        '{"id": "7|", "order": {"id": -1e2}, "items": [{"sku": false}]}',
+        '{"items": "[{}]"}',
+    ]
+    extras = ['"z": 1', '"z": 1, "z": 2', f'"z": "{"z" * 17_000_000}"']
+    texts = [f'{{{extra}, "transactions": [{", ".join(transactions)}]}}' for extra in extras]
+    lines = DocumentReader(JSON).lines(raw(JSON, *texts))
+    expected = [("12345678.9", None, '{"b":[1.5,"|"]}', 1), ("7|", "-100.0", "false", None)]
+    assert_rows(lines.select("transaction_id", "order_id", "sku", "unit_price"), expected * 3)
+
+
+def test_xml_entities_are_expanded_within_a_bound():
+    def using(subset: str, sku: str) -> str:
+        return f"<!DOCTYPE SalesData [{subset}]>" + SOUND_XML.replace(">s<", f">{sku}<")
+
+    nested = """<!-- <!ENTITY a "no"> --><!ENTITY b 'x]'><!ENTITY a "1 &b;"><!ENTITY a "no">"""
+    assert_flattens_like_python(XML, [using(nested, "&a;&amp;<![CDATA[&a;]]>"), using("", "s")])
+    doubling = "".join(f'<!ENTITY e{n} "&e{n + 1};&e{n + 1};">' for n in range(40))
+    attacks = [using(doubling + '<!ENTITY e40 "x">', "&e0;"), using('<!ENTITY a "&a;">', "&a;")]
+    assert set(statuses(XML, attacks).values()) == {"REJECTED"}
+
+
 def test_long_documents_are_read_to_the_end():
     transaction = f"<Transaction>{XML_ITEM}<!-- note --></Transaction>\n"
     for ending in ("", "<sku/>"):
@@ -196,6 +221,7 @@ def test_json_must_be_exactly_one_object():
     sound = [SOUND_JSON, " {} \n", '{"transactions": 5}', '{"a": 1, "a": 2}']
     damaged = [None, "", "null", "7", '"text"', "[]", f"[{SOUND_JSON}]", "{'a': 1}", '{"a": NaN}']
     damaged += [SOUND_JSON[:-1], SOUND_JSON * 2, f"{SOUND_JSON},{SOUND_JSON}", "{}]", '{"a": 1,}']
+    damaged += ['{},{"#end":true}', '{},{"#end":"true"}]']
     expected = dict.fromkeys(sound, "LOADED") | dict.fromkeys(damaged, "REJECTED")
     assert statuses(JSON, sound + damaged) == expected
 
@@ -206,7 +232,7 @@ def test_envelopes_give_label_time_and_count():
         XML,
         '<SalesData client="A" generatedAt="2025-12-01T08:00:00Z"><Transaction/>'
         "<Old><Transaction/></Old><Transaction>text</Transaction></SalesData>",
-        '<SalesData client="" generatedAt="today"/>',
+        '<SalesData client="" CLIENT="Z" generatedAt="today"></SalesData>',
         "<cut",
     )
     in_json = raw(
