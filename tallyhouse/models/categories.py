@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import ascii_lower, is_blank
 from tallyhouse.operators.dedup import deduplicate
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, tiled_join
+from tallyhouse.runtime import materialize
 
 # Unseen products that every word is assumed to have besides, which damps rare words.
 SMOOTHING = 1
@@ -39,9 +40,9 @@ def with_suggested_category(products: DataFrame, catalogue: DataFrame) -> DataFr
     """
     labelled = catalogue.where(~is_blank("product_name") & ~is_blank("category"))
     names = products.select("product_name").distinct()
+    words = names.select("product_name", F.explode(_words()).alias("word"))
     scores = (
-        names.select("product_name", F.explode(_words()).alias("word"))
-        .join(word_votes(labelled), "word")
+        tiled_join(words, materialize(word_votes(labelled)), ["word"])
         .groupBy("product_name", "category")
         .agg(F.sum("vote").alias("score"))
     )

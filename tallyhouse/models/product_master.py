@@ -32,8 +32,8 @@ def name_matches(staged_products: DataFrame, left_client: str, right_client: str
         named = _matchable(products, client_id).select("match_name", "sku", "product_name")
         return named.toDF(f"{prefix}_text", f"{prefix}_sku", f"{prefix}_name")
 
-    names = _similar_names(products, left_client, right_client)
-    half = materialize(side(left_client, "left").join(names, "left_text"))
+    names = materialize(_similar_names(products, left_client, right_client))
+    half = tiled_join(side(left_client, "left"), names, ["left_text"])
     pairs = tiled_join(half, side(right_client, "right"), ["right_text"])
     return pairs.select("left_sku", "right_sku", "left_name", "right_name", "edit_distance")
 

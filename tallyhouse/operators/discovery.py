@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnOrName, as_column, quoted
 from tallyhouse.operators.ordering import top_rows
 
-MAX_LISTED_VALUES = 10_000
-
 _MISSING_TABLE = ("TABLE_OR_VIEW_NOT_FOUND", "PATH_NOT_FOUND")
 
 
@@ -66,15 +64,11 @@ def column_values(
     """The distinct values as a list, for instance to name the columns of a pivot.
 
     ``order_by`` may use ``column_value``, ``row_count`` and aggregates of other columns; the
-    default is most frequent first. Without ``max_records`` the list is complete, or an error if
-    it would be too long to handle as a list.
+    default is most frequent first. Without ``max_records`` the list is complete.
     """
     ordered = value_counts(df, column, where).orderBy(*order_by, *_most_frequent_first())
-    limit = MAX_LISTED_VALUES + 1 if max_records is None else max_records
-    values = [row.column_value for row in ordered.take(limit)]
-    if max_records is None and len(values) > MAX_LISTED_VALUES:
-        raise ValueError(f"More than {MAX_LISTED_VALUES} distinct values; use value_counts.")
-    return values
+    found = ordered.collect() if max_records is None else ordered.take(max_records)
+    return [row.column_value for row in found]
 
 
 def find_relations(

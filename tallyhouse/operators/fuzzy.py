@@ -4,13 +4,14 @@ Cut a text into ``k + 1`` segments, and ``k`` edits must leave one of them untou
 where it was (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011). So only texts that share a segment
 are compared. Product names share many segments, such as a brand, and those blocks would still
 grow quadratically. Two texts within ``k`` edits stay so when their untouched segment is taken
-out, so a crowded block is split again by segments of what is left, until none is crowded.
+out, so a crowded block is split again by segments of what is left, until none is crowded. A
+large block that is lopsided, or too short to cut again, is compared in tiles.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import ROWS_PER_TILE, lookup, tiled_join
 from tallyhouse.operators.union import stack
 from tallyhouse.runtime import materialize
 
@@ -28,12 +29,15 @@ def similar_texts(
     if max_edits < 0:
         raise ValueError("The number of edits cannot be negative.")
     entries = _entries(left, True, 0).unionByName(_entries(right, False, max_edits))
-    settled = []
+    settled, needs_tiles = [], False
     while True:
         blocks = _by_segment(entries, max_edits)
-        crowded = materialize(_crowded_blocks(blocks, max_edits, crowded_above))
-        if crowded.isEmpty():
-            return _compare(stack([*settled, blocks]), max_edits)
+        large = materialize(_large_blocks(blocks, max_edits, crowded_above))
+        kinds = large.agg(F.collect_set("is_split")).first()[0]
+        needs_tiles |= False in kinds
+        if True not in kinds:
+            return _compare(stack([*settled, blocks]), max_edits, needs_tiles)
+        crowded = large.where("is_split").select("block")
         settled.append(lookup(blocks, crowded, ["block"], "left_anti"))
         entries = materialize(lookup(blocks, crowded, ["block"], "left_semi").distinct())
 
@@ -86,25 +90,22 @@ def _by_segment(entries: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _crowded_blocks(blocks: DataFrame, max_edits: int, crowded_above: int) -> DataFrame:
-    """Blocks with many texts on both sides and enough characters left to cut again."""
-    smaller_side = F.least(F.count_if("is_left"), F.count_if(~F.col("is_left")))
-    return (
-        blocks.where(F.col("size") > max_edits)
-        .groupBy("block")
-        .agg(smaller_side.alias("smaller_side"))
-        .where(F.col("smaller_side") > crowded_above)
-        .select("block")
-    )
+def _large_blocks(blocks: DataFrame, max_edits: int, crowded_above: int) -> DataFrame:
+    """Blocks too large for a plain join, and whether each ``is_split`` rather than tiled."""
+    sides = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    is_split = (F.least(*sides) > crowded_above) & (F.min("size") > max_edits)
+    is_huge = (F.least(*sides) > 0) & (F.greatest(*sides) > ROWS_PER_TILE)
+    sized = blocks.groupBy("block").agg(is_split.alias("is_split"), is_huge.alias("is_huge"))
+    return sized.where("is_split OR is_huge").drop("is_huge")
 
 
-def _compare(blocks: DataFrame, max_edits: int) -> DataFrame:
+def _compare(blocks: DataFrame, max_edits: int, needs_tiles: bool) -> DataFrame:
     left = blocks.where("is_left").select("block", F.col("text").alias("left_text"))
     right = blocks.where("NOT is_left").select("block", F.col("text").alias("right_text"))
     distance = F.levenshtein("left_text", "right_text", max_edits)
+    pairs = tiled_join(left, right, ["block"]) if needs_tiles else left.join(right, "block")
     return (
-        left.join(right, "block")
-        .select("left_text", "right_text", distance.alias("edit_distance"))
+        pairs.select("left_text", "right_text", distance.alias("edit_distance"))
         .where(F.col("edit_distance") >= 0)
         .distinct()
     )

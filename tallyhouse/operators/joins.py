@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.functions.columns import all_of, named
-from tallyhouse.runtime import shuffle_partitions
+from tallyhouse.runtime import materialize, shuffle_partitions
 
 ROWS_PER_TILE = 2_000
 
@@ -75,7 +75,13 @@ def tiled_join(
     slice under a join key of its own. Other keys are joined as they are.
     """
     counts = count_both(left, right, on, ("_left_rows", "_right_rows"))
-    crowded = counts.where(F.greatest("_left_rows", "_right_rows") > rows_per_tile)
+    is_crowded = F.greatest("_left_rows", "_right_rows") > rows_per_tile
+    crowded = counts.where(is_crowded & (F.least("_left_rows", "_right_rows") > 0))
+    # A fixed count keeps Spark from merging partitions that are small only on input.
+    tasks = shuffle_partitions(left.sparkSession)
+    if crowded.isEmpty():
+        return left.repartition(tasks, *on).join(right, list(on))
+    crowded = materialize(crowded)
 
     def slices(side: str) -> Column:
         return F.greatest(F.ceil(F.col(f"_{side}_rows") / rows_per_tile), F.lit(1))
@@ -87,8 +93,7 @@ def tiled_join(
             .withColumn(f"_{own}_slice", F.pmod(row_hash, slices(own)))
             .withColumn(f"_{other}_slice", F.explode(F.sequence(F.lit(0), slices(other) - 1)))
             .drop("_left_rows", "_right_rows")
-            # A fixed count keeps Spark from merging partitions that are small only on input.
-            .repartition(shuffle_partitions(df.sparkSession), *on, "_left_slice", "_right_slice")
+            .repartition(tasks, *on, "_left_slice", "_right_slice")
         )
 
     keys = [*on, "_left_slice", "_right_slice"]

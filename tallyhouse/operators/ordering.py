@@ -66,8 +66,8 @@ def with_next(
 
 def top_rows(df: DataFrame, order_by: Sequence[ColumnOrName], count: int, rank: str) -> DataFrame:
     """The first ``count`` rows, numbered from 1 in a leading column ``rank``."""
-    # A sorted limit keeps `count` rows per task and merges them into one sorted partition.
-    number = (F.monotonically_increasing_id() + 1).cast("int")
+    # A sorted limit keeps `count` rows per task and merges them, so the window sees no more.
+    number = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order_by))
     return df.orderBy(*order_by).limit(count).select(number.alias(rank), "*")
 
 

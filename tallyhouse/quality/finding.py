@@ -1,16 +1,22 @@
 """The result of a data test."""
 
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 
 class Finding(NamedTuple):
     """The evidence of a check, still lazy, and the SQL aggregate that measures it.
 
     The measure is 0 or null when the check passes. Most checks give just the failing rows and
-    count them. As in SQL, a condition that comes out null is not a failure.
+    count them. As in SQL, a condition that comes out null is not a failure. A check that is a
+    mere filter also gives its ``condition``, so that several can be counted in one scan.
     """
 
     rows: DataFrame
     fail_calc: str = "count(*)"
+    condition: Column | None = None
+
+    @classmethod
+    def where(cls, df: DataFrame, condition: Column) -> Self:
+        return cls(df.where(condition), condition=condition)

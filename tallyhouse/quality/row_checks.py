@@ -9,13 +9,13 @@ from tallyhouse.quality.finding import Finding
 
 def not_null(df: DataFrame, column: str) -> Finding:
     """Rows in which the column is null."""
-    return Finding(df.where(F.col(column).isNull()))
+    return Finding.where(df, F.col(column).isNull())
 
 
 def not_empty_string(df: DataFrame, column: str, trim_whitespace: bool = True) -> Finding:
     """Rows in which the text is empty, by default after trimming spaces."""
     text = F.trim(column) if trim_whitespace else F.col(column)
-    return Finding(df.where(text == ""))
+    return Finding.where(df, text == "")
 
 
 def accepted_range(
@@ -33,18 +33,18 @@ def accepted_range(
     if max_value is not None:
         high = _operand(max_value)
         breaches.append(value > high if inclusive else value >= high)
-    return Finding(df.where(any_of(breaches)))
+    return Finding.where(df, any_of(breaches))
 
 
 def expression_is_true(df: DataFrame, expression: str, column: str | None = None) -> Finding:
     """Rows for which a SQL condition is false. With ``column`` it continues that name: ``> 0``."""
-    return Finding(df.where(~F.expr(f"{column} {expression}" if column else expression)))
+    return Finding.where(df, ~F.expr(f"{column} {expression}" if column else expression))
 
 
 def values_equal(df: DataFrame, actual: str, expected: str, null_safe: bool = False) -> Finding:
     """Rows in which two SQL expressions differ; with ``null_safe`` also if just one is null."""
     left, right = F.expr(actual), F.expr(expected)
-    return Finding(df.where(~left.eqNullSafe(right) if null_safe else left != right))
+    return Finding.where(df, ~left.eqNullSafe(right) if null_safe else left != right)
 
 
 def _operand(bound: object) -> Column:

@@ -6,7 +6,8 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import TOTAL
 from tallyhouse.functions.text import slug_name
@@ -93,6 +94,11 @@ class DataTest:
     def failures_table(self) -> str:
         return slug_name("_".join(filter(None, ("failures", self.table, self.column, self.label))))
 
+    @property
+    def counts_rows(self) -> bool:
+        """Whether the measure is just the number of rows that meet a condition."""
+        return CHECKS[self.check].__module__ == row_checks.__name__ and not self.fail_calc
+
     def find(self, open_table: Callable[[str], DataFrame]) -> Finding:
         arguments = dict(self.arguments)
         if self.column:
@@ -101,15 +107,14 @@ class DataTest:
             arguments["to"] = open_table(arguments["to"])
         rows = open_table(self.table)
         finding = CHECKS[self.check](rows.where(self.where) if self.where else rows, **arguments)
-        return Finding(finding.rows, self.fail_calc or finding.fail_calc)
-
-    def grade(self, finding: Finding) -> DataFrame:
-        """One row with the finding's ``fail_value`` and ``status``."""
-        measured = finding.rows.selectExpr(f"coalesce({finding.fail_calc}, 0) AS measure")
-        return measured.selectExpr(
-            f"CAST(measure AS {TOTAL.simpleString()}) AS fail_value",
-            f"CASE WHEN {self.severity == 'error'} AND measure {self.error_if} THEN 'error'"
-            f" WHEN measure {self.warn_if} THEN 'warn' ELSE 'pass' END AS status",
+        return finding._replace(fail_calc=self.fail_calc or finding.fail_calc)
+
+    def grade(self, measure: str) -> Column:
+        """The ``fail_value`` and ``status`` that the column named ``measure`` earns."""
+        return F.expr(
+            f"struct(CAST({measure} AS {TOTAL.simpleString()}),"
+            f" CASE WHEN {self.severity == 'error'} AND {measure} {self.error_if} THEN 'error'"
+            f" WHEN {measure} {self.warn_if} THEN 'warn' ELSE 'pass' END)"
         )
 
 
@@ -137,7 +142,7 @@ def run_tests(
     open_table: Callable[[str], DataFrame],
     failure_store: TableStore | None = None,
 ) -> DataFrame:
-    """Run the tests side by side and return one row for each.
+    """Run the tests side by side and return one row for each. A table's row checks share a scan.
 
     A test that cannot run is an error with a ``message``, and stops no other. With a
     ``failure_store``, each test's rows are kept in its ``failures_table``.
@@ -146,19 +151,34 @@ def run_tests(
         raise ValueError("Tests of the same column and check each need a name to store failures.")
     open_once = cache(open_table)
 
-    def run(test: DataTest) -> tuple:
-        identity = (test.table, test.column, test.label)
+    def measured(together: Sequence[DataTest]) -> DataFrame:
+        first, findings = together[0], [test.find(open_once) for test in together]
+        if len(together) > 1:
+            counts = (F.count_if(finding.condition) for finding in findings)
+            return open_once(first.table).where(first.where or "true").agg(*counts)
+        rows, fail_calc, _ = findings[0]
+        if failure_store is not None:
+            rows = failure_store.overwrite(first.failures_table, rows)
+        return rows.selectExpr(f"coalesce({fail_calc}, 0)")
+
+    def run(together: Sequence[DataTest]) -> list[tuple]:
+        first, names = together[0], [f"measure_{index}" for index in range(len(together))]
         try:
-            finding = test.find(open_once)
-            if failure_store is not None:
-                stored = failure_store.overwrite(test.failures_table, finding.rows)
-                finding = finding._replace(rows=stored)
-            return (*identity, *test.grade(finding).first(), None)
+            graded = measured(together).toDF(*names).select(*map(DataTest.grade, together, names))
+            outcomes = [(*grade, None) for grade in graded.first()]
         except Exception as error:
-            logger.exception("The test %s of %s could not run.", test.label, test.table)
-            return (*identity, None, "error", str(error))
-
-    return constant_table(spark, in_parallel(run, tests), RESULT_SCHEMA)
+            if len(together) > 1:
+                return [row for test in together for row in run([test])]
+            logger.exception("The test %s of %s could not run.", first.label, first.table)
+            outcomes = [(None, "error", str(error))]
+        return [(t.table, t.column, t.label, *outcome) for t, outcome in zip(together, outcomes)]
+
+    scans: dict[object, list[DataTest]] = {}
+    for index, test in enumerate(tests):
+        shares_scan = test.counts_rows and failure_store is None
+        scans.setdefault((test.table, test.where) if shares_scan else index, []).append(test)
+    results = [row for rows in in_parallel(run, scans.values()) for row in rows]
+    return constant_table(spark, results, RESULT_SCHEMA)
 
 
 def _declared_test(table: str, column: str | None, entry: str | dict) -> DataTest:

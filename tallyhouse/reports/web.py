@@ -10,6 +10,7 @@ from tallyhouse.functions.urls import url_host, url_parameter, url_path
 from tallyhouse.operators.ordering import with_previous
 from tallyhouse.operators.proximity import within_distance
 from tallyhouse.operators.spines import Spine, fill_spine
+from tallyhouse.runtime import materialize
 
 CAMPAIGN_PARAMETERS = ("utm_source", "utm_medium", "utm_campaign")
 VISITOR = ("client_id", "customer_id")
@@ -77,12 +78,14 @@ def travel_distances(visits: DataFrame, units: tuple[str, ...] = (*UNITS_PER_MIL
 
 def visits_near_checkouts(visits: DataFrame, radius_km: float) -> DataFrame:
     """Pair each checkout with every other visit within the radius."""
+    placed = visits.where(is_position(*POSITION))
+    once = materialize(placed.select("visit_id", *POSITION, is_checkout().alias("buys")).distinct())
 
     def located(rows: DataFrame, role: str) -> tuple[DataFrame, tuple[str, str]]:
         names = (f"{role}_visit_id", f"{role}_latitude", f"{role}_longitude")
-        return rows.select("visit_id", *POSITION).distinct().toDF(*names), names[1:]
+        return rows.select("visit_id", *POSITION).toDF(*names), names[1:]
 
-    checkouts, others = located(visits.where(is_checkout()), "checkout"), located(visits, "near")
+    checkouts, others = located(once.where("buys"), "checkout"), located(once, "near")
     return (
         within_distance(*checkouts, *others, radius_km, "km")
         .where("checkout_visit_id != near_visit_id")

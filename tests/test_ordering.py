@@ -117,3 +117,8 @@ def test_a_version_replaced_on_its_first_day_never_ends_a_day():
     )
     lasting = end_of_day_versions(VERSIONING.versions(observed), "day")
     assert rows(lasting, "day", "tier") == [(date(2025, 11, 1), "gold"), (date(2025, 11, 2), "tin")]
+
+
+def test_top_rows_of_a_table_that_is_known_to_be_shorter_than_the_limit(spark):
+    ranked = top_rows(spark.range(8, numPartitions=4), ["id"], 10, "rank")
+    assert rows(ranked) == [(number + 1, number) for number in range(8)]

@@ -140,10 +140,8 @@ def test_column_values_come_most_frequent_first_or_as_asked(shirts):
     assert cheapest == ["L", "S"]
 
 
-def test_too_many_values_are_an_error_and_not_a_shortened_list(shirts, monkeypatch):
-    monkeypatch.setattr(discovery, "MAX_LISTED_VALUES", 2)
-    with pytest.raises(ValueError, match="More than 2"):
-        discovery.column_values(shirts, "size")
+def test_the_list_of_values_is_complete_however_long(spark):
+    assert discovery.column_values(spark.range(20_000), "id") == list(range(20_000))
 
 
 def test_a_missing_table_gives_the_default_or_an_error(spark, shirts):

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs import checks, reports
 from tallyhouse.operators.dedup import deduplicate, flag_repeats
+from tallyhouse.operators.fuzzy import similar_texts
 from tallyhouse.operators.joins import lookup, tiled_join
 from tallyhouse.operators.ordering import with_position, with_previous
-from tests.support import final_plan, settings
+from tallyhouse.quality.suite import DataTest, run_tests
+from tests.support import column, final_plan, settings, values
 
 ROWS = 120_000
 
@@ -65,6 +67,31 @@ def test_a_key_that_is_hot_on_both_sides_is_tiled(skewed):
     assert largest_share(tiled_join(left, left.toDF("key", "other"), ["key"], 50)) < 0.2
 
 
+def test_a_block_of_names_that_is_crowded_on_one_side_is_tiled(spark):
+    many = spark.range(2_500).select(F.format_string("one brand name %04d", "id"))
+    pairs = similar_texts(many, column("name string", "one brand name 0007"), max_edits=1)
+    assert "_left_slice" in final_plan(pairs)
+    assert pairs.count() == 1 + 2 + 3 * 9
+
+
+def test_the_row_checks_of_a_table_share_one_scan(spark):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    numbers = spark.range(10).mapInArrow(counting, "id long")
+    tests = [DataTest("numbers", "accepted_range", "id", {"max_value": n}) for n in (3, 7, 9)]
+    assert values(run_tests(spark, tests, lambda _: numbers), "fail_value") == [0, 2, 6]
+    assert scanned.value == 10
+
+
+def test_the_distance_join_does_not_go_back_to_the_visits(spark, data_dir):
+    assert "web_visits" not in final_plan(reports.visits_within_distance(spark, data_dir))
+
+
 def test_deduplication_thins_out_copies_before_the_shuffle(skewed):
     plan = final_plan(deduplicate(skewed, ["key"], ["id"]))
     assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial", plan)
