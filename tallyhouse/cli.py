@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.models.dimensions import Calendar
 from tallyhouse.plans import increment, maintenance, order_gate
+from tallyhouse.plans.catalog import LOAD_PERIODS
 from tallyhouse.plans.warehouse import Warehouse, mart_tests
 from tallyhouse.quality.suite import declared_tests
 from tallyhouse.session import build_session
@@ -42,7 +43,9 @@ Command = Callable[[Warehouse, argparse.Namespace], int | None]
 def land(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Land the new files of a folder, and count all files seen so far by their outcome."""
     warehouse.land(_delivery(warehouse, args.folder))
-    _print(landing.file_outcomes(warehouse.store, warehouse.clients.feeds("transactions")), args)
+    files = landing.load_history(warehouse.store, warehouse.clients.feeds("transactions"))
+    outcome = ["target_table", "status"]
+    _print(files.groupBy(outcome).count().toDF(*outcome, "files").orderBy(outcome), args)
 
 
 def seed(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -97,7 +100,7 @@ def show(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def query(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run Spark SQL on the stored tables."""
-    warehouse.store.register_views()
+    warehouse.register_views()
     _print(warehouse.spark.sql(args.sql), args)
 
 
@@ -132,6 +135,7 @@ def _open(args: argparse.Namespace) -> Warehouse:
         clients=Clients.from_toml(args.clients.read_text()) if args.clients else Clients.default(),
         calendar=Calendar(*args.calendar) if args.calendar else None,
         tests=declared_tests(args.tests.read_text()) if args.tests else mart_tests(),
+        load_period=args.load_period,
     )
 
 
@@ -149,6 +153,12 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("FIRST", "LAST"),
         help="the days to report on; by default those of the last build",
     )
+    option(
+        "--load-period",
+        choices=LOAD_PERIODS,
+        default=Warehouse.load_period,
+        help="the loads that share a partition of a newly built fact or stream table",
+    )
     option("--master", help="the Spark master, unless spark-submit gives it")
     option("--rows", type=int, default=50, help="how many rows of a result to print")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -193,8 +203,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _delivery(warehouse: Warehouse, folder: str) -> FolderDelivery:
-    feeds = warehouse.clients.feeds()
-    return FolderDelivery.found_in(warehouse.spark, folder, feeds, warehouse.run_time)
+    return FolderDelivery.found_in(warehouse.spark, folder, warehouse.clients, warehouse.run_time)
 
 
 def _print(result: DataFrame, args: argparse.Namespace) -> None:

@@ -13,9 +13,9 @@ class SharedPath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def absolute(self) -> str:
-        """The absolute path, without scheme and host."""
-        return self._fs.makeQualified(self._path).toUri().getPath()
+    def qualified(self) -> str:
+        """The absolute path, with scheme and host."""
+        return self._fs.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -33,6 +33,10 @@ class SharedPath:
         matches = self._fs.globStatus(self._path)
         return matches[-1].getPath().getName() if matches else None
 
+    def matches(self) -> list[str]:
+        """Treat the path as a glob and give all paths that match."""
+        return [match.getPath().toString() for match in self._fs.globStatus(self._path) or ()]
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -63,7 +67,7 @@ class ScratchFolder(SharedPath):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
-        self.path = self._fs.makeQualified(self._path).toString()
+        self.path = self.qualified()
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import is_blank
-from tallyhouse.models import categories, product_master
+from tallyhouse.models import categories, flagged_facts, product_master
 from tallyhouse.models.dimensions import Calendar
 from tallyhouse.plans.warehouse import RUN_TIME_COLUMN, Warehouse
 from tallyhouse.reports import monitors
@@ -75,24 +75,25 @@ def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.open(spark, data_dir)
     headers = warehouse.publish("fact_transactions")
     warehouse.publish("split_transactions")
-    return headers.drop("customer_id")
+    return headers.drop("customer_id", "payment_method")
 
 
 def fact_lines_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every identified line as it was sent, repeats and signs included, with a flag per fault."""
-    return _publish(spark, data_dir, "fact_lines_flagged").drop("customer_id", "sku")
+    return _publish(spark, data_dir, "fact_lines_flagged").drop(*flagged_facts.LINE_CONTEXT)
 
 
 def fact_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every identified order record with the totals of its lines and a flag per fault."""
-    return _publish(spark, data_dir, "fact_order_summary")
+    return _publish(spark, data_dir, "fact_order_summary").drop(*flagged_facts.ORDER_CONTEXT)
 
 
 def fact_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments and signed refunds, keyed to the dimensions through their orders."""
     warehouse = Warehouse.open(spark, data_dir)
     paying = replace(warehouse, clients=warehouse.clients.delivering("payments"))
-    return warehouse.using({"stg_orders": paying.table("stg_orders")}).publish("fact_payments")
+    payments = warehouse.using({"stg_orders": paying.table("stg_orders")}).publish("fact_payments")
+    return payments.drop("order_date")
 
 
 def daily_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.spines import Spine, active_per_day
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.reports import billing, web
+from tallyhouse.reports import billing, sales, web
 from tallyhouse.sources.feeds import Clients
 from tallyhouse.sources.tables import read_table
 
@@ -27,6 +27,16 @@ def weekly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.open(spark, data_dir).table("weekly_revenue_growth")
 
 
+def revenue_by_order_context(spark: SparkSession, data_dir: str, detail: int = 4) -> DataFrame:
+    """Signed revenue by client, channel, order status and payment type, from the stored facts.
+
+    A smaller ``detail`` groups by only the first so many of these.
+    """
+    warehouse = Warehouse.open(spark, data_dir).reusing("dim_customer", "dim_product")
+    warehouse.build(["fact_lines_flagged", "fact_order_summary"])
+    return sales.revenue_by_context(warehouse.store.read("fact_lines_flagged"), detail)
+
+
 def master_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per master product, added up over the clients that sell it under their own SKUs."""
     return Warehouse.open(spark, data_dir).table("master_product_revenue")
@@ -113,6 +123,11 @@ def fact_grain_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.open(spark, data_dir).table("fact_grain_reconciliation")
 
 
+def source_to_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for each document's transactions, lines and money on their way to the line fact."""
+    return Warehouse.open(spark, data_dir).table("source_to_fact_reconciliation")
+
+
 def payment_reconciliation(spark: SparkSession, data_dir: str, client_id: str = "C") -> DataFrame:
     """For each order of one client: what it sold, and what was settled and refunded for it."""
     warehouse = Warehouse.open(spark, data_dir, clients=Clients.default().only(client_id))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans import increment, maintenance, order_gate
+from tallyhouse.plans import constrained_star, increment, maintenance, order_gate
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources import landing
 from tallyhouse.sources.deliveries import CSV_DELIVERIES, CSV_DELIVERIES_SCHEMA, TableDelivery
@@ -61,7 +61,7 @@ def land_csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the waiting CSV files and say what each gave and where its first error is."""
     store = TableStore(spark)
     landing.land_csv(_waiting_files(spark, data_dir), Clients.default().csv_feeds(), store)
-    return store.read(landing.CSV_HISTORY).drop("loaded_at")
+    return store.read(landing.CSV_HISTORY).select(*landing.CSV_OUTCOME)
 
 
 def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +87,19 @@ def fact_late_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.apply_corrections(warehouse, _waiting_files(spark, data_dir))
 
 
+def fact_header_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the header fact together with the line fact, and list the repaired headers."""
+    warehouse = Warehouse.open(spark, data_dir).reusing("stg_transactions", "dated_orders")
+    warehouse.build(["dim_customer", "dim_product", "fact"])
+    maintenance.apply_corrections(warehouse, _waiting_files(spark, data_dir))
+    return warehouse.table(maintenance.KEY_REPAIRS["fact_transactions"])
+
+
+def star_constraint_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load members, orders and lines under their constraints, parents first; list the rejects."""
+    return constrained_star.load_star(Warehouse.open(spark, data_dir))
+
+
 def orphan_transaction_gate(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Publish the lines that have a staged order, and list the quarantined ones with a reason."""
     orphans = order_gate.gate_lines(Warehouse.open(spark, data_dir), strict)
@@ -96,4 +109,5 @@ def orphan_transaction_gate(spark: SparkSession, data_dir: str, strict: bool = F
 
 
 def _waiting_files(spark: SparkSession, data_dir: str) -> TableDelivery:
-    return TableDelivery.of_csv(read_table(spark, data_dir, CSV_DELIVERIES, CSV_DELIVERIES_SCHEMA))
+    files = read_table(spark, data_dir, CSV_DELIVERIES, CSV_DELIVERIES_SCHEMA)
+    return TableDelivery.of_csv(files, repeats=False)

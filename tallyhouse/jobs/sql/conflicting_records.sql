@@ -1,31 +1,21 @@
--- uses: customer_records, order_records, product_records, payment_records
 WITH records AS (
-    SELECT client_id, 'customers' AS kind, customer_id AS natural_key,
-           to_json(struct_pack(first_name, last_name, email, loyalty_tier, signup_source,
-                               is_active)) AS record
-    FROM customer_records
-    UNION ALL
-    SELECT client_id, 'orders', order_id,
-           to_json(struct_pack(customer_id, order_date, order_status, channel))
-    FROM order_records
-    UNION ALL
-    SELECT client_id, 'products', sku,
-           to_json(struct_pack(product_name, category, unit_price, currency, is_active))
-    FROM product_records
-    UNION ALL
-    SELECT client_id, 'payments', payment_id,
-           to_json(struct_pack(order_id, payment_method, amount, currency, status))
-    FROM payment_records
+    SELECT 'client_a_customers' AS source_table, to_json(t) AS record FROM client_a_customers t
+    UNION ALL SELECT 'client_c_customers', to_json(t) FROM client_c_customers t
+    UNION ALL SELECT 'client_a_orders', to_json(t) FROM client_a_orders t
+    UNION ALL SELECT 'client_c_orders', to_json(t) FROM client_c_orders t
+    UNION ALL SELECT 'client_a_products', to_json(t) FROM client_a_products t
+    UNION ALL SELECT 'client_c_products', to_json(t) FROM client_c_products t
+    UNION ALL SELECT 'client_c_payments', to_json(t) FROM client_c_payments t
 ), cells AS (
-    SELECT *, unnest(json_keys(record)) AS name, generate_subscripts(json_keys(record), 1) AS place
+    SELECT *, trim(record ->> json_keys(record)[1], ' ') AS natural_key,
+           unnest(json_keys(record)) AS name, generate_subscripts(json_keys(record), 1) AS place
     FROM records
-    WHERE natural_key <> ''
 ), differing AS (
-    SELECT 'client_' || lower(client_id) || '_' || kind AS source_table, natural_key, name, place,
-           count(*) AS record_count
+    SELECT source_table, natural_key, name, place, count(*) AS record_count
     FROM cells
+    WHERE natural_key <> '' AND name NOT IN ('source_file', 'loaded_at', 'row_seq')
     GROUP BY ALL
-    HAVING count(DISTINCT [record ->> name]) > 1
+    HAVING count(DISTINCT [trim(record ->> name, ' ')]) > 1
 )
 SELECT source_table, natural_key, record_count,
        string_agg(name, '|' ORDER BY place) AS differing_columns

@@ -3,7 +3,7 @@ WITH weeks AS (
     SELECT client_name, date_trunc('week', order_day)::DATE AS week_start,
            sum(signed_total) AS revenue
     FROM checked_lines
-    WHERE date_key IS NOT NULL AND NOT (is_duplicate OR has_negative_amt)
+    WHERE order_day IS NOT NULL AND NOT (is_duplicate OR has_negative_amt)
     GROUP BY ALL
 )
 SELECT w.*, p.revenue AS previous_revenue,

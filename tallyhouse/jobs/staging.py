@@ -27,22 +27,22 @@ def json_transaction_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stg_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's first record, with split name, mapped tier and checked e-mail address."""
-    return Warehouse.open(spark, data_dir).table("stg_customer")
+    return staging.without_place(Warehouse.open(spark, data_dir).table("stg_customer"))
 
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's first record if it has a date and a customer; the others are quarantined."""
-    return Warehouse.open(spark, data_dir).publish("stg_orders")
+    return staging.without_place(Warehouse.open(spark, data_dir).publish("stg_orders"))
 
 
 def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's first record, with a typed price and whether that is valid."""
-    return Warehouse.open(spark, data_dir).table("stg_products")
+    return staging.without_place(Warehouse.open(spark, data_dir).table("stg_products"))
 
 
 def stg_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's first record, flagged if no refund or cancellation explains its amount."""
-    return Warehouse.open(spark, data_dir).table("stg_payments")
+    return staging.without_place(Warehouse.open(spark, data_dir).table("stg_payments"))
 
 
 def stg_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import with_position
 from tallyhouse.operators.spines import Spine
 from tallyhouse.runtime import constant_table
-from tallyhouse.sources.feeds import Clients
+from tallyhouse.sources.feeds import RECORD_ARRIVAL, Clients
 
 UNKNOWN_KEY = -1
 UNKNOWN_LABEL = "Unknown"
@@ -146,11 +146,10 @@ def payment_type_dimension(spark: SparkSession) -> DataFrame:
     return constant_table(spark, rows, "payment_type_key bigint, payment_method string")
 
 
-def payment_type_key() -> Column:
-    """The key of the row's ``payment_method``; that of Unknown for any method off the list."""
+def payment_type_key(default: int | None = PAYMENT_TYPE_KEYS[UNKNOWN_LABEL]) -> Column:
+    """The key of the row's ``payment_method``; ``default`` for any method off the list."""
     key = map_values("payment_method", PAYMENT_TYPE_KEYS)
-    fallback = F.lit(PAYMENT_TYPE_KEYS[UNKNOWN_LABEL])
-    return F.coalesce(key, fallback).cast("bigint").alias("payment_type_key")
+    return F.coalesce(key, F.lit(default)).cast("bigint").alias("payment_type_key")
 
 
 def full_name() -> Column:
@@ -226,4 +225,5 @@ def _with_member_key(rows: DataFrame, dimension: DataFrame, natural: str, key: s
 
 
 def _numbered(staged: DataFrame, natural_key: str, key: str) -> DataFrame:
-    return with_position(staged, ["client_id", F.asc_nulls_last(natural_key)], key)
+    members = staged.drop(*RECORD_ARRIVAL)
+    return with_position(members, ["client_id", F.asc_nulls_last(natural_key)], key)

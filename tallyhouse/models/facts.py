@@ -19,16 +19,22 @@ from tallyhouse.models.dimensions import (
     with_product_key,
 )
 from tallyhouse.models.staging import has_status
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import count_both, lookup
 from tallyhouse.operators.merging import with_keys_of
 from tallyhouse.sources.feeds import Clients
 
 ORDER_KEY = ("client_id", "order_id")
 
-# The columns by which rows of the two main facts are replaced in place.
+# The columns that identify a row of the two main facts.
 ROW_KEYS = {
     "fact_orders": ("client_key", "source_file", "txn_pos", "item_pos"),
-    "fact_transactions": ("client_key", "transaction_id", "order_id", "customer_id"),
+    "fact_transactions": (
+        "client_key",
+        "transaction_id",
+        "order_id",
+        "customer_id",
+        "payment_method",
+    ),
 }
 
 
@@ -150,9 +156,16 @@ def transaction_fact(
         "source_file",
         "loaded_at",
         "customer_id",
+        "payment_method",
     )
 
 
+def key_disagreements(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The customer and date keys that only a header has, or only its lines."""
+    keys = ["client_key", "transaction_id", "order_id", "customer_id", "customer_key", "date_key"]
+    return count_both(lines, headers, keys, ("lines", "headers")).where("lines = 0 OR headers = 0")
+
+
 def split_transactions(headers: DataFrame) -> DataFrame:
     """The transactions that have more than one row in the header fact."""
     counts = headers.groupBy("client_key", "transaction_id").agg(F.count("*").alias("header_rows"))
@@ -163,7 +176,7 @@ def payment_fact(
     payments: DataFrame, orders: DataFrame, customers: DataFrame, clients: Clients
 ) -> DataFrame:
     """One row per staged payment, signed, with the customer and date of its order."""
-    context = orders.select(*ORDER_KEY, "date_key", "customer_id", F.lit(True).alias("has_order"))
+    context = orders.select(*ORDER_KEY, "date_key", "customer_id", "order_date")
     in_context = lookup(payments.select("*", clients.key()), context, ORDER_KEY)
     return _defaulted(with_customer_key(in_context, customers), "customer", "date").select(
         "payment_id",
@@ -177,7 +190,8 @@ def payment_fact(
         "status",
         is_true(has_status("REFUNDED")).alias("is_refund"),
         "has_negative_amt",
-        F.col("has_order").isNull().alias("unmatched_order"),
+        F.col("order_date").isNull().alias("unmatched_order"),
+        "order_date",
     )
 
 

@@ -4,7 +4,7 @@ Each fact is made in two steps. The first needs no dimension and is all that mos
 second adds dimension keys, which are null when unmatched, and the summary of the flags.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import or_zero
@@ -12,7 +12,12 @@ from tallyhouse.functions.columns import is_true, names_of_true
 from tallyhouse.functions.parsing import TOTAL, read_date
 from tallyhouse.functions.text import empty_to_null, is_blank
 from tallyhouse.models import staging
-from tallyhouse.models.dimensions import Calendar, with_customer_key, with_product_key
+from tallyhouse.models.dimensions import (
+    Calendar,
+    payment_type_key,
+    with_customer_key,
+    with_product_key,
+)
 from tallyhouse.models.facts import ORDER_KEY, line_amount
 from tallyhouse.operators.dedup import flag_repeats
 from tallyhouse.operators.joins import lookup
@@ -28,13 +33,19 @@ LINE_FLAGS = (
 )
 ORDER_FLAGS = ("is_duplicate", "has_negative_amt", "has_missing_date", "has_invalid_ref")
 
+# What the stored facts carry for their reports, beyond keys, amounts and flags.
+ORDER_CONTEXT = ("payment_type_key", "order_channel")
+LINE_CONTEXT = ("customer_id", "sku", "order_date", "has_order", "order_status", *ORDER_CONTEXT)
+
 
 def checked_lines(lines: DataFrame, calendar: Calendar) -> DataFrame:
-    """Add to signed lines their total, the key of their own date and the faults of their values."""
+    """Add to signed lines their total, their own date with its key, and their values' faults."""
     day = read_date("order_date")
     return lines.withColumns(
         {
+            "order_date": day,
             "date_key": calendar.key(day),
+            "payment_type_key": payment_type_key(default=None),
             "line_total": line_amount(),
             "has_negative_qty": is_true(F.col("quantity") < 0),
             "has_negative_amt": is_true(F.least("payment_amount", "unit_price") < 0),
@@ -46,14 +57,22 @@ def checked_lines(lines: DataFrame, calendar: Calendar) -> DataFrame:
 
 def flagged_line_fact(
     contents: DataFrame,
+    order_records: DataFrame,
     customers: DataFrame,
     products: DataFrame,
     clients: Clients,
     calendar: Calendar,
 ) -> DataFrame:
-    """One row per line with a transaction id; the ones that staging drops are ``is_duplicate``."""
+    """One row per line with a transaction id; the ones that staging drops are ``is_duplicate``.
+
+    Status and channel come from the order's first record, even one that staging rejects.
+    """
+    orders = staging.first_records(identified_orders(order_records), "order_id")
+    context = orders.selectExpr(
+        *ORDER_KEY, "true AS has_order", "order_status", "channel AS order_channel"
+    )
     lines = flag_repeats(staging.identified_lines(contents), staging.line_identity(), LINE_ARRIVAL)
-    lines = checked_lines(lines, calendar).select("*", clients.key())
+    lines = lookup(checked_lines(lines, calendar).select("*", clients.key()), context, ORDER_KEY)
     keyed = with_product_key(with_customer_key(lines, customers), products)
     is_unmatched = F.col("customer_key").isNull() | F.col("product_key").isNull()
     return keyed.withColumn("has_invalid_ref", is_unmatched).select(
@@ -63,8 +82,6 @@ def flagged_line_fact(
         "item_pos",
         "transaction_id",
         "order_id",
-        "customer_id",
-        "sku",
         "customer_key",
         "product_key",
         "date_key",
@@ -74,6 +91,7 @@ def flagged_line_fact(
         "payment_amount",
         *LINE_FLAGS,
         names_of_true(LINE_FLAGS).alias("anomaly_notes"),
+        *LINE_CONTEXT,
     )
 
 
@@ -84,21 +102,25 @@ def identified_orders(records: DataFrame) -> DataFrame:
 def checked_orders(orders: DataFrame, unique_lines: DataFrame, calendar: Calendar) -> DataFrame:
     """Add to order records the totals of their lines and the faults of their values.
 
-    Every line repeats its transaction's payment, so payments are summed per transaction.
+    Every line repeats its transaction's payment, so payments are summed per transaction. The
+    order has a payment type only if all its lines agree on one.
     """
     transactions = unique_lines.groupBy(*ORDER_KEY, "transaction_id").agg(
         F.count("*").alias("items"),
         F.sum("line_total").alias("amount"),
         F.max("payment_amount").alias("payment"),
+        _agreed("payment_type_key"),
     )
     totals = transactions.groupBy(*ORDER_KEY).agg(
         F.sum("items").alias("item_count"),
         F.sum("amount").alias("total_amount"),
         F.sum("payment").cast(TOTAL).alias("payment_amount"),
+        _agreed("payment_type_key"),
     )
     return lookup(orders, totals, ORDER_KEY).withColumns(
         {
             "date_key": calendar.key("order_date"),
+            "order_channel": F.col("channel"),
             "item_count": or_zero("item_count"),
             "has_negative_amt": is_true(F.col("total_amount") < 0),
             "has_missing_date": F.col("order_date").isNull(),
@@ -130,4 +152,11 @@ def flagged_order_fact(
         "payment_amount",
         *ORDER_FLAGS,
         names_of_true(ORDER_FLAGS).alias("anomaly_notes"),
+        *ORDER_CONTEXT,
     )
+
+
+def _agreed(name: str) -> Column:
+    """The value that all rows of a group have, or else null."""
+    is_shared = (F.count(name) == F.count("*")) & (F.min(name) == F.max(name))
+    return F.when(is_shared, F.min(name)).alias(name)

@@ -13,7 +13,7 @@ from tallyhouse.functions.text import ascii_upper, is_blank, is_email
 from tallyhouse.operators.dedup import deduplicate, flag_repeats
 from tallyhouse.operators.union import stack
 from tallyhouse.runtime import constant_table
-from tallyhouse.sources.documents import DocumentReader, is_line_item
+from tallyhouse.sources.documents import DocumentReader, is_line_item, typed_line
 from tallyhouse.sources.feeds import (
     LINE_ARRIVAL,
     RECORD_ARRIVAL,
@@ -72,9 +72,9 @@ def first_records(records: DataFrame, key: str) -> DataFrame:
     return deduplicate(records, ["client_id", key], RECORD_ARRIVAL)
 
 
-def staged(records: DataFrame, key: str) -> DataFrame:
-    """One row per client and natural key: its first record, even if a later one is better."""
-    return first_records(records, key).drop("source_file", "row_seq")
+def without_place(records: DataFrame) -> DataFrame:
+    """Records without their file and line, which only a later update needs to rank them."""
+    return records.drop("source_file", "row_seq")
 
 
 def order_faults() -> dict[str, Column]:
@@ -87,7 +87,7 @@ def order_faults() -> dict[str, Column]:
 
 def usable_orders(first_orders: DataFrame) -> DataFrame:
     """The orders whose first record has a date and a customer."""
-    return first_orders.where(~any_of(order_faults().values())).drop("source_file", "row_seq")
+    return first_orders.where(~any_of(order_faults().values()))
 
 
 def judged_orders(records: DataFrame) -> DataFrame:
@@ -105,6 +105,12 @@ def document_contents(feeds: Sequence[DocumentFeed], read_raw: ReadRaw) -> DataF
     )
 
 
+def sales_lines(feeds: Sequence[CsvFeed], read_raw: ReadRaw) -> DataFrame:
+    """Line items that came as CSV records, in the shape of :func:`document_contents`."""
+    places = {"txn_pos": F.col("row_seq").cast("int"), "item_pos": F.lit(1)}
+    return mapped_records(feeds, read_raw).withColumns(places).select("client_id", *typed_line())
+
+
 def document_batches(feeds: Sequence[DocumentFeed], read_raw: ReadRaw) -> DataFrame:
     """One row per readable document of all clients, with what its envelope says."""
     return stack(
@@ -129,6 +135,11 @@ def line_identity() -> list[Column]:
     return [safe_abs(name) if name == "quantity" else F.col(name) for name in LINE_IDENTITY]
 
 
+def content_identity() -> list[Column]:
+    """The :func:`line_identity`, under which a row with a rejection ``reason`` repeats no other."""
+    return [*line_identity(), F.when(F.isnotnull("reason"), F.struct(*LINE_ARRIVAL))]
+
+
 def first_lines(contents: DataFrame) -> DataFrame:
     """The first arrival of each identified line, with its signs."""
     return deduplicate(identified_lines(contents), line_identity(), LINE_ARRIVAL)
@@ -136,15 +147,18 @@ def first_lines(contents: DataFrame) -> DataFrame:
 
 def staged_lines(contents: DataFrame) -> DataFrame:
     """The first arrival of each identified line, with the quantity made positive."""
-    return first_lines(contents).withColumn("quantity", safe_abs("quantity"))
+    return with_positive_quantity(first_lines(contents))
+
+
+def with_positive_quantity(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("quantity", safe_abs("quantity"))
 
 
 def judged_contents(contents: DataFrame) -> DataFrame:
     """The :func:`staged_lines`, and from the same pass every rejected row with its ``reason``."""
     is_rejected = F.isnotnull("reason")
-    own_group = F.when(is_rejected, F.struct(*LINE_ARRIVAL))
     judged = with_rejection_reason(contents.select(*STAGED_LINE_COLUMNS))
-    kept = deduplicate(judged, [*line_identity(), own_group], LINE_ARRIVAL)
+    kept = deduplicate(judged, content_identity(), LINE_ARRIVAL)
     quantity = F.when(is_rejected, F.col("quantity")).otherwise(safe_abs("quantity"))
     return kept.withColumn("quantity", quantity)
 

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models import dimensions, facts, flagged_facts, history, product_master, staging
+from tallyhouse.operators.union import stack
 from tallyhouse.quality import profiling
 from tallyhouse.reports import activity, billing, monitors, reconciliation, sales
-from tallyhouse.sources.feeds import RECORD_COLUMNS
-from tallyhouse.sources.store import Route, Rows
+from tallyhouse.sources.feeds import RECORD_ARRIVAL, RECORD_COLUMNS
+from tallyhouse.sources.store import Layout, Route, Rows
 
 if TYPE_CHECKING:
     from tallyhouse.plans.warehouse import Warehouse
@@ -31,6 +32,35 @@ NUMBERED_DIMENSIONS = {
     "dim_product": ("stg_products", "product_key"),
 }
 
+LOAD_PERIOD = "_load_period"
+LOAD_PERIODS = {
+    "day": "date(loaded_at)",
+    "week": "trunc(date(loaded_at), 'week')",
+    "month": "trunc(date(loaded_at), 'month')",
+}
+# The partitions of the two main facts that hold the rows with an unknown member.
+WAITING_ROWS = {"_waiting": [1]}
+KEYS_PER_PARTITION = 10_000_000
+
+
+def by_load_period(w: Warehouse) -> Layout:
+    """Partitions by the day, week or month in which a row was loaded."""
+    return {LOAD_PERIOD: LOAD_PERIODS[w.load_period]}
+
+
+def _by_column(name: str) -> Callable[[Warehouse], Layout]:
+    return lambda _: {name: name}
+
+
+def _by_key_range(key: str) -> Callable[[Warehouse], Layout]:
+    return lambda _: {"_key_range": f"{key} DIV {KEYS_PER_PARTITION}"}
+
+
+def _by_client_and_load(*unmatched: str) -> Callable[[Warehouse], Layout]:
+    """Rows that wait for a member lie apart, so that resolving them rewrites no settled rows."""
+    waiting = {"_waiting": f"int({' OR '.join(unmatched)})"}
+    return lambda w: {"client_key": "client_key", **by_load_period(w), **waiting}
+
 
 @dataclass(frozen=True)
 class Model:
@@ -40,7 +70,7 @@ class Model:
         layer: One of :data:`LAYERS`, or None for an intermediate result that is never published.
         core: Whether an ordinary build includes it.
         published_as: Makes the model's table together with others that share its commit.
-        partition_by: The columns by which its files are laid out.
+        layout: Gives the columns by which its files are partitioned.
         amount: The column that a build's summary totals.
         unmatched: The flags by which a build's summary counts rows with an unknown member.
     """
@@ -50,7 +80,7 @@ class Model:
     layer: str | None = None
     core: bool = False
     published_as: Callable[[Warehouse], Mapping[str, Rows]] | None = None
-    partition_by: Sequence[str] = ()
+    layout: Callable[[Warehouse], Layout] | None = None
     amount: str | None = None
     unmatched: Sequence[str] = ()
 
@@ -58,11 +88,7 @@ class Model:
         """What publishing the model stores."""
         if self.published_as:
             return self.published_as(warehouse)
-        rows = self.derive(warehouse)
-        if self.partition_by and "date_key" in rows.columns:
-            # A partitioned write sorts anyway; sorting by day too lets readers skip other days.
-            rows = rows.sortWithinPartitions(*self.partition_by, "date_key")
-        return {self.name: rows}
+        return {self.name: self.derive(warehouse)}
 
 
 MODELS: dict[str, Model] = {}
@@ -110,7 +136,9 @@ def _unnumbered(w: Warehouse, *names: str) -> Warehouse:
 
 @model()
 def document_contents(w: Warehouse) -> DataFrame:
-    return staging.document_contents(w.clients.feeds("transactions"), w.raw)
+    readers = {"transactions": staging.document_contents, "sales": staging.sales_lines}
+    delivered = {read: w.clients.feeds(kind) for kind, read in readers.items()}
+    return stack(read(feeds, w.raw) for read, feeds in delivered.items() if feeds)
 
 
 @model()
@@ -182,8 +210,9 @@ def order_channels(w: Warehouse) -> DataFrame:
 
 def _orders_and_quarantine(w: Warehouse) -> Mapping[str, Rows]:
     judged, is_rejected = staging.judged_orders(w.records("orders")), F.col("is_rejected")
+    staged_columns = ["client_id", *RECORD_COLUMNS["orders"], *RECORD_ARRIVAL]
     routes = {
-        "stg_orders": Route(~is_rejected, ["client_id", *RECORD_COLUMNS["orders"], "loaded_at"]),
+        "stg_orders": Route(~is_rejected, staged_columns),
         "stg_orders_quarantine": Route(is_rejected, judged.drop("is_rejected").columns),
     }
     return w.store.split(judged, routes).parts
@@ -200,7 +229,7 @@ def _lines_and_quarantine(w: Warehouse) -> Mapping[str, Rows]:
 
 @model("staging", core=True)
 def stg_customer(w: Warehouse) -> DataFrame:
-    return staging.staged(w.records("customers"), "customer_id")
+    return staging.first_records(w.records("customers"), "customer_id")
 
 
 @model("staging", core=True, published_as=_orders_and_quarantine)
@@ -210,12 +239,12 @@ def stg_orders(w: Warehouse) -> DataFrame:
 
 @model("staging", core=True)
 def stg_products(w: Warehouse) -> DataFrame:
-    return staging.staged(w.records("products"), "sku")
+    return staging.first_records(w.records("products"), "sku")
 
 
 @model("staging", core=True, amount="amount")
 def stg_payments(w: Warehouse) -> DataFrame:
-    return staging.staged(w.records("payments"), "payment_id")
+    return staging.first_records(w.records("payments"), "payment_id")
 
 
 @model("staging", core=True, published_as=_lines_and_quarantine)
@@ -243,12 +272,12 @@ def dim_client(w: Warehouse) -> DataFrame:
     return dimensions.client_dimension(w.spark, w.clients)
 
 
-@model("dimension", core=True)
+@model("dimension", core=True, layout=_by_key_range("customer_key"))
 def dim_customer(w: Warehouse) -> DataFrame:
     return dimensions.customer_dimension(w.table("stg_customer"), w.clients)
 
 
-@model("dimension", core=True)
+@model("dimension", core=True, layout=_by_key_range("product_key"))
 def dim_product(w: Warehouse) -> DataFrame:
     return dimensions.product_dimension(w.table("stg_products"), w.clients)
 
@@ -297,13 +326,16 @@ def product_master_map(w: Warehouse) -> DataFrame:
 
 # Facts
 
+_HEADER_FLAGS = ("unmatched_customer", "unmatched_date")
+_LINE_FLAGS = (*_HEADER_FLAGS, "unmatched_product")
+
 
 @model(
     "fact",
     core=True,
-    partition_by=["client_key"],
+    layout=_by_client_and_load(*_LINE_FLAGS),
     amount="line_total",
-    unmatched=["unmatched_customer", "unmatched_product", "unmatched_date"],
+    unmatched=_LINE_FLAGS,
 )
 def fact_orders(w: Warehouse) -> DataFrame:
     inputs = w.tables("stg_transactions", "dated_orders", "dim_customer", "dim_product")
@@ -313,38 +345,39 @@ def fact_orders(w: Warehouse) -> DataFrame:
 @model(
     "fact",
     core=True,
-    partition_by=["client_key"],
+    layout=_by_client_and_load(*_HEADER_FLAGS),
     amount="total_line_amount",
-    unmatched=["unmatched_customer", "unmatched_date"],
+    unmatched=_HEADER_FLAGS,
 )
 def fact_transactions(w: Warehouse) -> DataFrame:
     inputs = w.tables("stg_transactions", "dated_orders", "dim_customer")
     return facts.require_keys(facts.transaction_fact(*inputs, w.clients))
 
 
-@model("fact", partition_by=["client_key"], amount="amount", unmatched=["unmatched_order"])
+@model("fact", layout=_by_column("client_key"), amount="amount", unmatched=["unmatched_order"])
 def fact_payments(w: Warehouse) -> DataFrame:
     payments, orders, customers = w.tables("stg_payments", "dated_orders", "dim_customer")
     orders = orders.where(w.clients.delivers("payments"))
     return facts.require_keys(facts.payment_fact(payments, orders, customers, w.clients))
 
 
-@model("fact", partition_by=["client_id"], amount="line_total")
+@model("fact", layout=_by_column("client_id"), amount="line_total")
 def fact_lines_flagged(w: Warehouse) -> DataFrame:
-    inputs = w.tables("document_contents", "dim_customer", "dim_product")
+    contents, *members = w.tables("document_contents", "dim_customer", "dim_product")
+    inputs = (contents, w.records("orders"), *members)
     return flagged_facts.flagged_line_fact(*inputs, w.clients, w.calendar)
 
 
 # Summaries of the facts
 
 
-@model("summary", partition_by=["client_id"], amount="total_amount")
+@model("summary", layout=_by_column("client_id"), amount="total_amount")
 def fact_order_summary(w: Warehouse) -> DataFrame:
     inputs = w.tables("unique_lines", "dim_customer")
     return flagged_facts.flagged_order_fact(w.records("orders"), *inputs, w.clients, w.calendar)
 
 
-@model("summary", partition_by=["client_key"], amount="total_spend")
+@model("summary", layout=_by_column("client_key"), amount="total_spend")
 def fact_daily_customer(w: Warehouse) -> DataFrame:
     return facts.daily_customer_fact(w.table("line_customers"))
 
@@ -377,6 +410,12 @@ def weekly_revenue_growth(w: Warehouse) -> DataFrame:
     return sales.weekly_growth(w.table("unique_lines"), w.clients)
 
 
+@model("report")
+def revenue_by_order_context(w: Warehouse) -> DataFrame:
+    lines = _unnumbered(w, *NUMBERED_DIMENSIONS).table("fact_lines_flagged")
+    return sales.revenue_by_context(lines)
+
+
 @model("report")
 def master_product_revenue(w: Warehouse) -> DataFrame:
     return sales.revenue_by_master(*w.tables("unique_lines", "product_master_map"))
@@ -478,6 +517,11 @@ def payment_reconciliation(w: Warehouse) -> DataFrame:
     return reconciliation.order_settlement(lines.where(w.clients.delivers("payments")), payments)
 
 
+@model("report")
+def source_to_fact_reconciliation(w: Warehouse) -> DataFrame:
+    return reconciliation.document_accounts(*w.tables("document_batches", "document_contents"))
+
+
 @model("report")
 def source_anomalies(w: Warehouse) -> DataFrame:
     return profiling.source_anomalies(w.clients, w.records)
@@ -485,7 +529,7 @@ def source_anomalies(w: Warehouse) -> DataFrame:
 
 @model("report")
 def conflicting_records(w: Warehouse) -> DataFrame:
-    return profiling.conflicting_records(w.clients, w.records)
+    return profiling.conflicting_records(w.clients, w.raw)
 
 
 @model("report")

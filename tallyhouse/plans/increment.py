@@ -1,14 +1,15 @@
 """Adding a delivery to a built warehouse, without parsing or rewriting what it already holds.
 
-The core models end up as if the delivery had been landed last and everything rebuilt, except that
-members keep their keys and new ones are numbered on. The stored tables are only filtered by the
-delivery's keys. Raw rows, staging and marts change in one commit, so a stopped update is simply
-run again.
+The core models end up as if the delivery had been landed and everything rebuilt, except that
+members keep their keys and new ones are numbered on. That also holds for a back-dated delivery,
+whose records take the place of stored ones. New rows are appended, and a partition is rewritten
+only if one of its rows changes. Raw rows, staging and marts change in one commit, so a stopped
+update is simply run again.
 """
 
 import operator
 from collections import ChainMap
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,18 +19,21 @@ from tallyhouse.models import facts, staging
 from tallyhouse.models.dimensions import UNKNOWN_KEY
 from tallyhouse.models.facts import ORDER_KEY
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.merging import unknown_to, with_keys_of
+from tallyhouse.operators.merging import new_firsts, unknown_to, with_keys_of
+from tallyhouse.operators.ordering import with_position
 from tallyhouse.operators.union import stack
-from tallyhouse.plans.catalog import MODELS, NUMBERED_DIMENSIONS
+from tallyhouse.plans.catalog import MODELS, NUMBERED_DIMENSIONS, WAITING_ROWS
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.runtime import constant_table, in_parallel, materialize, scratch_scope
 from tallyhouse.sources.deliveries import Delivery
+from tallyhouse.sources.feeds import LINE_ARRIVAL, RECORD_ARRIVAL
 from tallyhouse.sources.store import Rows, Upsert
 
-Tables = Mapping[str, DataFrame]
+Changes = Mapping[str, Upsert]
 
 # The natural key of each staging model that drops its repeats without a trace.
 _NATURAL_KEYS = {"stg_customer": "customer_id", "stg_products": "sku", "stg_payments": "payment_id"}
+_TRANSACTION = ("client_key", "transaction_id")
 
 
 @scratch_scope()
@@ -38,15 +42,18 @@ def update(warehouse: Warehouse, delivery: Delivery) -> None:
     landed = warehouse.load(delivery)
     if not landed:
         return
-    staged = _newly_staged(warehouse.using(_new_raw_rows(warehouse, landed)))
-    numbered = in_parallel(partial(_new_members, warehouse, staged), NUMBERED_DIMENSIONS)
-    members = dict(zip(NUMBERED_DIMENSIONS, numbered))
-    upserts = {name: Upsert(members[name], [key]) for name, (_, key) in NUMBERED_DIMENSIONS.items()}
-    upserts |= _changed_facts(warehouse, {**staged, **members})
-    warehouse.store.commit(append={**landed, **staged}, upsert=upserts)
-
-
-def _new_raw_rows(warehouse: Warehouse, landed: Mapping[str, Rows]) -> Tables:
+    arrivals = warehouse.using(_new_raw_rows(warehouse, landed))
+    contents = materialize(staging.judged_contents(arrivals.table("document_contents")))
+    steps = [partial(_first_records, arrivals, model) for model in _NATURAL_KEYS]
+    steps += [partial(_first_orders, arrivals), partial(_first_lines, warehouse, contents)]
+    changes = ChainMap(*in_parallel(operator.call, steps))
+    rejected = {"stg_transactions_quarantine": contents.where("reason IS NOT NULL")}
+    with warehouse.draft() as (draft, _):
+        draft.store.commit(append={**landed, **rejected}, upsert=changes)
+        draft.store.commit(upsert=_changed_facts(draft, changes))
+
+
+def _new_raw_rows(warehouse: Warehouse, landed: Mapping[str, Rows]) -> dict[str, DataFrame]:
     return {
         feed.table: warehouse.store.read_written(landed[feed.table])
         if feed.table in landed
@@ -55,80 +62,96 @@ def _new_raw_rows(warehouse: Warehouse, landed: Mapping[str, Rows]) -> Tables:
     }
 
 
-def _newly_staged(arrivals: Warehouse) -> Tables:
-    """What each staging table and quarantine gains. ``arrivals`` has only the new raw rows."""
-    steps = [partial(_new_records, arrivals, model) for model in _NATURAL_KEYS]
-    steps += [partial(_new_orders, arrivals), partial(_new_lines, arrivals)]
-    return ChainMap(*in_parallel(operator.call, steps))
+def _winners(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], arrival: Sequence[str]
+) -> DataFrame:
+    return materialize(new_firsts(rows, with_keys_of(stored, rows, keys), keys, arrival))
 
 
-def _new_records(arrivals: Warehouse, model: str) -> Tables:
-    firsts, key = MODELS[model].derive(arrivals), ["client_id", _NATURAL_KEYS[model]]
-    return {model: materialize(unknown_to(arrivals.store.read(model), firsts, key))}
+def _first_records(arrivals: Warehouse, model: str) -> Changes:
+    """The changes of a staging model and its dimension. ``arrivals`` has only the new raw rows."""
+    stored, keys = arrivals.store.read(model), ["client_id", _NATURAL_KEYS[model]]
+    winners = _winners(MODELS[model].derive(arrivals), stored, keys, RECORD_ARRIVAL)
+    return {model: Upsert(winners, keys)} | {
+        dimension: _changed_members(arrivals, dimension, winners)
+        for dimension, (source, _) in NUMBERED_DIMENSIONS.items()
+        if source == model
+    }
 
 
-def _new_orders(arrivals: Warehouse) -> Tables:
-    """A record is also a repeat if an earlier one of its order is staged or in quarantine."""
+def _first_orders(arrivals: Warehouse) -> Changes:
+    """New order records compete with each order's stored first one, staged or in quarantine."""
     kept, rejected = map(arrivals.store.read, ("stg_orders", "stg_orders_quarantine"))
-    records = arrivals.records("orders")
-    held = kept.select(*ORDER_KEY).union(rejected.select(*ORDER_KEY).distinct())
-    seen = with_keys_of(held, records, ORDER_KEY).distinct().withColumn("_seen", F.lit(True))
-    flags = {name: F.col(name) | F.isnotnull("_seen") for name in ("is_duplicate", "is_rejected")}
-    judged = lookup(staging.judged_orders(records), seen, ORDER_KEY, nulls_match=True)
-    judged = materialize(judged.withColumns(flags))
-    return {
-        "stg_orders": judged.where("NOT is_rejected").select(kept.columns),
-        "stg_orders_quarantine": judged.where("is_rejected").select(rejected.columns),
-    }
+    records, record_key = arrivals.records("orders"), ["client_id", *RECORD_ARRIVAL]
+    firsts = kept.union(rejected.where("NOT is_duplicate").select(kept.columns))
+    rivals = with_keys_of(firsts, records, ORDER_KEY).withColumn("is_held", F.lit(True))
+    judged = staging.judged_orders(records.unionByName(rivals, allowMissingColumns=True))
+    changed = materialize(judged.where("is_held IS NULL OR is_duplicate"))
 
+    def change(table: DataFrame, belongs: str) -> Upsert:
+        rows = changed.where(belongs).select(table.columns)
+        return Upsert(rows, record_key, removed=changed.where("is_held"))
 
-def _new_lines(arrivals: Warehouse) -> Tables:
-    judged = materialize(staging.judged_contents(arrivals.table("document_contents")))
-    held, firsts = arrivals.store.read("stg_transactions"), judged.where("reason IS NULL")
-    new = unknown_to(held, firsts.select(held.columns), staging.LINE_IDENTITY)
     return {
-        "stg_transactions": materialize(new),
-        "stg_transactions_quarantine": judged.where("reason IS NOT NULL"),
+        "stg_orders": change(kept, "NOT is_rejected"),
+        "stg_orders_quarantine": change(rejected, "is_rejected"),
     }
 
 
-def _new_members(warehouse: Warehouse, staged: Tables, dimension: str) -> DataFrame:
-    source, key = NUMBERED_DIMENSIONS[dimension]
-    is_real = F.col(key) != UNKNOWN_KEY
-    members = warehouse.store.read(dimension).where(is_real)
-    # A repair may have added a member before its record was staged.
-    arrived = staged[source].select("*", warehouse.clients.key())
-    unseen = unknown_to(members, arrived, ["client_key", _NATURAL_KEYS[source]]).drop("client_key")
-    from_one = MODELS[dimension].derive(warehouse.using({source: unseen})).where(is_real)
-    highest_key = members.agg(F.max(key)).first()[0] or 0
-    return warehouse.stamped(from_one.withColumn(key, F.col(key) + highest_key))
+def _first_lines(warehouse: Warehouse, contents: DataFrame) -> Changes:
+    stored, keys = warehouse.store.read("stg_transactions"), staging.LINE_IDENTITY
+    lines = contents.where("reason IS NULL").select(stored.columns)
+    return {"stg_transactions": Upsert(_winners(lines, stored, keys, LINE_ARRIVAL), keys)}
 
 
-def _changed_facts(warehouse: Warehouse, gained: Tables) -> dict[str, Upsert]:
-    """Derive the facts anew for just the transactions that the gained rows touch."""
-
-    def grown(name: str) -> DataFrame:
-        return warehouse.store.read(name).union(gained[name])
+def _changed_members(warehouse: Warehouse, dimension: str, winners: DataFrame) -> Upsert:
+    """Members for newly staged records. One that a repair has added before is left as it is."""
+    source, key = NUMBERED_DIMENSIONS[dimension]
+    ids, is_real = ["client_key", _NATURAL_KEYS[source]], F.col(key) != UNKNOWN_KEY
+    members = warehouse.store.read(dimension).where(is_real)
+    derived = MODELS[dimension].derive(warehouse.using({source: winners})).where(is_real)
+    known = with_keys_of(members, derived, ids).select(*ids, F.col(key).alias("known_key"))
+    matched = materialize(lookup(derived, known, ids, nulls_match=True))
 
-    clients, touched = warehouse.clients, _touched_transactions(warehouse, gained)
-    all_lines = grown("stg_transactions").select("*", clients.key())
-    lines = materialize(with_keys_of(all_lines, touched, touched.columns).drop("client_key"))
+    highest_key = members.agg(F.max(key)).first()[0] or 0
+    added = with_position(matched.where("known_key IS NULL"), [key], key, start=highest_key + 1)
+    staged = warehouse.store.read(source).select("*", warehouse.clients.key())
+    returning = matched.where("known_key IS NOT NULL").withColumn(key, F.col("known_key"))
+    replaced = with_keys_of(returning, with_keys_of(staged, returning, ids), ids)
+    rows = warehouse.stamped(added.union(replaced).drop("known_key"))
+    return Upsert(rows, [key], removed=replaced)
+
+
+def _changed_facts(warehouse: Warehouse, changes: Changes) -> Changes:
+    """Derive the facts anew for the touched transactions, and keep the rows that differ."""
+    read, clients = warehouse.store.read, warehouse.clients
+    touched = materialize(_touched_transactions(warehouse, changes))
+    all_lines = read("stg_transactions").select("*", clients.key())
+    lines = materialize(with_keys_of(all_lines, touched, _TRANSACTION).drop("client_key"))
     context = ("stg_orders", *NUMBERED_DIMENSIONS)
-    named = facts.named_by(lines, *map(grown, context), clients)
+    named = facts.named_by(lines, *map(read, context), clients)
     scope = warehouse.using({"stg_transactions": lines, **dict(zip(context, named))})
-    return {name: Upsert(MODELS[name].derive(scope), keys) for name, keys in facts.ROW_KEYS.items()}
 
+    def difference(fact: str) -> Upsert:
+        new = materialize(MODELS[fact].derive(scope))
+        old = materialize(with_keys_of(read(fact), touched, _TRANSACTION))
+        return Upsert(new.exceptAll(old), facts.ROW_KEYS[fact], materialize(old.exceptAll(new)))
 
-def _touched_transactions(warehouse: Warehouse, gained: Tables) -> DataFrame:
-    """Those with a new line, or with a line whose missing customer, product or order has come."""
+    return dict(zip(facts.ROW_KEYS, in_parallel(difference, facts.ROW_KEYS)))
+
+
+def _touched_transactions(warehouse: Warehouse, changes: Changes) -> DataFrame:
+    """Those with a new line, or with a line whose customer, product or order has come or gone."""
     fact, client_key = warehouse.store.read("fact_orders"), warehouse.clients.key()
-    awaited = [
-        ("unmatched_customer", "stg_customer", "customer_id"),
-        ("unmatched_product", "stg_products", "sku"),
-        ("unmatched_date", "stg_orders", "order_id"),
+    waiting = warehouse.store.read("fact_orders", WAITING_ROWS)
+    causes = [
+        (waiting.where("unmatched_customer"), changes["stg_customer"].rows, "customer_id"),
+        (waiting.where("unmatched_product"), changes["stg_products"].rows, "sku"),
+        (waiting.where("unmatched_date"), changes["stg_orders"].rows, "order_id"),
+        (fact, changes["stg_orders"].removed, "order_id"),
+    ]
+    touched = [changes["stg_transactions"].rows.select("*", client_key)] + [
+        with_keys_of(lines, records.select(client_key, key), ["client_key", key])
+        for lines, records, key in causes
     ]
-    lines = [gained["stg_transactions"].select("*", client_key)]
-    for is_waiting, model, key in awaited:
-        arrived = gained[model].select(client_key, key)
-        lines.append(with_keys_of(fact.where(is_waiting), arrived, arrived.columns))
-    return stack(rows.select("client_key", "transaction_id") for rows in lines)
+    return stack(lines.select(*_TRANSACTION) for lines in touched).distinct()

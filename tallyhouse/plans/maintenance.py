@@ -13,11 +13,12 @@ from tallyhouse.models.dimensions import (
     or_unknown,
     with_customer_key,
 )
-from tallyhouse.models.facts import ROW_KEYS, order_context
+from tallyhouse.models.facts import ROW_KEYS, key_disagreements, order_context
 from tallyhouse.operators.dedup import last_per_key
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merging import with_keys_of
 from tallyhouse.operators.ordering import with_position
+from tallyhouse.plans.catalog import WAITING_ROWS
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.runtime import in_parallel, materialize, scratch_scope
 from tallyhouse.sources.deliveries import Delivery
@@ -26,12 +27,33 @@ from tallyhouse.sources.landing import accepted_records
 from tallyhouse.sources.store import Upsert
 
 CUSTOMER_CHANGES = "dim_customer_changes"
-KEY_REPAIRS = "fact_orders_repairs"
+KEY_REPAIRS = {fact: f"{fact}_repairs" for fact in ROW_KEYS}
 
 # A member counts as updated if one of these differs.
 WATCHED_ATTRIBUTES = ("full_name", "email", "loyalty_tier", "is_active")
 
 _OLD_KEYS = {"customer_key": "old_customer_key", "date_key": "old_date_key"}
+_KEY_CHANGES = (
+    "old_customer_key",
+    "customer_key AS new_customer_key",
+    "old_date_key",
+    "date_key AS new_date_key",
+)
+# What the log of each fact's repairs says about a row, besides which row it is.
+_LOGGED = {
+    "fact_orders": ("transaction_id", *_KEY_CHANGES),
+    "fact_transactions": (
+        *_KEY_CHANGES,
+        "unmatched_customer",
+        "unmatched_date",
+        "item_count",
+        "total_line_amount",
+    ),
+}
+
+
+class DisagreeingFactsError(RuntimeError):
+    """A header would have other keys than its lines."""
 
 
 def delivered_records(warehouse: Warehouse, delivery: Delivery, *kinds: str) -> list[DataFrame]:
@@ -42,10 +64,17 @@ def delivered_records(warehouse: Warehouse, delivery: Delivery, *kinds: str) ->
 
 @scratch_scope()
 def apply_corrections(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
-    """Merge a delivery's customers, then repair the facts with them and with its orders."""
+    """Merge a delivery's customers, then repair the facts with them and with its orders.
+
+    All of it is published together, once every header is seen to have the keys of its lines.
+    """
     customers, orders = delivered_records(warehouse, delivery, "customers", "orders")
-    upsert_customers(warehouse, customers)
-    return repair_keys(warehouse, orders)
+    with warehouse.draft() as (draft, _):
+        upsert_customers(draft, customers)
+        repairs = repair_keys(draft, orders)
+        if "fact_transactions" in draft and not key_disagreements(*draft.tables(*ROW_KEYS)).isEmpty():
+            raise DisagreeingFactsError("The two facts are not of one build; nothing was changed.")
+    return repairs
 
 
 def upsert_customers(warehouse: Warehouse, records: DataFrame) -> DataFrame:
@@ -82,30 +111,26 @@ def repair_keys(warehouse: Warehouse, order_records: DataFrame) -> DataFrame:
     """Resolve the stored facts' unknown customers and dates where that has become possible.
 
     Customers come from the stored dimension, and dates from the first usable one of the cleaned
-    ``order_records``. Resolved keys never change, and only repaired rows are written. Returns the
-    repaired lines with their keys before and after.
+    ``order_records``. Resolved keys never change, and only partitions with a repaired row are
+    rewritten. Each fact's repairs are stored with the keys before and after; the lines' are returned.
     """
     store = warehouse.store
     customers, dates = store.read("dim_customer"), _order_dates(warehouse, order_records)
 
     def repair(fact: str) -> tuple[str, DataFrame]:
-        return fact, materialize(_repaired(store.read(fact), customers, dates))
+        return fact, materialize(_repaired(store.read(fact, WAITING_ROWS), customers, dates))
 
     repaired = dict(in_parallel(repair, [fact for fact in ROW_KEYS if fact in store]))
-    log = repaired["fact_orders"].select(
-        *ROW_KEYS["fact_orders"],
-        "transaction_id",
-        "old_customer_key",
-        F.col("customer_key").alias("new_customer_key"),
-        "old_date_key",
-        F.col("date_key").alias("new_date_key"),
-    )
+    logs = {
+        KEY_REPAIRS[fact]: rows.selectExpr(*ROW_KEYS[fact], *_LOGGED[fact])
+        for fact, rows in repaired.items()
+    }
     upserts = {
-        fact: Upsert(rows.drop(*_OLD_KEYS.values()), ROW_KEYS[fact])
+        fact: Upsert(rows.drop(*_OLD_KEYS.values()), ROW_KEYS[fact], within=WAITING_ROWS)
         for fact, rows in repaired.items()
     }
-    store.commit(replace={KEY_REPAIRS: log}, upsert=upserts)
-    return store.read(KEY_REPAIRS)
+    store.commit(replace=logs, upsert=upserts)
+    return store.read(KEY_REPAIRS["fact_orders"])
 
 
 def _repaired(fact: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:

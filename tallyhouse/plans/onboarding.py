@@ -1,5 +1,6 @@
 """Adding a client to a warehouse from its declaration alone."""
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -7,11 +8,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import or_zero
 from tallyhouse.models.dimensions import UNKNOWN_KEY
+from tallyhouse.models.staging import mapped_records
 from tallyhouse.operators.union import stack
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.quality.group_checks import at_least_one
 from tallyhouse.sources.deliveries import Delivery
 from tallyhouse.sources.feeds import Clients
 
+logger = logging.getLogger(__name__)
+
 
 def onboard(warehouse: Warehouse, newcomers: Clients, delivery: Delivery) -> Warehouse:
     """Land the new clients' first files, rebuild the marts and return the enlarged warehouse.
@@ -21,10 +26,30 @@ def onboard(warehouse: Warehouse, newcomers: Clients, delivery: Delivery) -> War
     """
     enlarged = replace(warehouse, clients=warehouse.clients.updated(newcomers))
     enlarged.land(delivery, newcomers.feeds())
+    for table, column in unfilled_columns(enlarged, newcomers):
+        logger.warning("No record of %s gives %s a value; is its mapping right?", table, column)
     enlarged.build()
     return enlarged
 
 
+def unfilled_columns(warehouse: Warehouse, clients: Clients) -> list[tuple[str, str]]:
+    """The raw table and column of each CSV mapping that reads something, but never gets a value.
+
+    Each scan stops at its first value, so a sound mapping is confirmed at almost no cost.
+    """
+    findings = []
+    for feed in clients.csv_feeds():
+        records = mapped_records([feed], warehouse.raw)
+        findings += [
+            at_least_one(records, column).rows.select(
+                F.lit(feed.table).alias("table"), F.lit(column).alias("column")
+            )
+            for column, rule in feed.mapping.items()
+            if rule.source
+        ]
+    return sorted(map(tuple, stack(findings).collect())) if findings else []
+
+
 def client_footprint(warehouse: Warehouse) -> DataFrame:
     """What the marts hold for each client, to confirm that a new mapping has worked."""
     one, read = F.lit(1), warehouse.store.read

@@ -2,7 +2,8 @@
 
 import logging
 from collections import ChainMap
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import partial
@@ -50,6 +51,8 @@ class Warehouse:
         store: Where landed rows, models, quarantines and test results are kept.
         raw_folder: Raw tables that were landed elsewhere. They are read and never changed.
         run_time: Stamped on dimensions and test results. Fix it to make a run reproducible.
+        load_period: The ``day``, ``week`` or ``month`` of loads that share a partition of a fact.
+            A change rewrites whole partitions, so a large warehouse should choose days.
     """
 
     store: TableStore
@@ -58,6 +61,7 @@ class Warehouse:
     calendar: Calendar = Calendar()
     tests: Sequence[DataTest] = field(default_factory=mart_tests)
     run_time: datetime = field(default_factory=lambda: datetime.now(UTC).replace(tzinfo=None))
+    load_period: str = "month"
     _computed: Mapping[str, DataFrame] = field(default_factory=dict, repr=False)
 
     @classmethod
@@ -84,7 +88,20 @@ class Warehouse:
 
     def __contains__(self, name: str) -> bool:
         """Whether a table can be read without deriving it."""
-        return name in self._computed or name in self.store
+        return name in self._computed or (name in self.store and not self.is_outdated(name))
+
+    def is_outdated(self, name: str) -> bool:
+        """Whether a stored model beyond the core is older than a raw table or an earlier layer.
+
+        ``build`` and ``update`` keep only the core models current, and publish those together.
+        """
+        model = MODELS.get(name)
+        if model is None or model.core:
+            return False
+        earlier, versions = LAYERS[: LAYERS.index(model.layer)], self.store.versions()
+        sources = [feed.table for feed in self.clients.feeds()]
+        sources += [other.name for other in MODELS.values() if other.layer in earlier]
+        return any(versions.get(source, 0) > versions[name] for source in sources)
 
     def raw(self, feed: Feed) -> DataFrame:
         """A feed's raw table: the rows in ``raw_folder`` and those landed here since."""
@@ -98,16 +115,31 @@ class Warehouse:
         return staging.no_records(self.spark, kind)
 
     def table(self, name: str) -> DataFrame:
-        """A table as last published; a model that never was is derived from what it reads."""
+        """A table as last published; a model that never was, or is outdated, is derived."""
         if name in self._computed:
             return self._computed[name]
-        if name in self.store or name not in MODELS:
+        if name in self or name not in MODELS:
             return self.store.read(name)
         return MODELS[name].derive(self)
 
     def tables(self, *names: str) -> list[DataFrame]:
         return in_parallel(self.table, names)
 
+    def register_views(self) -> None:
+        """Offer every stored table that is not outdated to ``spark.sql``, under its name."""
+        for name in self.store.names():
+            if name in self:
+                self.table(name).createOrReplaceTempView(name)
+            else:
+                self.spark.catalog.dropTempView(name)
+                logger.warning("%s is outdated; build it again to query it.", name)
+
+    @contextmanager
+    def draft(self, run_id: str | None = None) -> Iterator[tuple[Self, set[str]]]:
+        """This warehouse on a :meth:`TableStore.draft`, and the tables that it holds already."""
+        with self.store.draft(run_id) as (store, done):
+            yield replace(self, store=store), done
+
     def using(self, tables: Mapping[str, DataFrame]) -> Self:
         """This warehouse with other rows standing in for some raw tables or models."""
         return replace(self, _computed={**self._computed, **tables})
@@ -125,7 +157,7 @@ class Warehouse:
         tables = model.tables(self)
         if model.layer == "dimension":
             tables = {table: self.stamped(df) for table, df in tables.items()}
-        self.store.commit(replace=tables, partition_by={name: model.partition_by})
+        self.store.commit(replace=tables, layouts=model.layout and {name: model.layout(self)})
         logger.info("Wrote %s under %s.", ", ".join(tables), self.store.root)
         return self.store.read(name)
 
@@ -139,10 +171,10 @@ class Warehouse:
         same build. Repeating a stopped build with its ``run_id`` keeps the models already written.
         """
         models = select_models(select, extended)
-        with self.store.draft(run_id) as (draft, done):
+        with self.draft(run_id) as (draft, done):
             for layer in LAYERS:
                 pending = [m.name for m in models if m.layer == layer and m.name not in done]
-                in_parallel(replace(self, store=draft).publish, pending)
+                in_parallel(draft.publish, pending)
         self._warn_of_old_keys({model.name for model in models})
         return self.summary(select, extended)
 

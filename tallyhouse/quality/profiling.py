@@ -12,7 +12,7 @@ from tallyhouse.models.staging import ReadRaw
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.union import stack
 from tallyhouse.runtime import constant_table
-from tallyhouse.sources.feeds import RECORD_COLUMNS, Clients
+from tallyhouse.sources.feeds import RECORD_COLUMNS, Clients, CsvFeed
 
 # Gives all clients' cleaned records of one kind.
 ReadRecords = Callable[[str], DataFrame]
@@ -83,7 +83,7 @@ def source_anomalies(clients: Clients, read_records: ReadRecords) -> DataFrame:
         flagged.sparkSession,
         [
             (feed.table, anomaly)
-            for feed in clients.csv_feeds()
+            for feed in clients.feeds(*kinds)
             for anomaly in (*KEY_ANOMALIES, *VALUE_ANOMALIES[feed.kind])
         ],
         "source_table string, anomaly string",
@@ -94,31 +94,30 @@ def source_anomalies(clients: Clients, read_records: ReadRecords) -> DataFrame:
     )
 
 
-def conflicting_records(clients: Clients, read_records: ReadRecords) -> DataFrame:
+def conflicting_records(clients: Clients, read_raw: ReadRaw) -> DataFrame:
     """The keys that were sent again with other values, and the columns that differ.
 
     Staging keeps a key's first record without a word, so this is where a correction that it
-    passed over shows. A column differs if its extremes do, or if it is null only sometimes.
+    passed over shows. The feed's own columns are compared, as trimmed text. One differs if its
+    extremes do, or if it is null only sometimes.
     """
 
     def differs(name: str) -> Column:
         is_partly_null = F.count(name).between(1, F.count("*") - 1)
         return (is_partly_null | (F.min(name) != F.max(name))).alias(name)
 
-    def conflicts(kind: str) -> DataFrame:
-        key, *attributes = RECORD_COLUMNS[kind]
-        identified = read_records(kind).where(~is_blank(key))
-        per_key = identified.groupBy("client_id", F.col(key).alias("natural_key")).agg(
-            F.count("*").alias("record_count"), *map(differs, attributes)
-        )
-        return per_key.select(
-            clients.table(kind),
+    def conflicts(feed: CsvFeed) -> DataFrame:
+        key = feed.mapping[RECORD_COLUMNS[feed.kind][0]].apply(F.trim).alias("natural_key")
+        texts = read_raw(feed).select(key, *(F.trim(name).alias(name) for name in feed.columns))
+        per_key = texts.where(~is_blank("natural_key")).groupBy("natural_key")
+        return per_key.agg(F.count("*").alias("record_count"), *map(differs, feed.columns)).select(
+            F.lit(feed.table).alias("source_table"),
             "natural_key",
             "record_count",
-            names_of_true(attributes).alias("differing_columns"),
+            names_of_true(feed.columns).alias("differing_columns"),
         )
 
-    return stack(map(conflicts, _delivered_kinds(clients))).dropna(subset=["differing_columns"])
+    return stack(map(conflicts, clients.feeds(*RECORD_COLUMNS))).dropna(subset=["differing_columns"])
 
 
 def _delivered_kinds(clients: Clients) -> list[str]:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.functions.columns import any_of
+from tallyhouse.functions.columns import all_of, any_of
 from tallyhouse.functions.parsing import PRICE, read_as
 from tallyhouse.functions.text import empty_to_null
 from tallyhouse.operators.dedup import flag_repeats
@@ -17,33 +17,48 @@ from tallyhouse.sources.store import Route, TableStore
 
 @dataclass(frozen=True)
 class Field:
-    """A target column, filled from the text column of the same name.
-
-    ``default`` is the text to use for a blank value. ``parent`` names the stored table and column
-    that must hold the value.
-    """
+    """A target column, filled from the column of the same name; ``default`` replaces a null."""
 
     name: str
     data_type: T.DataType = T.StringType()
     max_length: int | None = None
     not_null: bool = False
     default: str | None = None
-    parent: tuple[str, str] | None = None
 
-    def text(self) -> Column:
-        return F.coalesce(empty_to_null(F.trim(self.name)), F.lit(self.default))
+    def text(self, clean: bool) -> Column:
+        text = F.col(self.name).cast("string")
+        return F.coalesce(empty_to_null(F.trim(text)) if clean else text, F.lit(self.default))
 
     def value(self) -> Column:
         return read_as(self.name, self.data_type)
 
 
+@dataclass(frozen=True)
+class ForeignKey:
+    """Columns whose values, unless one is null, a row of the stored ``table`` must have.
+
+    ``references`` names them in that table, if it calls them otherwise.
+    """
+
+    columns: Sequence[str]
+    table: str
+    references: Sequence[str] = ()
+
+    def judge(self, rows: DataFrame, parent: DataFrame) -> DataFrame:
+        known = parent.select(*self.references or self.columns).toDF(*self.columns).distinct()
+        found = lookup(rows, known.withColumn("_has_parent", F.lit(True)), self.columns)
+        is_orphan = all_of(map(F.isnotnull, self.columns)) & F.isnull("_has_parent")
+        return _add_violation(found, is_orphan, "foreign_key").drop("_has_parent")
+
+
 @dataclass(frozen=True)
 class TableContract:
-    """A target table's columns, and the combination of columns that must be unique in it."""
+    """A target table's columns, the combination that must be unique, and its foreign keys."""
 
     table: str
     fields: Sequence[Field]
     unique: Sequence[str] = ()
+    foreign_keys: Sequence[ForeignKey] = ()
 
     @property
     def quarantine_table(self) -> str:
@@ -54,32 +69,35 @@ class TableContract:
         records: DataFrame,
         arrival: Sequence[str],
         parents: Mapping[str, DataFrame] | None = None,
+        clean_text: bool = True,
     ) -> DataFrame:
         """Type every record and add its first ``violation``, null if there is none.
 
         The rules are tried in this order: ``not_null``, ``too_long``, ``bad_type``,
         ``foreign_key``, ``unique``. Of otherwise sound records with one key, the first by
-        ``arrival`` is accepted. Nothing is truncated.
+        ``arrival`` is accepted. Nothing is truncated. ``clean_text`` trims the values first, and
+        takes blank ones for null.
         """
-        texts = records.withColumns({field.name: field.text() for field in self.fields})
+        texts = records.withColumns({field.name: field.text(clean_text) for field in self.fields})
         typed = {field.name: field.value() for field in self.fields}
         judged = texts.withColumns({**typed, "violation": self._value_violation()})
-        for field in self.fields:
-            if field.parent:
-                judged = _judge_parent(judged, field, parents)
+        for key in self.foreign_keys:
+            judged = key.judge(judged, parents[key.table])
         if not self.unique:
             return judged
         judged = flag_repeats(judged, [*self.unique, "violation"], arrival, "_is_repeat")
         return _add_violation(judged, F.col("_is_repeat"), "unique").drop("_is_repeat")
 
-    def load(self, records: DataFrame, arrival: Sequence[str], store: TableStore) -> DataFrame:
+    def load(
+        self, records: DataFrame, arrival: Sequence[str], store: TableStore, clean_text: bool = True
+    ) -> DataFrame:
         """Replace the table by the accepted records, quarantine the rest, and return them all.
 
         A quarantined record keeps its original texts in ``as_sent``.
         """
-        parents = {f.parent[0]: store.read(f.parent[0]) for f in self.fields if f.parent}
+        parents = {key.table: store.read(key.table) for key in self.foreign_keys}
         as_sent = F.struct(*(field.name for field in self.fields))
-        judged = self.judge(records.withColumn("as_sent", as_sent), arrival, parents)
+        judged = self.judge(records.withColumn("as_sent", as_sent), arrival, parents, clean_text)
         is_accepted = F.col("violation").isNull()
         judged = judged.withColumn("as_sent", F.when(~is_accepted, F.col("as_sent")))
         routes = {
@@ -112,13 +130,5 @@ PRODUCT_CATALOGUE = TableContract(
 )
 
 
-def _judge_parent(judged: DataFrame, field: Field, parents: Mapping[str, DataFrame]) -> DataFrame:
-    table, column = field.parent
-    known = parents[table].select(F.col(column).alias(field.name)).distinct()
-    found = lookup(judged, known.withColumn("_has_parent", F.lit(True)), [field.name])
-    is_orphan = F.col(field.name).isNotNull() & F.col("_has_parent").isNull()
-    return _add_violation(found, is_orphan, "foreign_key").drop("_has_parent")
-
-
 def _add_violation(judged: DataFrame, is_broken: Column, rule: str) -> DataFrame:
     return judged.withColumn("violation", F.coalesce("violation", F.when(is_broken, rule)))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import or_zero, safe_add, safe_divide, safe_subtract
-from tallyhouse.functions.dates import date_of_key
 from tallyhouse.functions.parsing import AMOUNT, TOTAL
 from tallyhouse.models.dimensions import or_unknown, with_payment_status
 from tallyhouse.models.staging import has_status
@@ -37,12 +36,12 @@ def amount_histogram(payments: DataFrame, low: Decimal, high: Decimal, buckets:
 def refunds(payment_fact: DataFrame, payment_types: DataFrame) -> DataFrame:
     """What was settled and paid back, per client, month of the order and payment method.
 
-    A refund counts by its size, whichever sign it was sent with. Undated payments have no month.
+    A refund counts by its size, whichever sign it was sent with. Without an order it has no month.
     """
     amount = F.col("amount").cast(TOTAL)
     settled = or_zero(F.sum(F.when(has_status("SETTLED"), amount)))
     refunded = or_zero(F.sum(F.when(F.col("is_refund"), F.abs(amount))))
-    month = F.trunc(date_of_key("date_key"), "month").alias("month_start")
+    month = F.trunc("order_date", "month").alias("month_start")
     measures = {
         "refund_count": F.count_if("is_refund"),
         "settled_amount": settled,

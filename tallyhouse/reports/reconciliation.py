@@ -11,7 +11,10 @@ from tallyhouse.functions.columns import is_true
 from tallyhouse.functions.parsing import TOTAL
 from tallyhouse.functions.text import is_blank
 from tallyhouse.models.facts import ORDER_KEY, line_amount
-from tallyhouse.models.staging import has_status
+from tallyhouse.models.staging import has_status, line_identity
+from tallyhouse.operators.dedup import flag_repeats
+from tallyhouse.sources.documents import is_line_item
+from tallyhouse.sources.feeds import LINE_ARRIVAL
 
 
 def disagreeing_transactions(line_fact: DataFrame, transaction_fact: DataFrame) -> DataFrame:
@@ -63,3 +66,35 @@ def order_settlement(staged_lines: DataFrame, staged_payments: DataFrame) -> Dat
     return sold.join(paid, list(ORDER_KEY), "full").select(
         *ORDER_KEY, *(or_zero(name).alias(name) for name in measures), outcome.alias("outcome")
     )
+
+
+def document_accounts(batches: DataFrame, contents: DataFrame) -> DataFrame:
+    """Per readable document: the lines and money that were read, dropped, turned and loaded.
+
+    The lines read are those without an id, those repeated and those loaded. The amount loaded is
+    the amount read, less what was dropped, plus what making the loaded lines positive added.
+    """
+    document, value = ["client_id", "source_file"], or_zero(line_amount())
+    has_id = ~is_blank("transaction_id")
+    is_loaded = has_id & ~F.col("is_duplicate")
+    measures = {
+        "lines_read": F.count("*"),
+        "lines_without_id": F.count_if(~has_id),
+        "lines_repeated": F.count_if(has_id & F.col("is_duplicate")),
+        "lines_loaded": F.count_if(is_loaded),
+        "amount_read": F.sum(value),
+        "amount_dropped": F.sum(F.when(~is_loaded, value)),
+        "sign_adjustment": F.sum(F.when(is_loaded, F.abs(value) - value)),
+        "amount_loaded": F.sum(F.when(is_loaded, F.abs(value))),
+    }
+    lines = flag_repeats(contents.where(is_line_item()), line_identity(), LINE_ARRIVAL)
+    totals = lines.groupBy(document).agg(
+        F.count_distinct("txn_pos").alias("with_lines"),
+        *(measure.alias(name) for name, measure in measures.items()),
+    )
+    return batches.join(totals, document, "left").select(
+        *document,
+        "transaction_count",
+        (F.col("transaction_count") - or_zero("with_lines")).alias("transactions_without_lines"),
+        *(or_zero(name).alias(name) for name in measures),
+    )

@@ -14,11 +14,14 @@ from tallyhouse.models.dimensions import full_name
 from tallyhouse.models.facts import ORDER_KEY
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import top_rows
+from tallyhouse.operators.projection import group_by_first
 from tallyhouse.operators.temporal import lookup_as_of
 from tallyhouse.operators.versions import end_of_day_versions
 from tallyhouse.runtime import materialize
 from tallyhouse.sources.feeds import Clients
 
+CONTEXT_COLUMNS = ("client_id", "order_channel", "order_status", "payment_type_key")
+
 
 def revenue_by_client(lines: DataFrame, staged_products: DataFrame, clients: Clients) -> DataFrame:
     """Gross revenue from lines without a negative amount whose product has a valid price."""
@@ -36,8 +39,8 @@ def revenue_by_month(lines: DataFrame) -> DataFrame:
 def weekly_growth(lines: DataFrame, clients: Clients) -> DataFrame:
     """Each client's revenue per week from Monday, and its growth over the calendar week before."""
     weeks = (
-        lines.where("NOT has_negative_amt AND date_key IS NOT NULL")
-        .groupBy(clients.name(), _week_start("date_key"))
+        lines.where("NOT has_negative_amt AND order_date IS NOT NULL")
+        .groupBy(clients.name(), F.trunc("order_date", "week").alias("week_start"))
         .agg(F.sum("line_total").alias("revenue"))
     )
     in_time = Window.partitionBy("client_name").orderBy(F.unix_date("week_start"))
@@ -47,6 +50,19 @@ def weekly_growth(lines: DataFrame, clients: Clients) -> DataFrame:
     return compared.withColumn("growth", safe_divide(change, F.abs("previous_revenue")))
 
 
+def revenue_by_context(lines: DataFrame, detail: int = len(CONTEXT_COLUMNS)) -> DataFrame:
+    """Revenue of the clean lines by the first ``detail`` columns of :data:`CONTEXT_COLUMNS`."""
+    if detail > len(CONTEXT_COLUMNS):
+        raise ValueError(f"There are only {len(CONTEXT_COLUMNS)} columns to group by.")
+    clean = lines.where("NOT (is_duplicate OR has_negative_amt OR has_missing_sku)")
+    order = F.when(F.col("has_order"), F.col("order_id")).alias("order")
+    return group_by_first(clean.select(*CONTEXT_COLUMNS, order, "line_total"), detail).agg(
+        F.count("*").alias("line_count"),
+        F.count_distinct("order").alias("order_count"),
+        F.sum("line_total").alias("revenue"),
+    )
+
+
 def revenue_by_master(lines: DataFrame, product_map: DataFrame) -> DataFrame:
     """Revenue per master product, so that what several clients sell is ranked once."""
     per_product = (
@@ -69,7 +85,7 @@ def revenue_by_tier(lines: DataFrame, customer_history: DataFrame, clients: Clie
     """Revenue by the loyalty tier that the buyer held on the order date; null if none is known."""
     per_day = (
         lines.where("NOT has_negative_amt")
-        .groupBy("client_id", "customer_id", date_of_key("date_key").alias("order_date"))
+        .groupBy("client_id", "customer_id", "order_date")
         .agg(F.count("*").alias("lines"), F.sum("line_total").alias("revenue"))
     )
     tiers = end_of_day_versions(customer_history, "order_date").select(

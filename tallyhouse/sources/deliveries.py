@@ -1,40 +1,47 @@
-"""Files waiting to be landed, either in a folder or as texts in a table.
-
-A delivery lists its ``files``: ``source_file``, ``target_table``, ``delivered_at`` and
-``has_text``, which is false for a file that was announced but did not come.
-"""
+"""Files waiting to be landed, either in a folder or as texts in a table."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import cached_property
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.files import SharedPath
+from tallyhouse.functions.columns import any_of
 from tallyhouse.functions.dates import clock_time
 from tallyhouse.operators.dedup import deduplicate
-from tallyhouse.operators.joins import lookup
 from tallyhouse.runtime import materialize
-from tallyhouse.sources.feeds import Feed
+from tallyhouse.sources import folders
+from tallyhouse.sources.feeds import Clients
 
 CSV_DELIVERIES = "csv_deliveries"
 CSV_DELIVERIES_SCHEMA = (
     "source_file string, target_table string, raw_csv string, delivered_at timestamp_ntz"
 )
-SPLIT_FILES_ABOVE = 32 * 1024 * 1024
-MAX_FILES_IN_FILTER = 100_000
 
+_OPTIONAL_COLUMNS = ("file_version", "client_id", "set_aside")
 _FILE_COLUMNS = ("source_file", "target_table", "delivered_at")
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 @dataclass(frozen=True)
 class Delivery(ABC):
+    """A list of ``files`` with ``source_file``, ``target_table`` and ``delivered_at``.
+
+    ``has_text`` is false for a file that was announced but did not come. The list may also give a
+    ``file_version`` that changes with the content, the ``client_id`` whose folder holds the
+    file, and in ``set_aside`` the status of a file that must not be loaded.
+    """
+
     files: DataFrame
 
+    def __post_init__(self):
+        if missing := [name for name in _OPTIONAL_COLUMNS if name not in self.files.columns]:
+            nulls = dict.fromkeys(missing, F.lit(None).cast("string"))
+            object.__setattr__(self, "files", self.files.withColumns(nulls))
+
     def narrowed(self, keep: Callable[[DataFrame], DataFrame]) -> Self:
         """The delivery of only those files that ``keep`` leaves of the list."""
         return replace(self, files=keep(self.files))
@@ -44,11 +51,20 @@ class Delivery(ABC):
 
     @abstractmethod
     def texts(self) -> DataFrame:
-        """One row per file, with its whole ``text``."""
+        """The list with each file's whole ``text``."""
 
     def lines(self) -> DataFrame:
         """One row per ``line`` of each file, numbered from 1 in ``row_seq``."""
-        return _split_lines(self.texts())
+        cut = F.posexplode(F.split("text", r"\r?\n")).alias("index", "line")
+        row_seq = (F.col("first_line") + F.col("index")).cast("bigint")
+        unmarked = F.when(row_seq == 1, F.regexp_replace("line", f"^{_BYTE_ORDER_MARK}", ""))
+        lines = self._line_runs().select(*_FILE_COLUMNS, "first_line", cut)
+        return lines.select(
+            *_FILE_COLUMNS, row_seq.alias("row_seq"), F.coalesce(unmarked, "line").alias("line")
+        )
+
+    def _line_runs(self) -> DataFrame:
+        return self.texts().withColumn("first_line", F.lit(1))
 
 
 @dataclass(frozen=True)
@@ -56,114 +72,68 @@ class TableDelivery(Delivery):
     """Files whose list carries their ``text``, as when they come from a queue."""
 
     @classmethod
-    def of_csv(cls, deliveries: DataFrame) -> Self:
-        """Take the rows of a table with :data:`CSV_DELIVERIES_SCHEMA`, each file's first copy."""
+    def of_csv(cls, deliveries: DataFrame, repeats: bool = True) -> Self:
+        """Take the rows of a table with :data:`CSV_DELIVERIES_SCHEMA`, each file's first copy.
+
+        A table that cannot hold ``repeats`` of a path is spared the shuffle of its texts.
+        """
         text = F.col("raw_csv")
-        has_text = text.isNotNull().alias("has_text")
-        copies = deliveries.select(*_FILE_COLUMNS, has_text, text.alias("text"))
-        first = [F.desc("has_text"), "delivered_at"]
-        return cls(deduplicate(copies, ["source_file", "target_table"], first))
+        files = deliveries.select(
+            *_FILE_COLUMNS,
+            text.isNotNull().alias("has_text"),
+            F.hex(F.xxhash64(text)).alias("file_version"),
+            text.alias("text"),
+        )
+        first = [F.desc("has_text"), "delivered_at", "file_version"]
+        return cls(deduplicate(files, ["source_file", "target_table"], first) if repeats else files)
 
     def texts(self) -> DataFrame:
-        return self.files.select(*_FILE_COLUMNS, "text")
+        return self.files
 
 
 @dataclass(frozen=True)
 class FolderDelivery(Delivery):
-    """UTF-8 files under ``folder``. The list names each one's relative path in ``stored_as``."""
+    """UTF-8 files under ``folder``, listed with their relative path ``stored_as`` and ``size``.
+
+    Lines are read in splits of ``split_bytes``, so that many tasks share a large CSV file.
+    """
 
     folder: str
-    split_above: int = SPLIT_FILES_ABOVE
+    split_bytes: int = 32 << 20
 
     @classmethod
     def found_in(
-        cls, spark: SparkSession, folder: str, feeds: Sequence[Feed], delivered_at: datetime
+        cls, spark: SparkSession, folder: str, clients: Clients, delivered_at: datetime
     ) -> Self:
-        """List a folder that comes without a list; a file's name decides its target.
+        """List every file of a folder that holds the clients' ``source_folder``s.
 
-        As always in Spark, hidden and empty files are passed over.
+        A file is for the feed of its folder's client that its name fits. One that fits only a
+        feed of somebody else is set aside as ``MISFILED``.
         """
-        targets = [F.when(feed.takes_file(), feed.table) for feed in feeds]
-        paths = _open(spark, folder, "binaryFile").select(F.col("stored_as").alias("source_file"))
-        files = paths.select(
-            "source_file",
-            F.coalesce(*targets).alias("target_table"),
-            clock_time(delivered_at).alias("delivered_at"),
-            F.lit(True).alias("has_text"),
-            F.col("source_file").alias("stored_as"),
+        feeds = clients.feeds()
+        targets = [
+            F.when((F.col("client_id") == feed.client_id) & feed.takes_name(), feed.table)
+            for feed in feeds
+        ]
+        is_misfiled = F.isnull("target_table") & any_of(feed.takes_name() for feed in feeds)
+        files = (
+            materialize(folders.list_files(spark, folder))
+            .withColumns(
+                {
+                    "source_file": F.col("stored_as"),
+                    "delivered_at": clock_time(delivered_at),
+                    "has_text": F.lit(True),
+                    "file_version": F.concat_ws("@", "size", "modified_ns"),
+                }
+            )
+            .withColumn("client_id", clients.owner())
+            .withColumn("target_table", F.coalesce(*targets))
+            .withColumn("set_aside", F.when(is_misfiled, "MISFILED"))
         )
         return cls(files, folder)
 
     def texts(self) -> DataFrame:
-        return self._texts_of(self._open("binaryFile"))
+        return folders.whole_texts(self.files, self.folder)
 
-    def lines(self) -> DataFrame:
-        """Small files are read whole. Large ones are read in splits, by many tasks at once."""
-        is_large = F.col("size") > self.split_above
-        whole = self._open("binaryFile")
-        if whole.where(is_large).isEmpty():
-            return _split_lines(self._texts_of(whole))
-        small = _split_lines(self._texts_of(whole.where(~is_large), "inner"))
-        large = _number_lines(self._open("text").where(is_large))
-        large = lookup(large, self.files, ["stored_as"], "inner")
-        return small.unionByName(large.select(*small.columns))
-
-    @cached_property
-    def _worth_opening(self) -> str:
-        """A filter on the path, which keeps Spark from opening the files landed long ago.
-
-        A list too long for a filter leaves the choice to the join with the files' contents.
-        """
-        hashes = self.files.select(F.xxhash64("stored_as")).take(MAX_FILES_IN_FILTER + 1)
-        if len(hashes) > MAX_FILES_IN_FILTER:
-            return "true"
-        listed = ", ".join(f"{value}L" for (value,) in hashes)
-        return f"xxhash64(stored_as) IN ({listed})" if hashes else "false"
-
-    def _open(self, file_format: str) -> DataFrame:
-        return _open(self.files.sparkSession, self.folder, file_format).where(self._worth_opening)
-
-    def _texts_of(self, contents: DataFrame, how: str = "left") -> DataFrame:
-        text = F.when(F.col("has_text"), F.coalesce(F.col("content").cast("string"), F.lit("")))
-        # The shuffle packs many small files into tasks of a good size, and sorts no contents.
-        files = self.files.hint("shuffle_hash")
-        listed = files.join(contents.select("stored_as", "content"), "stored_as", how)
-        return listed.select(*_FILE_COLUMNS, text.alias("text"))
-
-
-def _open(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
-    files = spark.read.load(folder, file_format, recursiveFileLookup=True, lineSep="\n")
-    return files.select(
-        "*",
-        _relative_path(SharedPath(spark, folder).absolute()).alias("stored_as"),
-        F.col("_metadata.file_size").alias("size"),
-        F.col("_metadata.file_block_start").alias("split"),
-    )
-
-
-def _relative_path(folder: str) -> Column:
-    # The path is a URI, in which a plus is itself and not a space.
-    uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    path = F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", "")
-    return F.substr(path, F.lit(len(folder.rstrip("/")) + 2))
-
-
-def _split_lines(texts: DataFrame) -> DataFrame:
-    lines = F.posexplode(F.split("text", r"\r?\n")).alias("index", "line")
-    row_seq = (F.col("index") + 1).cast("bigint").alias("row_seq")
-    return texts.select(*_FILE_COLUMNS, lines).select(*_FILE_COLUMNS, row_seq, "line")
-
-
-def _number_lines(splits: DataFrame) -> DataFrame:
-    """A line's number is its place in its split plus the lines of the file's earlier splits."""
-    lines = materialize(splits.withColumn("place", F.monotonically_increasing_id()))
-    sizes = lines.groupBy("stored_as", "split").agg(
-        F.max("place").alias("last_place"), F.count("*").alias("lines")
-    )
-    last_number = F.sum("lines").over(Window.partitionBy("stored_as").orderBy("split"))
-    shifts = sizes.select("stored_as", "split", (last_number - F.col("last_place")).alias("shift"))
-    return lookup(lines, shifts, ["stored_as", "split"]).select(
-        "stored_as",
-        (F.col("place") + F.col("shift")).alias("row_seq"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
+    def _line_runs(self) -> DataFrame:
+        return folders.line_runs(self.files.where("has_text"), self.folder, self.split_bytes)

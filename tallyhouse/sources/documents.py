@@ -30,9 +30,7 @@ class DocumentReader:
         self._document = self._format.parse(F.col(feed.text_column), nested_schema(feed))
         self._header = self._values("_transaction", HEADER_COLUMNS)
         self._item = self._values("_item", ITEM_COLUMNS)
-        self._typed = [
-            read_as(name, LINE_TYPES.get(name, T.StringType())).alias(name) for name in LINE_COLUMNS
-        ]
+        self._typed = typed_line()
 
     @classmethod
     @lru_cache
@@ -107,6 +105,11 @@ def nested_schema(feed: DocumentFeed) -> T.StructType:
     return _document_schema(feed, _leaves(feed.paths(HEADER_COLUMNS)) | items)
 
 
+def typed_line() -> list[Column]:
+    """The columns of a line item, with its numbers read from their texts."""
+    return [read_as(name, LINE_TYPES.get(name, T.StringType())).alias(name) for name in LINE_COLUMNS]
+
+
 def is_line_item() -> Column:
     """Tells the lines in :meth:`DocumentReader.contents` from the unreadable documents."""
     return F.col("item_pos").isNotNull()

@@ -33,7 +33,8 @@ RECORD_COLUMNS = {
     "payments": ("payment_id", "order_id", "payment_method", "amount", "currency", "status"),
 }
 
-# The values that a document feed takes from each transaction, and from each of its items.
+# The values that a document feed takes from each transaction, and from each of its items. A CSV
+# feed of the kind "sales" has both in one record per item.
 HEADER_COLUMNS = (
     "transaction_id",
     "order_id",
@@ -66,6 +67,7 @@ class Rule:
         word: Keep one space-separated word, counted from 1 or from the end (-1).
         date_format: Read a date with this Spark pattern and write it as ``yyyy-MM-dd``.
         decimal_comma: Read ``1.234,50`` as ``1234.50``.
+        thousands: Whether such a number may hold points; if not, they make it unreadable.
         values: Translate these values, ignoring case; others become missing.
         default: Use this where the result is blank.
     """
@@ -76,6 +78,7 @@ class Rule:
     word: int | None = None
     date_format: str | None = None
     decimal_comma: bool = False
+    thousands: bool = True
     values: Mapping[str, str] = field(default_factory=dict)
     default: str | None = None
 
@@ -98,7 +101,7 @@ class Rule:
         if self.date_format:
             value = F.try_to_date(value, self.date_format).cast("string")
         if self.decimal_comma:
-            value = F.translate(value, ",.", ".")
+            value = F.translate(value, ",.", "." if self.thousands else ".,")
         if self.values:
             value = text.map_values(value, self.values, ignore_case=True)
         if self.default is not None:
@@ -116,9 +119,13 @@ class Feed:
     files: str
     mapping: Mapping[str, Rule]
 
+    def takes_name(self) -> Column:
+        """Whether the row's ``source_file``, without its folders, is named like this feed's."""
+        return text.matches_glob(F.substring_index("source_file", "/", -1), self.files)
+
     def takes_file(self) -> Column:
-        """Whether the row's ``source_file`` is named like this feed's files."""
-        return text.matches_glob("source_file", self.files)
+        """Whether a ``source_file`` that is known to be the client's ends like this feed's."""
+        return text.matches_glob("source_file", "*" + self.files.lstrip("*"))
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
@@ -149,7 +156,7 @@ class DocumentFeed(Feed):
 
     ``client_label``, ``batch_time`` and ``transactions`` are paths from the top of a document,
     which in XML is the element ``root``. ``items`` and the header's paths start at a transaction,
-    and an item's paths at the item.
+    and an item's paths at the item. ``expected_label`` is the client's own ``client_label``.
     """
 
     format: str
@@ -158,6 +165,7 @@ class DocumentFeed(Feed):
     transactions: str
     items: str
     root: str | None = None
+    expected_label: str | None = None
     keep_empty_items: bool = False
 
     def __post_init__(self):
@@ -207,9 +215,13 @@ class Clients:
 
     @classmethod
     @cache
+    def packaged(cls, file_name: str) -> Self:
+        """The clients declared in one of this package's TOML files."""
+        return cls.from_toml((files(__package__) / file_name).read_text())
+
+    @classmethod
     def default(cls) -> Self:
-        """The clients declared in the packaged ``clients.toml``."""
-        return cls.from_toml((files(__package__) / "clients.toml").read_text())
+        return cls.packaged("clients.toml")
 
     def __iter__(self) -> Iterator[Client]:
         return iter(self.members)
@@ -226,7 +238,7 @@ class Clients:
         return [feed for client in self for feed in client.feeds if not kinds or feed.kind in kinds]
 
     def csv_feeds(self) -> list[CsvFeed]:
-        return self.feeds(*RECORD_COLUMNS)
+        return self.feeds(*RECORD_COLUMNS, "sales")
 
     def feed(self, table: str) -> Feed:
         """The feed that lands in a raw table."""
@@ -245,6 +257,13 @@ class Clients:
         tables = {feed.client_id: feed.table for feed in self.feeds(kind)}
         return text.map_values("client_id", tables).alias("source_table")
 
+    def owner(self) -> Column:
+        """The id of the client whose ``source_folder`` holds the row's ``source_file``, if any."""
+        ids = {f"{c.source_folder.strip('/')}/": c.id for c in self if c.source_folder}
+        innermost_first = sorted(ids, key=len, reverse=True)
+        cases = (F.when(F.col("source_file").startswith(top), ids[top]) for top in innermost_first)
+        return F.coalesce(*cases, F.lit(None).cast("string"))
+
     def key(self) -> Column:
         """The ``client_key`` of the row's ``client_id``."""
         keys = {client.id: client.key for client in self}
@@ -271,6 +290,8 @@ def _client(client_id: str, entry: dict) -> Client:
 def _feed(client_id: str, kind: str, entry: dict) -> Feed:
     if kind == "transactions":
         feed_type, wanted = DocumentFeed, HEADER_COLUMNS + ITEM_COLUMNS
+    elif kind == "sales":
+        feed_type, wanted = CsvFeed, HEADER_COLUMNS + ITEM_COLUMNS
     elif kind in RECORD_COLUMNS:
         feed_type, wanted = CsvFeed, RECORD_COLUMNS[kind]
     else:

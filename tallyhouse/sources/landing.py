@@ -2,6 +2,9 @@
 
 A load appends its raw rows, its quarantined rows and its history in one commit. After a stop it
 has therefore happened entirely or not at all, and the history says which files to leave out.
+
+A file that comes again under its path with other content is loaded if nothing of it was before.
+Otherwise it is set aside as ``CHANGED``, because a path and a position identify each raw row.
 """
 
 from collections.abc import Sequence
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import or_zero
 from tallyhouse.functions.columns import is_true
+from tallyhouse.functions.text import is_blank, map_values
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.union import stack
 from tallyhouse.runtime import materialize
@@ -22,6 +26,31 @@ from tallyhouse.sources.store import Route, Rows, TableStore
 
 CSV_HISTORY = "csv_load_history"
 CSV_QUARANTINE = "csv_quarantine"
+FILE_QUARANTINE = "file_quarantine"
+
+# What the histories say of each CSV file, and of each document.
+CSV_OUTCOME = (
+    "source_file",
+    "target_table",
+    "status",
+    "rows_parsed",
+    "rows_loaded",
+    "rows_rejected",
+    "first_error_line",
+)
+DOCUMENT_OUTCOME = (
+    "source_file",
+    "status",
+    "client_label",
+    "batch_time",
+    "transaction_count",
+    "loaded_at",
+)
+
+# Why a whole file with this status is quarantined.
+_REASONS = {"REJECTED": "unreadable", "MISFILED": "other_client", "CHANGED": "changed_after_load"}
+# What the history keeps of a file, besides its outcome, to recognise it when it comes again.
+_TRACKING = ("client_id", "file_version", "was_loadable")
 
 
 def history_table(feed: DocumentFeed) -> str:
@@ -39,14 +68,20 @@ def land_csv(delivery: Delivery, feeds: Sequence[CsvFeed], store: TableStore) ->
 
 def csv_load(delivery: Delivery, feeds: Sequence[CsvFeed], store: TableStore) -> dict[str, Rows]:
     """What :func:`land_csv` appends to each table, not yet committed."""
-    is_loadable = _is_loadable(feeds)
-    delivery = _not_yet_seen(delivery, store, CSV_HISTORY, is_loadable)
+    delivery = _not_yet_seen(delivery, store, CSV_HISTORY, _is_loadable(feeds))
     if delivery is None:
         return {}
-    records = parse_records(delivery.where(is_loadable).lines(), feeds)
+    records = parse_records(delivery.where(_is_taken()).lines(), feeds)
     routes = _raw_routes(feeds) | {CSV_QUARANTINE: Route(F.isnotnull("reason"), LANDING_COLUMNS)}
     landed = store.split(records, routes)
-    return {**landed.parts, CSV_HISTORY: _csv_history(delivery.files, landed.rows, is_loadable)}
+    set_aside = delivery.files.where(F.isnotnull("set_aside")).select(
+        "source_file",
+        "file_version",
+        F.col("delivered_at").alias("loaded_at"),
+        map_values("set_aside", _REASONS).alias("reason"),
+    )
+    history = _csv_history(delivery.files, landed.rows)
+    return {**landed.parts, CSV_HISTORY: history, FILE_QUARANTINE: set_aside}
 
 
 def accepted_records(delivery: Delivery, feeds: Sequence[CsvFeed]) -> dict[str, DataFrame]:
@@ -68,18 +103,20 @@ def document_load(delivery: Delivery, feed: DocumentFeed, store: TableStore) ->
     delivery = _not_yet_seen(delivery, store, history_table(feed), feed.takes_file())
     if delivery is None:
         return {}
-    documents = delivery.texts().select(
-        "source_file",
-        F.col("text").alias(feed.text_column),
-        F.col("delivered_at").alias("loaded_at"),
-    )
+    names = {"text": feed.text_column, "delivered_at": "loaded_at"}
+    described = DocumentReader.of(feed).describe(delivery.texts().withColumnsRenamed(names))
+    # Only a document that nothing but its folder assigns to the client is held to its label.
+    is_foreign = ~is_blank("client_label") & (F.col("client_label") != F.lit(feed.expected_label))
+    misfiled = F.when(F.isnotnull("client_id") & is_foreign, "MISFILED")
+    judged = described.withColumn("status", F.coalesce("set_aside", misfiled, "status"))
+    raw_columns, is_loaded = ["source_file", *names.values()], F.col("status") == "LOADED"
     routes = {
-        feed.table: Route(F.col("status") == "LOADED", documents.columns),
-        quarantine_table(feed): Route(F.col("status") == "REJECTED", documents.columns),
+        feed.table: Route(is_loaded, raw_columns),
+        quarantine_table(feed): Route(F.isnotnull("reason"), [*raw_columns, "reason"]),
     }
-    landed = store.split(DocumentReader.of(feed).describe(documents), routes)
+    landed = store.split(judged.withColumn("reason", map_values("status", _REASONS)), routes)
     history = landed.rows.select(
-        "source_file", "status", "client_label", "batch_time", "transaction_count", "loaded_at"
+        *DOCUMENT_OUTCOME, is_loaded.cast("bigint").alias("rows_loaded"), *_TRACKING
     )
     return {**landed.parts, history_table(feed): history}
 
@@ -97,7 +134,7 @@ def landed_records(store: TableStore, feeds: Sequence[CsvFeed]) -> DataFrame:
 
 def landing_totals(store: TableStore, feeds: Sequence[CsvFeed]) -> DataFrame:
     """Per raw CSV table: the files taken, the rows it holds and the rows quarantined for it."""
-    taken = store.read(CSV_HISTORY).where(F.col("status") != "SKIPPED")
+    taken = store.read(CSV_HISTORY).where(~F.col("status").isin("SKIPPED", *_REASONS))
     parts = [
         taken.select("target_table", F.lit(1).alias("file_count"), "loaded_at"),
         store.read(CSV_QUARANTINE).select("target_table", F.lit(1).alias("rows_rejected")),
@@ -116,20 +153,26 @@ def landing_totals(store: TableStore, feeds: Sequence[CsvFeed]) -> DataFrame:
     )
 
 
-def file_outcomes(store: TableStore, document_feeds: Sequence[DocumentFeed]) -> DataFrame:
-    """How many files were offered to each raw table so far, by their ``status``."""
-    targets = {history_table(feed): F.lit(feed.table) for feed in document_feeds}
-    files = stack(
-        store.read(history).select(target.alias("target_table"), "status")
-        for history, target in {CSV_HISTORY: F.col("target_table"), **targets}.items()
-    )
-    return files.groupBy(files.columns).agg(F.count("*").alias("files")).orderBy(files.columns)
+def load_history(store: TableStore, document_feeds: Sequence[DocumentFeed]) -> DataFrame:
+    """Every file that was offered so far, with its folder's client, its target and its outcome."""
+    histories = [store.read(CSV_HISTORY)] + [
+        store.read(history_table(feed)).withColumns(
+            {"target_table": F.lit(feed.table), "rows_rejected": F.lit(0).cast("bigint")}
+        )
+        for feed in document_feeds
+    ]
+    columns = ("source_file", "client_id", "target_table", "status", "rows_loaded", "rows_rejected")
+    return stack(history.select(*columns) for history in histories)
 
 
 def _is_loadable(feeds: Sequence[CsvFeed]) -> Column:
     return is_true(F.col("has_text") & F.col("target_table").isin([feed.table for feed in feeds]))
 
 
+def _is_taken() -> Column:
+    return F.col("was_loadable") & F.isnull("set_aside")
+
+
 def _not_yet_seen(
     delivery: Delivery, store: TableStore, history: str, is_loadable: Column
 ) -> Delivery | None:
@@ -138,15 +181,19 @@ def _not_yet_seen(
     A file that was skipped counts as new once it has become loadable, for instance because its
     client was added since.
     """
+    delivery = delivery.narrowed(lambda files: files.withColumn("was_loadable", is_loadable))
     if history not in store:
         return delivery
-    keys = ["source_file", "_taken"]
-    seen = store.read(history).select("source_file", (F.col("status") != "SKIPPED").alias("_taken"))
-    delivery = delivery.narrowed(
-        lambda files: materialize(
-            lookup(files.withColumn("_taken", is_loadable), seen, keys, "left_anti").drop("_taken")
-        )
-    )
+    seen, keys = store.read(history), ["source_file", "file_version", "was_loadable"]
+    loaded = seen.where("rows_loaded > 0").select("source_file", F.lit("CHANGED").alias("_changed"))
+
+    def unseen(files: DataFrame) -> DataFrame:
+        new = lookup(files, seen.select(keys), keys, "left_anti", nulls_match=True)
+        status = F.coalesce("set_aside", F.when(F.col("was_loadable"), F.col("_changed")))
+        marked = lookup(new, loaded, ["source_file"]).withColumn("set_aside", status)
+        return materialize(marked.drop("_changed"))
+
+    delivery = delivery.narrowed(unseen)
     return None if delivery.files.isEmpty() else delivery
 
 
@@ -156,7 +203,7 @@ def _raw_routes(feeds: Sequence[CsvFeed]) -> dict[str, Route]:
     return {feed.table: Route(target == feed.table, [*feed.columns, *provenance]) for feed in feeds}
 
 
-def _csv_history(files: DataFrame, records: DataFrame, is_loadable: Column) -> DataFrame:
+def _csv_history(files: DataFrame, records: DataFrame) -> DataFrame:
     per_file = records.groupBy("source_file").agg(
         F.count("*").alias("parsed"),
         F.count("reason").alias("rejected"),
@@ -164,7 +211,7 @@ def _csv_history(files: DataFrame, records: DataFrame, is_loadable: Column) -> D
     )
     parsed, rejected = or_zero("parsed"), or_zero("rejected")
     status = (
-        F.when(~is_loadable, "SKIPPED")
+        F.when(~_is_taken(), F.coalesce("set_aside", F.lit("SKIPPED")))
         .when(rejected == 0, "LOADED")
         .when(rejected == parsed, "LOAD_FAILED")
         .otherwise("PARTIALLY_LOADED")
@@ -178,4 +225,5 @@ def _csv_history(files: DataFrame, records: DataFrame, is_loadable: Column) -> D
         rejected.alias("rows_rejected"),
         "first_error_line",
         F.col("delivered_at").alias("loaded_at"),
+        *_TRACKING,
     )

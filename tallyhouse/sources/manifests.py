@@ -3,7 +3,7 @@
 import json
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple, Self
 
 from pyspark.sql import SparkSession
@@ -14,15 +14,14 @@ _PUBLISHING = threading.Lock()
 
 
 class Entry(NamedTuple):
-    """One table: the ``folders`` of its rows, and those of the ``upserts`` made by ``keys``."""
+    """One table: the ``folders`` of its rows, and the commit and stream batch that last wrote it."""
 
     name: str
     schema: dict
-    partition_by: Sequence[str]
+    layout: Mapping[str, str]
     folders: Sequence[str] = ()
-    upserts: Sequence[str] = ()
-    keys: Sequence[str] = ()
     version: int = 0
+    batch_id: int | None = None
 
 
 class Manifest(NamedTuple):

@@ -4,17 +4,18 @@ Overwriting a Parquet folder in place leaves a broken table if the job stops, an
 table that it replaces. Here every write goes to a new folder, and a small numbered manifest says
 which folders make up each table::
 
-    <root>/<table>/write=<id>/part-*.parquet
+    <root>/<table>/write=<id>/<partition>/part-*.parquet
     <root>/_manifests/0000000042.json
 
-Publishing is the creation of the next manifest, so one commit can cover several tables. Nothing
-is deleted: readers keep the version they opened. One application writes to a store at a time.
+Publishing is the creation of the next manifest, so one commit can cover several tables. A commit
+adds folders, or swaps whole partitions for rewritten ones, so a read is always a plain scan.
+Nothing is deleted: readers keep the version they opened. One application writes at a time.
 """
 
 import operator
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import copy
 from functools import partial
@@ -22,25 +23,33 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from tallyhouse.files import SharedPath
 from tallyhouse.functions.columns import quoted
-from tallyhouse.operators import merging
-from tallyhouse.runtime import in_parallel, new_folder
+from tallyhouse.operators.joins import lookup
+from tallyhouse.runtime import constant_table, in_parallel, new_folder
 from tallyhouse.sources.manifests import Entry, Manifests
 
-# Upserts are kept beside a table until there are this many, and then folded together. The table
-# itself is rewritten only once they amount to this share of its rows.
-FOLD_AFTER_UPSERTS = 20
-REWRITE_AT_SHARE = 0.1
+# The partition columns of a table, each with the SQL that derives it from a row.
+Layout = Mapping[str, str]
+# The wanted values, dates or whole numbers, of some partition columns.
+Partitions = Mapping[str, Collection]
+
+_WRITE = r"[^/]+/write=[0-9a-f-]{36}"
 
 
 class Upsert(NamedTuple):
-    """Rows that take the place of all stored rows with their keys. Repeating it is harmless."""
+    """Rows that take the place of the stored rows with the ``keys`` of ``removed``.
+
+    ``removed`` defaults to the rows themselves. Only the partitions that hold such a key are
+    rewritten, and only those ``within`` the given ones are searched for it.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
+    removed: DataFrame | None = None
+    within: Partitions | None = None
 
 
 class Route(NamedTuple):
@@ -84,41 +93,40 @@ class TableStore:
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self._entry(name).schema)
 
-    def read(self, name: str) -> DataFrame:
-        return self._current_rows(self._entry(name))
+    def layout(self, name: str) -> Layout:
+        return self._entry(name).layout
+
+    def versions(self) -> dict[str, int]:
+        """For each table, the number of the commit that last changed it."""
+        return {name: entry.version for name, entry in self._entries().items()}
+
+    def read(self, name: str, within: Partitions | None = None) -> DataFrame:
+        """A table, or some of its partitions; the others are not even listed."""
+        entry = self._entry(name)
+        return self._scan(_folders_within(entry, within), self.schema(name), entry)
 
     def read_written(self, part: Written) -> DataFrame:
         """The rows of a part of a :meth:`split`, committed or not."""
         return self._scan([part.folder], part.schema)
 
-    def read_keys(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """A table's rows for just the keys in ``rows``; none if the table is not stored yet."""
-        if name not in self:
-            return rows.limit(0)
-        entry = self._entry(name)
-        if not entry.upserts:
-            return merging.with_keys_of(self._base_rows(entry), rows, keys)
-        revisions = merging.as_revision(self._base_rows(entry), 0).union(self._revisions(entry))
-        return merging.newest(merging.with_keys_of(revisions, rows, keys), keys)
-
     def folders(self, name: str) -> list[str]:
         """The folders that make up a table now."""
-        entry = self._entry(name)
-        return self._paths([*entry.folders, *entry.upserts])
+        return self._paths(self._entry(name).folders)
 
     def unused_folders(self) -> list[str]:
-        """Replaced versions and unfinished writes. They can be removed while no job is running."""
-        written, used = set(), set()
-        for name in self.names():
-            children = SharedPath(self.spark, f"{self.root}/{name}").children()
-            written.update(f"{self.root}/{name}/{child}" for child in children)
-            used.update(re.sub(r"/_part=\d+$", "", folder) for folder in self.folders(name))
-        return sorted(written - used)
-
-    def register_views(self) -> None:
-        """Offer every table to ``spark.sql`` as a temporary view of the same name."""
-        for name in self.names():
-            self.read(name).createOrReplaceTempView(name)
+        """Replaced folders and unfinished writes. They can be removed while no job is running."""
+        entries = self._entries().values()
+        used = {folder for entry in entries for folder in entry.folders}
+        used_writes = {re.match(_WRITE, folder)[0] for folder in used}
+        unused = set()
+        for entry in entries:
+            for child in SharedPath(self.spark, f"{self.root}/{entry.name}").children():
+                write = f"{entry.name}/{child}"
+                if write not in used_writes:
+                    unused.add(write)
+                elif entry.layout:
+                    unused.update(set(self._partition_folders(write, entry.layout)) - used)
+        return self._paths(sorted(unused))
 
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
         """Replace one table and return it as stored."""
@@ -127,9 +135,9 @@ class TableStore:
 
     def compact(self, name: str) -> None:
         """Rewrite a table that has grown by many small commits into files of a good size."""
-        layout = self._entry(name).partition_by
-        rows = self.read(name).hint("rebalance", *layout)
-        self.commit(replace={name: rows}, partition_by={name: layout})
+        started_at, entry = self._manifests.latest().version, self._entry(name)
+        rows = _with_layout(self.read(name), entry.layout).hint("rebalance", *entry.layout)
+        self._manifests.publish([entry._replace(folders=self._write(entry, rows))], started_at)
 
     def split(self, rows: DataFrame, routes: Mapping[str, Route]) -> Split:
         """Write a result once for several tables, such as one and its quarantine.
@@ -152,19 +160,22 @@ class TableStore:
         append: Mapping[str, Rows] | None = None,
         upsert: Mapping[str, Upsert] | None = None,
         *,
-        partition_by: Mapping[str, Sequence[str]] | None = None,
+        layouts: Mapping[str, Layout] | None = None,
+        batch_id: int | None = None,
     ) -> None:
         """Write the tables side by side, then make all of them visible in one step.
 
-        ``partition_by`` lays out replaced tables; appends and upserts keep a table's layout.
+        ``layouts`` apply to new and replaced tables; the others keep the layout they have. A table
+        whose last change had the same ``batch_id`` is left alone, so a stream may repeat a batch.
         """
-        started_at, layouts = self._manifests.latest().version, partition_by or {}
-        writes = [
-            partial(self._new, name, rows, layouts.get(name, ()))
-            for name, rows in (replace or {}).items()
-        ]
-        writes += [partial(self._appended, *change) for change in (append or {}).items()]
-        writes += [partial(self._upserted, *change) for change in (upsert or {}).items()]
+        started_at, stored = self._manifests.latest()
+        writes = []
+        for name, change in {**(replace or {}), **(append or {}), **(upsert or {})}.items():
+            rows, entry = change.rows if isinstance(change, Upsert) else change, stored.get(name)
+            if entry is None or name in (replace or {}):
+                entry = Entry(name, rows.schema.jsonValue(), (layouts or {}).get(name, {}))
+            if batch_id is None or batch_id != entry.batch_id:
+                writes.append(partial(self._changed, entry._replace(batch_id=batch_id), change))
         if written := in_parallel(operator.call, writes):
             self._manifests.publish(written, started_at)
 
@@ -184,69 +195,48 @@ class TableStore:
                     raise FileNotFoundError(f"{folder} is gone; start again with another run id.")
         self._manifests.publish(manifests.changes(), started_at=manifests.base.version)
 
-    def _new(self, name: str, rows: Rows, partition_by: Sequence[str] = ()) -> Entry:
-        entry = Entry(name, rows.schema.jsonValue(), partition_by)
-        return entry._replace(folders=[self._write(entry, rows)])
-
-    def _appended(self, name: str, rows: Rows) -> Entry:
-        if name not in self:
-            return self._new(name, rows)
-        entry = self._entry_that_fits(name, rows, keys=())
-        return entry._replace(folders=[*entry.folders, self._write(entry, rows)])
-
-    def _upserted(self, name: str, upsert: Upsert) -> Entry:
-        if name not in self:
-            return self._new(name, upsert.rows)
-        entry = self._entry_that_fits(name, *upsert)
-        folder = self._write(entry, merging.as_revision(upsert.rows, len(entry.upserts) + 1))
-        entry = entry._replace(upserts=[*entry.upserts, folder], keys=upsert.keys)
-        return entry if len(entry.upserts) < FOLD_AFTER_UPSERTS else self._folded(entry)
-
-    def _folded(self, entry: Entry) -> Entry:
-        revisions = self._revisions(entry)
-        if revisions.count() >= REWRITE_AT_SHARE * self._base_rows(entry).count():
-            return self._new(entry.name, self._current_rows(entry), entry.partition_by)
-        as_one = merging.as_revision(merging.newest(revisions, entry.keys), 1)
-        return entry._replace(upserts=[self._write(entry, as_one)])
-
-    def _write(self, entry: Entry, rows: Rows) -> str:
+    def _changed(self, entry: Entry, change: Rows | Upsert) -> Entry:
+        rows = change.rows if isinstance(change, Upsert) else change
+        schema, touched = StructType.fromJson(entry.schema), set()
+        if (stored := schema.simpleString()) != (given := rows.schema.simpleString()):
+            raise ValueError(f"Cannot add {given} to table {entry.name!r}, which is {stored}.")
+        if isinstance(change, Upsert) and (searched := _folders_within(entry, change.within)):
+            gone = (rows if change.removed is None else change.removed).select(*change.keys)
+            matching = partial(lookup, table=gone.distinct(), on=change.keys, nulls_match=True)
+            located = self._scan(searched, schema, entry).select(*change.keys, _folder_of_row())
+            holders = matching(located, how="left_semi").select("_folder").distinct()
+            if touched := {folder for (folder,) in holders.collect()}:
+                rows = rows.union(matching(self._scan(touched, schema, entry), how="left_anti"))
+        kept = [folder for folder in entry.folders if folder not in touched]
+        return entry._replace(folders=[*kept, *self._write(entry, rows)])
+
+    def _write(self, entry: Entry, rows: Rows) -> list[str]:
         if isinstance(rows, Written):
-            return rows.folder
-        folder = _new_write(entry.name)
-        rows.write.partitionBy(*entry.partition_by).parquet(f"{self.root}/{folder}")
-        return folder
-
-    def _current_rows(self, entry: Entry) -> DataFrame:
-        rows = self._base_rows(entry)
-        return merging.overlay(rows, self._revisions(entry), entry.keys) if entry.upserts else rows
-
-    def _base_rows(self, entry: Entry) -> DataFrame:
-        return self._scan(entry.folders, StructType.fromJson(entry.schema), entry)
-
-    def _revisions(self, entry: Entry) -> DataFrame:
-        schema = StructType.fromJson(entry.schema).add(merging.REVISION, IntegerType())
-        return self._scan(entry.upserts, schema, entry)
+            return [rows.folder]
+        write, laid_out = _new_write(entry.name), _with_layout(rows, entry.layout)
+        if entry.layout and "date_key" in rows.columns:
+            # A partitioned write sorts anyway; sorting by day too lets readers skip other days.
+            laid_out = laid_out.sortWithinPartitions(*entry.layout, "date_key")
+        laid_out.write.partitionBy(*entry.layout).parquet(f"{self.root}/{write}")
+        return self._partition_folders(write, entry.layout) if entry.layout else [write]
+
+    def _partition_folders(self, write: str, layout: Layout) -> list[str]:
+        pattern = "/".join([self.root, write, *(f"{name}=*" for name in layout)])
+        return [path[path.rindex(write) :] for path in SharedPath(self.spark, pattern).matches()]
 
     def _scan(
-        self, folders: Sequence[str], schema: StructType, entry: Entry | None = None
+        self, folders: Collection[str], schema: StructType, entry: Entry | None = None
     ) -> DataFrame:
+        if not folders:
+            return constant_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema)
-        if entry and entry.partition_by:
+        if entry and entry.layout:
             reader = reader.option("basePath", f"{self.root}/{entry.name}")
         return reader.parquet(*self._paths(folders)).selectExpr(*map(quoted, schema.names))
 
-    def _paths(self, folders: Sequence[str]) -> list[str]:
+    def _paths(self, folders: Collection[str]) -> list[str]:
         return [f"{self.root}/{folder}" for folder in folders]
 
-    def _entry_that_fits(self, name: str, rows: Rows, keys: Sequence[str]) -> Entry:
-        entry = self._entry(name)
-        stored, given = self.schema(name).simpleString(), rows.schema.simpleString()
-        if stored != given:
-            raise ValueError(f"Cannot add {given} to table {name!r}, which is {stored}.")
-        if entry.upserts and list(keys) != list(entry.keys):
-            raise ValueError(f"Table {name!r} takes only upserts by {list(entry.keys)}.")
-        return entry
-
     def _entry(self, name: str) -> Entry:
         entries = self._entries()
         if name not in entries:
@@ -259,3 +249,19 @@ class TableStore:
 
 def _new_write(table: str) -> str:
     return f"{table}/write={uuid.uuid4()}"
+
+
+def _with_layout(rows: DataFrame, layout: Layout) -> DataFrame:
+    derived = {name: F.expr(sql) for name, sql in layout.items() if name not in rows.columns}
+    return rows.withColumns(derived) if derived else rows
+
+
+def _folders_within(entry: Entry, within: Partitions | None) -> list[str]:
+    steps = [{f"{name}={value}" for value in values} for name, values in (within or {}).items()]
+    return [folder for folder in entry.folders if all(s & set(folder.split("/")) for s in steps)]
+
+
+def _folder_of_row() -> Column:
+    # The path is a URI, in which a plus is itself and not a space.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(path, f".*/({_WRITE}.*)/", 1).alias("_folder")

@@ -1,34 +1,46 @@
 """The customer history, maintained from streams of customer records."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.models.history import CUSTOMER_VERSIONING, identified_customers
+from tallyhouse.operators.merging import with_keys_of
 from tallyhouse.runtime import materialize
-from tallyhouse.sources.store import Upsert
+from tallyhouse.sources.store import Layout, Upsert
 from tallyhouse.streaming.base import StreamJob
 
 
+@dataclass(frozen=True)
 class CustomerHistory(StreamJob):
     """Recomputes the versions of just those customers that a batch touches.
 
     Versions alone are not enough for that: a late record can split one, and only the observations
-    inside it tell where the old values resume. So each customer's record per load is stored too.
+    inside it tell where the old values resume. So each customer's record per load is appended to
+    a second table. Both are hashed into ``buckets``, of which a batch reads only its customers'.
     """
 
     name = "dim_customer_history_live"
     observations = "customer_observations"
 
+    buckets: int = 16
+
+    def first_layout(self) -> Layout:
+        return {"_bucket": f"pmod(xxhash64(client_id, customer_id), {self.buckets})"}
+
     def stream(self) -> DataFrame:
         return identified_customers(self.records("customers"))
 
-    def merge(self, batch: DataFrame) -> None:
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
         store, keys = self.warehouse.store, CUSTOMER_VERSIONING.keys
-        earlier = store.read_keys(self.observations, batch, keys)
-        records = batch.unionByName(earlier, allowMissingColumns=True)
-        observed = materialize(CUSTOMER_VERSIONING.observations(records))
+        observed = new = materialize(CUSTOMER_VERSIONING.observations(batch))
+        buckets = self.partitions_of(new)
+        if self.observations in store:
+            observed = new.union(with_keys_of(store.read(self.observations, buckets), new, keys))
+        versions = Upsert(CUSTOMER_VERSIONING.versions(observed), keys, removed=new, within=buckets)
         store.commit(
-            upsert={
-                self.observations: Upsert(observed, keys),
-                self.name: Upsert(CUSTOMER_VERSIONING.versions(observed), keys),
-            }
+            append={self.observations: new},
+            upsert={self.name: versions},
+            layouts=dict.fromkeys([self.observations, self.name], self.layout),
+            batch_id=batch_id,
         )

@@ -15,7 +15,7 @@ class CsvLanding(StreamJob):
     def stream(self) -> DataFrame:
         return self.read(CSV_DELIVERIES, CSV_DELIVERIES_SCHEMA)
 
-    def merge(self, batch: DataFrame) -> None:
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
         self.warehouse.land(TableDelivery.of_csv(batch), self.warehouse.clients.csv_feeds())
 
     def result(self) -> DataFrame:

@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models import facts, staging
-from tallyhouse.operators.union import stack
-from tallyhouse.runtime import materialize, spread
-from tallyhouse.sources.feeds import LINE_ARRIVAL, Feed
-from tallyhouse.sources.store import Upsert
-from tallyhouse.streaming.base import StreamJob
+from tallyhouse.runtime import materialize
+from tallyhouse.sources.feeds import LINE_ARRIVAL
+from tallyhouse.streaming.base import FirstArrivals
 
 # The models that must be published before the stream starts.
 PREREQUISITES = ("stg_orders", "dim_customer", "dim_product")
@@ -25,8 +23,8 @@ LINE_IDENTITY = (
 )
 
 
-class LineFact(StreamJob):
-    """Keys new lines against the stored dimensions, and drops repeats across all batches.
+class LineFact(FirstArrivals):
+    """Drops repeats across all batches, and keys the other lines against the stored dimensions.
 
     Each batch reads the dimensions as last published. A repeat that arrived earlier than the
     stored line replaces it, so the outcome is that of a full build.
@@ -37,25 +35,19 @@ class LineFact(StreamJob):
 
     def stream(self) -> DataFrame:
         feeds = self.warehouse.clients.feeds("transactions")
-        tagged = [self.read_raw(feed).withColumn("table", F.lit(feed.table)) for feed in feeds]
-        return stack(tagged, fill_missing=True)
+        judged = staging.with_rejection_reason(staging.document_contents(feeds, self.read_raw))
+        return self.new_firsts(judged, staging.content_identity(), LINE_ARRIVAL)
 
-    def merge(self, batch: DataFrame) -> None:
-        def documents(feed: Feed) -> DataFrame:
-            return spread(batch.where(F.col("table") == feed.table), "source_file")
-
-        store, clients = self.warehouse.store, self.warehouse.clients
-        contents = materialize(staging.document_contents(clients.feeds("transactions"), documents))
-
-        stored = map(store.read, PREREQUISITES)
-        orders, customers, products = facts.named_by(contents, *stored, clients)
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        store, clients, firsts = self.warehouse.store, self.warehouse.clients, materialize(batch)
+        lines = staging.with_positive_quantity(firsts.where(F.isnull("reason")))
+        orders, customers, products = facts.named_by(lines, *map(store.read, PREREQUISITES), clients)
         orders = facts.order_context(orders, self.warehouse.calendar)
-        lines = staging.staged_lines(contents)
         keyed = facts.line_fact(lines, orders, customers, products, clients)
-        rejected = staging.with_rejection_reason(contents).dropna(subset=["reason"]).distinct()
+        change = self.displacing(keyed, facts.line_measures(lines, clients), LINE_IDENTITY)
         store.commit(
-            upsert={
-                self.name: self.keeping_first(keyed, LINE_IDENTITY, LINE_ARRIVAL),
-                self.quarantine: Upsert(rejected, ["client_id", *LINE_ARRIVAL]),
-            }
+            append={self.quarantine: firsts.where(F.isnotnull("reason")).drop("displaces")},
+            upsert={self.name: change},
+            layouts={self.name: self.layout},
+            batch_id=batch_id,
         )

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import any_of
 from tallyhouse.models import staging
 from tallyhouse.models.facts import ORDER_KEY
+from tallyhouse.runtime import materialize
 from tallyhouse.sources.feeds import RECORD_ARRIVAL
-from tallyhouse.streaming.base import StreamJob
+from tallyhouse.streaming.base import FirstArrivals, StreamJob
 
 ALERT_ABOVE_PERCENT = 7
 HEALTH_STATE_PARTITIONS = 2
 
 
-class StagedOrders(StreamJob):
+class StagedOrders(FirstArrivals):
     """Keeps each order's earliest record, even if that comes in a late batch.
 
     Invalid first records are stored too, because they must keep blocking valid later ones.
@@ -24,14 +25,18 @@ class StagedOrders(StreamJob):
     name = "first_order_records"
 
     def stream(self) -> DataFrame:
-        return self.records("orders")
-
-    def merge(self, batch: DataFrame) -> None:
-        firsts = self.keeping_first(batch, ORDER_KEY, RECORD_ARRIVAL)
-        self.warehouse.store.commit(upsert={self.name: firsts})
+        return self.new_firsts(self.records("orders"), ORDER_KEY, RECORD_ARRIVAL)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        firsts = materialize(batch)
+        self.warehouse.store.commit(
+            upsert={self.name: self.displacing(firsts.drop("displaces"), firsts, ORDER_KEY)},
+            layouts={self.name: self.layout},
+            batch_id=batch_id,
+        )
 
     def result(self) -> DataFrame:
-        return staging.usable_orders(super().result())
+        return staging.without_place(staging.usable_orders(super().result()))
 
 
 class OrderFeedHealth(StreamJob):
@@ -67,5 +72,5 @@ class OrderFeedHealth(StreamJob):
             .withColumn("is_alert", is_alert)
         )
 
-    def merge(self, batch: DataFrame) -> None:
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
         self.warehouse.store.commit(replace={self.name: batch})

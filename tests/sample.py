@@ -19,15 +19,14 @@ def write_files(folder: Path, files: Mapping[str, str]) -> str:
 
 
 def delivered(folder: Path, files: Mapping[str, str], to: Warehouse) -> FolderDelivery:
-    feeds = to.clients.feeds()
-    return FolderDelivery.found_in(to.spark, write_files(folder, files), feeds, to.run_time)
+    return FolderDelivery.found_in(to.spark, write_files(folder, files), to.clients, to.run_time)
 
 
 def csv_file(*records: str) -> str:
     return "\n".join(["header", "", *records, ""])
 
 
-def xml_file(*transactions: tuple) -> str:
+def xml_file(*transactions: tuple, day: str = "2025-11-20", hour: int | None = None) -> str:
     """A transaction is id, order, customer, method, amount, then items of SKU, count, price."""
 
     def item(sku: str, quantity: object, price: object) -> str:
@@ -38,13 +37,14 @@ def xml_file(*transactions: tuple) -> str:
 
     elements = [
         f"<Transaction><TransactionID>{txn}</TransactionID>"
-        f"<Order><OrderID>{order}</OrderID><OrderDate>2025-11-20</OrderDate>"
+        f"<Order><OrderID>{order}</OrderID><OrderDate>{day}</OrderDate>"
         f"<Customer><CustomerID>{customer}</CustomerID></Customer></Order>"
         f"<Items>{''.join(item(*values) for values in items)}</Items>"
         f"<Payment><Method>{method}</Method><Amount>{amount}</Amount></Payment></Transaction>"
         for txn, order, customer, method, amount, *items in transactions
     ]
-    return f"<SalesData>{''.join(elements)}</SalesData>"
+    made = "" if hour is None else f' generatedAt="{day}T{hour:02}:30:00Z"'
+    return f"<SalesData{made}>{''.join(elements)}</SalesData>"
 
 
 def json_file(*transactions: tuple) -> str:
@@ -62,14 +62,14 @@ def json_file(*transactions: tuple) -> str:
 
 
 FIRST_DELIVERY = {
-    "Customer.csv": csv_file(
+    "inbound/a/Customer.csv": csv_file(
         "K1,Ada,Quill,ada@shop.example,GOLD,Web,true",
         "K2,Bo,Reed,bo@shop,,Referral,0",
         "UNKNOWN,,,,TIN,Web,maybe",
         "",
         "K1,Ada,Quill,ada.later@shop.example,PLATINUM,Web,true",
     ),
-    "Orders.csv": csv_file(
+    "inbound/a/Orders.csv": csv_file(
         "N1,K1,2025-11-10,COMPLETED,Web",
         "N2,K9,2025-12-01,COMPLETED,Mobile     <-- unknown customer",
         "N3,K2,,PENDING,Web",
@@ -77,26 +77,26 @@ FIRST_DELIVERY = {
         "N4,K2,2026-01-02,CANCELLED,Web",
         "N5,too short",
     ),
-    "Products.csv": csv_file("S1,HDMI Cable 2m,Cables,10,USD,true", 'S2,"Pad, XL",Desk,-4.5,USD,1'),
-    "ClientA_Transactions_1.xml": xml_file(
+    "inbound/a/Products.csv": csv_file("S1,HDMI Cable 2m,Cables,10,USD,true", 'S2,"Pad, XL",Desk,-4.5,USD,1'),
+    "inbound/a/ClientA_Transactions_1.xml": xml_file(
         ("T1", "N1", "K1", "CreditCard", "24.50", ("S1", 2, "10.00"), ("S2", 1, "-4.50")),
         ("T2", "N2", "K9", "", "-10", ("", -1, "10")),
         ("T3", "N3", "K2", "Voucher", "5", ("S1", "many", "5")),
         ("", "N1", "K1", "PayPal", "1", ("S1", 1, "1")),
     ),
-    "ClientA_Transactions_2.xml": xml_file(("T1", "N1", "K1", "PayPal", "9", ("S1", -2, "10.0"))),
-    "ClientA_Transactions_3.xml": "<SalesData><Transaction>",
-    "ClientA_Transactions_4.txt": xml_file(("T4", "N4", "K2", "PayPal", "9", ("S1", 1, "9"))),
-    "other/Customer.CSV": csv_file("K1,Cy van Dorn,cy@mail.example,vip,yes", "K3,,,,no"),
-    "other/Order.csv": csv_file("N1,K1,2025-12-24,COMPLETED", "N7,K3,2025-12-25,PENDING"),
-    "other/Product.csv": csv_file("S9,hdmi-cabel 2M,Wires,12.00,USD,true"),
-    "other/Payments.csv": csv_file(
+    "inbound/a/ClientA_Transactions_2.xml": xml_file(("T1", "N1", "K1", "PayPal", "9", ("S1", -2, "10.0"))),
+    "inbound/a/ClientA_Transactions_3.xml": "<SalesData><Transaction>",
+    "inbound/a/ClientA_Transactions_4.txt": xml_file(("T4", "N4", "K2", "PayPal", "9", ("S1", 1, "9"))),
+    "inbound/c/Customer.CSV": csv_file("K1,Cy van Dorn,cy@mail.example,vip,yes", "K3,,,,no"),
+    "inbound/c/Order.csv": csv_file("N1,K1,2025-12-24,COMPLETED", "N7,K3,2025-12-25,PENDING"),
+    "inbound/c/Product.csv": csv_file("S9,hdmi-cabel 2M,Wires,12.00,USD,true"),
+    "inbound/c/Payments.csv": csv_file(
         "P1,N1,PayPal,36.00,USD,SETTLED",
         "P2,N1,PayPal,-12.00,USD,refunded",
         "P3,N8,Cash,0,USD,SETTLED",
         "P1,N1,PayPal,36.00,USD,SETTLED",
     ),
-    "other/transactions.json": json_file(
+    "inbound/c/transactions.json": json_file(
         ("U1", "N1", "K1", "PayPal", 36, ("S9", 3, 12.0)),
         ("U1", "N1", "K1", "PayPal", 36),
         ("U2", None, "UNKNOWN", "BankTransfer", "7", ("S1", "1", "7")),
@@ -104,11 +104,11 @@ FIRST_DELIVERY = {
 }
 
 CORRECTIONS = {
-    "late/Customer.csv": csv_file(
+    "inbound/a/late/Customer.csv": csv_file(
         "K9,Eve,Late,eve@shop.example,SILVER,Web,true",
         "K2,Bo,Reed,bo@old.example,,Referral,0",
         "K2,Bo,Reed,bo@shop.example,,Referral,0",
         "K1,Ada,Quill,ada@shop.example,GOLD,Fair,true",
     ),
-    "late/Orders.csv": csv_file("N3,K2,2025-11-13,PENDING,Web", "N1,K1,2025-11-30,PENDING,Web"),
+    "inbound/a/late/Orders.csv": csv_file("N3,K2,2025-11-13,PENDING,Web", "N1,K1,2025-11-30,PENDING,Web"),
 }

@@ -1,25 +1,28 @@
 """Updating a built warehouse, against rebuilding it. All records are made up."""
 
+from dataclasses import replace
+from datetime import datetime
+
 import pytest
 
 from tallyhouse.plans import increment
 from tallyhouse.plans.warehouse import RUN_TIME_COLUMN, Warehouse
 from tallyhouse.sources.manifests import Manifests
 from tests.sample import CORRECTIONS, csv_file, delivered, json_file, xml_file
-from tests.support import rows
+from tests.support import final_plan, rows, values
 
 SECOND_DELIVERY = {
     **CORRECTIONS,
-    "next/Orders.csv": csv_file("N6,K9,2025-11-02,PENDING,Web", "N7,,2025-11-02,PENDING,Web"),
-    "next/Customer.CSV": csv_file(",No Id,,,yes"),
-    "next/Product.csv": csv_file("S1,Awaited Lamp,Desk,7,USD,true", "S9,Renamed,Wires,1,USD,true"),
-    "next/Payments.csv": csv_file("P1,N1,PayPal,99,USD,FAILED", "P4,N7,PayPal,5,USD,PENDING"),
-    "next/ClientA_Transactions_5.xml": xml_file(
+    "inbound/a/next/Orders.csv": csv_file("N6,K9,2025-11-02,PENDING,Web", "N7,,2025-11-02,PENDING,Web"),
+    "inbound/c/next/Customer.CSV": csv_file(",No Id,,,yes"),
+    "inbound/c/next/Product.csv": csv_file("S1,Awaited Lamp,Desk,7,USD,true", "S9,Renamed,Wires,1,USD,true"),
+    "inbound/c/next/Payments.csv": csv_file("P1,N1,PayPal,99,USD,FAILED", "P4,N7,PayPal,5,USD,PENDING"),
+    "inbound/a/next/ClientA_Transactions_5.xml": xml_file(
         ("T1", "N1", "K1", "CreditCard", "30", ("S1", 2, "10"), ("S1", 1, "5.50")),
         ("T5", "N6", "K9", "PayPal", "3", ("S7", 1, "3")),
         (" ", "N6", "K9", "PayPal", "3", ("S7", 1, "3")),
     ),
-    "next/transactions.json": json_file(("U2", None, None, "PayPal", 1, ("S9", 1, 1))),
+    "inbound/c/next/transactions.json": json_file(("U2", None, None, "PayPal", 1, ("S9", 1, 1))),
 }
 MEMBERS = {"dim_customer": ("customer_key", "customer_id"), "dim_product": ("product_key", "sku")}
 
@@ -58,6 +61,41 @@ def test_an_update_equals_a_rebuild_but_keeps_the_keys(warehouse, tmp_path):
     assert updated == contents(warehouse)
 
 
+def test_back_dated_records_take_the_place_of_stored_ones(warehouse, tmp_path):
+    earlier = {
+        "inbound/a/old/Customer.csv": csv_file("K2,Bob,Reed,bob@shop.example,GOLD,Web,1"),
+        "inbound/a/old/Orders.csv": csv_file(
+            "N1,K1,someday,PENDING,Web", "N2,K9,2025-11-03,PENDING,Web", "N3,K2,2025-11-04,PENDING,"
+        ),
+        "inbound/a/old/ClientA_Transactions.xml": xml_file(
+            ("T1", "N1", "K1", "BankTransfer", "20", ("S1", 2, "10"))
+        ),
+        "inbound/c/old/Payments.csv": csv_file("P1,N1,PayPal,777,USD,SETTLED"),
+        "inbound/c/old/transactions.json": json_file(("U1", "N1", "K1", None, 1, ("S9", -3, 12))),
+    }
+    keys = rows(warehouse.table("dim_customer"), "customer_key", "customer_id")
+    back_dated = replace(warehouse, run_time=datetime(2025, 11, 1))
+    increment.update(warehouse, delivered(tmp_path, earlier, back_dated))
+    assert rows(warehouse.table("dim_customer"), "customer_key", "customer_id") == keys
+    assert values(warehouse.table("stg_payments"), "amount") == [-12, 0, 777]
+    updated = contents(warehouse)
+
+    warehouse.build()
+    assert updated == contents(warehouse)
+
+
+def test_a_new_sale_is_appended_and_reaches_reports_that_were_stored_before(warehouse, tmp_path):
+    warehouse.build(["fact_lines_flagged", "revenue_by_month"])
+    assert values(warehouse.table("revenue_by_month"), "revenue") == [20, 43]
+    files = set(warehouse.table("fact_orders").inputFiles())
+
+    sale = json_file(("U9", "N1", "K1", "PayPal", 1000, ("S9", 1, 1000)))
+    increment.update(warehouse, delivered(tmp_path, {"inbound/c/9/transactions.json": sale}, warehouse))
+    assert files < set(warehouse.table("fact_orders").inputFiles())
+    assert "Join" not in final_plan(warehouse.table("fact_orders"))
+    assert values(warehouse.table("revenue_by_month"), "revenue") == [20, 1043]
+
+
 def test_an_update_that_stops_leaves_its_files_to_be_landed(warehouse, tmp_path, monkeypatch):
     def stop(*_arguments):
         raise InterruptedError

@@ -8,13 +8,13 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.sources import deliveries, landing, typed_csv
+from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.sources import landing, typed_csv
 from tallyhouse.sources.deliveries import CSV_DELIVERIES_SCHEMA, FolderDelivery, TableDelivery
 from tallyhouse.sources.feeds import Clients
-from tests.sample import write_files
-from tests.support import assert_rows, rows, settings, table, values
+from tests.sample import delivered, write_files
+from tests.support import assert_rows, rows, table, values
 
 ORDERS = Clients.default().feed("client_c_orders")
 XML = Clients.default().feed("client_a_transactions_xml")
@@ -27,7 +27,7 @@ def queued(*files: tuple[str, str | None, str | None]) -> TableDelivery:
 
 
 def found_in(folder: Path) -> FolderDelivery:
-    return FolderDelivery.found_in(SparkSession.active(), str(folder), [ORDERS, XML], NOW)
+    return FolderDelivery.found_in(SparkSession.active(), str(folder), Clients.default(), NOW)
 
 
 def test_fields_are_trimmed_unquoted_and_nulled(store):
@@ -70,7 +70,8 @@ def test_the_history_says_what_became_of_each_file(store):
     )
     for _ in range(2):
         landing.land_csv(delivery, [ORDERS], store)
-    assert rows(store.read(landing.CSV_HISTORY).drop("target_table", "loaded_at")) == [
+    history = store.read(landing.CSV_HISTORY).select(*landing.CSV_OUTCOME)
+    assert rows(history.drop("target_table")) == [
         ("1", "LOADED", 1, 1, 0, None),
         ("2", "PARTIALLY_LOADED", 2, 1, 1, 4),
         ("3", "LOAD_FAILED", 2, 0, 2, 3),
@@ -92,42 +93,74 @@ def test_a_file_queued_twice_in_one_delivery_is_landed_once(store):
     assert values(store.read(landing.CSV_HISTORY), "rows_loaded") == [1]
 
 
-@pytest.mark.parametrize("files_in_filter", [0, 10])
-def test_landing_a_folder_again_takes_only_new_files(store, tmp_path, monkeypatch, files_in_filter):
-    monkeypatch.setattr(deliveries, "MAX_FILES_IN_FILTER", files_in_filter)
-    names = ["day=1/Order.csv", "déjà vu +100%/Order.csv"]
-    for name in names:
-        write_files(tmp_path, {name: HEAD + "a,b,c,d"})
-        landing.land_csv(found_in(tmp_path), [ORDERS], store)
-    assert values(store.read(ORDERS.table), "source_file") == names
-
-
-def test_files_off_the_list_are_never_opened(tmp_path):
-    write_files(tmp_path, {"new/Order.csv": "x", "old/Order.csv": "y" * 100})
-    with_limit = {"spark.sql.sources.binaryFile.maxLength": "10"}
-    with settings(SparkSession.active(), with_limit):
-        fresh = found_in(tmp_path).where(F.col("source_file").startswith("new"))
-        assert values(fresh.texts(), "text") == ["x"]
+def test_landing_a_folder_again_opens_only_the_new_files(store, tmp_path):
+    old, new = "inbound/c/day=1/Order.csv", "inbound/c/déjà vu +100%/Order.csv"
+    write_files(tmp_path, {old: HEAD + "a,b,c,d"})
+    landing.land_csv(found_in(tmp_path), [ORDERS], store)
+    write_files(tmp_path, {new: HEAD + "a,b,c,d"})
+    both = found_in(tmp_path)
+    (tmp_path / old).unlink()
+    landing.land_csv(both, [ORDERS], store)
+    assert values(store.read(ORDERS.table), "source_file") == [old, new]
+
+
+@pytest.mark.parametrize("split_bytes", [1, 7, 4_096])
+def test_a_file_has_the_same_lines_however_it_is_split(tmp_path, split_bytes):
+    lines = ["a,é", "", "x" * 40, "b\rc", "\ufeffd", "last\r"]
+    write_files(tmp_path, {"big": "\ufeff" + "\r\n".join(lines), "small": "a\n", "_empty": ""})
+    read = replace(found_in(tmp_path), split_bytes=split_bytes).lines()
+    numbered = [("big", *line) for line in enumerate(lines, start=1)]
+    expected = [("_empty", 1, ""), *numbered, ("small", 1, "a"), ("small", 2, "")]
+    assert rows(read, "source_file", "row_seq", "line") == expected
 
 
-def test_a_large_file_is_read_in_splits_with_the_same_line_numbers(spark, tmp_path):
-    lines = [f"order {number},é,,NEW" if number % 7 else "" for number in range(1, 3_000)]
-    write_files(tmp_path, {"big/Order.csv": "\r\n".join(lines), "small/Order.csv": "a\nb"})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        read = replace(found_in(tmp_path), split_above=100).lines()
-    expected = [("big/Order.csv", *line) for line in enumerate(lines, start=1)]
-    expected += [("small/Order.csv", 1, "a"), ("small/Order.csv", 2, "b")]
-    assert rows(read, "source_file", "row_seq", "line") == expected
+def test_a_shared_inbox_is_landed_by_folder_and_every_file_accounted_for(spark, tmp_path):
+    json_table, product = "client_c_transactions_json", HEAD + "S1,Lamp,Desk,1,USD,true"
+    files = {
+        "inbound/a/.keep": ("", "A", None, "SKIPPED", 0),
+        "inbound/a/1/ClientA_Transactions.xml": ("", "A", XML.table, "REJECTED", 0),
+        "inbound/a/ClientA_Transactions.xml": ('<a client="ClientC"/>', "A", XML.table, "MISFILED", 0),
+        "inbound/a/Products.csv": (product, "A", "client_a_products", "LOADED", 1),
+        "inbound/a/_late_Orders.csv": (HEAD, "A", None, "SKIPPED", 0),
+        "inbound/archive/Products.csv": (product, None, None, "MISFILED", 0),
+        "inbound/c/Products.csv": (product, "C", None, "MISFILED", 0),
+        "inbound/c/_late_transactions.json": ('{"client": " "}', "C", json_table, "LOADED", 1),
+    } | {f"inbound/c/_{n}/x/Order.csv": ("", "C", ORDERS.table, "LOADED", 0) for n in range(9)}
+    warehouse = Warehouse.open(spark, None)
+    delivery = delivered(tmp_path, {name: file[0] for name, file in files.items()}, warehouse)
+    for _ in range(2):
+        warehouse.land(delivery)
+    history = landing.load_history(warehouse.store, warehouse.clients.feeds("transactions"))
+    assert_rows(history, [(name, *file[1:], 0) for name, file in files.items()])
+    assert values(warehouse.table("client_a_products"), "source_file") == ["inbound/a/Products.csv"]
+    assert values(warehouse.table(landing.FILE_QUARANTINE), "reason") == ["other_client"] * 2
+    set_aside = warehouse.table(landing.quarantine_table(XML))
+    assert values(set_aside, "reason") == ["other_client", "unreadable"]
+
+
+def test_a_mended_file_is_loaded_and_an_overwritten_one_recorded(spark, tmp_path):
+    warehouse = Warehouse.open(spark, None)
+    document, orders = "inbound/a/ClientA_Transactions.xml", "inbound/c/Order.csv"
+    for xml, record in [("<SalesData", "a,b,c,d"), ("<SalesData/>", "other,b,c,d")]:
+        warehouse.land(delivered(tmp_path, {document: xml, orders: HEAD + record}, warehouse))
+    assert rows(landing.load_history(warehouse.store, [XML]), "source_file", "status") == [
+        (document, "LOADED"),
+        (document, "REJECTED"),
+        (orders, "CHANGED"),
+        (orders, "LOADED"),
+    ]
+    assert values(warehouse.table(ORDERS.table), "order_id") == ["a"]
+    assert values(warehouse.table(landing.FILE_QUARANTINE), "reason") == ["changed_after_load"]
 
 
 def test_documents_are_landed_unchanged_or_quarantined(store, tmp_path):
     sound, cut_off = "<SalesData>\r\n <!-- é --> </SalesData>\n", "<SalesData><Trans"
-    names = ["ClientA_Transactions_1.xml", "ClientA_Transactions_2.xml", "ClientA_Transactions.txt"]
+    names = [f"inbound/a/ClientA_Transactions_{end}" for end in ("1.xml", "2.xml", "3.txt")]
     write_files(tmp_path, dict(zip(names, [sound, cut_off, sound])))
     for _ in range(2):
         landing.land_documents(found_in(tmp_path), XML, store)
     assert rows(store.read(XML.table)) == [(names[0], sound, NOW)]
-    assert rows(store.read(landing.quarantine_table(XML))) == [(names[1], cut_off, NOW)]
+    assert rows(store.read(landing.quarantine_table(XML))) == [(names[1], cut_off, NOW, "unreadable")]
     history = store.read(landing.history_table(XML))
     assert values(history, "status") == ["LOADED", "REJECTED", "SKIPPED"]
 

@@ -1,6 +1,5 @@
 """Stored tables, upserts and scratch space."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +11,7 @@ from tallyhouse.operators.merging import new_firsts
 from tallyhouse.runtime import in_parallel, materialize, scratch_folder, scratch_scope
 from tallyhouse.sources.manifests import Entry, Manifests
 from tallyhouse.sources.store import Route, TableStore, Upsert
-from tests.support import column, rows, table, values
+from tests.support import column, final_plan, rows, table, values
 
 
 def test_a_table_can_be_replaced_by_a_result_of_its_own(store):
@@ -48,11 +47,11 @@ def test_appended_rows_must_have_the_tables_columns(store):
 
 def test_partitioned_tables_keep_column_order_types_and_layout(store):
     first = table("shop string, n int", ("007", 1), (None, 2))
-    store.commit(replace={"sales": first}, partition_by={"sales": ["shop"]})
+    store.commit(replace={"sales": first}, layouts={"sales": {"shop": "shop"}})
     store.commit(append={"sales": first.limit(0)})
     store.commit(append={"sales": table("shop string, n int", ("8", 3))})
     assert rows(store.read("sales")) == [("007", 1), ("8", 3), (None, 2)]
-    assert Path(store.folders("sales")[-1], "shop=8").is_dir()
+    assert store.folders("sales")[-1].endswith("/shop=8")
 
 
 def test_one_write_can_fill_several_tables(store):
@@ -72,16 +71,15 @@ def test_one_write_can_fill_several_tables(store):
 
 def test_compacting_keeps_the_rows_and_the_layout(store):
     sales = table("shop string, n int", ("a", 1), ("b", 2))
-    store.commit(replace={"sales": sales}, partition_by={"sales": ["shop"]})
+    store.commit(replace={"sales": sales}, layouts={"sales": {"shop": "shop"}})
     store.commit(append={"sales": sales})
     store.compact("sales")
-    (folder,) = store.folders("sales")
     assert rows(store.read("sales")) == rows(sales.union(sales))
-    assert len(list(Path(folder).glob("shop=*/*.parquet"))) == 2
+    assert len(store.read("sales").inputFiles()) == 2
 
 
 def test_a_commit_fails_if_its_table_changed_while_it_was_writing(spark, tmp_path):
-    manifests, entry = Manifests(spark, str(tmp_path)), Entry("numbers", {}, [])
+    manifests, entry = Manifests(spark, str(tmp_path)), Entry("numbers", {}, {})
     manifests.publish([entry], started_at=0)
     manifests.publish([entry._replace(name="other")], started_at=0)
     with pytest.raises(RuntimeError, match="meanwhile"):
@@ -94,30 +92,30 @@ def test_an_upsert_replaces_all_rows_of_its_keys(store):
     for records in (first, second, second):
         store.commit(upsert={"tags": Upsert(table("id int, tag string", *records), ["id"])})
     assert rows(store.read("tags")) == [(1, "e"), (2, "c"), (None, "f"), (None, "g")]
-    assert rows(store.read_keys("tags", column("id int", 1, 1, 2), ["id"])) == [(1, "e"), (2, "c")]
-    with pytest.raises(ValueError, match="only upserts by"):
-        store.commit(append={"tags": table("id int, tag string", *first)})
-
-
-def test_a_table_is_rewritten_only_for_enough_upserted_rows(spark, store, monkeypatch):
-    def upsert(first: int, count: int, mark: str) -> None:
-        marked = spark.range(first, first + count).withColumn("mark", F.lit(mark))
-        store.commit(upsert={"marks": Upsert(marked, ["id"])})
-        expected.update(dict.fromkeys(range(first, first + count), mark))
-
-    monkeypatch.setattr("tallyhouse.sources.store.FOLD_AFTER_UPSERTS", 2)
-    expected = {}
-    upsert(0, 100, "start")
-    (original,) = store.folders("marks")
-    for first, mark in enumerate("abc"):
-        upsert(first, 2, mark)
-    assert store.folders("marks")[:-1] == [original]
-    assert rows(store.read("marks")) == sorted(expected.items())
-
-    upsert(90, 30, "many")
-    (rewritten,) = store.folders("marks")
-    assert rewritten != original
-    assert rows(store.read("marks")) == sorted(expected.items())
+
+
+def test_an_upsert_rewrites_only_the_partitions_that_hold_its_keys(spark, tmp_path):
+    store, schema = TableStore(spark, str(tmp_path / "a+b 100%")), "id int, shop string"
+    first = table(schema, (1, "é/a+b c%"), (2, "é/a+b c%"), (11, "x"), (12, None))
+    store.commit(replace={"sales": first}, layouts={"sales": {"_ten": "id DIV 10", "shop": "shop"}})
+    before = set(store.folders("sales"))
+
+    store.commit(upsert={"sales": Upsert(table(schema, (2, "x"), (21, "x")), ["id"])})
+    (replaced,) = before - set(store.folders("sales"))
+    assert "_ten=0" in replaced and store.unused_folders() == [replaced]
+    assert rows(store.read("sales")) == [(1, "é/a+b c%"), (2, "x"), (11, "x"), (12, None), (21, "x")]
+    assert "Join" not in final_plan(store.read("sales"))
+    assert values(store.read("sales", {"_ten": [1, 2]}), "id") == [11, 12, 21]
+
+    store.commit(upsert={"sales": Upsert(first.limit(0), ["id"], removed=store.read("sales"))})
+    assert rows(store.read("sales")) == []
+
+
+def test_a_batch_that_is_committed_again_is_appended_once(store):
+    for batch_id in (0, 0, 1):
+        store.commit(append={"numbers": column("n int", batch_id)}, batch_id=batch_id)
+        store.compact("numbers")
+    assert values(store.read("numbers"), "n") == [0, 1]
 
 
 def test_only_rows_that_are_new_or_earlier_than_the_held_one_are_passed_on():

@@ -2,7 +2,7 @@
 
 from pyspark.sql import types as T
 
-from tallyhouse.quality.table_contract import Field, TableContract
+from tallyhouse.quality.table_contract import Field, ForeignKey, TableContract
 from tests.support import column, rows, table
 
 STOCK = TableContract(
@@ -10,9 +10,10 @@ STOCK = TableContract(
     fields=(
         Field("sku", max_length=3, not_null=True),
         Field("units", T.IntegerType(), default="0"),
-        Field("depot", parent=("depots", "code")),
+        Field("depot"),
     ),
     unique=("sku",),
+    foreign_keys=(ForeignKey(["depot"], "depots", ["code"]),),
 )
 
 

@@ -10,21 +10,22 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.models import facts
 from tallyhouse.models.dimensions import Calendar
-from tallyhouse.plans import catalog, maintenance, order_gate
-from tallyhouse.plans.onboarding import client_footprint, onboard
+from tallyhouse.plans import catalog, constrained_star, maintenance, order_gate
+from tallyhouse.plans.onboarding import client_footprint, onboard, unfilled_columns
 from tallyhouse.plans.warehouse import TEST_RESULTS, Warehouse
 from tallyhouse.sources.feeds import Clients
-from tests.sample import CORRECTIONS, FIRST_DELIVERY, csv_file, delivered
+from tests.sample import CORRECTIONS, FIRST_DELIVERY, csv_file, delivered, xml_file
 from tests.support import column, rows, values
 
 NEWCOMER = """
 [B]
 key = 2
 name = "Client B"
+source_folder = "b"
 
 [B.customers]
 table = "b_buyers"
-files = "b/buyers.txt"
+files = "buyers.txt"
 separator = "|"
 leading_lines = 0
 columns = ["name", "number"]
@@ -33,7 +34,7 @@ mapping.last_name = { source = "name", word = -1 }
 
 [B.orders]
 table = "b_orders"
-files = "b/orders.txt"
+files = "orders.txt"
 separator = "\t"
 leading_lines = 0
 columns = ["order_id", "customer_id", "day"]
@@ -41,7 +42,7 @@ mapping.order_date = { source = "day", date_format = "dd.MM.yyyy" }
 
 [B.transactions]
 table = "b_receipts"
-files = "b/*.xml"
+files = "*.xml"
 format = "xml"
 client_label = "@shop"
 batch_time = "Head/Made"
@@ -205,6 +206,11 @@ def test_corrections_reach_both_facts_and_are_harmless_to_repeat(warehouse, tmp_
     changes = rows(warehouse.table(maintenance.CUSTOMER_CHANGES))
     assert changes == [(1, "unchanged"), (2, "updated"), (6, "inserted")]
 
+    log = warehouse.table(maintenance.KEY_REPAIRS["fact_transactions"])
+    assert rows(log, "transaction_id", "payment_method", "old_customer_key", "item_count") == [
+        ("T2", None, -1, 1),
+        ("T3", "Voucher", 2, 1),
+    ]
     keys = ("transaction_id", "customer_key", "date_key", "unmatched_customer", "unmatched_date")
     lines, headers = warehouse.tables("fact_orders", "fact_transactions")
     assert set(rows(headers, *keys)) == set(rows(lines, *keys))
@@ -215,6 +221,49 @@ def test_corrections_reach_both_facts_and_are_harmless_to_repeat(warehouse, tmp_
     assert [rows(mart) for mart in warehouse.tables("dim_customer", "fact_orders")] == marts
 
 
+def test_facts_that_would_disagree_are_left_as_they_are(warehouse, tmp_path):
+    no_orders = warehouse.using({"stg_orders": warehouse.table("stg_orders").limit(0)})
+    no_orders.publish("fact_transactions")
+    before = warehouse.store.versions()
+    with pytest.raises(maintenance.DisagreeingFactsError):
+        maintenance.apply_corrections(warehouse, delivered(tmp_path, CORRECTIONS, warehouse))
+    assert warehouse.store.versions() == before
+
+
+def test_each_documents_lines_and_money_are_accounted_for(sample):
+    assert [row[2:] for row in rows(sample.table("source_to_fact_reconciliation"))] == [
+        (4, 0, 5, 1, 0, 4, Decimal("6.50"), 1, 29, Decimal("34.50")),
+        (1, 0, 1, 0, 1, 0, -20, -20, 0, 0),
+        (3, 1, 2, 0, 0, 2, 43, 0, 0, 43),
+    ]
+
+
+def test_a_rejected_parent_takes_its_children_with_it(warehouse, tmp_path):
+    more = {
+        "inbound/a/2/Orders.csv": csv_file("N8,UNKNOWN,2025-11-10,PENDING,Web"),
+        "inbound/a/2/ClientA_Transactions.xml": xml_file(
+            ("T7", "N4", "K2", "PayPal", 1, ("S1", 10**12, 1), ("S2", 1, 1)),
+            ("T8", "N8", "K1", "PayPal", 1, ("S1", 1, 1)),
+            ("T" * 51, "N1", "K1", "PayPal", 1, ("S1", 1, 1)),
+        ),
+    }
+    warehouse.land(delivered(tmp_path, more, warehouse))
+    assert rows(constrained_star.load_star(warehouse)) == [
+        ("dim_customer", 1, "UNKNOWN", "unique"),
+        ("fact_lines_flagged", 1, "T7", "bad_type"),
+        ("fact_lines_flagged", 1, "T7", "foreign_key"),
+        ("fact_lines_flagged", 1, "T8", "foreign_key"),
+        ("fact_lines_flagged", 1, "T" * 51, "too_long"),
+        ("fact_lines_flagged", 3, "U2", "not_null"),
+        ("fact_order_summary", 1, "N4", "bad_type"),
+        ("fact_order_summary", 1, "N8", "foreign_key"),
+    ]
+    lines, orders = warehouse.tables("constrained_lines", "constrained_orders")
+    assert (lines.count(), dict(lines.dtypes)["line_total"]) == (6, "decimal(14,2)")
+    paid_by = rows(orders.where("order_id = 'N1'"), "client_id", "payment_type_key")
+    assert paid_by == [("A", None), ("C", 3)]
+
+
 def test_the_gate_quarantines_orphans_or_halts(warehouse):
     with pytest.raises(order_gate.OrphanLinesError, match="2 lines"):
         order_gate.gate_lines(warehouse, strict=True)
@@ -239,11 +288,23 @@ def test_a_client_is_added_by_declaration_alone(warehouse, tmp_path):
     ]
 
 
+def test_sales_that_come_as_csv_records_become_lines(spark, tmp_path):
+    client_b = Warehouse.open(spark, None, clients=Clients.packaged("client_b.toml"))
+    sales = "head\nV1;N1;05.11.2025;K1;S1;2;4,10;;8,20\nV1;N1;2025-11-05;K1;S2;1;4.10;;8,20"
+    client_b.land(delivered(tmp_path, {"inbound/b/Sales.csv": sales}, client_b))
+    assert rows(client_b.table("stg_transactions"), "sku", "order_date", "unit_price") == [
+        ("S1", "2025-11-05", Decimal("4.10")),
+        ("S2", None, None),
+    ]
+    unfilled = unfilled_columns(client_b, client_b.clients)
+    assert [name for table, name in unfilled if table == "client_b_sales"] == ["payment_method"]
+
+
 def test_files_that_a_given_raw_table_holds_are_not_landed_again(sample, tmp_path):
     sample.table("client_c_orders").write.parquet(str(tmp_path / "raw/client_c_orders.parquet"))
     on_top = Warehouse.open(sample.spark, str(tmp_path / "raw"))
     feed = on_top.clients.feed("client_c_orders")
-    files = dict.fromkeys(["other/Order.csv", "new/Order.csv"], csv_file("N9,K1,2025-12-01,NEW"))
+    files = dict.fromkeys(["inbound/c/Order.csv", "inbound/c/new/Order.csv"], csv_file("N9,K1,2025-12-01,NEW"))
     on_top.land(delivered(tmp_path / "inbound", files, on_top), [feed])
     assert values(on_top.raw(feed), "order_id") == ["N1", "N7", "N9"]
 
