@@ -10,8 +10,8 @@ import json
 import os
 import re
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pandas as pd
@@ -51,9 +51,10 @@ class Encoder:
     byte_ids: np.ndarray
     merge_pairs: pd.Index
     merge_results: np.ndarray
+    _tokenizer: Tokenizer | None = None
 
     @classmethod
-    def load(cls, path: str | None = None) -> "Encoder":
+    def load(cls, path: str | None = None) -> Self:
         """Read a ``tokenizers`` file and prove which of its strings are whole tokens.
 
         The default is ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
@@ -64,8 +65,8 @@ class Encoder:
         definition = tokenizer.to_str()
         settings = json.loads(definition)
         _require_plain_byte_bpe(settings)
-        ids, merges, model = settings["model"]["vocab"], settings["model"]["merges"], tokenizer.model
-        to_byte = {letter: byte for byte, letter in _SPELLING.items()}
+        ids, merges = settings["model"]["vocab"], settings["model"]["merges"]
+        model, to_byte = tokenizer.model, {letter: byte for byte, letter in _SPELLING.items()}
         added = {token["content"].encode(): token["id"] for token in settings["added_tokens"]}
         whole = {
             spelt.translate(to_byte).encode("latin-1"): token_id
@@ -175,13 +176,10 @@ class Encoder:
         return self.merge_pairs.get_indexer(pairs.ravel()).astype(np.uint32).reshape(pairs.shape)
 
     def _merged_alone(self, pre_token: bytes) -> np.ndarray:
+        self._tokenizer = self._tokenizer or Tokenizer.from_str(self.definition)
         tokens = self._tokenizer.model.tokenize(pre_token.decode("latin-1").translate(_SPELLING))
         return np.array([[token.id for token in tokens]], np.uint32)
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self.definition)
-
 
 def _require_plain_byte_bpe(settings: dict) -> None:
     model, split = settings["model"], settings["pre_tokenizer"] or {}
@@ -234,7 +232,7 @@ def _character_kinds(codes: np.ndarray) -> np.ndarray:
 
     def kind(code_point: int) -> int:
         # Asking the tokenizer's own splitter keeps us on its version of Unicode.
-        pieces = (splitter.pre_tokenize_str(example + chr(code_point)) for example in _KIND_EXAMPLES)
+        pieces = (splitter.pre_tokenize_str(first + chr(code_point)) for first in _KIND_EXAMPLES)
         return next((index for index, found in enumerate(pieces) if len(found) == 1), _BLANK)
 
     ascii_kinds = bytes(map(kind, range(0x80))).ljust(256)

@@ -2,7 +2,7 @@
 
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 # What a chain pays for each word that it skips in either text, where a matched word earns 1.
@@ -130,7 +130,7 @@ def aligned(
 def _fused(anchors: Iterable[Anchor]) -> list[Anchor]:
     """Make one of the anchors that overlap or touch on the same diagonal."""
     runs: list[list[int]] = []
-    for shift, at, length in sorted((source_at - at, at, length) for at, source_at, length in anchors):
+    for shift, at, length in sorted((a.source_at - a.at, a.at, a.length) for a in anchors):
         if runs and runs[-1][0] == shift and at <= runs[-1][2]:
             runs[-1][2] = max(runs[-1][2], at + length)
         else:
@@ -146,7 +146,8 @@ def _waves(
     This is the furthest-reaching form of edit distance (Ukkonen, 1985). On diagonal ``d`` the
     source is ``d`` words ahead. A caller may delete diagonals that it has given up.
     """
-    room, source_room = (len(text) - at, len(source) - source_at) if step > 0 else (at + 1, source_at + 1)
+    room = len(text) - at if step > 0 else at + 1
+    source_room = len(source) - source_at if step > 0 else source_at + 1
     wave = {0: 0}
     while wave:
         for diagonal, passed in wave.items():
@@ -157,7 +158,8 @@ def _waves(
         yield wave
         following: dict[int, int] = {}
         for diagonal, passed in wave.items():
-            for to, reach in (diagonal, passed + 1), (diagonal - 1, passed + 1), (diagonal + 1, passed):
+            for to in (diagonal - 1, diagonal, diagonal + 1):
+                reach = passed if to > diagonal else passed + 1
                 if following.get(to, -1) < reach <= min(room, source_room - to):
                     following[to] = reach
         wave = following
@@ -167,7 +169,7 @@ def _edit_distance(text: Sequence[int], source: Sequence[int]) -> int:
     """The word edits between two gaps, or one more than :data:`MAX_EDITS_IN_GAP` if it is more."""
     if text == source:
         return 0
-    for edits, wave in zip(range(MAX_EDITS_IN_GAP + 1), _waves(text, source, 0, 0, 1), strict=False):
+    for edits, wave in enumerate(islice(_waves(text, source, 0, 0, 1), MAX_EDITS_IN_GAP + 1)):
         if wave.get(len(source) - len(text)) == len(text):
             return edits
     return MAX_EDITS_IN_GAP + 1
@@ -176,7 +178,7 @@ def _edit_distance(text: Sequence[int], source: Sequence[int]) -> int:
 def _extension(
     text: Sequence[int], source: Sequence[int], at: int, source_at: int, step: int, identity: float
 ) -> tuple[int, int, int]:
-    """The words of text and source, and the edits, of the best extension that keeps ``identity``."""
+    """The text words, source words and edits of the best extension that keeps ``identity``."""
     best_score, best = 0.0, (0, 0, 0)
     for edits, wave in enumerate(_waves(text, source, at, source_at, step)):
         for diagonal, passed in list(wave.items()):

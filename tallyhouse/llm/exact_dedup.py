@@ -11,18 +11,18 @@ overflow pages of bounded size, and its owner gets one entry per page and text.
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import ascii_lower
 from tallyhouse.llm.corpus import identified
 from tallyhouse.operators.joins import lookup
 from tallyhouse.runtime import materialize
 
 KEY_BITS = 60
 
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
 
 @dataclass(frozen=True)
 class Directory:
@@ -35,7 +35,7 @@ class Directory:
     depth: int
 
     @classmethod
-    def even(cls, spark: SparkSession, depth: int = 0) -> "Directory":
+    def even(cls, spark: SparkSession, depth: int = 0) -> Self:
         """A directory with one bucket for each slot."""
         slots = spark.range(1 << depth).select(
             F.col("id").alias("slot"),
@@ -49,7 +49,7 @@ class Directory:
         slotted = rows.withColumn("slot", F.shiftright("key", KEY_BITS - self.depth))
         return lookup(slotted, self.slots, ["slot"], "inner").drop("slot")
 
-    def grown(self, keys: DataFrame, capacity: int) -> "Directory":
+    def grown(self, keys: DataFrame, capacity: int) -> Self:
         """Split buckets until none holds more than ``capacity`` of the distinct ``keys``."""
         sizes = self.address(keys.select("key")).groupBy("bucket", "local_depth").count()
         overfull = materialize(sizes.where(F.col("count") > capacity))
@@ -59,11 +59,11 @@ class Directory:
         roomy = self._doubled() if deepest == self.depth else self
         return roomy._split(overfull).grown(keys, capacity)
 
-    def _doubled(self) -> "Directory":
+    def _doubled(self) -> Self:
         halves = F.explode(F.array(2 * F.col("slot"), 2 * F.col("slot") + 1))
         return Directory(self.slots.withColumn("slot", halves), self.depth + 1)
 
-    def _split(self, buckets: DataFrame) -> "Directory":
+    def _split(self, buckets: DataFrame) -> Self:
         marked = lookup(self.slots, buckets.select("bucket", F.lit(1).alias("gain")), ["bucket"])
         local_depth = F.col("local_depth") + F.coalesce("gain", F.lit(0))
         prefix_mask = F.call_function("shiftleft", F.lit(-1).cast("long"), KEY_BITS - local_depth)
@@ -91,7 +91,7 @@ def fold_case(text: Column) -> Column:
     """Lower-case A-Z and nothing else; null becomes empty."""
     text = F.coalesce(text, F.lit(""))
     is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, _UPPER, _UPPER.lower()))
+    return F.when(is_ascii, F.lower(text)).otherwise(ascii_lower(text))
 
 
 def build_index(
@@ -170,7 +170,7 @@ def _page_entries(rows: DataFrame) -> DataFrame:
 
 
 def _chains(entries: DataFrame) -> DataFrame:
-    """Each bucket's owner gives entries with equal key and bytes one ``link`` of the key's chain."""
+    """Each bucket's owner gives entries with equal key and bytes one ``link`` of its chain."""
     of_key = Window.partitionBy("bucket", "key").orderBy("bytes")
     of_link = Window.partitionBy("bucket", "key", "link")
     linked = entries.repartition("bucket").withColumn("link", F.dense_rank().over(of_key))

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -22,7 +23,7 @@ class Forest:
     @classmethod
     def fit(
         cls, rows: DataFrame, features: Sequence[str], label: str, trees: int, depth: int
-    ) -> "Forest":
+    ) -> Self:
         """Grow ``trees`` on bootstrap samples of ``rows``, whose ``label`` is 0 or 1."""
         vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
         learner = RandomForestClassifier(labelCol=label, numTrees=trees, maxDepth=depth, seed=0)

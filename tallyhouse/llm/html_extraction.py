@@ -9,6 +9,7 @@ is listed as good or bad: their weights are learnt from labelled pages.
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,18 @@ class Extractor:
     vocabulary: dict[tuple, int]
     model: TreeModel
 
+    @classmethod
+    def fit(cls, markups: Sequence[str], main_texts: Sequence[str]) -> Self:
+        """Learn from pages and their true main texts. Features seen only once are left out."""
+        pages = [Page(markup) for markup in markups]
+        features = [_features(page) for page in pages]
+        seen = Counter(feature for page in features for node in page for feature in node)
+        known = (feature for feature, count in seen.items() if count > 1)
+        vocabulary = {feature: number for number, feature in enumerate(known, start=1)}
+        trees, shape = _trees(pages, features, vocabulary), (len(vocabulary) + 1, len(STATES))
+        states = np.concatenate(list(map(_states, pages, main_texts)))
+        return cls(vocabulary, fit_tree_model(trees, states, shape))
+
     def main_texts(self, markups: Iterable[str]) -> list[str]:
         """For each page, the blocks that are more likely content than not."""
         pages = [Page(markup) for markup in markups]
@@ -45,20 +58,13 @@ class Extractor:
 def fit_extractor(labelled: DataFrame, max_pages: int = 2_000) -> Extractor:
     """Learn from pages with their ``html`` and true main ``text``; null counts as empty.
 
-    At most ``max_pages`` are drawn, by hash. Features seen only once are left out.
+    At most ``max_pages`` are drawn, by hash.
     """
     sample = labelled.select("html", "text").fillna("").orderBy(F.xxhash64("html", "text"))
     rows = sample.limit(max_pages).collect()
     if not rows:
         raise ValueError("There is no labelled page to learn from.")
-    pages = [Page(row.html) for row in rows]
-    features = [_features(page) for page in pages]
-    seen = Counter(feature for page in features for node in page for feature in node)
-    known = (feature for feature, count in seen.items() if count > 1)
-    vocabulary = {feature: number for number, feature in enumerate(known, start=1)}
-    states = np.concatenate([_states(page, row.text) for page, row in zip(pages, rows, strict=True)])
-    shape = (len(vocabulary) + 1, len(STATES))
-    return Extractor(vocabulary, fit_tree_model(_trees(pages, features, vocabulary), states, shape))
+    return Extractor.fit(*zip(*rows, strict=True))
 
 
 def extract_main_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
@@ -75,7 +81,8 @@ def extract_main_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
             texts = pa.array(extractor.main_texts(batch["html"].to_pylist()), batch["html"].type)
             yield batch.drop_columns("html").append_column("text", texts)
 
-    inputs = pages.select(F.col("page_id").cast("long"), "url", "html").fillna({"html": ""})
+    markup = F.make_valid_utf8(F.coalesce("html", F.lit(""))).alias("html")
+    inputs = pages.select(F.col("page_id").cast("long"), "url", markup)
     texts = inputs.mapInArrow(extract, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -126,30 +133,56 @@ def _headline(page: Page) -> int:
     return max(headings, key=fitness, default=0)
 
 
+def _section(page: Page, headline: int, prose: list[int]) -> int:
+    """The lowest element with the headline and more prose, or else the richest in paragraphs."""
+    if not headline:
+        in_paragraphs = Counter()
+        for node, size in zip(page.nodes, prose, strict=True):
+            in_paragraphs[max(node.parent, 0)] += size * (node.tag == "p")
+        return max(in_paragraphs, key=in_paragraphs.get)
+    section = headline
+    while section and prose[section] == prose[headline]:
+        section = page.nodes[section].parent
+    return section
+
+
+def _relations(page: Page, target: int) -> list[str]:
+    """Whether each node is at, inside, around, before or after the node ``target``."""
+    holds = _subtree_sums(page, (index == target for index in range(len(page.nodes))))
+    relations: list[str] = []
+    for index, node in enumerate(page.nodes):
+        if index <= target:
+            relations.append("at" if index == target else "around" if holds[index] else "before")
+        else:
+            relations.append("inside" if relations[node.parent] in ("at", "inside") else "after")
+    return relations
+
+
 def _features(page: Page) -> list[list[tuple]]:
     """For each node: its tag and names, its text and links, and its place in the page."""
     nodes, headline = page.nodes, _headline(page)
     chars = _subtree_sums(page, (len(node.text) for node in nodes))
     prose = _subtree_sums(page, (len(node.text) - node.linked_chars for node in nodes))
-    has_headline = _subtree_sums(page, (index == headline for index in range(len(nodes))))
+    places = _relations(page, headline)
+    in_section = _relations(page, _section(page, headline, prose))
     like_siblings = Counter()
     for node, size in zip(nodes, chars, strict=True):
         like_siblings[node.parent, node.tag, node.names] += size
 
-    features = [[("root",)]]
+    features = [[("root", places[0], in_section[0])]]
     for index, node in enumerate(nodes[1:], start=1):
         parent, size = nodes[node.parent], chars[index]
         if not size:
             features.append([("empty",)])
             continue
-        place = "around" if has_headline[index] else "before" if index < headline else "after"
-        above = bool(has_headline[node.parent])
+        place, above = places[index], places[node.parent] in ("at", "around")
         kind = node.tag if node.tag in (TEXT, "p", "div") else "other"
         features.append(
             [
                 ("tag", node.tag, place == "around"),
                 ("under", parent.tag, above, node.tag),
-                ("place", place if headline else None, above),
+                ("place", place, above, in_section[index]),
+                ("near headline", place, in_section[index], node.tag),
                 ("size", kind, size.bit_length() // 2),
                 ("prose", kind, 4 * prose[index] // size),
                 ("share of page", 5 * prose[index] // (prose[0] + 1)),

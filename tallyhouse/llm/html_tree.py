@@ -136,8 +136,8 @@ class Page:
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._runs).split()):
-            linked = min(self._linked_chars, len(text))
-            self.nodes.append(Node(self._open[-1], len(self._open), TEXT, self._names, text, linked))
+            parent, linked = self._open[-1], min(self._linked_chars, len(text))
+            self.nodes.append(Node(parent, len(self._open), TEXT, self._names, text, linked))
         self._runs, self._names, self._linked_chars = [], (), 0
 
 

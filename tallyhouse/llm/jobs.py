@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs over a folder with ``documents``, ``labels`` and ``embeddings``."""
+"""Ready-made corpus jobs, each a function of a session and a folder of Parquet tables."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import (
     embedding_dedup,
     exact_dedup,
+    html_extraction,
     mixing,
     near_dedup,
     packing,
     quality,
+    secret_scan,
     substring_dedup,
     token_counts,
 )
@@ -58,6 +60,24 @@ GROUP BY vec_id
 """
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the article of every page, having learnt from the folder's labelled_pages."""
+    extractor = html_extraction.fit_extractor(read_table(spark, folder, "labelled_pages"))
+    return html_extraction.extract_main_text(read_table(spark, folder, "pages"), extractor)
+
+
+def secret_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """List the strings that might be credentials, for someone to label some with is_secret."""
+    return secret_scan.candidates(read_table(spark, folder, "documents"))
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the credentials in every document, having learnt from the folder's labelled_findings."""
+    docs, labelled = (read_table(spark, folder, t) for t in ("documents", "labelled_findings"))
+    model = secret_scan.fit_secret_model(labelled, secret_scan.frequent_words(docs))
+    return secret_scan.find_secrets(docs, model)
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count each document's bytes and tokens, and flag those over 512 tokens."""
     counts = token_counts.count_tokens(read_table(spark, folder, "documents"), Encoder.load())
@@ -103,10 +123,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def piece_list(docs: DataFrame) -> DataFrame:
-    """The packed pieces of ``docs``, each with a checksum in place of its token ids."""
+    """The packed pieces of ``docs``, each with its token ids and their checksum."""
     pieces = packing.pack(docs, Encoder.load()).withColumn("ids_crc32", F.crc32("ids"))
     return pieces.select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 

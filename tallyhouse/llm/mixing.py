@@ -43,7 +43,7 @@ def tempered(exponent: float) -> Target:
 
 
 def with_tokens_and_topic(docs: DataFrame, topics: int = 8) -> DataFrame:
-    """``doc_id``, ``source``, ``lang``, ``topic`` and ``n_tokens``, for a corpus without the last two.
+    """``doc_id``, ``source``, ``lang``, ``topic`` and ``n_tokens``; the last two from the text.
 
     Tokens are the words between white space and ASCII punctuation. A document's keyword is its
     most frequent word of eight letters or more, and its topic is one of ``topics`` classes of

@@ -62,7 +62,7 @@ def pack(
     """
     if window < 1 or shard_words < 1:
         raise ValueError("window and shard_words must be positive.")
-    docs = id_and_text(docs)
+    docs = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
     idf, routed_load, mean_words = _corpus_statistics(docs)
 
     def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
@@ -180,8 +180,8 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _routing_slots(words: Words) -> np.ndarray:
     """A slot for each text, from its word with the lowest hash; 0 if it has no words."""
     has_words = np.diff(words.offsets) > 0
-    slots = np.zeros(len(has_words), np.int64)
-    slots[has_words] = np.minimum.reduceat(words.hashes, words.offsets[:-1][has_words]) % _TERM_SLOTS
+    slots, starts = np.zeros(len(has_words), np.int64), words.offsets[:-1][has_words]
+    slots[has_words] = np.minimum.reduceat(words.hashes, starts) % _TERM_SLOTS
     return slots
 
 

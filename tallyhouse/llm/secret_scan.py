@@ -59,7 +59,7 @@ def frequent_words(docs: DataFrame, size: int = 5_000) -> list[str]:
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """Each candidate's ``doc_id``, ``path``, ``start``, ``value`` and text ``before`` and ``after``.
+    """Each candidate's ``doc_id``, ``path``, ``start``, ``value``, ``before`` and ``after``.
 
     Label some of these rows with ``is_secret`` to train on them.
     """

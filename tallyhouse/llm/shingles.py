@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +44,7 @@ class TfIdf:
     shares: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, length: int = 5, rare_share: float = 0.01) -> "TfIdf":
+    def fit(cls, docs: DataFrame, length: int = 5, rare_share: float = 0.01) -> Self:
         """Count, exactly and over all documents, every shingle that is not rare.
 
         A first pass adds up by how much a shingle exceeds half of ``rare_share`` in each slice.

@@ -98,7 +98,9 @@ class Subspaces:
                     found = np.nonzero(near & (units[one] @ units[other].T >= self.threshold))
                     yield one[found[0]], other[found[1]]
 
-    def _within_budget(self, points: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    def _within_budget(
+        self, points: np.ndarray, rows: np.ndarray, columns: np.ndarray
+    ) -> np.ndarray:
         one, other = points[rows], points[columns]
         slack = 2 * one @ other.T
         slack -= (other * other).sum(axis=1)

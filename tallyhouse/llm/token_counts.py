@@ -29,5 +29,7 @@ def count_tokens(docs: DataFrame, encoder: Encoder) -> DataFrame:
             sizes = {"n_bytes": batch["n_bytes"], "n_tokens": tokens, "n_whole_tokens": whole}
             yield pa.record_batch({"doc_id": batch["doc_id"], **sizes})
 
-    sized = id_and_text(docs).withColumn("n_bytes", F.octet_length("text").cast("long"))
+    sized = id_and_text(docs).withColumns(
+        {"n_bytes": F.octet_length("text").cast("long"), "text": F.make_valid_utf8("text")}
+    )
     return sized.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long, n_whole_tokens long")

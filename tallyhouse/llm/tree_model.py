@@ -16,7 +16,7 @@ _STEP, _MOMENTUM_DECAY, _SCALE_DECAY = 0.25, 0.8, 0.99
 
 
 class Trees(NamedTuple):
-    """Per node its parent and depth, and its ``features[offsets[i]:offsets[i + 1]]``, one or more."""
+    """Per node its parent, its depth and one or more ``features[offsets[i]:offsets[i + 1]]``."""
 
     parents: np.ndarray
     depths: np.ndarray

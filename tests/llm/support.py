@@ -27,8 +27,8 @@ def with_clashing_columns(df: DataFrame) -> DataFrame:
 
 def words(count: int, seed: int) -> list[str]:
     """Random words, hardly any of which another seed gives."""
-    draw = random.Random(seed)
-    return ["".join(draw.choices("abcdefghijklmnopé", k=draw.randint(4, 11))) for _ in range(count)]
+    draw, letters = random.Random(seed), "abcdefghijklmnopé"
+    return ["".join(draw.choices(letters, k=draw.randint(4, 11))) for _ in range(count)]
 
 
 def prose(count: int, seed: int) -> str:

@@ -4,6 +4,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from tallyhouse.llm.__main__ import main
 from tallyhouse.llm.html_extraction import extract_main_text, fit_extractor
 from tallyhouse.llm.html_tree import Page
 from tallyhouse.llm.tree_model import TreeModel, Trees
@@ -57,7 +58,8 @@ def test_message_passing_gives_the_marginals_of_all_assignments():
     beliefs, pairs, children = np.zeros((7, 3)), np.zeros((3, 3)), np.arange(1, 6)
     for states in map(np.array, product(range(3), repeat=7)):
         edges = states[parents[children]], states[children]
-        weight = np.exp(model.feature_weights[range(7), states].sum() + model.edge_weights[edges].sum())
+        own = model.feature_weights[range(7), states]
+        weight = np.exp(own.sum() + model.edge_weights[edges].sum())
         beliefs[range(7), states] += weight
         np.add.at(pairs, edges, weight)
     trees = Trees(parents, np.array([0, 1, 1, 2, 2, 3, 0]), np.arange(7), np.arange(8))
@@ -80,6 +82,15 @@ def test_odd_rows(extractor):
     assert rows(extract_main_text(pages(), extractor)) == []
 
 
+def test_the_command_line_trains_and_extracts(spark, tmp_path):
+    markup, text = made_up_page(99)
+    labelled = table("html string, text string", *map(made_up_page, range(30)))
+    labelled.write.parquet(f"{tmp_path}/labelled_pages.parquet")
+    pages((1, "u", markup)).write.parquet(f"{tmp_path}/pages.parquet")
+    main(["page_texts", str(tmp_path), f"{tmp_path}/texts"])
+    assert rows(spark.read.parquet(f"{tmp_path}/texts")) == [(1, "u", text, len(text))]
+
+
 def test_nothing_can_be_learnt_from_no_pages():
     with pytest.raises(ValueError, match="no labelled page"):
         fit_extractor(table("html string, text string"))

@@ -46,7 +46,7 @@ def test_samples_agree_as_often_as_the_weighted_similarity_says():
 
 
 def test_weights_rest_on_exact_counts_over_all_partitions():
-    texts = {key: f"{prose(8, 100 + key % 40 // 9)} {prose(4, key)} a a a a a a" for key in range(90)}
+    texts = {n: f"{prose(8, 100 + n % 40 // 9)} {prose(4, n)} a a a a a a" for n in range(90)}
     fitted = TfIdf.fit(documents(texts), rare_share=0.15).vectors(pa.array(texts.values()))
     expected = [vector.total() for vector in plain_vectors(texts, 0.15).values()]
     assert fitted.totals() == pytest.approx(expected)

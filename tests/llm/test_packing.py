@@ -79,7 +79,7 @@ def test_odd_rows_come_back_whole(encoder, tokenizer):
 def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(encoder):
     def joined(blank_texts: int) -> list[list[int]]:
         pieces = pack(documents(dict.fromkeys(range(blank_texts))), encoder, window=8, end_id=7)
-        return [ids_in(row.ids) for row in sequences(pieces, 8, pad_id=9).sort("sequence_id").collect()]
+        return [ids_in(ids) for _, _, ids in rows(sequences(pieces, 8, pad_id=9))]
 
     assert joined(11) == [[7] * 8, [7, 7, 7, 9, 9, 9, 9, 9]]
     assert joined(4) == [[7] * 4]

@@ -38,7 +38,8 @@ def model():
 
 
 def test_candidates_have_their_place_and_their_neighbours():
-    text = "é\x01 db://me:pw@host pass: 'hunter!2' http://a.example/b incomprehensibilities aB" + "c" * 14
+    text = "é\x01 db://me:pw@host pass: 'hunter!2' http://a.example/b incomprehensibilities"
+    text += " aB" + "c" * 14
     found = rows(secret_scan.candidates(in_files({1: text})), "start", "value", "before", "after")
     assert [row[1] for row in found] == ["pw", "hunter!2", "aB" + "c" * 14]
     for start, value, before, after in found:

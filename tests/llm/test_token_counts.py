@@ -44,7 +44,7 @@ def test_other_kinds_of_tokenizer_are_refused():
 
 def test_odd_rows_are_each_counted_without_a_shuffle(encoder, tokenizer):
     long, unbroken = prose(100_000, 1), "ab" * 5_000
-    odd = [(1, None), (2, ""), (3, "the end"), (3, "the end"), (None, "é"), (4, long), (5, unbroken)]
+    odd = [(1, None), (2, ""), *[(3, "the end")] * 2, (None, "é"), (4, long), (5, unbroken)]
     counts = count_tokens(documents(odd), encoder).drop("n_whole_tokens")
     texts = [(key, text or "") for key, text in odd]
     assert_rows(counts, [(key, len(t.encode()), len(tokenizer.encode(t))) for key, t in texts])
