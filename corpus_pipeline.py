@@ -7,11 +7,14 @@ by the exact deduplication, and rows without an id go no further than it. An emp
 empty. The operators' docstrings say how each breaks ties.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm import exact_dedup, jobs, near_dedup, quality
 from tallyhouse.llm.corpus import only
 from tallyhouse.runtime import materialize
+from tallyhouse.session import build_session
 from tallyhouse.sources.tables import read_table
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -59,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    args = parser.parse_args()
+    run(build_session(), args.folder).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
