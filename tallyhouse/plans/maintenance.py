@@ -72,7 +72,8 @@ def apply_corrections(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     with warehouse.draft() as (draft, _):
         upsert_customers(draft, customers)
         repairs = repair_keys(draft, orders)
-        if "fact_transactions" in draft and not key_disagreements(*draft.tables(*ROW_KEYS)).isEmpty():
+        has_both = all(fact in draft for fact in ROW_KEYS)
+        if has_both and not key_disagreements(*draft.tables(*ROW_KEYS)).isEmpty():
             raise DisagreeingFactsError("The two facts are not of one build; nothing was changed.")
     return repairs
 
@@ -112,7 +113,8 @@ def repair_keys(warehouse: Warehouse, order_records: DataFrame) -> DataFrame:
 
     Customers come from the stored dimension, and dates from the first usable one of the cleaned
     ``order_records``. Resolved keys never change, and only partitions with a repaired row are
-    rewritten. Each fact's repairs are stored with the keys before and after; the lines' are returned.
+    rewritten. Each fact's repairs are stored with both versions of the keys; the lines' are
+    returned too.
     """
     store = warehouse.store
     customers, dates = store.read("dim_customer"), _order_dates(warehouse, order_records)

@@ -117,7 +117,8 @@ def conflicting_records(clients: Clients, read_raw: ReadRaw) -> DataFrame:
             names_of_true(feed.columns).alias("differing_columns"),
         )
 
-    return stack(map(conflicts, clients.feeds(*RECORD_COLUMNS))).dropna(subset=["differing_columns"])
+    compared = stack(map(conflicts, clients.feeds(*RECORD_COLUMNS)))
+    return compared.dropna(subset=["differing_columns"])
 
 
 def _delivered_kinds(clients: Clients) -> list[str]:

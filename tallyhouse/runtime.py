@@ -60,14 +60,14 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``df`` once into a :func:`scratch_folder` and continue from the written copy.
 
     The copy survives lost executors, is read column by column, and gives Spark its true size
-    for choosing joins.
+    for choosing joins. An empty ``folder`` that was made earlier lets it outlive the current scope.
     """
     spark = df.sparkSession
-    folder = scratch_folder(spark)
+    folder = folder or scratch_folder(spark)
     df.write.mode("append").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 

@@ -107,7 +107,8 @@ def nested_schema(feed: DocumentFeed) -> T.StructType:
 
 def typed_line() -> list[Column]:
     """The columns of a line item, with its numbers read from their texts."""
-    return [read_as(name, LINE_TYPES.get(name, T.StringType())).alias(name) for name in LINE_COLUMNS]
+    types = dict.fromkeys(LINE_COLUMNS, T.StringType()) | LINE_TYPES
+    return [read_as(name, data_type).alias(name) for name, data_type in types.items()]
 
 
 def is_line_item() -> Column:

@@ -59,7 +59,7 @@ def _level_by_level(text: Column, data_type: T.DataType) -> Column:
         elements = F.from_json(text, T.ArrayType(T.StringType()))
         return F.transform(elements, lambda item: _level_by_level(item, data_type.elementType))
     if isinstance(data_type, T.StructType):
-        texts = T.StructType([T.StructField(f"|{name}", T.StringType()) for name in data_type.names])
+        texts = T.StructType([T.StructField(f"|{f.name}", T.StringType()) for f in data_type])
         return computed_once(
             F.from_json(text, texts),
             lambda node: F.struct(

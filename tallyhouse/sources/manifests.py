@@ -14,7 +14,7 @@ _PUBLISHING = threading.Lock()
 
 
 class Entry(NamedTuple):
-    """One table: the ``folders`` of its rows, and the commit and stream batch that last wrote it."""
+    """One table: the ``folders`` of its rows, and the commit and batch that last wrote it."""
 
     name: str
     schema: dict

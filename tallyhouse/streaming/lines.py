@@ -41,7 +41,8 @@ class LineFact(FirstArrivals):
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         store, clients, firsts = self.warehouse.store, self.warehouse.clients, materialize(batch)
         lines = staging.with_positive_quantity(firsts.where(F.isnull("reason")))
-        orders, customers, products = facts.named_by(lines, *map(store.read, PREREQUISITES), clients)
+        stored = map(store.read, PREREQUISITES)
+        orders, customers, products = facts.named_by(lines, *stored, clients)
         orders = facts.order_context(orders, self.warehouse.calendar)
         keyed = facts.line_fact(lines, orders, customers, products, clients)
         change = self.displacing(keyed, facts.line_measures(lines, clients), LINE_IDENTITY)

@@ -77,16 +77,22 @@ FIRST_DELIVERY = {
         "N4,K2,2026-01-02,CANCELLED,Web",
         "N5,too short",
     ),
-    "inbound/a/Products.csv": csv_file("S1,HDMI Cable 2m,Cables,10,USD,true", 'S2,"Pad, XL",Desk,-4.5,USD,1'),
+    "inbound/a/Products.csv": csv_file(
+        "S1,HDMI Cable 2m,Cables,10,USD,true", 'S2,"Pad, XL",Desk,-4.5,USD,1'
+    ),
     "inbound/a/ClientA_Transactions_1.xml": xml_file(
         ("T1", "N1", "K1", "CreditCard", "24.50", ("S1", 2, "10.00"), ("S2", 1, "-4.50")),
         ("T2", "N2", "K9", "", "-10", ("", -1, "10")),
         ("T3", "N3", "K2", "Voucher", "5", ("S1", "many", "5")),
         ("", "N1", "K1", "PayPal", "1", ("S1", 1, "1")),
     ),
-    "inbound/a/ClientA_Transactions_2.xml": xml_file(("T1", "N1", "K1", "PayPal", "9", ("S1", -2, "10.0"))),
+    "inbound/a/ClientA_Transactions_2.xml": xml_file(
+        ("T1", "N1", "K1", "PayPal", "9", ("S1", -2, "10.0"))
+    ),
     "inbound/a/ClientA_Transactions_3.xml": "<SalesData><Transaction>",
-    "inbound/a/ClientA_Transactions_4.txt": xml_file(("T4", "N4", "K2", "PayPal", "9", ("S1", 1, "9"))),
+    "inbound/a/ClientA_Transactions_4.txt": xml_file(
+        ("T4", "N4", "K2", "PayPal", "9", ("S1", 1, "9"))
+    ),
     "inbound/c/Customer.CSV": csv_file("K1,Cy van Dorn,cy@mail.example,vip,yes", "K3,,,,no"),
     "inbound/c/Order.csv": csv_file("N1,K1,2025-12-24,COMPLETED", "N7,K3,2025-12-25,PENDING"),
     "inbound/c/Product.csv": csv_file("S9,hdmi-cabel 2M,Wires,12.00,USD,true"),
@@ -110,5 +116,7 @@ CORRECTIONS = {
         "K2,Bo,Reed,bo@shop.example,,Referral,0",
         "K1,Ada,Quill,ada@shop.example,GOLD,Fair,true",
     ),
-    "inbound/a/late/Orders.csv": csv_file("N3,K2,2025-11-13,PENDING,Web", "N1,K1,2025-11-30,PENDING,Web"),
+    "inbound/a/late/Orders.csv": csv_file(
+        "N3,K2,2025-11-13,PENDING,Web", "N1,K1,2025-11-30,PENDING,Web"
+    ),
 }

@@ -13,10 +13,16 @@ from tests.support import final_plan, rows, values
 
 SECOND_DELIVERY = {
     **CORRECTIONS,
-    "inbound/a/next/Orders.csv": csv_file("N6,K9,2025-11-02,PENDING,Web", "N7,,2025-11-02,PENDING,Web"),
+    "inbound/a/next/Orders.csv": csv_file(
+        "N6,K9,2025-11-02,PENDING,Web", "N7,,2025-11-02,PENDING,Web"
+    ),
     "inbound/c/next/Customer.CSV": csv_file(",No Id,,,yes"),
-    "inbound/c/next/Product.csv": csv_file("S1,Awaited Lamp,Desk,7,USD,true", "S9,Renamed,Wires,1,USD,true"),
-    "inbound/c/next/Payments.csv": csv_file("P1,N1,PayPal,99,USD,FAILED", "P4,N7,PayPal,5,USD,PENDING"),
+    "inbound/c/next/Product.csv": csv_file(
+        "S1,Awaited Lamp,Desk,7,USD,true", "S9,Renamed,Wires,1,USD,true"
+    ),
+    "inbound/c/next/Payments.csv": csv_file(
+        "P1,N1,PayPal,99,USD,FAILED", "P4,N7,PayPal,5,USD,PENDING"
+    ),
     "inbound/a/next/ClientA_Transactions_5.xml": xml_file(
         ("T1", "N1", "K1", "CreditCard", "30", ("S1", 2, "10"), ("S1", 1, "5.50")),
         ("T5", "N6", "K9", "PayPal", "3", ("S7", 1, "3")),
@@ -90,7 +96,8 @@ def test_a_new_sale_is_appended_and_reaches_reports_that_were_stored_before(ware
     files = set(warehouse.table("fact_orders").inputFiles())
 
     sale = json_file(("U9", "N1", "K1", "PayPal", 1000, ("S9", 1, 1000)))
-    increment.update(warehouse, delivered(tmp_path, {"inbound/c/9/transactions.json": sale}, warehouse))
+    delivery = delivered(tmp_path, {"inbound/c/9/transactions.json": sale}, warehouse)
+    increment.update(warehouse, delivery)
     assert files < set(warehouse.table("fact_orders").inputFiles())
     assert "Join" not in final_plan(warehouse.table("fact_orders"))
     assert values(warehouse.table("revenue_by_month"), "revenue") == [20, 1043]

@@ -119,7 +119,7 @@ def test_a_shared_inbox_is_landed_by_folder_and_every_file_accounted_for(spark,
     files = {
         "inbound/a/.keep": ("", "A", None, "SKIPPED", 0),
         "inbound/a/1/ClientA_Transactions.xml": ("", "A", XML.table, "REJECTED", 0),
-        "inbound/a/ClientA_Transactions.xml": ('<a client="ClientC"/>', "A", XML.table, "MISFILED", 0),
+        "inbound/a/ClientA_Transactions.xml": ('<a client="C"/>', "A", XML.table, "MISFILED", 0),
         "inbound/a/Products.csv": (product, "A", "client_a_products", "LOADED", 1),
         "inbound/a/_late_Orders.csv": (HEAD, "A", None, "SKIPPED", 0),
         "inbound/archive/Products.csv": (product, None, None, "MISFILED", 0),
@@ -160,7 +160,8 @@ def test_documents_are_landed_unchanged_or_quarantined(store, tmp_path):
     for _ in range(2):
         landing.land_documents(found_in(tmp_path), XML, store)
     assert rows(store.read(XML.table)) == [(names[0], sound, NOW)]
-    assert rows(store.read(landing.quarantine_table(XML))) == [(names[1], cut_off, NOW, "unreadable")]
+    quarantined = rows(store.read(landing.quarantine_table(XML)))
+    assert quarantined == [(names[1], cut_off, NOW, "unreadable")]
     history = store.read(landing.history_table(XML))
     assert values(history, "status") == ["LOADED", "REJECTED", "SKIPPED"]
 

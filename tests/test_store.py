@@ -96,14 +96,14 @@ def test_an_upsert_replaces_all_rows_of_its_keys(store):
 
 def test_an_upsert_rewrites_only_the_partitions_that_hold_its_keys(spark, tmp_path):
     store, schema = TableStore(spark, str(tmp_path / "a+b 100%")), "id int, shop string"
-    first = table(schema, (1, "é/a+b c%"), (2, "é/a+b c%"), (11, "x"), (12, None))
+    first = table(schema, (1, "é/+ %"), (2, "é/+ %"), (11, "x"), (12, None))
     store.commit(replace={"sales": first}, layouts={"sales": {"_ten": "id DIV 10", "shop": "shop"}})
     before = set(store.folders("sales"))
 
     store.commit(upsert={"sales": Upsert(table(schema, (2, "x"), (21, "x")), ["id"])})
     (replaced,) = before - set(store.folders("sales"))
     assert "_ten=0" in replaced and store.unused_folders() == [replaced]
-    assert rows(store.read("sales")) == [(1, "é/a+b c%"), (2, "x"), (11, "x"), (12, None), (21, "x")]
+    assert rows(store.read("sales")) == [(1, "é/+ %"), (2, "x"), (11, "x"), (12, None), (21, "x")]
     assert "Join" not in final_plan(store.read("sales"))
     assert values(store.read("sales", {"_ten": [1, 2]}), "id") == [11, 12, 21]
 

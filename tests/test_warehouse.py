@@ -304,7 +304,8 @@ def test_files_that_a_given_raw_table_holds_are_not_landed_again(sample, tmp_pat
     sample.table("client_c_orders").write.parquet(str(tmp_path / "raw/client_c_orders.parquet"))
     on_top = Warehouse.open(sample.spark, str(tmp_path / "raw"))
     feed = on_top.clients.feed("client_c_orders")
-    files = dict.fromkeys(["inbound/c/Order.csv", "inbound/c/new/Order.csv"], csv_file("N9,K1,2025-12-01,NEW"))
+    names = ["inbound/c/Order.csv", "inbound/c/new/Order.csv"]
+    files = dict.fromkeys(names, csv_file("N9,K1,2025-12-01,NEW"))
     on_top.land(delivered(tmp_path / "inbound", files, on_top), [feed])
     assert values(on_top.raw(feed), "order_id") == ["N1", "N7", "N9"]
 
