@@ -96,7 +96,7 @@ class Warehouse:
         ``build`` and ``update`` keep only the core models current, and publish those together.
         """
         model = MODELS.get(name)
-        if model is None or model.core:
+        if model is None or model.layer is None or model.core:
             return False
         earlier, versions = LAYERS[: LAYERS.index(model.layer)], self.store.versions()
         sources = [feed.table for feed in self.clients.feeds()]
