@@ -23,6 +23,8 @@ from tallyhouse.runtime import materialize
 
 KEY_BITS = 60
 
+_PARTS = ("directory", "chains", "pointers")
+
 
 @dataclass(frozen=True)
 class Directory:
@@ -79,6 +81,34 @@ class HashIndex:
     directory: Directory
     chains: DataFrame
     pointers: DataFrame
+    key_bits: int
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> Self:
+        """An index that :meth:`save` has written."""
+        slots, chains, pointers = (spark.read.parquet(f"{folder}/{part}") for part in _PARTS)
+        depth, key_bits = slots.select("depth", "key_bits").first()
+        return cls(Directory(slots.drop("depth", "key_bits"), depth), chains, pointers, key_bits)
+
+    def save(self, folder: str) -> None:
+        """Keep the index beyond this application, in a folder that does not exist yet."""
+        settings = {"depth": F.lit(self.directory.depth), "key_bits": F.lit(self.key_bits)}
+        tables = (self.directory.slots.withColumns(settings), self.chains, self.pointers)
+        for part, table in zip(_PARTS, tables, strict=True):
+            table.write.parquet(f"{folder}/{part}")
+
+    def find(self, docs: DataFrame, indexed: DataFrame) -> DataFrame:
+        """The ``doc_id`` of each of ``docs`` whose text the index holds, with its ``keep_id``.
+
+        The index stores no texts, so the links of a chain are compared with those in ``indexed``,
+        the table that it was built from.
+        """
+        addressed = self.directory.address(_keyed(docs, self.key_bits))
+        links = self.chains.select("bucket", "key", "keep_id").distinct()
+        chained = addressed.join(materialize(links), ["bucket", "key"])
+        fetched = chained.join(identified(indexed).toDF("keep_id", "stored"), "keep_id")
+        equal = fetched.where(F.col("text") == fold_case(F.col("stored")))
+        return equal.select("doc_id", "keep_id").distinct()
 
     def groups(self) -> DataFrame:
         """``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` of each row."""
@@ -112,14 +142,7 @@ def build_index(
     """
     if capacity < 1 or not 0 <= key_bits <= KEY_BITS:
         raise ValueError(f"capacity must be positive, and key_bits from 0 to {KEY_BITS}.")
-    leading_bits = F.conv(F.substring("text_sha256", 1, KEY_BITS // 4), 16, 10).cast("long")
-    keyed = (
-        identified(docs)
-        # A generator keeps Spark from folding and hashing again in each filter that it infers.
-        .select("doc_id", F.explode(F.array(fold_case(F.col("text")))).alias("text"))
-        .select("*", F.explode(F.array(F.sha2("text", 256))).alias("text_sha256"))
-        .withColumn("key", leading_bits.bitwiseAND(-1 << (KEY_BITS - key_bits)))
-    )
+    keyed = _keyed(docs, key_bits)
     keys = materialize(keyed.groupBy("key").agg(F.count("*").alias("rows")))
     if directory is None:
         least_depth = max((keys.count() // capacity).bit_length() - 1, 0)
@@ -140,6 +163,7 @@ def build_index(
         directory,
         materialize(_chains(pointers.where("leads"))),
         pointers.select("doc_id", "text_sha256", "key", "page", "entry", "leads"),
+        key_bits,
     )
 
 
@@ -156,6 +180,17 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     return chosen.where(F.col("repeat") == 1).select("row.*")
 
 
+def _keyed(docs: DataFrame, key_bits: int) -> DataFrame:
+    leading_bits = F.conv(F.substring("text_sha256", 1, KEY_BITS // 4), 16, 10).cast("long")
+    return (
+        identified(docs)
+        # A generator keeps Spark from folding and hashing again in each filter that it infers.
+        .select("doc_id", F.explode(F.array(fold_case(F.col("text")))).alias("text"))
+        .select("*", F.explode(F.array(F.sha2("text", 256))).alias("text_sha256"))
+        .withColumn("key", leading_bits.bitwiseAND(-1 << (KEY_BITS - key_bits)))
+    )
+
+
 def _page_entries(rows: DataFrame) -> DataFrame:
     """Number the different texts of a key on each page. The largest id of each leads it."""
     of_key = Window.partitionBy("bucket", "page", "key").orderBy("bytes")

@@ -5,7 +5,13 @@ from contextlib import closing
 import pytest
 
 from tallyhouse.llm import jobs
-from tallyhouse.llm.exact_dedup import KEY_BITS, Directory, build_index, drop_exact_copies
+from tallyhouse.llm.exact_dedup import (
+    KEY_BITS,
+    Directory,
+    HashIndex,
+    build_index,
+    drop_exact_copies,
+)
 from tests.llm.support import documents, prose
 from tests.support import Database, assert_rows, final_plan, rows
 
@@ -52,6 +58,16 @@ def test_the_directory_doubles_and_splits_only_overfull_buckets(spark):
     assert_rows(index.groups(), by_brute_force(TEXTS))
 
 
+def test_a_saved_index_recognises_texts_that_come_later(spark, tmp_path):
+    indexed = documents(TEXTS)
+    later = documents({500: "HOT", 501: "Text 49", 502: "new", 503: None})
+    build_index(indexed, capacity=4, key_bits=3).save(f"{tmp_path}/index")
+    assert rows(HashIndex.open(spark, f"{tmp_path}/index").find(later, indexed)) == [
+        (500, 198),
+        (501, 199),
+    ]
+
+
 def test_only_the_case_of_ascii_letters_is_ignored():
     long = prose(200_000, 1)
     texts = [None, "", " ", "ÄB", "Äb", "äb", "K", "k", "K", long, long, long + "."]
