@@ -34,18 +34,18 @@ NUMBERED_DIMENSIONS = {
 
 LOAD_PERIOD = "_load_period"
 LOAD_PERIODS = {
-    "day": "date(loaded_at)",
-    "week": "trunc(date(loaded_at), 'week')",
-    "month": "trunc(date(loaded_at), 'month')",
+    "day": "date({time})",
+    "week": "trunc(date({time}), 'week')",
+    "month": "trunc(date({time}), 'month')",
 }
 # The partitions of the two main facts that hold the rows with an unknown member.
 WAITING_ROWS = {"_waiting": [1]}
 KEYS_PER_PARTITION = 10_000_000
 
 
-def by_load_period(w: Warehouse) -> Layout:
+def by_load_period(w: Warehouse, time: str = "loaded_at") -> Layout:
     """Partitions by the day, week or month in which a row was loaded."""
-    return {LOAD_PERIOD: LOAD_PERIODS[w.load_period]}
+    return {LOAD_PERIOD: LOAD_PERIODS[w.load_period].format(time=time)}
 
 
 def _by_column(name: str) -> Callable[[Warehouse], Layout]:

@@ -135,7 +135,7 @@ def _changed_facts(warehouse: Warehouse, changes: Changes) -> Changes:
     def difference(fact: str) -> Upsert:
         new = materialize(MODELS[fact].derive(scope))
         old = materialize(with_keys_of(read(fact), touched, _TRANSACTION))
-        return Upsert(new.exceptAll(old), facts.ROW_KEYS[fact], materialize(old.exceptAll(new)))
+        return Upsert.between(old, new, facts.ROW_KEYS[fact])
 
     return dict(zip(facts.ROW_KEYS, in_parallel(difference, facts.ROW_KEYS)))
 

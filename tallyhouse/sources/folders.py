@@ -1,7 +1,7 @@
 """Listing and reading delivered files on the executors, through Arrow's file systems.
 
-Spark's own readers pass over empty files and names that start with ``_`` or ``.``, and take their
-paths from the driver. Here the paths stay in a DataFrame, so only the files in it are opened,
+Spark's own readers pass over empty files and names that start with ``_`` or ``.``, and need all
+paths in one list. Here the paths stay in a DataFrame, so only the files in it are opened,
 however many they are, and their bytes are parsed in the task that reads them. The readers are
 nested functions, which travel to executors that lack this package.
 """

@@ -51,6 +51,13 @@ class Upsert(NamedTuple):
     removed: DataFrame | None = None
     within: Partitions | None = None
 
+    @classmethod
+    def between(
+        cls, old: DataFrame, new: DataFrame, keys: Sequence[str], within: Partitions | None = None
+    ) -> Self:
+        """What turns some stored rows into new ones, leaving those alone that stay the same."""
+        return cls(new.subtract(old), keys, old.subtract(new), within)
+
 
 class Route(NamedTuple):
     """Which rows and columns of a result belong in one table."""

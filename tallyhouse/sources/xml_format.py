@@ -88,8 +88,8 @@ def _with_entities_expanded(text: Column) -> Column:
         )
         return F.when(size / _ENTITY_GROWTH <= F.octet_length(text), F.array_join(parts, ""))
 
-    rounds = F.flatten(F.array_repeat(entities, _ENTITY_DEPTH))
-    return F.aggregate(rounds, F.regexp_replace(text, _DOCTYPE, "$1"), expand)
+    passes = F.flatten(F.array_repeat(entities, _ENTITY_DEPTH))
+    return F.aggregate(passes, F.regexp_replace(text, _DOCTYPE, "$1"), expand)
 
 
 def _plain_document(schema: T.StructType) -> str:

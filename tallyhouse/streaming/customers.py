@@ -1,46 +1,55 @@
 """The customer history, maintained from streams of customer records."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.models.history import CUSTOMER_VERSIONING, identified_customers
 from tallyhouse.operators.merging import with_keys_of
+from tallyhouse.plans.catalog import by_load_period
 from tallyhouse.runtime import materialize
 from tallyhouse.sources.store import Layout, Upsert
-from tallyhouse.streaming.base import StreamJob
+from tallyhouse.streaming.base import SEEN_IN, KeyedJob
 
 
-@dataclass(frozen=True)
-class CustomerHistory(StreamJob):
+class CustomerHistory(KeyedJob):
     """Recomputes the versions of just those customers that a batch touches.
 
     Versions alone are not enough for that: a late record can split one, and only the observations
     inside it tell where the old values resume. So each customer's record per load is appended to
-    a second table. Both are hashed into ``buckets``, of which a batch reads only its customers'.
+    a second table. Both are read only in the load periods of the batch's returning customers.
     """
 
     name = "dim_customer_history_live"
     observations = "customer_observations"
 
-    buckets: int = 16
-
     def first_layout(self) -> Layout:
-        return {"_bucket": f"pmod(xxhash64(client_id, customer_id), {self.buckets})"}
+        return by_load_period(self.warehouse, "valid_from")
 
     def stream(self) -> DataFrame:
-        return identified_customers(self.records("customers"))
+        records = _dated(identified_customers(self.records("customers")))
+        returning = self.per_key(records, CUSTOMER_VERSIONING.keys).where(F.isnotnull(SEEN_IN))
+        return records.unionByName(returning, allowMissingColumns=True)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        store, keys = self.warehouse.store, CUSTOMER_VERSIONING.keys
-        observed = new = materialize(CUSTOMER_VERSIONING.observations(batch))
-        buckets = self.partitions_of(new)
-        if self.observations in store:
-            observed = new.union(with_keys_of(store.read(self.observations, buckets), new, keys))
-        versions = Upsert(CUSTOMER_VERSIONING.versions(observed), keys, removed=new, within=buckets)
+        store, keys, batch = self.warehouse.store, CUSTOMER_VERSIONING.keys, materialize(batch)
+        observed = _dated(CUSTOMER_VERSIONING.observations(batch.where(F.isnull(SEEN_IN))))
+        change = Upsert(CUSTOMER_VERSIONING.versions(observed), keys)
+        if self.name in store:
+            periods = self.periods_seen(batch)
+            earlier, old = (
+                with_keys_of(store.read(table, periods), batch, keys)
+                for table in (self.observations, self.name)
+            )
+            new = materialize(CUSTOMER_VERSIONING.versions(observed.union(earlier)))
+            change = Upsert.between(materialize(old), new, [*keys, "valid_from"], periods)
         store.commit(
-            append={self.observations: new},
-            upsert={self.name: versions},
+            append={self.observations: observed},
+            upsert={self.name: change},
             layouts=dict.fromkeys([self.observations, self.name], self.layout),
             batch_id=batch_id,
         )
+
+
+def _dated(records: DataFrame) -> DataFrame:
+    """Records with the column by which they lie beside the versions that they may start."""
+    return records.withColumn("valid_from", F.col(CUSTOMER_VERSIONING.time))

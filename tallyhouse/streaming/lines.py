@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.models import facts, staging
 from tallyhouse.runtime import materialize
 from tallyhouse.sources.feeds import LINE_ARRIVAL
-from tallyhouse.streaming.base import FirstArrivals
+from tallyhouse.streaming.base import SEEN_IN, KeyedJob
 
 # The models that must be published before the stream starts.
 PREREQUISITES = ("stg_orders", "dim_customer", "dim_product")
@@ -23,7 +23,7 @@ LINE_IDENTITY = (
 )
 
 
-class LineFact(FirstArrivals):
+class LineFact(KeyedJob):
     """Drops repeats across all batches, and keys the other lines against the stored dimensions.
 
     Each batch reads the dimensions as last published. A repeat that arrived earlier than the
@@ -47,7 +47,7 @@ class LineFact(FirstArrivals):
         keyed = facts.line_fact(lines, orders, customers, products, clients)
         change = self.displacing(keyed, facts.line_measures(lines, clients), LINE_IDENTITY)
         store.commit(
-            append={self.quarantine: firsts.where(F.isnotnull("reason")).drop("displaces")},
+            append={self.quarantine: firsts.where(F.isnotnull("reason")).drop(SEEN_IN)},
             upsert={self.name: change},
             layouts={self.name: self.layout},
             batch_id=batch_id,

@@ -10,13 +10,13 @@ from tallyhouse.models import staging
 from tallyhouse.models.facts import ORDER_KEY
 from tallyhouse.runtime import materialize
 from tallyhouse.sources.feeds import RECORD_ARRIVAL
-from tallyhouse.streaming.base import FirstArrivals, StreamJob
+from tallyhouse.streaming.base import SEEN_IN, KeyedJob, StreamJob
 
 ALERT_ABOVE_PERCENT = 7
 HEALTH_STATE_PARTITIONS = 2
 
 
-class StagedOrders(FirstArrivals):
+class StagedOrders(KeyedJob):
     """Keeps each order's earliest record, even if that comes in a late batch.
 
     Invalid first records are stored too, because they must keep blocking valid later ones.
@@ -30,7 +30,7 @@ class StagedOrders(FirstArrivals):
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         firsts = materialize(batch)
         self.warehouse.store.commit(
-            upsert={self.name: self.displacing(firsts.drop("displaces"), firsts, ORDER_KEY)},
+            upsert={self.name: self.displacing(firsts.drop(SEEN_IN), firsts, ORDER_KEY)},
             layouts={self.name: self.layout},
             batch_id=batch_id,
         )
