@@ -110,6 +110,11 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return piece_list(read_table(spark, folder, "documents"))
 
 
+def packed_piece_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """The layout of :func:`packed_pieces` alone: each piece with just a checksum of its ids."""
+    return packed_pieces(spark, folder).drop("ids")
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document, having learnt from the labels of those that are not held out."""
     features = quality.feature_table(read_table(spark, folder, "documents"))

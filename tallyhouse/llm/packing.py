@@ -227,4 +227,4 @@ def _shard(routed_load: np.ndarray, shard_words: int) -> Column:
         point = line[slots] + draws.to_numpy() % (line[slots + 1] - line[slots])
         return pa.array((point / line[-1] * shards).astype(np.int64))
 
-    return shard_of("text", F.xxhash64("doc_id"))
+    return shard_of("text", F.xxhash64("doc_id", "text"))

@@ -25,7 +25,7 @@ def test_every_token_lies_in_one_piece_of_a_gapless_sequence(spark, data_dir, to
     texts = rows(read_table(spark, data_dir, "documents"), "doc_id", "text")
     ids = {key: np.array([*tokenizer.encode(text).ids, 0], "<u4") for key, text in texts}
     packed, filled = Counter(), Counter()
-    for piece in in_sequence_order(jobs.packed_pieces(spark, data_dir)):
+    for piece in in_sequence_order(jobs.packed_piece_checksums(spark, data_dir)):
         assert (piece.start, piece.offset) == (packed[piece.doc_id], filled[piece.sequence_id])
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
         assert piece.doc_tokens == len(ids[piece.doc_id])
