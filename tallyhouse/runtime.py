@@ -27,7 +27,8 @@ _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then gets a temporary folder, which is
+    removed when the application ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -35,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    context.setCheckpointDir(ScratchFolder(spark, tempfile.gettempdir()).path)
     return context.getCheckpointDir()
 
 
