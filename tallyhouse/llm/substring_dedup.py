@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import offsets_of, row_numbers
@@ -23,9 +23,9 @@ from tallyhouse.llm.chaining import Anchor, Passage, aligned, chains
 from tallyhouse.llm.corpus import identified, only, releasing_shuffles, replace_spans
 from tallyhouse.llm.texts import Words, run_hashes, slices, utf8, words_of
 from tallyhouse.operators.joins import lookup
-from tallyhouse.runtime import materialize
+from tallyhouse.runtime import materialize, scratch_folder, scratch_scope
 
-_SEED_SCHEMA = "seed long, doc_id long, at long"
+_SEED_SCHEMA = "seed long, doc_id long, at long, is_first boolean"
 _PASSAGE_COLUMNS = (
     "doc_id",
     "start",
@@ -67,30 +67,32 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
 
     ``doc_id``, ``start`` and ``end`` place it, and ``source_doc_id``, ``source_start`` and
     ``source_end`` the earlier one, in characters from 0 and without the end. ``n_words`` is its
-    length, and ``n_edits`` the words inserted, deleted or replaced. Passages may overlap. Words
-    are separated by ASCII white space and ignore the case of A-Z.
+    length, and ``n_edits`` the words inserted, deleted or replaced. Passages may overlap, but none
+    lies within another; of equal ones the closest, then the earliest source is named. Words are
+    separated by ASCII white space and ignore the case of A-Z.
 
     Null, empty and short texts have no passages, and long ones are searched whole. A document
     never repeats itself, so repeated rows count once; of different texts under one id the
     greatest is aligned. Rows without an id are left out. Further columns are ignored, and an
     empty table gives no rows.
     """
-    docs = identified(docs)
-    with releasing_shuffles(docs.sparkSession):
+    docs, spark = identified(docs), docs.sparkSession
+    for_texts, for_pairs = scratch_folder(spark), scratch_folder(spark)
+    with releasing_shuffles(spark), scratch_scope():
         shared = materialize(_with_first_holder(_seeds(docs, rule)))
         holders = shared.groupBy("doc_id").agg(
-            F.collect_list("at").alias("shared"),
-            F.collect_list(F.when(F.col("crowded"), F.col("at"))).alias("crowded"),
+            F.collect_set("at").alias("shared"),
+            F.collect_set(F.when(F.col("crowded"), F.col("at"))).alias("crowded"),
         )
-        span = F.array_max("shared") - F.array_min("shared") + rule.seed_words
-        texts = only(docs, holders.where(span >= rule.least_span)).groupBy("doc_id")
-        texts = materialize(texts.agg(F.max("text").alias("text")))
+        holders = materialize(_with_close_seeds(holders, F.col("shared"), rule))
+        texts = only(docs, holders).groupBy("doc_id").agg(F.max("text").alias("text"))
+        texts = materialize(texts, for_texts)
         crowded = lookup(texts, holders.where(F.size("crowded") > 0), ["doc_id"], "inner")
-        anchors = _short_anchors(shared, rule).unionByName(_long_anchors(crowded, rule))
-        pairs = materialize(_anchored_pairs(anchors, rule))
+        anchors = _anchors(shared, rule.seed_words).unionByName(_long_anchors(crowded, rule))
+        pairs = materialize(_anchored_pairs(anchors, rule), for_pairs)
     pairs = lookup(pairs, texts, ["doc_id"], "inner")
     pairs = lookup(pairs, texts.toDF("source_id", "source_text"), ["source_id"], "inner")
-    return _align_pairs(pairs, rule)
+    return _outermost(_align_pairs(pairs, rule))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -113,9 +115,10 @@ def _winnow(words: Words, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
 
 def _seed_batch(ids: pa.Array, words: Words, hashes: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
     row = np.searchsorted(words.offsets, at, side="right") - 1
-    return pa.record_batch(
-        {"seed": hashes[at], "doc_id": ids.take(row), "at": at - words.offsets[row]}
-    )
+    is_first = np.zeros(len(at), bool)
+    is_first[np.unique(hashes[at] + row, return_index=True)[1]] = True
+    place = {"doc_id": ids.take(row), "at": at - words.offsets[row], "is_first": is_first}
+    return pa.record_batch({"seed": hashes[at], **place})
 
 
 def _seeds(docs: DataFrame, rule: PassageRule) -> DataFrame:
@@ -134,18 +137,31 @@ def _with_first_holder(seeds: DataFrame) -> DataFrame:
     """The occurrences of the seeds that several documents hold, each with the first of them."""
     holders = seeds.groupBy("seed").agg(
         F.min("doc_id").alias("source_id"),
+        F.min_by("at", F.when(F.col("is_first"), F.col("doc_id"))).alias("source_at"),
         F.max("doc_id").alias("last_id"),
         (F.count("*") > 2).alias("crowded"),
     )
-    shared = holders.where(F.col("source_id") < F.col("last_id")).drop("last_id")
-    shared = materialize(lookup(seeds, shared, ["seed"], "inner"))
-    in_source = shared.where(F.col("doc_id") == F.col("source_id"))
-    firsts = in_source.groupBy("seed").agg(F.min("at").alias("source_at"))
-    return lookup(shared, firsts, ["seed"], "inner").drop("seed")
+    shared = materialize(holders.where(F.col("source_id") < F.col("last_id")).drop("last_id"))
+    return lookup(seeds.drop("is_first"), shared, ["seed"], "inner").drop("seed")
+
+
+def _anchors(shared: DataFrame, length: int) -> DataFrame:
+    later = shared.where(F.col("source_id") < F.col("doc_id")).drop("crowded")
+    return later.withColumn("length", F.lit(length).cast("long"))
+
+
+def _with_close_seeds(rows: DataFrame, positions: Column, rule: PassageRule) -> DataFrame:
+    """The rows with two seeds that span enough for a passage, and less than two passages."""
 
+    def has_partner(at: Column, index: Column) -> Column:
+        spans = F.transform(
+            F.slice("positions", index + 1, rule.least_span), lambda to: to - at + rule.seed_words
+        )
+        return F.exists(spans, lambda span: span.between(rule.least_span, 2 * rule.min_words))
 
-def _short_anchors(shared: DataFrame, rule: PassageRule) -> DataFrame:
-    return shared.drop("crowded").withColumn("length", F.lit(rule.seed_words).cast("long"))
+    # The generator has the positions sorted once, and not again for each of them.
+    in_order = rows.withColumn("positions", F.explode(F.array(F.sort_array(positions))))
+    return in_order.where(F.array_max(F.transform("positions", has_partner))).drop("positions")
 
 
 def _long_anchors(texts: DataFrame, rule: PassageRule) -> DataFrame:
@@ -165,15 +181,14 @@ def _long_anchors(texts: DataFrame, rule: PassageRule) -> DataFrame:
             hashes = run_hashes(words.hashes, rule.min_words).view(np.int64)
             yield _seed_batch(batch["doc_id"], words, hashes, starts)
 
-    anchors = _with_first_holder(materialize(texts.mapInArrow(choose, _SEED_SCHEMA)))
-    # Runs that start less than their length apart on one diagonal overlap, and form one anchor.
-    shift, stretch = F.col("source_at") - F.col("at"), F.floor(F.col("at") / rule.min_words)
-    fused = anchors.groupBy("doc_id", "source_id", shift.alias("shift"), stretch.alias("stretch"))
-    return fused.agg(
-        F.min("at").alias("at"),
-        F.min("source_at").alias("source_at"),
-        (F.max("at") - F.min("at") + rule.min_words).alias("length"),
-    ).drop("shift", "stretch")
+    shared = _with_first_holder(materialize(texts.mapInArrow(choose, _SEED_SCHEMA)))
+    # Of the runs that start less than their length apart, the first and the last cover the rest.
+    anchor = F.struct(*Anchor._fields, "source_id")
+    stretches = _anchors(shared, rule.min_words).groupBy(
+        "doc_id", F.floor(F.col("at") / rule.min_words)
+    )
+    ends = stretches.agg(F.array(F.min(anchor), F.max(anchor)).alias("ends"))
+    return ends.select("doc_id", F.inline("ends"))
 
 
 def _flags(positions: pa.ListArray, words: Words) -> np.ndarray:
@@ -186,11 +201,19 @@ def _flags(positions: pa.ListArray, words: Words) -> np.ndarray:
 
 def _anchored_pairs(anchors: DataFrame, rule: PassageRule) -> DataFrame:
     """The ``anchors`` of each pair that may share a passage. The text's length bounds the list."""
-    pairs = anchors.where(F.col("source_id") < F.col("doc_id")).groupBy("doc_id", "source_id")
-    return pairs.agg(
-        F.collect_list(F.array(*Anchor._fields)).alias("anchors"),
-        (F.max(F.col("at") + F.col("length")) - F.min("at")).alias("span"),
-    ).where(F.col("span") >= rule.least_span)
+    pairs = anchors.groupBy("doc_id", "source_id").agg(
+        F.collect_list(F.array(*Anchor._fields)).alias("anchors")
+    )
+    firsts = F.transform("anchors", lambda anchor: anchor[0])
+    lasts = F.transform("anchors", lambda anchor: anchor[0] + anchor[2] - rule.seed_words)
+    return _with_close_seeds(pairs, F.array_union(firsts, lasts), rule)
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    earlier = Window.partitionBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = earlier.orderBy("start", F.desc("end"), "n_edits", "source_doc_id", "source_start")
+    reached = passages.withColumn("reached", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+    return reached.where(F.col("end") > F.col("reached")).drop("reached")
 
 
 def _align_pairs(pairs: DataFrame, rule: PassageRule) -> DataFrame:
@@ -239,7 +262,9 @@ def _passages(listed: pa.Array, text: Words, source: Words, rule: PassageRule) -
     found: list[Passage] = []
     covered = np.zeros(len(own), bool)
     for chain in chains(anchors):
-        if chain[-1].end - chain[0].at < rule.least_span:
+        start, end = chain[0].at, chain[-1].end
+        is_known = covered[max(start - rule.window, 0) : end + rule.window].all()
+        if is_known or end - start < rule.least_span:
             continue
         for passage in aligned(chain, own, theirs, rule.min_identity):
             words = covered[passage.start : passage.end]
