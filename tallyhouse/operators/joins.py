@@ -76,12 +76,14 @@ def tiled_join(
     """
     counts = count_both(left, right, on, ("_left_rows", "_right_rows"))
     is_crowded = F.greatest("_left_rows", "_right_rows") > rows_per_tile
-    crowded = counts.where(is_crowded & (F.least("_left_rows", "_right_rows") > 0))
+    pairs = F.col("_left_rows").cast("double") * F.col("_right_rows")
+    n_crowded, n_pairs = counts.where(pairs > 0).agg(F.count_if(is_crowded), F.sum(pairs)).first()
     # A fixed count keeps Spark from merging partitions that are small only on input.
     tasks = shuffle_partitions(left.sparkSession)
-    if crowded.isEmpty():
-        return left.repartition(tasks, *on).join(right, list(on))
-    crowded = materialize(crowded)
+    if not n_crowded:
+        fits_one_tile = (n_pairs or 0) <= rows_per_tile**2
+        return (left if fits_one_tile else left.repartition(tasks, *on)).join(right, list(on))
+    crowded = materialize(counts.where(is_crowded & (pairs > 0)))
 
     def slices(side: str) -> Column:
         return F.greatest(F.ceil(F.col(f"_{side}_rows") / rows_per_tile), F.lit(1))

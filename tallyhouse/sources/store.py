@@ -143,7 +143,7 @@ class TableStore:
     def compact(self, name: str) -> None:
         """Rewrite a table that has grown by many small commits into files of a good size."""
         started_at, entry = self._manifests.latest().version, self._entry(name)
-        rows = _with_layout(self.read(name), entry.layout).hint("rebalance", *entry.layout)
+        rows = _gathered(self.read(name), entry.layout)
         self._manifests.publish([entry._replace(folders=self._write(entry, rows))], started_at)
 
     def split(self, rows: DataFrame, routes: Mapping[str, Route]) -> Split:
@@ -214,6 +214,8 @@ class TableStore:
             holders = matching(located, how="left_semi").select("_folder").distinct()
             if touched := {folder for (folder,) in holders.collect()}:
                 rows = rows.union(matching(self._scan(touched, schema, entry), how="left_anti"))
+        if entry.layout and (isinstance(change, Upsert) or len(entry.layout) > 1):
+            rows = _gathered(rows, entry.layout)
         kept = [folder for folder in entry.folders if folder not in touched]
         return entry._replace(folders=[*kept, *self._write(entry, rows)])
 
@@ -263,6 +265,11 @@ def _with_layout(rows: DataFrame, layout: Layout) -> DataFrame:
     return rows.withColumns(derived) if derived else rows
 
 
+def _gathered(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Bring each partition's rows together, lest every task write a small file into all of them."""
+    return _with_layout(rows, layout).hint("rebalance", *layout)
+
+
 def _folders_within(entry: Entry, within: Partitions | None) -> list[str]:
     steps = [{f"{name}={value}" for value in values} for name, values in (within or {}).items()]
     return [folder for folder in entry.folders if all(s & set(folder.split("/")) for s in steps)]
