@@ -11,13 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import list_column, row_numbers, row_sums
-from tallyhouse.llm.corpus import id_and_text
+from tallyhouse.llm.arrays import list_column, offsets_of, row_numbers, row_sums
+from tallyhouse.llm.corpus import id_and_text, only
 from tallyhouse.llm.texts import counted, run_hashes, slices, utf8, words_of
-from tallyhouse.operators.joins import lookup
 from tallyhouse.runtime import materialize
 
 # Groups of characters whose frequencies are features. Other bytes count as plain letters.
@@ -116,20 +116,19 @@ def fit_ranker(
     if reject_share is not None and not 0 <= reject_share <= 1:
         raise ValueError("reject_share must be from 0 to 1.")
     sides = ["winner", "loser"]
-    sample = pairs.select(*sides).orderBy(F.xxhash64(*sides)).limit(max_pairs)
-    one_per_id = features.groupBy("doc_id").agg(F.min("features"))
-    for side in sides:
-        sample = lookup(sample, one_per_id.toDF(side, f"{side}_features"), [side], "inner")
-    table = sample.toArrow().sort_by([(side, "ascending") for side in sides])
-    if not len(table):
+    sample = pairs.select(*sides).dropna().orderBy(F.xxhash64(*sides), *sides).limit(max_pairs)
+    named = sample.select(F.explode(F.array(*sides)).alias("doc_id")).distinct()
+    table = only(features, named).groupBy("doc_id").agg(F.min("features")).toArrow()
+    ids, listed = table.columns
+    rows = [pc.index_in(side, ids).fill_null(-1).to_numpy() for side in sample.toArrow().columns]
+    winners, losers = np.compress(np.minimum(*rows) >= 0, rows, axis=1)
+    if not len(winners):
         return Ranker((0.0,) * _feature_matrix(pa.array([""])).shape[1], 0.0)
 
-    winners, losers = (
-        table[f"{side}_features"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-        for side in sides
-    )
-    weights = bradley_terry_weights(winners.astype(float) - losers, ridge)
-    ranker = Ranker(tuple(weights.tolist()), _best_cut(winners @ weights, losers @ weights))
+    matrix = pc.list_flatten(listed).to_numpy().reshape(len(table), -1)
+    weights = bradley_terry_weights(matrix[winners] - matrix[losers], ridge)
+    strengths = matrix @ weights
+    ranker = Ranker(tuple(weights.tolist()), _best_cut(strengths[winners], strengths[losers]))
     shift = _margin_quantile(features, ranker, reject_share)
     return Ranker(ranker.weights, ranker.threshold + shift)
 
@@ -175,8 +174,7 @@ def _margin_quantile(features: DataFrame, ranker: Ranker, share: float | None) -
     steps, counts = np.array(sorted(features.groupBy(step).count().collect())).T
     wanted = counts[steps < 0].sum() if share is None else share * counts.sum()
     borders = np.concatenate([steps[:1], (steps[:-1] + 1 + steps[1:]) / 2, steps[-1:] + 1])
-    below = np.concatenate([[0], np.cumsum(counts)])
-    return float(np.tan(borders[np.abs(below - wanted).argmin()] * angle))
+    return float(np.tan(borders[np.abs(offsets_of(counts) - wanted).argmin()] * angle))
 
 
 def _feature_matrix(texts: pa.Array) -> np.ndarray:
@@ -195,8 +193,7 @@ def _feature_matrix(texts: pa.Array) -> np.ndarray:
     for length in (1, 2, 5):
         fits = remaining >= length
         runs = row_sums(fits, words.offsets)
-        run_offsets = np.concatenate([[0], np.cumsum(runs)])
-        distinct = np.diff(counted(run_hashes(words.hashes, length)[fits], run_offsets)[2])
+        distinct = np.diff(counted(run_hashes(words.hashes, length)[fits], offsets_of(runs))[2])
         per_word.append(runs - distinct)
 
     shares = np.hstack(
