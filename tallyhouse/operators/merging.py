@@ -18,12 +18,6 @@ def with_keys_of(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> Data
     return lookup(table, rows.select(*keys).distinct(), keys, "left_semi", nulls_match=True)
 
 
-def unknown_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key does not occur in ``table``."""
-    known = with_keys_of(table, rows, keys).select(*keys).distinct()
-    return lookup(rows, known, keys, "left_anti", nulls_match=True)
-
-
 def new_firsts(
     rows: DataFrame, held: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from tallyhouse.models import facts, staging
 from tallyhouse.models.dimensions import UNKNOWN_KEY
 from tallyhouse.models.facts import ORDER_KEY
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.merging import new_firsts, unknown_to, with_keys_of
+from tallyhouse.operators.merging import new_firsts, with_keys_of
 from tallyhouse.operators.ordering import with_position
 from tallyhouse.operators.union import stack
 from tallyhouse.plans.catalog import MODELS, NUMBERED_DIMENSIONS, WAITING_ROWS
