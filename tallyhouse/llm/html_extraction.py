@@ -13,7 +13,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import offsets_of
@@ -55,13 +55,18 @@ class Extractor:
         ]
 
 
-def fit_extractor(labelled: DataFrame, max_pages: int = 2_000) -> Extractor:
+def fit_extractor(
+    labelled: DataFrame, max_pages: int = 2_000, max_bytes: int = 32 << 20
+) -> Extractor:
     """Learn from pages with their ``html`` and true main ``text``; null counts as empty.
 
-    At most ``max_pages`` are drawn, by hash.
+    Pages are drawn by hash, until there are ``max_pages`` or they hold ``max_bytes``.
     """
-    sample = labelled.select("html", "text").fillna("").orderBy(F.xxhash64("html", "text"))
-    rows = sample.limit(max_pages).collect()
+    draw, size = F.xxhash64("html", "text"), F.octet_length("html") + F.octet_length("text")
+    sample = labelled.select("html", "text").fillna("").orderBy(draw).limit(max_pages)
+    so_far = Window.partitionBy(F.lit(0)).orderBy(draw).rowsBetween(Window.unboundedPreceding, 0)
+    sample = sample.withColumn("bytes_before", F.sum(size).over(so_far) - size)
+    rows = sample.where(F.col("bytes_before") < max_bytes).select("html", "text").collect()
     if not rows:
         raise ValueError("There is no labelled page to learn from.")
     return Extractor.fit(*zip(*rows, strict=True))

@@ -26,6 +26,8 @@ _WITHIN_A_LINE = frozenset(
     "input ins kbd label link mark meta nobr picture q rp rt ruby s samp small source span strike "
     "strong sub sup time track tt u var wbr".split()
 )
+# Those of them whose text a ``hidden`` attribute or a style takes off the page.
+_HIDEABLE = frozenset("a b em font i label small span strong sup".split())
 _WITHOUT_PROSE = frozenset(
     "audio button canvas iframe noscript object select svg template video".split()
 )
@@ -55,7 +57,7 @@ class Node:
 class Page:
     """The ``nodes`` of a page in page order, from a root at 0, and its ``title``.
 
-    Scripts, styles, comments, controls and hidden blocks give no text. One line break is white
+    Scripts, styles, comments, controls and hidden elements give no text. One line break is white
     space, and two in a row end a block. Missing end tags are implied and stray ones ignored.
     """
 
@@ -65,7 +67,9 @@ class Page:
         self._runs: list[str] = []
         self._names: tuple[str, ...] = ()
         self._linked_chars, self._in_link, self._after_break = 0, False, False
+        # An element that gives no text, and how often each tag is open from it inwards.
         self._muted_by: str | None = None
+        self._muted_tags = Counter()
         self._hidden_from: int | None = None
 
         position = 0
@@ -75,7 +79,9 @@ class Page:
             raw_tag, raw_text, slash, tag, attributes = found.groups()
             if slash:
                 self._end_tag(tag.lower())
-            elif tag and not self._muted_by:
+            elif tag and self._muted_by:
+                self._muted_tags[tag.lower()] += not attributes.endswith("/")
+            elif tag:
                 self._start_tag(tag.lower(), attributes)
             elif raw_tag and raw_tag.lower() == "title" and not self.title:
                 self.title = " ".join(html.unescape(raw_text).split())
@@ -93,12 +99,13 @@ class Page:
             self._runs.append(" ")
 
     def _start_tag(self, tag: str, attributes: str) -> None:
-        if tag in _WITHIN_A_LINE:
+        if tag in _WITHOUT_PROSE or tag in _HIDEABLE and _is_hidden(attributes):
+            if not attributes.endswith("/"):
+                self._muted_by, self._muted_tags = tag, Counter([tag])
+        elif tag in _WITHIN_A_LINE:
             self._in_link |= tag == "a"
             if not self._runs and tag not in ("html", "body"):
                 self._names = _names(attributes) or self._names
-        elif tag in _WITHOUT_PROSE:
-            self._muted_by = None if attributes.endswith("/") else tag
         elif tag == "br" and not self._after_break:
             self._add_text(" ")
             self._after_break = True
@@ -113,15 +120,18 @@ class Page:
         self.nodes.append(Node(self._open[-1], len(self._open), tag, _names(attributes)))
         self._open.append(len(self.nodes) - 1)
         self._open_tags[tag] += 1
-        if attributes and not self._hidden_from and _HIDDEN.search(attributes):
+        if not self._hidden_from and _is_hidden(attributes):
             self._hidden_from = self._open[-1]
 
     def _end_tag(self, tag: str) -> None:
-        if self._muted_by:
-            self._muted_by = None if tag == self._muted_by else self._muted_by
+        if self._muted_by and self._muted_tags[tag]:
+            self._muted_tags[tag] -= 1
+            if not self._muted_tags[self._muted_by]:
+                self._muted_by = None
         elif tag == "a":
             self._in_link = False
         elif self._open_tags.get(tag):
+            self._muted_by = None
             self._end_block()
             while self._close_element() != tag:
                 pass
@@ -141,6 +151,11 @@ class Page:
         self._runs, self._names, self._linked_chars = [], (), 0
 
 
+def _is_hidden(attributes: str) -> bool:
+    lowered = attributes.lower()
+    return ("none" in lowered or "hidden" in lowered) and bool(_HIDDEN.search(attributes))
+
+
 def _names(attributes: str) -> tuple[str, ...]:
     words = _NAME_WORD.findall(" ".join(_NAMING.findall(attributes))) if attributes else ()
     return tuple(sorted({word[:6].lower() for word in words}))

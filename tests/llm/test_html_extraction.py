@@ -46,6 +46,9 @@ def extractor():
         ('<P title="a>b">1 < 2<svg><text>icon</text></svg> ok</i></div></P>z', ["1 < 2 ok", "z"]),
         ("a<br>b<br> <br>c<hr>d<svg/>e", ["a b", "c", "de"]),
         ("<div hidden><p>a</div><p style='display: none'>b<p title='x hidden'>c<a href", ["c"]),
+        ("<div><button>OK</div><p>a<select><option>b</p><p>c", ["a", "c"]),
+        ("<div>a<button><div>b</div>c</button><svg><svg/><svg>d</svg>e</svg> f</div>", ["a f"]),
+        ("<p>a<span hidden>b<span>c</span>d</span><input hidden><img style=display:none>e", ["ae"]),
     ],
 )
 def test_blocks_of_text(markup, blocks):
@@ -91,6 +94,12 @@ def test_the_command_line_trains_and_extracts(spark, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/texts")) == [(1, "u", text, len(text))]
 
 
+def test_the_training_sample_is_bounded_in_bytes_as_in_pages():
+    labelled = table("html string, text string", *map(made_up_page, range(20)))
+    by_bytes, by_pages = fit_extractor(labelled, max_bytes=1), fit_extractor(labelled, max_pages=1)
+    assert by_bytes.vocabulary == by_pages.vocabulary != fit_extractor(labelled).vocabulary
+
+
 def test_nothing_can_be_learnt_from_no_pages():
     with pytest.raises(ValueError, match="no labelled page"):
         fit_extractor(table("html string, text string"))
