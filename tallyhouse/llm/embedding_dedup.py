@@ -1,7 +1,8 @@
 """Near-duplicate embeddings by a subspace pigeonhole join, which finds every link.
 
 Each block of :mod:`tallyhouse.llm.subspaces` is range-joined on a grid that grows finer with the
-table. Equal vectors take part once, with a weight, and a crowded cell is cut into tiles of
+table. Equal vectors take part once, with a weight, and the links within a large group of nearly
+equal ones are counted by :mod:`tallyhouse.llm.cliques`. A crowded cell is cut into tiles of
 bounded size. A tile returns link counts and a spanning forest, never its pairs.
 """
 
@@ -9,28 +10,31 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.cliques import NO_CLIQUE, clique_links, with_cliques
 from tallyhouse.llm.corpus import linked_classes
-from tallyhouse.llm.subspaces import Subspaces, unit_vectors
+from tallyhouse.llm.subspaces import Subspaces, by_length, units_of
 from tallyhouse.operators.joins import lookup
 from tallyhouse.runtime import materialize, shuffle_partitions
 
 _CELL = ["dimensions", "block", "cell"]
 _TILE = [*_CELL, "low", "high"]
-_VECTORS_AT_ONCE = 2_048
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, threshold: float = 0.95, block_size: int = 8, tile_rows: int = 8_192
+    embeddings: DataFrame,
+    threshold: float = 0.95,
+    block_size: int = 8,
+    tile_rows: int = 8_192,
+    sample_rows: int = 1_024,
 ) -> DataFrame:
     """Each ``vec_id`` with its ``n_links``, its ``component_id`` and whether it is ``kept``.
 
     Vectors are linked if their cosine, in double precision, is at least ``threshold``. A
-    component is named after its smallest id, which is the one kept. ``block_size`` and
-    ``tile_rows`` change only the cost.
+    component is named after its smallest id, which is the one kept. ``block_size``,
+    ``tile_rows`` and the ``sample_rows`` in which cliques are looked for change only the cost.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing,
     and vectors of different lengths do not link. Rows that share an id count once, with the
@@ -44,13 +48,16 @@ def near_duplicate_vectors(
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding").dropna(subset="vec_id")
     rows = materialize(rows.groupBy("vec_id").agg(F.max(usable).alias("embedding")))
     equal = rows.dropna().groupBy("embedding")
-    distinct = materialize(equal.agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
+    distinct = equal.agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    sample = rows.dropna().orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toArrow()
+    distinct = materialize(with_cliques(distinct, sample, threshold))
 
     spaces = {
         dimensions: Subspaces(dimensions, threshold, block_size, (count // tile_rows).bit_length())
         for dimensions, count in distinct.groupBy(F.size("embedding")).count().collect()
     }
     found = materialize(_join_tiles(_tiles(distinct, spaces, tile_rows), spaces))
+    found = found.unionByName(clique_links(distinct))
     counts = found.groupBy("first").agg(F.sum("links").alias("links"))
     classes = linked_classes(found.where("first != root").select("first", "root"), "first")
 
@@ -71,9 +78,9 @@ def _visits(vectors: DataFrame, spaces: Mapping[int, Subspaces], carried: list[s
     """The ``carried`` columns of each vector, in each cell that it is at home in or visits."""
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for dimensions, batch in _by_length(batches):
+        for dimensions, batch in by_length(batches):
             space = spaces[dimensions]
-            for block, points in enumerate(space.split(_units(batch["embedding"]))):
+            for block, points in enumerate(space.split(units_of(batch["embedding"]))):
                 row, cell, at_home = space.cells(points)
                 where = np.full(len(row), dimensions), np.full(len(row), block), cell, at_home
                 columns = [*where, *(batch[name].take(row) for name in carried)]
@@ -84,18 +91,38 @@ def _visits(vectors: DataFrame, spaces: Mapping[int, Subspaces], carried: list[s
     return vectors.mapInArrow(visit, schema)
 
 
+def _layouts(vectors: DataFrame, spaces: Mapping[int, Subspaces], part_rows: int) -> DataFrame:
+    """The parts needed for a cell's largest clique and for the others, unless one holds all."""
+    sizes = _visits(vectors, spaces, ["clique"]).groupBy(*_CELL, "clique").count()
+    largest = F.max(F.when(F.col("clique") != NO_CLIQUE, F.struct("count", "clique")))
+    main_rows = F.coalesce(largest["count"], F.lit(0))
+    layouts = sizes.groupBy(*_CELL).agg(
+        largest["clique"].alias("main_clique"),
+        F.ceil(main_rows / part_rows).alias("main_parts"),
+        F.ceil((F.sum("count") - main_rows) / part_rows).alias("other_parts"),
+    )
+    return layouts.where("main_parts > 0 OR other_parts > 1")
+
+
 def _tiles(vectors: DataFrame, spaces: Mapping[int, Subspaces], tile_rows: int) -> DataFrame:
-    """Deal each cell into parts, and copy a vector to the tiles where its ``part`` meets one."""
-    sizes = _visits(vectors, spaces, []).groupBy(*_CELL).count()
-    parts = sizes.select(*_CELL, F.ceil(F.col("count") / (4 * tile_rows)).alias("parts"))
-    visits = _visits(vectors, spaces, ["first", "copies", "embedding"])
+    """Deal each cell into parts, and copy a vector to the tiles where its ``part`` meets one.
+
+    The cell's largest clique has parts of its own, which need not meet each other.
+    """
+    layouts = materialize(_layouts(vectors, spaces, 4 * tile_rows))
+    visits = _visits(vectors, spaces, ["first", "copies", "clique", "embedding"])
+    main_parts, other_parts, draw = F.col("main_parts"), F.col("other_parts"), F.xxhash64("first")
+    is_main = F.col("clique") == F.col("main_clique")
+    part = F.when(is_main, other_parts + F.pmod(draw, main_parts))
+    partners = F.when(is_main, other_parts).otherwise(other_parts + main_parts)
     return (
-        lookup(visits, materialize(parts.where(F.col("parts") > 1)), _CELL)
-        .fillna({"parts": 1})
-        .withColumn("part", F.pmod(F.xxhash64("first"), F.col("parts")))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        lookup(visits, layouts, _CELL)
+        .fillna({"main_parts": 0, "other_parts": 1})
+        .where(other_parts > 0)
+        .withColumn("part", part.otherwise(F.pmod(draw, other_parts)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
-        .drop("parts", "partner")
+        .drop("main_clique", "main_parts", "other_parts", "partner")
     )
 
 
@@ -105,15 +132,17 @@ def _join_tiles(tiles: DataFrame, spaces: Mapping[int, Subspaces]) -> DataFrame:
     def join(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         dimensions, block, _, low, high = (value.as_py() for value in key)
         tile = tile.sort_by([("at_home", "descending"), ("first", "ascending")])
-        ids, copies, part, at_home = (
-            tile[name].to_numpy() for name in ("first", "copies", "part", "at_home")
+        ids, copies, clique, part, at_home = (
+            tile[name].to_numpy() for name in ("first", "copies", "clique", "part", "at_home")
         )
-        units = _units(tile["embedding"].combine_chunks())
+        units = units_of(tile["embedding"].combine_chunks())
         sorted_ids, rank = np.unique(ids, return_inverse=True)
         links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
         for hosts, guests in {(low, high), (high, low)}:
             left, right = np.flatnonzero(at_home & (part == hosts)), np.flatnonzero(part == guests)
             for one, other in spaces[dimensions].links(units, block, left, right):
+                uncounted = (clique[one] != clique[other]) | (clique[one] == NO_CLIQUE)
+                one, other = one[uncounted], other[uncounted]
                 np.add.at(links, one, copies[other])
                 np.add.at(links, other, copies[one])
                 roots = _united(roots, rank[one], rank[other])
@@ -125,19 +154,6 @@ def _join_tiles(tiles: DataFrame, spaces: Mapping[int, Subspaces]) -> DataFrame:
     return dealt.groupBy(*_TILE).applyInArrow(join, "first long, links long, root long")
 
 
-def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    for batch in batches:
-        lengths = pc.list_value_length(batch["embedding"]).to_numpy()
-        for length in np.unique(lengths).tolist():
-            alike = batch.filter(lengths == length)
-            for first in range(0, len(alike), _VECTORS_AT_ONCE):
-                yield length, alike.slice(first, _VECTORS_AT_ONCE)
-
-
-def _units(vectors: pa.Array) -> np.ndarray:
-    return unit_vectors(vectors.flatten().to_numpy().reshape(len(vectors), -1))
-
-
 def _united(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Each element's smallest relative, once the pairs of ``one`` and ``other`` are related too."""
     while (apart := roots[one] != roots[other]).any():

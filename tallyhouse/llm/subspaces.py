@@ -6,10 +6,12 @@ distance. A random rotation first spreads the variance evenly, so that every blo
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from statistics import NormalDist
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from tallyhouse.llm.arrays import ranges
 
@@ -27,6 +29,23 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.sqrt((scaled * scaled).sum(axis=1, keepdims=True))
 
 
+def units_of(vectors: pa.Array) -> np.ndarray:
+    """:func:`unit_vectors` of Arrow lists that are equally long."""
+    return unit_vectors(vectors.flatten().to_numpy().reshape(len(vectors), -1))
+
+
+def by_length(
+    batches: Iterable[pa.RecordBatch], rows: int = 2_048
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Parts of at most ``rows`` whose ``embedding``s are equally long, each with that length."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch["embedding"]).to_numpy()
+        for length in np.unique(lengths).tolist():
+            alike = batch.filter(lengths == length)
+            for first in range(0, len(alike), rows):
+                yield length, alike.slice(first, rows)
+
+
 class Subspaces:
     """Blocks of ``block_size`` rotated coordinates, each halved ``cuts`` times into grid cells."""
 

@@ -2,23 +2,28 @@ from contextlib import closing
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import jobs
+from tallyhouse.llm.cliques import NO_CLIQUE, with_cliques
 from tallyhouse.llm.embedding_dedup import near_duplicate_vectors
 from tallyhouse.llm.subspaces import Subspaces, unit_vectors
 from tests.llm.support import smallest_reachable, with_clashing_columns
 from tests.support import Database, assert_rows, rows, table
 
+# Spreads at which a group's cosines lie around 0.95, and at which half of it forms a clique.
+LOOSE, TIGHT = 0.23, 0.15
+
 
 def embeddings(*records: tuple):
     return with_clashing_columns(table("vec_id long, embedding array<double>", *records))
 
 
-def clustered(dimensions: int) -> np.ndarray:
-    """Groups whose cosines lie around 0.95. One holds a third of the rows, some of them equal."""
+def clustered(dimensions: int, spread: float = LOOSE) -> np.ndarray:
+    """Groups of similar vectors. One holds a third of the rows, some of them equal."""
     draw = np.random.default_rng(dimensions)
     centres = draw.normal(size=(60, dimensions))[np.r_[[0] * 100, draw.integers(60, size=200)]]
-    vectors = centres + 0.23 * draw.normal(size=centres.shape)
+    vectors = centres + spread * draw.normal(size=centres.shape)
     vectors[:20] = vectors[20]
     return vectors
 
@@ -43,14 +48,34 @@ def test_each_link_is_found_in_exactly_one_cell(dimensions, block_size, cuts):
     assert sorted(found) == np.argwhere(np.triu(linked(units))).tolist()
 
 
-def test_counts_and_components_equal_those_of_all_pairs_when_cells_are_tiled():
-    vectors = clustered(32)
+@pytest.mark.parametrize("spread", [LOOSE, TIGHT])
+def test_counts_and_components_equal_those_of_all_pairs_when_cells_are_tiled(spread):
+    vectors = clustered(32, spread)
     links = linked(vectors)
     label = smallest_reachable(range(300), np.argwhere(links).tolist())
     found = near_duplicate_vectors(embeddings(*enumerate(vectors.tolist())), tile_rows=10)
     assert_rows(found, [(n, links[n].sum(), label[n], label[n] == n) for n in range(300)])
 
 
+def test_a_clique_holds_only_vectors_that_are_all_linked():
+    vectors = clustered(32, TIGHT)
+    given = embeddings(*enumerate(vectors.tolist()), (300, [1.0])).select("vec_id", "embedding")
+    *found, other_length = rows(with_cliques(given, given.toArrow(), 0.95), "vec_id", "clique")
+    clique = np.array(found)[:, 1]
+    together = np.triu((clique[:, None] == clique) & (clique != NO_CLIQUE), 1)
+    assert together.sum() > 500 and linked(vectors)[together].all()
+    assert other_length == (300, NO_CLIQUE)
+
+
+def test_a_group_with_billions_of_links_is_counted_without_comparing_them(spark):
+    noise = [F.hash("id", F.lit(axis)) / 2**36 for axis in range(7)]
+    group = spark.range(100_000).select(
+        F.col("id").alias("vec_id"), F.array(F.lit(1.0), *noise).alias("embedding")
+    )
+    found = near_duplicate_vectors(group).groupBy("n_links", "component_id").count()
+    assert rows(found) == [(99_999, 0, 100_000)]
+
+
 def test_odd_rows():
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 1.0]] * 2
