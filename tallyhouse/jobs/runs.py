@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from tallyhouse.plans import constrained_star, increment, maintenance, order_gate
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources import landing
-from tallyhouse.sources.deliveries import CSV_DELIVERIES, CSV_DELIVERIES_SCHEMA, TableDelivery
+from tallyhouse.sources.deliveries import (
+    CSV_DELIVERIES,
+    CSV_DELIVERIES_SCHEMA,
+    INBOUND_FILES,
+    INBOUND_FILES_SCHEMA,
+    TableDelivery,
+)
 from tallyhouse.sources.feeds import Clients
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import read_table
@@ -49,6 +55,18 @@ def warehouse_update_from_files(spark: SparkSession, data_dir: str) -> DataFrame
     return warehouse.summary()
 
 
+def warehouse_update_from_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse, add the shared inbox's records and documents, and report each model.
+
+    Files of a client without declared feeds, and misfiled ones, are recorded but not loaded.
+    """
+    warehouse = Warehouse.open(spark, data_dir)
+    warehouse.build()
+    inbox = read_table(spark, data_dir, INBOUND_FILES, INBOUND_FILES_SCHEMA)
+    increment.update(warehouse, TableDelivery.of_inbox(inbox, warehouse.clients))
+    return warehouse.summary()
+
+
 def warehouse_tests(spark: SparkSession, data_dir: str, models: Sequence[str] = ()) -> DataFrame:
     """Build the marts and give the outcome of each declared test, of all models or of some."""
     warehouse = Warehouse.open(spark, data_dir).reusing("stg_transactions", "dated_orders")

@@ -20,6 +20,8 @@ CSV_DELIVERIES = "csv_deliveries"
 CSV_DELIVERIES_SCHEMA = (
     "source_file string, target_table string, raw_csv string, delivered_at timestamp_ntz"
 )
+INBOUND_FILES = "inbound_files"
+INBOUND_FILES_SCHEMA = "source_file string, raw_text string, delivered_at timestamp_ntz"
 
 _OPTIONAL_COLUMNS = ("file_version", "client_id", "set_aside")
 _FILE_COLUMNS = ("source_file", "target_table", "delivered_at")
@@ -77,16 +79,19 @@ class TableDelivery(Delivery):
 
         A table that cannot hold ``repeats`` of a path is spared the shuffle of its texts.
         """
-        text = F.col("raw_csv")
-        files = deliveries.select(
-            *_FILE_COLUMNS,
-            text.isNotNull().alias("has_text"),
-            F.hex(F.xxhash64(text)).alias("file_version"),
-            text.alias("text"),
-        )
+        files = deliveries.select(*_FILE_COLUMNS, *_carrying(F.col("raw_csv")))
         first = [F.desc("has_text"), "delivered_at", "file_version"]
         return cls(deduplicate(files, ["source_file", "target_table"], first) if repeats else files)
 
+    @classmethod
+    def of_inbox(cls, inbox: DataFrame, clients: Clients) -> Self:
+        """Take a table with :data:`INBOUND_FILES_SCHEMA`, which lists each path once.
+
+        Nothing but its path says what a file is for, as in :meth:`FolderDelivery.found_in`.
+        """
+        files = inbox.select("source_file", "delivered_at", *_carrying(F.col("raw_text")))
+        return cls(_routed(files, clients))
+
     def texts(self) -> DataFrame:
         return self.files
 
@@ -110,30 +115,38 @@ class FolderDelivery(Delivery):
         A file is for the feed of its folder's client that its name fits. One that fits only a
         feed of somebody else is set aside as ``MISFILED``.
         """
-        feeds = clients.feeds()
-        targets = [
-            F.when((F.col("client_id") == feed.client_id) & feed.takes_name(), feed.table)
-            for feed in feeds
-        ]
-        is_misfiled = F.isnull("target_table") & any_of(feed.takes_name() for feed in feeds)
-        files = (
-            materialize(folders.list_files(spark, folder))
-            .withColumns(
-                {
-                    "source_file": F.col("stored_as"),
-                    "delivered_at": clock_time(delivered_at),
-                    "has_text": F.lit(True),
-                    "file_version": F.concat_ws("@", "size", "modified_ns"),
-                }
-            )
-            .withColumn("client_id", clients.owner())
-            .withColumn("target_table", F.coalesce(*targets))
-            .withColumn("set_aside", F.when(is_misfiled, "MISFILED"))
+        files = materialize(folders.list_files(spark, folder)).withColumns(
+            {
+                "source_file": F.col("stored_as"),
+                "delivered_at": clock_time(delivered_at),
+                "has_text": F.lit(True),
+                "file_version": F.concat_ws("@", "size", "modified_ns"),
+            }
         )
-        return cls(files, folder)
+        return cls(_routed(files, clients), folder)
 
     def texts(self) -> DataFrame:
         return folders.whole_texts(self.files, self.folder)
 
     def _line_runs(self) -> DataFrame:
         return folders.line_runs(self.files.where("has_text"), self.folder, self.split_bytes)
+
+
+def _carrying(text: Column) -> list[Column]:
+    version = F.hex(F.xxhash64(text)).alias("file_version")
+    return [text.isNotNull().alias("has_text"), version, text.alias("text")]
+
+
+def _routed(files: DataFrame, clients: Clients) -> DataFrame:
+    """Add the client, the target table and the misfiling that each ``source_file`` implies."""
+    feeds = clients.feeds()
+    targets = [
+        F.when((F.col("client_id") == feed.client_id) & feed.takes_name(), feed.table)
+        for feed in feeds
+    ]
+    is_misfiled = F.isnull("target_table") & any_of(feed.takes_name() for feed in feeds)
+    return (
+        files.withColumn("client_id", clients.owner())
+        .withColumn("target_table", F.coalesce(*targets))
+        .withColumn("set_aside", F.when(is_misfiled, "MISFILED"))
+    )

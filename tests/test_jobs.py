@@ -9,7 +9,10 @@ import pytest
 
 from tallyhouse.jobs import marts, reports, runs, sql, staging
 from tallyhouse.jobs.listing import JOBS, purpose
+from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.sources.deliveries import INBOUND_FILES, TableDelivery
 from tallyhouse.sources.feeds import Clients
+from tallyhouse.sources.tables import read_table
 from tests.support import Database, Output, in_order, rows, started
 
 TESTED_SEPARATELY = {
@@ -18,6 +21,7 @@ TESTED_SEPARATELY = {
     "product_category_suggestions",
     "warehouse_refresh_from_files",
     "warehouse_update_from_files",
+    "warehouse_update_from_inbox",
 }
 
 
@@ -86,6 +90,19 @@ def test_a_refresh_and_an_update_equal_a_build_from_the_enlarged_raw_tables(data
             enlarged.assert_gives(sql.source("model_totals"), summary.result())
 
 
+def test_an_update_from_the_inbox_gains_lines_and_equals_a_rebuild(data_dir, database):
+    def rebuild(spark, folder):
+        warehouse, inbox = Warehouse.open(spark, folder), read_table(spark, folder, INBOUND_FILES)
+        warehouse.land(TableDelivery.of_inbox(inbox, warehouse.clients))
+        return warehouse.build()
+
+    with started({"all": rebuild, "new": runs.warehouse_update_from_inbox}, data_dir) as summaries:
+        rebuilt, updated = (in_order(summary.result().rows) for summary in summaries.values())
+    assert updated == rebuilt
+    row_counts = {model: row_count for model, _, row_count, *_ in updated}
+    assert row_counts["fact_orders"] > len(database.execute(sql.source("fact_orders")).fetchall())
+
+
 def test_a_statement_carries_all_the_sql_that_it_uses(data_dir, database):
     with closing(Database(data_dir)) as fresh:
         on_its_own = fresh.connection.execute(sql.statement("dim_order")).fetchall()
