@@ -22,6 +22,11 @@ LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "2m",
     # Lets all sessions and streams share the code that Spark has generated.
     "spark.sql.artifact.isolation.enabled": "false",
+    # On a local disk, the default manager starts several processes for each state file it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
