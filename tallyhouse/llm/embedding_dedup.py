@@ -131,23 +131,23 @@ def _join_tiles(tiles: DataFrame, spaces: Mapping[int, Subspaces]) -> DataFrame:
 
     def join(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         dimensions, block, _, low, high = (value.as_py() for value in key)
-        tile = tile.sort_by([("at_home", "descending"), ("first", "ascending")])
+        tile = tile.sort_by("first")
         ids, copies, clique, part, at_home = (
             tile[name].to_numpy() for name in ("first", "copies", "clique", "part", "at_home")
         )
         units = units_of(tile["embedding"].combine_chunks())
-        sorted_ids, rank = np.unique(ids, return_inverse=True)
         links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        for hosts, guests in {(low, high), (high, low)}:
-            left, right = np.flatnonzero(at_home & (part == hosts)), np.flatnonzero(part == guests)
-            for one, other in spaces[dimensions].links(units, block, left, right):
+        meetings = [(at_home & (part == low), part == high)]
+        if low != high:
+            meetings.append((at_home & (part == high), ~at_home & (part == low)))
+        for sides in meetings:
+            for one, other in spaces[dimensions].links(units, block, *map(np.flatnonzero, sides)):
                 uncounted = (clique[one] != clique[other]) | (clique[one] == NO_CLIQUE)
                 one, other = one[uncounted], other[uncounted]
                 np.add.at(links, one, copies[other])
                 np.add.at(links, other, copies[one])
-                roots = _united(roots, rank[one], rank[other])
-        found = pa.table({"first": ids, "links": links, "root": sorted_ids[roots[rank]]})
-        return found.filter(links > 0)
+                roots = _united(roots, one, other)
+        return pa.table({"first": ids, "links": links, "root": ids[roots]}).filter(links > 0)
 
     # A fixed count keeps Spark from merging tiles, which are small to read but slow to join.
     dealt = tiles.repartition(shuffle_partitions(tiles.sparkSession), *_TILE)

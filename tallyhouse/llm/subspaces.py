@@ -20,7 +20,8 @@ from tallyhouse.llm.arrays import ranges
 _GRID = 1 << 11
 # The rotation is done in integers of this scale, which double precision holds exactly.
 _FINE = 1 << 24
-_ROWS_AT_ONCE = 1_024
+# Distances are computed between so many hosts and guests at once.
+_HOSTS_AT_ONCE, _GUESTS_AT_ONCE = 256, 2_048
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -97,26 +98,47 @@ class Subspaces:
     def links(
         self, units: np.ndarray, block: int, left: np.ndarray, right: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of the pairs of a ``left`` and a later ``right`` row that ``block`` links.
+        """Batches of the pairs of a ``left`` and another ``right`` row that ``block`` links.
 
-        Candidates are the pairs within the budget in this block and in no earlier one, so the
-        union over all blocks has each pair once. They are verified by their exact cosine.
+        Candidates are the pairs within the budget in this block, and are verified by their exact
+        cosine. Those that an earlier block finds are left to it, so the union over all blocks has
+        each pair once, even if its rows are on both sides.
         """
         points = self.split(units)
-        for rows in _runs(left):
-            for columns in _runs(right[right > rows[0]]):
+        for rows, nearby in self._neighbourhoods(points[block], left, right):
+            for columns in _runs(nearby):
                 near = self._within_budget(points[block], rows, columns)
-                if columns[0] <= rows[-1]:
-                    near &= rows[:, None] < columns
-                has_pair = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-                one, other, near = rows[has_pair[0]], columns[has_pair[1]], near[np.ix_(*has_pair)]
+                on_both_sides = np.flatnonzero(np.isin(columns, rows))
+                near[:, on_both_sides] &= rows[:, None] < columns[on_both_sides]
+                hosts, guests = near.any(axis=1), near.any(axis=0)
+                one, other, near = rows[hosts], columns[guests], near[hosts].compress(guests, 1)
+                near &= units[one] @ units[other].T >= self.threshold
                 for earlier in points[:block]:
                     if near.any():
                         near &= ~self._within_budget(earlier, one, other)
                 if near.any():
-                    found = np.nonzero(near & (units[one] @ units[other].T >= self.threshold))
+                    found = np.nonzero(near)
                     yield one[found[0]], other[found[1]]
 
+    def _neighbourhoods(
+        self, points: np.ndarray, hosts: np.ndarray, guests: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Halve the hosts into small boxes, each with the guests within the budget of it.
+
+        A guest that is a host too does not visit the boxes after its own.
+        """
+        if not (len(hosts) and len(guests)):
+            return
+        inside, outside = points[hosts], points[guests]
+        outside -= outside.clip(inside.min(axis=0), inside.max(axis=0))
+        guests = guests[np.einsum("ij,ij->i", outside, outside) <= self.budget]
+        if len(hosts) <= _HOSTS_AT_ONCE:
+            yield hosts, guests
+            return
+        low, high = np.array_split(hosts[inside[:, inside.var(axis=0).argmax()].argsort()], 2)
+        yield from self._neighbourhoods(points, low, guests)
+        yield from self._neighbourhoods(points, high, guests[~np.isin(guests, low)])
+
     def _within_budget(
         self, points: np.ndarray, rows: np.ndarray, columns: np.ndarray
     ) -> np.ndarray:
@@ -127,4 +149,4 @@ class Subspaces:
 
 
 def _runs(rows: np.ndarray) -> Iterator[np.ndarray]:
-    return (rows[first : first + _ROWS_AT_ONCE] for first in range(0, len(rows), _ROWS_AT_ONCE))
+    return (rows[at : at + _GUESTS_AT_ONCE] for at in range(0, len(rows), _GUESTS_AT_ONCE))

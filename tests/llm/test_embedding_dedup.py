@@ -48,6 +48,16 @@ def test_each_link_is_found_in_exactly_one_cell(dimensions, block_size, cuts):
     assert sorted(found) == np.argwhere(np.triu(linked(units))).tolist()
 
 
+def test_halving_a_large_tile_into_boxes_loses_and_repeats_no_link():
+    draw = np.random.default_rng(0)
+    centres = draw.normal(size=(500, 16)).repeat(6, axis=0)
+    units = unit_vectors(centres + LOOSE * draw.normal(size=centres.shape))
+    space, everyone = Subspaces(16, 0.95, 4, 0), np.arange(len(units))
+    batches = [pairs for n in range(4) for pairs in space.links(units, n, everyone, everyone)]
+    found = np.sort(np.hstack(batches), axis=0).T.tolist()
+    assert sorted(found) == np.argwhere(np.triu(linked(units))).tolist()
+
+
 @pytest.mark.parametrize("spread", [LOOSE, TIGHT])
 def test_counts_and_components_equal_those_of_all_pairs_when_cells_are_tiled(spread):
     vectors = clustered(32, spread)
