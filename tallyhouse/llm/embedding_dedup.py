@@ -22,6 +22,9 @@ from tallyhouse.runtime import materialize, shuffle_partitions
 _CELL = ["dimensions", "block", "cell"]
 _TILE = [*_CELL, "low", "high"]
 
+# Flags for the rows of a tile that are hosts, and for the guests that they are compared with.
+_Meeting = tuple[np.ndarray, np.ndarray]
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
@@ -61,7 +64,7 @@ def near_duplicate_vectors(
     counts = found.groupBy("first").agg(F.sum("links").alias("links"))
     classes = linked_classes(found.where("first != root").select("first", "root"), "first")
 
-    linked = lookup(rows, distinct, ["embedding"]).select(
+    linked = lookup(rows, distinct.where("copies > 1"), ["embedding"]).select(
         "vec_id", F.coalesce("first", "vec_id").alias("first"), "copies"
     )
     linked = lookup(lookup(linked, counts, ["first"]), classes, ["first"])
@@ -91,11 +94,12 @@ def _visits(vectors: DataFrame, spaces: Mapping[int, Subspaces], carried: list[s
     return vectors.mapInArrow(visit, schema)
 
 
-def _layouts(vectors: DataFrame, spaces: Mapping[int, Subspaces], part_rows: int) -> DataFrame:
-    """The parts needed for a cell's largest clique and for the others, unless one holds all."""
+def _layouts(vectors: DataFrame, spaces: Mapping[int, Subspaces], tile_rows: int) -> DataFrame:
+    """The parts needed for a cell's main clique and for the others, unless one holds all."""
     sizes = _visits(vectors, spaces, ["clique"]).groupBy(*_CELL, "clique").count()
-    largest = F.max(F.when(F.col("clique") != NO_CLIQUE, F.struct("count", "clique")))
-    main_rows = F.coalesce(largest["count"], F.lit(0))
+    fills_tiles = (F.col("clique") != NO_CLIQUE) & (F.col("count") > tile_rows)
+    largest = F.max(F.when(fills_tiles, F.struct("count", "clique")))
+    main_rows, part_rows = F.coalesce(largest["count"], F.lit(0)), 4 * tile_rows
     layouts = sizes.groupBy(*_CELL).agg(
         largest["clique"].alias("main_clique"),
         F.ceil(main_rows / part_rows).alias("main_parts"),
@@ -107,9 +111,9 @@ def _layouts(vectors: DataFrame, spaces: Mapping[int, Subspaces], part_rows: int
 def _tiles(vectors: DataFrame, spaces: Mapping[int, Subspaces], tile_rows: int) -> DataFrame:
     """Deal each cell into parts, and copy a vector to the tiles where its ``part`` meets one.
 
-    The cell's largest clique has parts of its own, which need not meet each other.
+    Its largest clique of over ``tile_rows`` has parts of its own, which need not meet each other.
     """
-    layouts = materialize(_layouts(vectors, spaces, 4 * tile_rows))
+    layouts = materialize(_layouts(vectors, spaces, tile_rows))
     visits = _visits(vectors, spaces, ["first", "copies", "clique", "embedding"])
     main_parts, other_parts, draw = F.col("main_parts"), F.col("other_parts"), F.xxhash64("first")
     is_main = F.col("clique") == F.col("main_clique")
@@ -137,9 +141,10 @@ def _join_tiles(tiles: DataFrame, spaces: Mapping[int, Subspaces]) -> DataFrame:
         )
         units = units_of(tile["embedding"].combine_chunks())
         links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        meetings = [(at_home & (part == low), part == high)]
-        if low != high:
-            meetings.append((at_home & (part == high), ~at_home & (part == low)))
+        if low == high:
+            meetings = _meetings_within(at_home, clique)
+        else:
+            meetings = _meetings_across(at_home, part == low)
         for sides in meetings:
             for one, other in spaces[dimensions].links(units, block, *map(np.flatnonzero, sides)):
                 uncounted = (clique[one] != clique[other]) | (clique[one] == NO_CLIQUE)
@@ -154,6 +159,19 @@ def _join_tiles(tiles: DataFrame, spaces: Mapping[int, Subspaces]) -> DataFrame:
     return dealt.groupBy(*_TILE).applyInArrow(join, "first long, links long, root long")
 
 
+def _meetings_across(at_home: np.ndarray, side: np.ndarray) -> list[_Meeting]:
+    """Those that cover each pair of a row on one ``side`` and a row on the other once."""
+    return [(at_home & side, ~side), (at_home & ~side, ~at_home & side)]
+
+
+def _meetings_within(at_home: np.ndarray, clique: np.ndarray) -> list[_Meeting]:
+    """Those that cover each pair of rows once, but for the pairs within the largest clique."""
+    cliques, sizes = np.unique(clique, return_counts=True)
+    largest = cliques[(sizes * (cliques != NO_CLIQUE)).argmax()]
+    outside = (clique != largest) | (clique == NO_CLIQUE)
+    return [(at_home & outside, outside), *_meetings_across(at_home, outside)]
+
+
 def _united(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Each element's smallest relative, once the pairs of ``one`` and ``other`` are related too."""
     while (apart := roots[one] != roots[other]).any():
