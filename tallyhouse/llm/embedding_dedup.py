@@ -3,10 +3,13 @@
 Each block of :mod:`tallyhouse.llm.subspaces` is range-joined on a grid that grows finer with the
 table. Equal vectors take part once, with a weight, and the links within a large group of nearly
 equal ones are counted by :mod:`tallyhouse.llm.cliques`. A crowded cell is cut into tiles of
-bounded size. A tile returns link counts and a spanning forest, never its pairs.
+bounded size. A tile returns link counts and a spanning forest, never its pairs. The blocks are
+joined a few at a time, so the executors' disks never hold the copies made for all of them.
 """
 
+import math
 from collections.abc import Iterator, Mapping
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.cliques import NO_CLIQUE, clique_links, with_cliques
-from tallyhouse.llm.corpus import linked_classes
+from tallyhouse.llm.corpus import linked_classes, releasing_shuffles
 from tallyhouse.llm.subspaces import Subspaces, by_length, units_of
 from tallyhouse.operators.joins import lookup
 from tallyhouse.runtime import materialize, shuffle_partitions
 
 _CELL = ["dimensions", "block", "cell"]
 _TILE = [*_CELL, "low", "high"]
+_CARRIED = ["first", "copies", "clique", "embedding"]
 
 # Flags for the rows of a tile that are hosts, and for the guests that they are compared with.
 _Meeting = tuple[np.ndarray, np.ndarray]
@@ -49,18 +53,18 @@ def near_duplicate_vectors(
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     usable = F.when(is_finite & F.exists("embedding", lambda value: value != 0), F.col("embedding"))
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding").dropna(subset="vec_id")
-    rows = materialize(rows.groupBy("vec_id").agg(F.max(usable).alias("embedding")))
-    equal = rows.dropna().groupBy("embedding")
-    distinct = equal.agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
-    sample = rows.dropna().orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toArrow()
-    distinct = materialize(with_cliques(distinct, sample, threshold))
-
-    spaces = {
-        dimensions: Subspaces(dimensions, threshold, block_size, (count // tile_rows).bit_length())
-        for dimensions, count in distinct.groupBy(F.size("embedding")).count().collect()
-    }
-    found = materialize(_join_tiles(_tiles(distinct, spaces, tile_rows), spaces))
-    found = found.unionByName(clique_links(distinct))
+    with releasing_shuffles(embeddings.sparkSession):
+        rows = materialize(rows.groupBy("vec_id").agg(F.max(usable).alias("embedding")))
+        equal = rows.dropna().groupBy("embedding")
+        distinct = equal.agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+        sample = rows.dropna().orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toArrow()
+        distinct = materialize(with_cliques(distinct, sample, threshold))
+        spaces = {
+            length: Subspaces(length, threshold, block_size, (count // tile_rows).bit_length())
+            for length, count in distinct.groupBy(F.size("embedding")).count().collect()
+        }
+        passes = _join_in_passes(distinct, spaces, tile_rows)
+    found = reduce(DataFrame.unionByName, passes, clique_links(distinct))
     counts = found.groupBy("first").agg(F.sum("links").alias("links"))
     classes = linked_classes(found.where("first != root").select("first", "root"), "first")
 
@@ -77,14 +81,32 @@ def near_duplicate_vectors(
     )
 
 
-def _visits(vectors: DataFrame, spaces: Mapping[int, Subspaces], carried: list[str]) -> DataFrame:
-    """The ``carried`` columns of each vector, in each cell that it is at home in or visits."""
+def _join_in_passes(
+    vectors: DataFrame, spaces: Mapping[int, Subspaces], tile_rows: int
+) -> list[DataFrame]:
+    """The stored links of each pass, which takes just enough blocks to give every task a cell."""
+    if not spaces:
+        return []
+    blocks = range(max(space.blocks for space in spaces.values()))
+    cells = max(space.cell_count for space in spaces.values())
+    at_once = math.ceil(shuffle_partitions(vectors.sparkSession) / cells)
+    layouts = materialize(_layouts(_visits(vectors, spaces, blocks, ["clique"]), tile_rows))
+    passes = (blocks[first : first + at_once] for first in blocks[::at_once])
+    visits = (_visits(vectors, spaces, some, _CARRIED) for some in passes)
+    return [materialize(_join_tiles(_tiles(made, layouts), spaces)) for made in visits]
+
+
+def _visits(
+    vectors: DataFrame, spaces: Mapping[int, Subspaces], blocks: range, carried: list[str]
+) -> DataFrame:
+    """The ``carried`` columns of each vector, in its home and visited cells of the ``blocks``."""
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for dimensions, batch in by_length(batches):
             space = spaces[dimensions]
-            for block, points in enumerate(space.split(units_of(batch["embedding"]))):
-                row, cell, at_home = space.cells(points)
+            points = space.split(units_of(batch["embedding"]))
+            for block in range(blocks.start, min(blocks.stop, space.blocks)):
+                row, cell, at_home = space.cells(points[block])
                 where = np.full(len(row), dimensions), np.full(len(row), block), cell, at_home
                 columns = [*where, *(batch[name].take(row) for name in carried)]
                 yield pa.record_batch(columns, [*_CELL, "at_home", *carried])
@@ -94,9 +116,9 @@ def _visits(vectors: DataFrame, spaces: Mapping[int, Subspaces], carried: list[s
     return vectors.mapInArrow(visit, schema)
 
 
-def _layouts(vectors: DataFrame, spaces: Mapping[int, Subspaces], tile_rows: int) -> DataFrame:
+def _layouts(visits: DataFrame, tile_rows: int) -> DataFrame:
     """The parts needed for a cell's main clique and for the others, unless one holds all."""
-    sizes = _visits(vectors, spaces, ["clique"]).groupBy(*_CELL, "clique").count()
+    sizes = visits.groupBy(*_CELL, "clique").count()
     fills_tiles = (F.col("clique") != NO_CLIQUE) & (F.col("count") > tile_rows)
     largest = F.max(F.when(fills_tiles, F.struct("count", "clique")))
     main_rows, part_rows = F.coalesce(largest["count"], F.lit(0)), 4 * tile_rows
@@ -108,13 +130,11 @@ def _layouts(vectors: DataFrame, spaces: Mapping[int, Subspaces], tile_rows: int
     return layouts.where("main_parts > 0 OR other_parts > 1")
 
 
-def _tiles(vectors: DataFrame, spaces: Mapping[int, Subspaces], tile_rows: int) -> DataFrame:
+def _tiles(visits: DataFrame, layouts: DataFrame) -> DataFrame:
     """Deal each cell into parts, and copy a vector to the tiles where its ``part`` meets one.
 
-    Its largest clique of over ``tile_rows`` has parts of its own, which need not meet each other.
+    Its main clique has parts of its own, which need not meet each other.
     """
-    layouts = materialize(_layouts(vectors, spaces, tile_rows))
-    visits = _visits(vectors, spaces, ["first", "copies", "clique", "embedding"])
     main_parts, other_parts, draw = F.col("main_parts"), F.col("other_parts"), F.xxhash64("first")
     is_main = F.col("clique") == F.col("main_clique")
     part = F.when(is_main, other_parts + F.pmod(draw, main_parts))

@@ -52,7 +52,7 @@ class Subspaces:
 
     def __init__(self, dimensions: int, threshold: float, block_size: int, cuts: int):
         self.threshold, self.block_size = threshold, block_size
-        self.blocks = math.ceil(dimensions / block_size)
+        self.blocks, self.cell_count = math.ceil(dimensions / block_size), 1 << cuts
         width = self.blocks * block_size
         basis, _ = np.linalg.qr(np.random.RandomState(0).normal(size=(width, dimensions)))
         self._rotation = np.rint(basis.T * _FINE)
