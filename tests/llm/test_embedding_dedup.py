@@ -67,6 +67,16 @@ def test_counts_and_components_equal_those_of_all_pairs_when_cells_are_tiled(spr
     assert_rows(found, [(n, links[n].sum(), label[n], label[n] == n) for n in range(300)])
 
 
+def test_single_precision_vectors_of_two_lengths_keep_their_links_over_several_passes():
+    records, expected = [], []
+    for first, dimensions in ((0, 5), (300, 20)):
+        vectors = clustered(dimensions).astype(np.float32).astype(float)
+        records += enumerate(vectors.tolist(), first)
+        expected += enumerate(linked(vectors).sum(axis=1).tolist(), first)
+    given = table("vec_id long, embedding array<float>", *records)
+    assert rows(near_duplicate_vectors(given, tile_rows=100), "vec_id", "n_links") == expected
+
+
 def test_a_clique_holds_only_vectors_that_are_all_linked():
     vectors = clustered(32, TIGHT)
     given = embeddings(*enumerate(vectors.tolist()), (300, [1.0])).select("vec_id", "embedding")
