@@ -18,8 +18,9 @@ from tallyhouse.runtime import materialize
 
 # Gives the relative weight of a column's value, from the value and its tokens in the corpus.
 Target = Callable[[Column, Column], Column]
+# Adds to each cell the ``total`` of an amount over the cells that share its value of a margin.
+_Totals = Callable[[DataFrame, str, Column], DataFrame]
 
-_CELLS_PER_TASK = 1_000_000
 _SWEEPS_PER_PASS = 5
 _DRAWS = 1 << 53
 _KEYWORD_LETTERS = 8
@@ -78,13 +79,15 @@ def mix(
     seed: int = 0,
     tolerance: float = 1e-3,
     max_sweeps: int = 100,
+    cells_per_task: int = 1_000_000,
 ) -> DataFrame:
     """Each row's ``doc_id``, target columns, ``n_tokens``, ``probability`` and ``sampled``.
 
     The sample is expected to hold ``token_share`` of the tokens, divided as ``targets`` say for
     each column. A value with too few tokens gives all that it has, and the others make up the
     rest in proportion. If targets contradict each other, a warning says so after ``max_sweeps``,
-    and the result is nearest to those of the first column.
+    and the result is nearest to those of the first column. More than ``cells_per_task`` cells
+    are raked by partial sums and joins, with the same result, so no task gathers a hot value.
 
     Null is a value like any other in a target column, and null tokens count as none. The draw
     depends on ``doc_id`` and ``seed`` alone, so a rerun takes the same documents, and rows that
@@ -98,7 +101,12 @@ def mix(
     rows = docs.select("doc_id", *map(named, targets), tokens).toDF("doc_id", *margins, "n_tokens")
     rows = materialize(rows)
     cells = rows.groupBy(*margins).agg(F.sum("n_tokens").cast("double").alias("tokens"))
-    raked = _rake(materialize(cells), margins, token_share, tolerance, max_sweeps)
+    cells = materialize(cells)
+    count, total = cells.agg(F.count("*"), F.sum("tokens")).first()
+    totals = _totals_in_one_task if count <= cells_per_task else _totals_by_join
+    cells = _with_goals(cells, margins, token_share * (total or 0), totals)
+    cells = materialize(cells.withColumn("weight", F.lit(float(token_share))))
+    raked = _rake(cells, list(margins), tolerance, max_sweeps, totals)
 
     draw = F.pmod(F.xxhash64(F.lit("mix"), F.lit(seed), "doc_id"), F.lit(_DRAWS)) / _DRAWS
     weighted = lookup(rows, raked, list(margins), nulls_match=True).fillna({"probability": 0.0})
@@ -106,30 +114,37 @@ def mix(
     return decided.toDF("doc_id", *targets, "n_tokens", "probability", "sampled")
 
 
+def _totals_in_one_task(cells: DataFrame, margin: str, amount: Column) -> DataFrame:
+    """For few cells: any number of these steps run in a row without a shuffle."""
+    return cells.coalesce(1).withColumn("total", F.sum(amount).over(Window.partitionBy(margin)))
+
+
+def _totals_by_join(cells: DataFrame, margin: str, amount: Column) -> DataFrame:
+    """For any number of cells: the amounts are summed before the shuffle, and looked up."""
+    cells = materialize(cells.drop("total"))
+    totals = cells.groupBy(margin).agg(F.sum(amount).alias("total"))
+    return lookup(cells, totals, [margin], nulls_match=True)
+
+
 def _rake(
-    cells: DataFrame,
-    margins: Mapping[str, Target],
-    token_share: float,
-    tolerance: float,
-    max_sweeps: int,
+    cells: DataFrame, margins: list[str], tolerance: float, max_sweeps: int, totals: _Totals
 ) -> DataFrame:
-    """The ``probability`` of each cell that no target rules out."""
-    count, total = cells.agg(F.count("*"), F.sum("tokens")).first()
-    tasks = count // _CELLS_PER_TASK + 1
-    cells = _with_goals(cells.coalesce(tasks), margins, token_share * (total or 0), tasks)
-    cells = materialize(cells.withColumn("weight", F.lit(float(token_share))))
+    """The ``probability`` of each cell, once its ``weight`` is scaled to the margins' goals."""
     probability = F.when(F.col("exhausted"), 1.0).otherwise(F.least("weight", F.lit(1.0)))
+    expected = F.col("tokens") * probability
 
     def correction(margin: str) -> Column:
-        reached = F.sum(F.col("tokens") * probability).over(Window.partitionBy(margin))
-        return F.coalesce(F.try_divide(F.col(f"{margin}_goal"), reached), F.lit(1.0))
+        return F.coalesce(F.try_divide(f"{margin}_goal", "total"), F.lit(1.0))
 
-    error = F.greatest(F.lit(0.0), *(F.abs(correction(margin) - 1) for margin in margins))
     for _ in range(0, max_sweeps, _SWEEPS_PER_PASS):
-        cells = cells.coalesce(tasks)
-        for margin in [*reversed(margins)] * _SWEEPS_PER_PASS:
-            cells = cells.withColumn("weight", F.col("weight") * correction(margin))
-        cells = materialize(cells.withColumn("error", error))
+        for margin in margins[::-1] * _SWEEPS_PER_PASS:
+            weight = F.col("weight") * correction(margin)
+            cells = totals(cells, margin, expected).withColumn("weight", weight)
+        cells = cells.withColumn("error", F.lit(0.0))
+        for margin in margins:
+            error = F.greatest("error", F.abs(correction(margin) - 1))
+            cells = totals(cells, margin, expected).withColumn("error", error)
+        cells = materialize(cells)
         if cells.where(F.col("error") > tolerance).isEmpty():
             break
     else:
@@ -138,17 +153,19 @@ def _rake(
 
 
 def _with_goals(
-    cells: DataFrame, margins: Mapping[str, Target], budget: float, tasks: int
+    cells: DataFrame, margins: Mapping[str, Target], budget: float, totals: _Totals
 ) -> DataFrame:
-    """Add the tokens wanted of each value, and whether one of a cell's values must give all."""
-
-    def supply(margin: str) -> Column:
-        return F.sum("tokens").over(Window.partitionBy(margin))
+    """The cells that no target rules out, with the tokens wanted of each of their values.
 
-    shares = {f"{name}_share": of(F.col(name), supply(name)) for name, of in margins.items()}
-    wanted = cells.withColumns(shares).where(~any_of(F.col(share) <= 0 for share in shares))
-    wanted = wanted.withColumns({f"{name}_supply": supply(name) for name in margins})
-    wanted = materialize(wanted).coalesce(tasks)
+    A cell is ``exhausted`` if one of its values must give all.
+    """
+    for name, target in margins.items():
+        share = target(F.col(name), F.col("total"))
+        cells = totals(cells, name, F.col("tokens")).withColumn(f"{name}_share", share)
+    wanted = cells.where(~any_of(F.col(f"{name}_share") <= 0 for name in margins))
+    for name in margins:
+        wanted = totals(wanted, name, F.col("tokens")).withColumnRenamed("total", f"{name}_supply")
+    wanted = materialize(wanted)
 
     goals = {}
     for name in margins:

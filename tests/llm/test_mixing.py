@@ -37,6 +37,16 @@ def test_probabilities_equal_plain_raking_and_the_sample_follows_them():
     assert "Python" not in final_plan(mixed)
 
 
+def test_many_cells_are_raked_alike_without_a_window_over_a_hot_language(monkeypatch):
+    languages = ["en", "en", "de", None]
+    docs = described(*((n, f"host{n % 51}", languages[n % 4], None, 50 + n) for n in range(300)))
+    targets = {"source": tempered(0), "lang": tempered(0.5)}
+    in_one_task = dict(rows(mix(docs, targets), "doc_id", "probability"))
+    monkeypatch.delattr("tallyhouse.llm.mixing.Window")
+    spread = mix(docs, targets, cells_per_task=10)
+    assert dict(rows(spread, "doc_id", "probability")) == pytest.approx(in_one_task)
+
+
 def test_a_small_source_gives_all_and_an_unlisted_one_nothing():
     sizes = {"big": 600, "middle": 300, None: 20, "unlisted": 80}
     docs = described(*((1, source, "en", None, size) for source, size in sizes.items()))
