@@ -111,15 +111,8 @@ def aligned(
         first, last = pending.pop()
         inner, head, tail = gaps[first:last], chain[first], chain[last]
         if max(inner, default=0) <= MAX_EDITS_IN_GAP:
-            back = _extension(text, source, head.at - 1, head.source_at - 1, -1, min_identity)
-            on = _extension(text, source, tail.end, tail.source_end, 1, min_identity)
-            passage = Passage(
-                head.at - back[0],
-                tail.end + on[0],
-                head.source_at - back[1],
-                tail.source_end + on[1],
-                back[2] + sum(inner) + on[2],
-            )
+            core = Passage(head.at, tail.end, head.source_at, tail.source_end, sum(inner))
+            passage = extended(core, text, source, min_identity)
             if passage.identity >= min_identity or not inner:
                 yield passage
                 continue
@@ -127,6 +120,21 @@ def aligned(
         pending += [(worst + 1, last), (first, worst)]
 
 
+def extended(
+    core: Passage, text: Sequence[int], source: Sequence[int], min_identity: float
+) -> Passage:
+    """An alignment with both ends moved out as far as the added words keep ``min_identity``."""
+    back = _extension(text, source, core.start - 1, core.source_start - 1, -1, min_identity)
+    on = _extension(text, source, core.end, core.source_end, 1, min_identity)
+    return Passage(
+        core.start - back[0],
+        core.end + on[0],
+        core.source_start - back[1],
+        core.source_end + on[1],
+        back[2] + core.edits + on[2],
+    )
+
+
 def _fused(anchors: Iterable[Anchor]) -> list[Anchor]:
     """Make one of the anchors that overlap or touch on the same diagonal."""
     runs: list[list[int]] = []

@@ -1,6 +1,7 @@
 """Passages that repeat across documents, exactly or with edits, by collinear chaining.
 
-Seeds are short runs of words, chosen by winnowing so that equal stretches choose equal seeds.
+A quick search covers the bulk of what repeats, so that little is left for the full one. Its
+seeds are short runs of words, chosen by winnowing so that equal stretches choose equal seeds.
 Every occurrence of a seed is anchored to its first one in the corpus, which keeps the join
 linear however many documents share a passage. The anchors of a pair of documents are then
 chained and aligned by :mod:`tallyhouse.llm.chaining`.
@@ -8,10 +9,14 @@ chained and aligned by :mod:`tallyhouse.llm.chaining`.
 A seed's first holder may have only a fragment of a passage that later documents share in full.
 So where a seed has more than two occurrences, the runs of a whole passage's length around it
 are joined as well. No exact repeat is therefore missed.
+
+Edits can hide a passage from those few seeds. Whatever is still uncovered therefore goes through
+:mod:`tallyhouse.llm.seed_search`, where a single shared seed starts an alignment.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +24,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import offsets_of, row_numbers
-from tallyhouse.llm.chaining import Anchor, Passage, aligned, chains
+from tallyhouse.llm.chaining import Anchor, Passage, aligned, chains, extended
 from tallyhouse.llm.corpus import identified, only, releasing_shuffles, replace_spans
+from tallyhouse.llm.seed_extension import Bounds
+from tallyhouse.llm.seed_search import seeded_passages
 from tallyhouse.llm.texts import Words, run_hashes, slices, utf8, words_of
 from tallyhouse.operators.joins import lookup
 from tallyhouse.runtime import materialize, scratch_folder, scratch_scope
@@ -35,6 +42,7 @@ _PASSAGE_COLUMNS = (
     "source_end",
     "n_words",
     "n_edits",
+    "first_word",
 )
 
 
@@ -42,7 +50,8 @@ _PASSAGE_COLUMNS = (
 class PassageRule:
     """A passage has ``min_words`` or more, and agrees with its source to ``min_identity``.
 
-    Of every ``window`` consecutive runs of ``seed_words`` words, one is a seed.
+    Of every ``window`` consecutive runs of ``seed_words`` words, one is a seed of the quick search.
+    The full search derives its seeds from the first two values: by default, all runs of 4 words.
     """
 
     min_words: int = 50
@@ -62,7 +71,9 @@ class PassageRule:
         return self.min_words - 2 * (self.window - 1)
 
 
-def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
+def repeated_passages(
+    docs: DataFrame, rule: PassageRule = PassageRule(), tile_rows: int = 4096
+) -> DataFrame:
     """One row for each passage of a document that a document with a smaller id also holds.
 
     ``doc_id``, ``start`` and ``end`` place it, and ``source_doc_id``, ``source_start`` and
@@ -71,14 +82,37 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     lies within another; of equal ones the closest, then the earliest source is named. Words are
     separated by ASCII white space and ignore the case of A-Z.
 
+    A passage begins and ends with words equal to its source's. Each of its unedited seeds is sure
+    to be covered if it has no more edits on either side than a shortest passage may have, by
+    default 12. A passage with more is found from any part that is such a passage, and extended.
+    ``tile_rows`` bounds the occurrences of a seed that meet at once, and never changes the result.
+
     Null, empty and short texts have no passages, and long ones are searched whole. A document
     never repeats itself, so repeated rows count once; of different texts under one id the
     greatest is aligned. Rows without an id are left out. Further columns are ignored, and an
     empty table gives no rows.
     """
+    if tile_rows < 1:
+        raise ValueError("tile_rows must be positive.")
     docs, spark = identified(docs), docs.sparkSession
-    for_texts, for_pairs = scratch_folder(spark), scratch_folder(spark)
-    with releasing_shuffles(spark), scratch_scope():
+    for_quick, for_rest = scratch_folder(spark), scratch_folder(spark)
+    with releasing_shuffles(spark):
+        with scratch_scope():
+            quick = materialize(_quick_search(docs, rule), for_quick)
+        with scratch_scope():
+            rest = materialize(_full_search(docs, quick, rule, tile_rows), for_rest)
+    return _outermost(quick.union(rest)).drop("first_word")
+
+
+def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
+    """``docs`` without the rows' :func:`repeated_passages`, so that only the first copy stays."""
+    return replace_spans(docs, passages, "")
+
+
+def _quick_search(docs: DataFrame, rule: PassageRule) -> DataFrame:
+    """All exact repeats, and the edited ones that share winnowed seeds with their first holder."""
+    for_texts, for_pairs = scratch_folder(docs.sparkSession), scratch_folder(docs.sparkSession)
+    with scratch_scope():
         shared = materialize(_with_first_holder(_seeds(docs, rule)))
         holders = shared.groupBy("doc_id").agg(
             F.collect_set("at").alias("shared"),
@@ -90,14 +124,43 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
         crowded = lookup(texts, holders.where(F.size("crowded") > 0), ["doc_id"], "inner")
         anchors = _anchors(shared, rule.seed_words).unionByName(_long_anchors(crowded, rule))
         pairs = materialize(_anchored_pairs(anchors, rule), for_pairs)
-    pairs = lookup(pairs, texts, ["doc_id"], "inner")
-    pairs = lookup(pairs, texts.toDF("source_id", "source_text"), ["source_id"], "inner")
-    return _outermost(_align_pairs(pairs, rule))
+    return _outermost(_align_pairs(pairs, texts, "anchors", partial(_passages, rule=rule)))
 
 
-def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """``docs`` without the rows' :func:`repeated_passages`, so that only the first copy stays."""
-    return replace_spans(docs, passages, "")
+def _full_search(docs: DataFrame, known: DataFrame, rule: PassageRule, tile_rows: int) -> DataFrame:
+    """The passages around the seeds that the ``known`` ones leave uncovered."""
+    bounds = Bounds.of(rule.min_words, rule.min_identity)
+
+    def grow(cores: pa.Array, text: Words, source: Words) -> list[Passage]:
+        own, theirs = text.hashes.tolist(), source.hashes.tolist()
+        found, covered = [], np.zeros(len(own), bool)
+        for at, *core in cores.to_pylist():
+            if not covered[at : core[1]].all():
+                passage = extended(Passage(*core), own, theirs, rule.min_identity)
+                covered[passage.start : passage.end] = True
+                found.append(passage)
+        return _fewest_covering(found)
+
+    span = F.array("first_word", F.col("first_word") + F.col("n_words"))
+    spans = known.groupBy("doc_id").agg(F.collect_list(span).alias("covered"))
+    rows = docs.unionByName(spans, allowMissingColumns=True).groupBy("doc_id")
+    texts = materialize(rows.agg(F.max("text").alias("text"), F.max("covered").alias("covered")))
+    for_pairs = scratch_folder(docs.sparkSession)
+    with scratch_scope():
+        pairs = materialize(seeded_passages(texts, bounds, tile_rows), for_pairs)
+    paired = pairs.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
+    return _align_pairs(pairs, materialize(only(texts.drop("covered"), paired)), "cores", grow)
+
+
+def _fewest_covering(passages: list[Passage]) -> list[Passage]:
+    """The fewest that cover the same words. Repetitive text aligns anew at every shift."""
+    kept: list[Passage] = []
+    for passage in sorted(passages, key=lambda found: (found.start, -found.end, found.edits)):
+        if not kept or passage.end > kept[-1].end:
+            if len(kept) > 1 and passage.start <= kept[-2].end:
+                kept.pop()
+            kept.append(passage)
+    return kept
 
 
 def _words_left(words: Words) -> np.ndarray:
@@ -216,7 +279,9 @@ def _outermost(passages: DataFrame) -> DataFrame:
     return reached.where(F.col("end") > F.col("reached")).drop("reached")
 
 
-def _align_pairs(pairs: DataFrame, rule: PassageRule) -> DataFrame:
+def _align_pairs(pairs: DataFrame, texts: DataFrame, hints: str, find: Callable) -> DataFrame:
+    """The passages that ``find`` makes of each pair's column ``hints`` and its two texts."""
+
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, columns=["text", "source_text"]):
             own, theirs = _located_words(batch["text"]), _located_words(batch["source_text"])
@@ -226,15 +291,18 @@ def _align_pairs(pairs: DataFrame, rule: PassageRule) -> DataFrame:
                     *(doc_id, text.starts[found.start], text.ends[found.end - 1]),
                     *(source_id, source.starts[found.source_start]),
                     *(source.ends[found.source_end - 1], found.end - found.start, found.edits),
+                    found.start,
                 )
-                for (doc_id, source_id), anchors, text, source in zip(
-                    ids, batch["anchors"], own, theirs, strict=True
+                for (doc_id, source_id), listed, text, source in zip(
+                    ids, batch[hints], own, theirs, strict=True
                 )
-                for found in _passages(anchors.values, text, source, rule)
+                for found in find(listed.values, text, source)
             ]
             columns = np.array(rows, np.int64).reshape(-1, len(_PASSAGE_COLUMNS)).T
             yield pa.record_batch(list(columns), _PASSAGE_COLUMNS)
 
+    pairs = lookup(pairs, texts, ["doc_id"], "inner")
+    pairs = lookup(pairs, texts.toDF("source_id", "source_text"), ["source_id"], "inner")
     return pairs.mapInArrow(align, ", ".join(f"{name} long" for name in _PASSAGE_COLUMNS))
 
 

@@ -1,6 +1,7 @@
 import random
 from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from tallyhouse.llm.chaining import GAP_COST, Anchor, Passage, aligned, chains
@@ -73,6 +74,51 @@ def test_every_exact_repeat_is_covered_however_the_copies_overlap():
         assert all(words[at] in pool for at in covered[key])
 
 
+def edit_distances(text: list[str], source: list[str]) -> np.ndarray:
+    """The distance between every beginning of the text and every beginning of the source."""
+    steps = np.arange(len(source) + 1)
+    table = [steps]
+    for differ in np.array(text)[:, None] != np.array(source):
+        row = np.r_[len(table), np.minimum(table[-1][1:] + 1, table[-1][:-1] + differ)]
+        table.append(np.minimum.accumulate(row - steps) + steps)
+    return np.array(table)
+
+
+def share_a_passage(text: list[str], source: list[str]) -> bool:
+    """Try all equal words as the first, and all as the last."""
+    equal = np.array(text)[:, None] == np.array(source)
+    for start, source_start in np.argwhere(equal[:-49]):
+        words, source_words = (np.argwhere(equal[start:, source_start:]) + 1).T
+        edits = edit_distances(text[start:], source[source_start:])[words, source_words]
+        if ((words >= 50) & (5 * edits <= np.maximum(words, source_words))).any():
+            return True
+    return False
+
+
+def test_edited_passages_are_found_as_by_brute_force():
+    # The texts and their damage are made up for the test.
+    draw, texts = random.Random(2), {}
+    shapes = [(50, 10), (50, 11), (60, 3), (60, 6), (60, 10), (60, 12), (100, 10), (100, 20)]
+    for key, (length, edits) in enumerate(shapes * 20):
+        copy = prose(length, 1000 + key).split()
+        texts[2 * key] = " ".join([prose(9, 2000 + key), *copy, prose(5, 3000 + key)])
+        evenly = [(2 * n + 1) * length // (2 * edits) for n in range(edits)]
+        for at in evenly if key < 40 else draw.sample(range(length), edits):
+            new = f"x{key}.{at}"
+            copy[at] = new if key < 80 else draw.choice([new, "", f"{copy[at]} {new}"])
+        texts[2 * key + 1] = " ".join([prose(4, 4000 + key), *copy, prose(8, 5000 + key)])
+    copies, words = range(1, len(texts), 2), [text.split() for text in texts.values()]
+    expected = {key for key in copies if share_a_passage(words[key], words[key - 1])}
+    assert 100 < len(expected) < len(copies)
+
+    found = rows(repeated_passages(documents(texts)))
+    assert len({row[0] for row in found}) == len(expected)
+    for key, start, end, source, source_start, source_end, n_words, n_edits in found:
+        own, theirs = texts[key][start:end].split(), texts[source][source_start:source_end].split()
+        assert key in expected and source == key - 1 and len(own) == n_words >= 50
+        assert edit_distances(own, theirs)[-1, -1] <= n_edits <= max(len(own), len(theirs)) / 5
+
+
 def test_an_empty_table_has_no_passages():
     assert rows(repeated_passages(documents([]))) == []
 
