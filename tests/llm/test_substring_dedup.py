@@ -119,6 +119,14 @@ def test_edited_passages_are_found_as_by_brute_force():
         assert edit_distances(own, theirs)[-1, -1] <= n_edits <= max(len(own), len(theirs)) / 5
 
 
+@pytest.mark.parametrize("tile_rows", [2, 4096])
+def test_an_edited_passage_is_found_behind_holders_of_its_fragments(tile_rows):
+    # The edit is made up for the test.
+    texts = {key: dict(TEXTS)[5 + key % 2] for key in range(7)} | {7: WHOLE, 8: edited(WHOLE, 35)}
+    found = repeated_passages(documents(texts), tile_rows=tile_rows)
+    assert rows(found) == [(8, 0, len(texts[8]), 7, 0, len(WHOLE), 70, 1)]
+
+
 def test_an_empty_table_has_no_passages():
     assert rows(repeated_passages(documents([]))) == []
 
