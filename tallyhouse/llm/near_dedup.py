@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import list_column, mixed, row_numbers
-from tallyhouse.llm.corpus import identified, linked_classes, only
-from tallyhouse.llm.shingles import TfIdf, Vectors
+from tallyhouse.llm.corpus import identified, linked_classes, only, releasing_shuffles
+from tallyhouse.llm.shingles import TfIdf, Vectors, weighted
 from tallyhouse.llm.texts import slices
 from tallyhouse.operators.joins import lookup
-from tallyhouse.runtime import materialize, shuffle_partitions
+from tallyhouse.runtime import materialize, scratch_folder, scratch_scope, shuffle_partitions
 
 # What a text counts for in a tile besides its bytes, which bounds the rows of a tile too.
 _ROW_BYTES = 4096
@@ -37,7 +37,7 @@ def near_duplicate_classes(
     shingle_words: int = 5,
     bands: int = 18,
     band_samples: int = 5,
-    rare_share: float = 0.01,
+    rare_share: float = 0,
     tile_bytes: int = 1 << 20,
 ) -> DataFrame:
     """Each ``doc_id`` with its ``class_id``, ``class_size`` and whether it is ``kept``.
@@ -51,12 +51,15 @@ def near_duplicate_classes(
     form one class. Long texts are used whole. Rows that share an id are one document, and rows
     without an id are left out. Further columns are ignored; an empty table gives no rows.
     """
-    if not (0 < threshold <= 1 and 0 < rare_share <= 1):
-        raise ValueError("threshold and rare_share must be above 0 and at most 1.")
+    if not (0 < threshold <= 1 and 0 <= rare_share <= 1):
+        raise ValueError("threshold must be above 0, rare_share at least 0, and both at most 1.")
     docs, least = identified(docs), threshold - _TOLERANCE
-    tf_idf = TfIdf.fit(docs, shingle_words, rare_share)
-    members = _shared_buckets(docs, tf_idf, bands, band_samples)
-    texts = materialize(only(docs, members.select("doc_id").distinct()))
+    spark = docs.sparkSession
+    for_members, for_texts = scratch_folder(spark), scratch_folder(spark)
+    with releasing_shuffles(spark), scratch_scope():
+        held, tf_idf = weighted(docs, shingle_words, rare_share)
+        members = materialize(_shared_buckets(held, tf_idf, bands, band_samples), for_members)
+        texts = materialize(only(held, members.select("doc_id").distinct()), for_texts)
     followers = members.where(F.col("doc_id") != F.col("pivot"))
     classes = linked_classes(_pivot_links(followers, texts, tf_idf, least), "doc_id")
 
@@ -99,7 +102,8 @@ def _shared_buckets(docs: DataFrame, tf_idf: TfIdf, bands: int, band_samples: in
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            samples = weighted_samples(tf_idf.vectors(batch["text"]), bands * band_samples)
+            vectors = tf_idf.vectors(batch["text"], batch["holders"])
+            samples = weighted_samples(vectors, bands * band_samples)
             numbered = mixed(samples + np.arange(samples.shape[1], dtype=np.uint64))
             buckets = numbered.reshape(-1, bands, band_samples).sum(axis=2).view(np.int64)
             yield pa.record_batch({"doc_id": batch["doc_id"], "buckets": list_column(buckets)})
@@ -110,7 +114,7 @@ def _shared_buckets(docs: DataFrame, tf_idf: TfIdf, bands: int, band_samples: in
         F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")
     )
     shared = ends.where(F.col("pivot") < F.col("last")).drop("last")
-    return materialize(lookup(members, shared, ["bucket"], "inner"))
+    return lookup(members, shared, ["bucket"], "inner")
 
 
 def _pivot_links(followers: DataFrame, texts: DataFrame, tf_idf: TfIdf, least: float) -> DataFrame:
@@ -118,11 +122,12 @@ def _pivot_links(followers: DataFrame, texts: DataFrame, tf_idf: TfIdf, least: f
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, columns=["text", "pivot_text"]):
-            one, other = tf_idf.vectors(batch["text"]), tf_idf.vectors(batch["pivot_text"])
+            one = tf_idf.vectors(batch["text"], batch["holders"])
+            other = tf_idf.vectors(batch["pivot_text"], batch["pivot_holders"])
             yield batch.select(["doc_id", "pivot"]).filter(_paired_similarity(one, other) >= least)
 
     pairs = lookup(followers.select("doc_id", "pivot").distinct(), texts, ["doc_id"], "inner")
-    pairs = lookup(pairs, texts.toDF("pivot", "pivot_text"), ["pivot"], "inner")
+    pairs = lookup(pairs, texts.toDF("pivot", "pivot_text", "pivot_holders"), ["pivot"], "inner")
     return pairs.mapInArrow(verify, "doc_id long, pivot long")
 
 
@@ -155,7 +160,7 @@ def _without_loners(texts: DataFrame, tf_idf: TfIdf, least: float) -> DataFrame:
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            vectors = tf_idf.vectors(batch["text"])
+            vectors = tf_idf.vectors(batch["text"], batch["holders"])
             row = row_numbers(vectors.offsets)
             shares = vectors.weights / vectors.totals()[row]
             yield pa.record_batch(
@@ -198,7 +203,7 @@ def _tiles(members: DataFrame, texts: DataFrame, tile_bytes: int) -> DataFrame:
         lookup(dealt, texts, ["doc_id"], "inner")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
-        .select("bucket", "low", "high", "part", "class_id", "text")
+        .select("bucket", "low", "high", "part", "class_id", "text", "holders")
     )
 
 
@@ -206,7 +211,8 @@ def _tile_links(tiles: DataFrame, tf_idf: TfIdf, least: float) -> DataFrame:
     """Links that join the classes of each tile as all its similar pairs would."""
 
     def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        vectors, before = tf_idf.vectors(tile["text"]), tile["class_id"].to_numpy()
+        vectors = tf_idf.vectors(tile["text"], tile["holders"])
+        before = tile["class_id"].to_numpy()
         distinct, column = np.unique(vectors.shingles, return_inverse=True)
         totals, after, dense = vectors.totals(), before.copy(), np.zeros(len(distinct))
         for row in np.flatnonzero(tile["part"].to_numpy() == key[1].as_py()):

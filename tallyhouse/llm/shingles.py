@@ -2,20 +2,26 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import offsets_of, ranges
+from tallyhouse.llm.corpus import releasing_shuffles
 from tallyhouse.llm.texts import counted, run_hashes, slices, words_of
+from tallyhouse.runtime import materialize, scratch_folder, scratch_scope
 
 # Slices must hold many times 1 / rare_share texts for most shingles to be ruled out in them.
 _SCREENING_BYTES = 8 << 20
 # Closes every sorted list of shingles, so that a search in it always lands on an entry.
 _BEYOND_ALL = np.iinfo(np.int64).max
+# The texts whose shingles are counted together, and what a row counts for there besides its text.
+_BLOCK_BYTES, _ROW_BYTES = 8 << 20, 64
 
 
 class Vectors(NamedTuple):
@@ -33,15 +39,16 @@ class Vectors(NamedTuple):
 class TfIdf:
     """Weighs a shingle ``(1 + ln tf) * (1 - ln max(share, rare_share))``.
 
-    ``share`` is the share of all documents that hold the shingle. The IDF levels off at
-    ``rare_share``: otherwise the more often a text was copied, the less its copies would
-    resemble each other, as their few edits would outweigh all that they share.
+    ``share`` is the share of all documents that hold the shingle. With a ``rare_share`` of 0
+    each has its own IDF. The more often a text was copied, the less its copies then resemble each
+    other, as their edits weigh more than what they share. A higher one levels the IDF off.
     """
 
     length: int
     rare_share: float
     common: np.ndarray
     shares: np.ndarray
+    total: int
 
     @classmethod
     def fit(cls, docs: DataFrame, length: int = 5, rare_share: float = 0.01) -> Self:
@@ -77,16 +84,89 @@ class TfIdf:
         partial = docs.select("text").mapInArrow(holders, "entry long, count long")
         entries, counts = partial.groupBy("entry").sum("count").toArrow().columns
         shares = np.bincount(entries.to_numpy(), counts.to_numpy(), len(common)) / max(total, 1)
-        return cls(length, rare_share, common, shares)
+        return cls(length, rare_share, common, shares, total)
 
-    def vectors(self, texts: pa.Array | pa.ChunkedArray) -> Vectors:
+    def vectors(
+        self, texts: pa.Array | pa.ChunkedArray, holders: pa.Array | pa.ChunkedArray | None = None
+    ) -> Vectors:
+        """With a ``rare_share`` of 0, the texts need their ``holders`` from :func:`weighted`."""
         shingles, counts, offsets = _shingles(texts, self.length)
-        entry = np.searchsorted(self.common, shingles)
-        shares = np.where(self.common[entry] == shingles, self.shares[entry], 0)
+        if self.rare_share:
+            entry = np.searchsorted(self.common, shingles)
+            shares = np.where(self.common[entry] == shingles, self.shares[entry], 0)
+        else:
+            shares = _unpacked(holders, np.uint32) / self.total
         idf = 1 - np.log(np.maximum(shares, self.rare_share))
         return Vectors(shingles, (1 + np.log(counts)) * idf, offsets)
 
 
+def weighted(docs: DataFrame, length: int, rare_share: float) -> tuple[DataFrame, TfIdf]:
+    """The weighting, and each ``doc_id`` and ``text`` with the ``holders`` that it needs."""
+    if rare_share:
+        return docs.withColumn("holders", F.lit(b"")), TfIdf.fit(docs, length, rare_share)
+    total, size = docs.agg(F.count("*"), F.sum(F.octet_length("text") + _ROW_BYTES)).first()
+    docs = _with_holders(docs, length, 1 + (size or 0) // _BLOCK_BYTES)
+    return docs, TfIdf(length, 0, np.empty(0, np.int64), np.empty(0), total)
+
+
+def _with_holders(docs: DataFrame, length: int, parts: int) -> DataFrame:
+    """Add how many documents hold each of a text's sorted shingles, as packed 32-bit integers.
+
+    Each block of texts counts its own shingles, so that a common one travels once per block.
+    Each bucket of shingles adds those counts up, and returns the shared ones to their blocks.
+    """
+
+    def packed(part: np.ndarray, shingles: np.ndarray, counts: np.ndarray, origin: int) -> pa.Table:
+        sizes = np.bincount(part)
+        order = np.argsort(part.astype(np.min_scalar_type(parts)), kind="stable")
+        offsets, to = offsets_of(sizes[sizes > 0]), np.flatnonzero(sizes)
+        columns = [_packed(values[order], offsets) for values in (shingles, counts.astype("u4"))]
+        names = ["part", "origin", "shingles", "counts"]
+        return pa.table([to, np.full(len(to), origin), *columns], names)
+
+    def count(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+        held = [_shingles(batch["text"], length)[0] for batch in slices(block.to_batches())]
+        shingles, counts = np.unique(np.concatenate(held), return_counts=True)
+        return packed(shingles % parts, shingles, counts, key[0].as_py())
+
+    def add_up(key: tuple[pa.Scalar, ...], bucket: pa.Table) -> pa.Table:
+        shingles = _unpacked(bucket["shingles"], np.int64)
+        entry = np.unique(shingles, return_inverse=True)[1]
+        counts = np.bincount(entry, _unpacked(bucket["counts"], np.uint32))[entry]
+        sizes = pc.binary_length(bucket["shingles"]).to_numpy() // shingles.itemsize
+        blocks, shared = bucket["origin"].to_numpy().repeat(sizes), counts > 1
+        return packed(blocks[shared], shingles[shared], counts[shared], key[0].as_py())
+
+    def attach(block: pa.Table, sums: pa.Table) -> pa.Table:
+        shared = np.append(_unpacked(sums["shingles"], np.int64), _BEYOND_ALL)
+        order = np.argsort(shared)
+        shared, counts = shared[order], np.append(_unpacked(sums["counts"], np.uint32), 1)[order]
+        holders = []
+        for batch in slices(block.to_batches()):
+            shingles, _, offsets = _shingles(batch["text"], length)
+            entry = np.searchsorted(shared, shingles)
+            own = np.where(shared[entry] == shingles, counts[entry], 1)
+            holders.append(_packed(own.astype(np.uint32), offsets))
+        return block.select(["doc_id", "text"]).append_column("holders", pa.chunked_array(holders))
+
+    spark, schema = docs.sparkSession, "part long, origin long, shingles binary, counts binary"
+    blocks = docs.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts))).groupBy("part")
+    folder = scratch_folder(spark)
+    with releasing_shuffles(spark), scratch_scope():
+        buckets = blocks.applyInArrow(count, schema).groupBy("part")
+        sums = materialize(buckets.applyInArrow(add_up, schema)).groupBy("part")
+        held = blocks.cogroup(sums).applyInArrow(attach, "doc_id long, text string, holders binary")
+        return materialize(held, folder)
+
+
+def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.array([values[first:end].tobytes() for first, end in pairwise(offsets)], pa.binary())
+
+
+def _unpacked(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
 def _shingles(texts: pa.Array | pa.ChunkedArray, length: int) -> tuple[np.ndarray, ...]:
     """Distinct shingles, counts and offsets. A text of fewer words is one shingle as a whole."""
     words = words_of(texts)

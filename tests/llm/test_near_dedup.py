@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tallyhouse.llm.near_dedup import near_duplicate_classes, weighted_samples
-from tallyhouse.llm.shingles import TfIdf, Vectors
+from tallyhouse.llm.shingles import TfIdf, Vectors, weighted
 from tests.llm.support import documents, edited, prose, smallest_reachable
 from tests.support import rows
 
@@ -52,6 +52,22 @@ def test_weights_rest_on_exact_counts_over_all_partitions():
     assert fitted.totals() == pytest.approx(expected)
 
 
+def test_every_shingle_has_its_own_idf_over_many_blocks(monkeypatch):
+    monkeypatch.setattr("tallyhouse.llm.shingles._BLOCK_BYTES", 10_000)
+    texts = {n: f"{prose(8, 1000 + n // 3)} {prose(4, n)} a a a a a a" for n in range(400)}
+    held, tf_idf = weighted(documents(texts).select("doc_id", "text"), 5, 0)
+    held = held.toArrow().sort_by("doc_id")
+    expected = [vector.total() for vector in plain_vectors(texts, 0).values()]
+    assert tf_idf.vectors(held["text"], held["holders"]).totals() == pytest.approx(expected)
+
+
+def test_a_template_in_under_a_hundredth_of_the_documents_weighs_less_than_own_text():
+    texts = {n: f"{prose(94, 5000)} {prose(10, n)}" for n in range(18)}
+    texts |= {n: prose(6, n) for n in range(18, 2000)} | {2000: texts[0]}
+    found = near_duplicate_classes(documents(texts)).where("not kept")
+    assert rows(found, "doc_id", "class_id") == [(2000, 0)]
+
+
 def test_classes_equal_those_of_all_pairs():
     draw, texts = random.Random(5), {key: prose(60, 100 + key) for key in range(30)}
     for key in range(30, 90):
