@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models import facts, staging
+from tallyhouse.operators.dedup import deduplicate
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.merging import new_firsts, with_keys_of
+from tallyhouse.plans.catalog import LOAD_PERIOD
 from tallyhouse.runtime import materialize
 from tallyhouse.sources.feeds import LINE_ARRIVAL
-from tallyhouse.streaming.base import SEEN_IN, KeyedJob
+from tallyhouse.sources.store import Upsert
+from tallyhouse.streaming.base import StreamJob
 
 # The models that must be published before the stream starts.
 PREREQUISITES = ("stg_orders", "dim_customer", "dim_product")
@@ -23,11 +28,14 @@ LINE_IDENTITY = (
 )
 
 
-class LineFact(KeyedJob):
+class LineFact(StreamJob):
     """Drops repeats across all batches, and keys the other lines against the stored dimensions.
 
     Each batch reads the dimensions as last published. A repeat that arrived earlier than the
     stored line replaces it, so the outcome is that of a full build.
+
+    Repeats are looked up in the stored fact. They may come at any time, so a state store would
+    have to keep every line ever seen, and load them all at each restart.
     """
 
     name = "fact_orders_live"
@@ -35,20 +43,45 @@ class LineFact(KeyedJob):
 
     def stream(self) -> DataFrame:
         feeds = self.warehouse.clients.feeds("transactions")
-        judged = staging.with_rejection_reason(staging.document_contents(feeds, self.read_raw))
-        return self.new_firsts(judged, staging.content_identity(), LINE_ARRIVAL)
+        return staging.with_rejection_reason(staging.document_contents(feeds, self.read_raw))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        store, clients, firsts = self.warehouse.store, self.warehouse.clients, materialize(batch)
-        lines = staging.with_positive_quantity(firsts.where(F.isnull("reason")))
+        store, clients = self.warehouse.store, self.warehouse.clients
+        firsts = materialize(deduplicate(batch, staging.content_identity(), LINE_ARRIVAL))
+        change = self._first_lines(staging.with_positive_quantity(firsts.where(F.isnull("reason"))))
         stored = map(store.read, PREREQUISITES)
-        orders, customers, products = facts.named_by(lines, *stored, clients)
+        orders, customers, products = facts.named_by(change.rows, *stored, clients)
         orders = facts.order_context(orders, self.warehouse.calendar)
-        keyed = facts.line_fact(lines, orders, customers, products, clients)
-        change = self.displacing(keyed, facts.line_measures(lines, clients), LINE_IDENTITY)
+        keyed = facts.line_fact(change.rows, orders, customers, products, clients)
         store.commit(
-            append={self.quarantine: firsts.where(F.isnotnull("reason")).drop(SEEN_IN)},
-            upsert={self.name: change},
+            append={self.quarantine: self._newly_rejected(firsts.where(F.isnotnull("reason")))},
+            upsert={self.name: change._replace(rows=keyed)},
             layouts={self.name: self.layout},
             batch_id=batch_id,
         )
+
+    def _first_lines(self, lines: DataFrame) -> Upsert:
+        """The lines that are new or earlier than the stored ones, and what the latter displace."""
+        if self.name not in self.warehouse.store:
+            return Upsert(lines, LINE_IDENTITY)
+        named = {"client_key": self.warehouse.clients.key(), "signed_unit_price": lines.unit_price}
+        lines, held = (
+            rows.withColumn("_hash", F.xxhash64(*LINE_IDENTITY))
+            for rows in (lines.withColumns(named), self.result())
+        )
+        # Only hashes are joined in bulk. The few lines that share one are then compared exactly.
+        shared = materialize(held.select("_hash").intersect(lines.select("_hash")))
+        contested, rivals = (lookup(rows, shared, ["_hash"], "left_semi") for rows in (lines, held))
+        rivals = materialize(rivals.select(*LINE_IDENTITY, *LINE_ARRIVAL))
+        winners = materialize(new_firsts(contested, rivals, LINE_IDENTITY, LINE_ARRIVAL))
+        periods = rivals.agg(F.collect_set(F.expr(self.layout[LOAD_PERIOD]))).first()[0]
+        added = lookup(lines, shared, ["_hash"], "left_anti").unionByName(winners)
+        return Upsert(added.drop("_hash", *named), LINE_IDENTITY, winners, {LOAD_PERIOD: periods})
+
+    def _newly_rejected(self, rows: DataFrame) -> DataFrame:
+        """The rejected rows that are not in quarantine yet."""
+        if self.quarantine not in self.warehouse.store:
+            return rows
+        keys = [*staging.LINE_IDENTITY, *LINE_ARRIVAL]
+        held = with_keys_of(self.warehouse.store.read(self.quarantine).select(keys), rows, keys)
+        return lookup(rows, held, keys, "left_anti", nulls_match=True)
