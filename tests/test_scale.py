@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import checks, reports
+from tallyhouse.models import facts
 from tallyhouse.operators.dedup import deduplicate, flag_repeats
 from tallyhouse.operators.fuzzy import similar_texts
 from tallyhouse.operators.joins import lookup, tiled_join
 from tallyhouse.operators.ordering import with_position, with_previous
 from tallyhouse.quality.suite import DataTest, run_tests
-from tests.support import column, final_plan, settings, values
+from tallyhouse.runtime import spread
+from tests.support import column, final_plan, rows, settings, values
 
 ROWS = 120_000
 
@@ -74,6 +76,20 @@ def test_a_block_of_names_that_is_crowded_on_one_side_is_tiled(spark):
     assert pairs.count() == 1 + 2 + 3 * 9
 
 
+def test_only_an_uneven_scan_is_shuffled_before_parsing(spark):
+    even = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
+    assert "Exchange" not in final_plan(spread(even, "id"))
+    assert "Exchange" in final_plan(spread(even.where("id < 20"), "id"))
+
+
+def test_stored_lines_get_their_three_keys_from_two_joins(spark, sample):
+    inputs = sample.tables("stg_transactions", "dated_orders", "dim_customer", "dim_product")
+    with settings(spark, AS_IF_LARGE):
+        fact = facts.line_fact(*inputs, sample.clients, is_stored=True)
+        assert final_plan(fact).count("SortMergeJoin") == 2
+    assert rows(fact) == rows(facts.line_fact(*inputs, sample.clients))
+
+
 def test_the_row_checks_of_a_table_share_one_scan(spark):
     scanned = spark.sparkContext.accumulator(0)
 
