@@ -19,7 +19,7 @@ from tallyhouse.models import facts, staging
 from tallyhouse.models.dimensions import UNKNOWN_KEY
 from tallyhouse.models.facts import ORDER_KEY
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.merging import new_firsts, with_keys_of
+from tallyhouse.operators.merging import few_with_keys_of, new_firsts, with_keys_of
 from tallyhouse.operators.ordering import with_position
 from tallyhouse.operators.union import stack
 from tallyhouse.plans.catalog import MODELS, NUMBERED_DIMENSIONS, WAITING_ROWS
@@ -65,7 +65,7 @@ def _new_raw_rows(warehouse: Warehouse, landed: Mapping[str, Rows]) -> dict[str,
 def _winners(
     rows: DataFrame, stored: DataFrame, keys: Sequence[str], arrival: Sequence[str]
 ) -> DataFrame:
-    return materialize(new_firsts(rows, with_keys_of(stored, rows, keys), keys, arrival))
+    return materialize(new_firsts(rows, few_with_keys_of(stored, rows, keys), keys, arrival))
 
 
 def _first_records(arrivals: Warehouse, model: str) -> Changes:
@@ -127,14 +127,14 @@ def _changed_facts(warehouse: Warehouse, changes: Changes) -> Changes:
     read, clients = warehouse.store.read, warehouse.clients
     touched = materialize(_touched_transactions(warehouse, changes))
     all_lines = read("stg_transactions").select("*", clients.key())
-    lines = materialize(with_keys_of(all_lines, touched, _TRANSACTION).drop("client_key"))
+    lines = materialize(few_with_keys_of(all_lines, touched, _TRANSACTION).drop("client_key"))
     context = ("stg_orders", *NUMBERED_DIMENSIONS)
     named = facts.named_by(lines, *map(read, context), clients)
     scope = warehouse.using({"stg_transactions": lines, **dict(zip(context, named))})
 
     def difference(fact: str) -> Upsert:
         new = materialize(MODELS[fact].derive(scope))
-        old = materialize(with_keys_of(read(fact), touched, _TRANSACTION))
+        old = materialize(few_with_keys_of(read(fact), touched, _TRANSACTION))
         return Upsert.between(old, new, facts.ROW_KEYS[fact])
 
     return dict(zip(facts.ROW_KEYS, in_parallel(difference, facts.ROW_KEYS)))

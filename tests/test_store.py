@@ -1,5 +1,6 @@
 """Stored tables, upserts and scratch space."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -7,11 +8,12 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallyhouse.files import SharedPath
-from tallyhouse.operators.merging import new_firsts
+from tallyhouse.operators.joins import sift
+from tallyhouse.operators.merging import few_with_keys_of, new_firsts
 from tallyhouse.runtime import in_parallel, materialize, scratch_folder, scratch_scope
 from tallyhouse.sources.manifests import Entry, Manifests
 from tallyhouse.sources.store import Route, TableStore, Upsert
-from tests.support import column, final_plan, rows, table, values
+from tests.support import column, final_plan, rows, settings, table, values
 
 
 def test_a_table_can_be_replaced_by_a_result_of_its_own(store):
@@ -143,3 +145,14 @@ def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
         assert all(SharedPath(spark, folder).exists() for folder in inside)
     assert SharedPath(spark, outside).exists()
     assert not any(SharedPath(spark, folder).exists() for folder in inside)
+
+
+def test_stored_rows_are_sifted_before_a_shuffle_and_none_is_lost(spark):
+    stored = spark.range(5_000).selectExpr("id", "nullif(string(id), '7') AS key")
+    wanted = stored.where("id % 100 = 7").select("key")
+    doubtful, others = sift(stored, wanted, ["key"])
+    assert doubtful.count() < 60 and values(doubtful.union(others), "id") == list(range(5_000))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = few_with_keys_of(stored, wanted, ["key"])
+        assert re.search(r"(?s)SortMergeJoin.*Exchange hash.*BroadcastHashJoin", final_plan(found))
+        assert values(found, "id") == list(range(7, 5_000, 100))
