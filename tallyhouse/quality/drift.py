@@ -11,7 +11,6 @@ from collections.abc import Callable
 from itertools import accumulate
 from xml.parsers import expat
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,17 +57,15 @@ def _count_paths(feed: DocumentFeed) -> Column:
     """Map each path of a document to its count; null if the text cannot be parsed."""
     count = _xml_counter() if feed.format == "xml" else _json_counter()
 
-    def count_if_readable(text: str) -> dict[str, int] | None:
+    # Arrow would hand a worker thousands of whole documents at once; without it a few stream by.
+    @F.udf(returnType="map<string, bigint>", useArrow=False)
+    def count_if_readable(text: str | None) -> dict[str, int] | None:
         try:
-            return dict(count(text))
+            return dict(count(text or ""))
         except (expat.ExpatError, ValueError, RecursionError):
             return None
 
-    @F.pandas_udf("map<string, bigint>")
-    def count_each(texts: pd.Series) -> pd.Series:
-        return texts.fillna("").map(count_if_readable)
-
-    return count_each(feed.text_column)
+    return count_if_readable(feed.text_column)
 
 
 def _xml_counter() -> PathCounter:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.quality.drift import element_paths
 from tallyhouse.sources.documents import DocumentReader
 from tallyhouse.sources.feeds import Clients, DocumentFeed
-from tests.support import assert_rows, rows, table
+from tests.support import assert_rows, final_plan, rows, table
 
 XML, JSON = Clients.default().feeds("transactions")
 LOADED_AT = datetime(2025, 12, 1, 2)
@@ -265,6 +265,13 @@ def test_xml_drift_counts_every_element_of_readable_files():
     assert_rows(found.select("element_path", "occurrences"), expected.items())
 
 
+def test_drift_streams_documents_to_python_instead_of_sending_arrow_batches():
+    found = element_paths(raw(XML, "<a><b/><b/></a>", None), XML)
+    assert rows(found, "element_path", "occurrences") == [("a", 1), ("a/b", 2)]
+    plan = final_plan(found)
+    assert "BatchEvalPython" in plan and "Arrow" not in plan
+
+
 def test_json_drift_marks_undeclared_keys():
     text = '{"transactions": [{"id": 1, "tags": [[{"id": null}]]}, {"id": 2}], "\\ud800": 0}'
     found = element_paths(raw(JSON, text, text, '{"cut": ', '[{"a": 1}]', '{"a": NaN}', None), JSON)
