@@ -4,6 +4,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from tallyhouse.llm import seed_search
 from tallyhouse.llm.chaining import GAP_COST, Anchor, Passage, aligned, chains
 from tallyhouse.llm.substring_dedup import remove_passages, repeated_passages
 from tallyhouse.runtime import materialize
@@ -127,6 +128,24 @@ def test_an_edited_passage_is_found_behind_holders_of_its_fragments(tile_rows):
     assert rows(found) == [(8, 0, len(texts[8]), 7, 0, len(WHOLE), 70, 1)]
 
 
+def test_a_much_used_line_is_stored_once_per_occurrence_and_hides_no_passage(monkeypatch):
+    # The texts and edits are made up for the test. Only the line's seeds survive in the copy.
+    line, stored = prose(14, 1), []
+    texts = {key: f"{prose(30, 1000 + key)} {line} {prose(30, 2000 + key)}" for key in range(300)}
+    texts[300] = edited(texts[150], *range(1, 30, 4), *range(44, 74, 4))
+
+    def counting(df, folder=None):
+        written = materialize(df, folder)
+        stored.append(written.count())
+        return written
+
+    monkeypatch.setattr(seed_search, "materialize", counting)
+    monkeypatch.setattr(seed_search, "_PASS_BYTES", 1 << 18)
+    found = repeated_passages(documents(texts), tile_rows=64)
+    assert set(rows(found, "doc_id", "source_doc_id")) == {(300, 150)}
+    assert max(stored) == len(texts)
+
+
 def test_an_empty_table_has_no_passages():
     assert rows(repeated_passages(documents([]))) == []
 
