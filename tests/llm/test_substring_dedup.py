@@ -4,8 +4,9 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from tallyhouse.llm import seed_search
+from tallyhouse.llm import records, seed_extension, seed_search, substring_dedup
 from tallyhouse.llm.chaining import GAP_COST, Anchor, Passage, aligned, chains
+from tallyhouse.llm.seed_extension import Bounds, Occurrences, best_sources
 from tallyhouse.llm.substring_dedup import remove_passages, repeated_passages
 from tallyhouse.runtime import materialize
 from tests.llm.support import documents, edited, prose
@@ -146,6 +147,93 @@ def test_a_much_used_line_is_stored_once_per_occurrence_and_hides_no_passage(mon
     assert max(stored) == len(texts)
 
 
+def test_seeds_travel_in_packs_and_their_grouping_changes_no_passage(monkeypatch, passages):
+    stored = []
+
+    def counting(df, folder=None):
+        written = materialize(df, folder)
+        stored.append(written.count())
+        return written
+
+    monkeypatch.setattr(substring_dedup, "materialize", counting)
+    monkeypatch.setattr(records, "_GROUP_BYTES", 1 << 17)
+    monkeypatch.setattr(seed_search, "_BUCKET_BYTES", 1 << 12)
+    assert rows(repeated_passages(documents(TEXTS))) == rows(passages)
+    assert max(stored) < 100
+
+
+def test_the_words_around_a_line_are_sent_once_for_all_its_seeds(monkeypatch):
+    # The texts are made up for the test. They hold the line from each of its 10 seeds on.
+    line, sent, surround = prose(13, 1).split(), [], seed_search._with_surroundings
+    texts = {
+        key: " ".join([prose(64, 1000 + key), *line[key % 10 :], prose(64, 2000 + key)])
+        for key in range(100)
+    }
+
+    def measuring(*args):
+        sent.extend(surround(*args).collect())
+        return surround(*args)
+
+    monkeypatch.setattr(seed_search, "_with_surroundings", measuring)
+    assert rows(repeated_passages(documents(texts))) == []
+    assert sum(len(pack.records) for pack in sent) == 550 * seed_search._COPY.itemsize
+    assert sum(len(pack.words) for pack in sent) <= 4 * (128 + 9) * len(texts)
+
+
+BOUNDS = Bounds.of(50, 0.8)
+
+
+def occurrences(words: np.ndarray, first_id: int) -> Occurrences:
+    """Leading occurrences of one seed, with hashes for the numbers of the ``words`` around it."""
+    ids, hashes = first_id + np.arange(len(words)), words.astype(np.uint32) * 0x9E3779B1
+    return Occurrences(0 * ids, ids, ids >= 0, ids < 0, hashes | 2)
+
+
+@pytest.mark.parametrize(("length", "is_passage"), [(20, False), (49, False), (50, True)])
+def test_a_repeated_word_is_aligned_once_and_only_if_long_enough(monkeypatch, length, is_passage):
+    text, pairs, costs = np.full((1, 128), 1), [], seed_extension._costs
+    text[0, 62 : 62 + length] = 2
+
+    def counting(own, theirs, most):
+        pairs.append(len(own))
+        return costs(own, theirs, most)
+
+    monkeypatch.setattr(seed_extension, "_costs", counting)
+    found = best_sources(occurrences(text, 10), occurrences(np.full((10, 128), 2), 0), BOUNDS)
+    assert len(found) == max(pairs) == is_passage
+
+
+@pytest.mark.parametrize("indexed_from", [1, 1000])
+@pytest.mark.parametrize("vocabulary", [10, 5000])
+def test_the_filters_lose_no_best_source(monkeypatch, vocabulary, indexed_from):
+    # The words and their damage are made up for the test.
+    draw = np.random.default_rng(3)
+    sides = draw.integers(2, vocabulary, (2, 100))
+
+    def damaged(words: np.ndarray) -> np.ndarray:
+        words = np.where(draw.random(100) < 0.12, draw.integers(2, vocabulary, 100), words)
+        return words.repeat(draw.choice(3, 100, p=[0.04, 0.92, 0.04]))[:62]
+
+    own, theirs = (
+        np.array([np.r_[damaged(sides[0])[::-1], 2:6, damaged(sides[1])] for _ in range(count)])
+        for count in (40, 20)
+    )
+    expected = {}
+    for query, text in enumerate(own):
+        back, on = (
+            seed_extension._costs(np.tile(text[side], (20, 1)), theirs[:, side], BOUNDS.edits)
+            for side in (slice(61, None, -1), slice(66, None))
+        )
+        runs = (text[66:] == theirs[:, 66:]).argmin(axis=1)
+        for source in np.argsort(-runs, kind="stable"):
+            if passage := seed_extension._best_passage(back[..., source], on[..., source], BOUNDS):
+                expected.setdefault(query, (source, runs[source], passage))
+    assert 5 < len(expected) < len(own)
+
+    monkeypatch.setattr(seed_extension, "_INDEXED_FROM", indexed_from)
+    assert best_sources(occurrences(own, 20), occurrences(theirs, 0), BOUNDS) == expected
+
+
 def test_an_empty_table_has_no_passages():
     assert rows(repeated_passages(documents([]))) == []
 
